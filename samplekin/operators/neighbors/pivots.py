@@ -1,0 +1,58 @@
+"""Pivots, which divide space into cells: a point belongs to the cell of its nearest pivot."""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+_PAIRS_PER_TILE = 1 << 21
+# Far above the rounding error of a squared distance, relative to the squared lengths involved.
+_TOLERANCE = 1e-12
+
+
+def place_pivots(sample: np.ndarray, count: int, iterations: int = 8) -> np.ndarray:
+    """k-means centres of a sample that is in random order."""
+    pivots = sample[:count]
+    for _ in range(iterations):
+        cells = nearest_pivot(sample, pivots)
+        sizes = np.bincount(cells)
+        sums = np.column_stack([np.bincount(cells, axis) for axis in sample.T])
+        pivots = sums[sizes > 0] / sizes[sizes > 0, None]
+    return pivots
+
+
+def nearest_pivot(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    nearest = [_squares(points[tile], pivots).argmin(axis=1) for tile in _tiles(points, pivots)]
+    return np.concatenate(nearest)
+
+
+def cells_within(
+    points: np.ndarray, radius: np.ndarray, pivots: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that a ball around each point may reach: all their numbers, and how many per point.
+
+    A cell lies wholly beyond the plane halfway between its pivot and the point's nearest pivot, so
+    it is out of reach if that plane is.
+    """
+    cells, counts = [], []
+    pivot_lengths = (pivots * pivots).sum(axis=1)
+    for tile in _tiles(points, pivots):
+        squares = _squares(points[tile], pivots)
+        own = squares.argmin(axis=1)
+        ball = radius[tile, None]
+        lengths = (points[tile] ** 2).sum(axis=1) + pivot_lengths[own]
+        slack = _TOLERANCE * (lengths[:, None] + ball * ball + pivot_lengths)
+        spacing = np.sqrt(np.maximum(_squares(pivots[own], pivots), 0) + slack)
+        reached = squares - squares.min(axis=1, keepdims=True) <= 2 * spacing * ball + slack
+        cells.append(reached.nonzero()[1])
+        counts.append(reached.sum(axis=1))
+    return np.concatenate(cells), np.concatenate(counts)
+
+
+def _squares(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    lengths = (points * points).sum(axis=1)[:, None] + (pivots * pivots).sum(axis=1)
+    return lengths - 2 * (points @ pivots.T)
+
+
+def _tiles(points: np.ndarray, pivots: np.ndarray) -> Iterator[slice]:
+    step = max(1, _PAIRS_PER_TILE // len(pivots))
+    return (slice(start, start + step) for start in range(0, len(points), step))

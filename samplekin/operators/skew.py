@@ -1,0 +1,58 @@
+"""Equi-joins in which one key may hold a large share of the left side.
+
+A hot key's left rows are dealt over several lanes, and its right rows are copied to each lane.
+Other keys keep a single lane, so the right side barely grows. Unlike adaptive skew handling this
+also works when the join multiplies rows, or when a later step reuses the join's partitioning.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LANE = "_lane"
+
+# A key outside the most frequent MAX_HOT_KEYS holds less than 1 / MAX_HOT_KEYS of the rows and is
+# joined unsalted, which bounds the broadcast list.
+MAX_HOT_KEYS = 10_000
+MAX_LANES = 10_000
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> DataFrame:
+    """The keys that need more than one lane, with their ``_lanes``. Reads only the key columns."""
+    counts = rows.groupBy(*keys).count().where(f"count > {rows_per_lane}")
+    hottest = counts.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    return hottest.selectExpr(*keys, f"int(least(ceil(count / {rows_per_lane}), {MAX_LANES})) _lanes")
+
+
+def join_in_lanes(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame,
+    spread_by: str,
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join that keeps ``LANE``, so that grouping by it needs no new shuffle.
+
+    A left row's lane is a hash of its ``spread_by`` column, hence the same in a retried task.
+    """
+    keys, hot = list(keys), F.broadcast(hot)
+    lane = f"if(_lanes IS NULL, 0, int(pmod(xxhash64({spread_by}), _lanes)))"
+    every_lane = "explode(sequence(0, coalesce(_lanes, 1) - 1))"
+    left = left.join(hot, keys, "left").selectExpr("* EXCEPT (_lanes)", f"{lane} {LANE}")
+    right = right.join(hot, keys, "left").selectExpr("* EXCEPT (_lanes)", f"{every_lane} {LANE}")
+    return left.join(right, [*keys, LANE], how)
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    rows_per_lane: int = 100_000,
+) -> DataFrame:
+    """The result of ``left.join(right, keys, how)``. ``left`` is read twice, so store it first."""
+    hot = hot_keys(left, keys, rows_per_lane)
+    return join_in_lanes(left, right, keys, hot, spread_by, how).drop(LANE)
