@@ -12,9 +12,16 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 
+from samplekin.model.parameters import TOKEN_WIDTH
+
 Weights = Mapping[str, np.ndarray]
 Layer = tuple[np.ndarray, Callable]
 
+# 1 at [tap, input column, output column] where a filter's tap connects the two columns.
+_SLIDE = np.stack(
+    [np.eye(TOKEN_WIDTH, k=(TOKEN_WIDTH - 1) // 2 - tap, dtype=np.float32) for tap in range(TOKEN_WIDTH)]
+)
+
 
 def encode_dense(weights: Weights, dense: np.ndarray) -> np.ndarray:
     return _dense_branch(weights, dense)[0]
@@ -63,54 +70,63 @@ def _dense_branch(weights: Weights, dense: np.ndarray) -> Layer:
 
 
 def _sequence_branch(weights: Weights, calls: np.ndarray) -> Layer:
-    # Grids are [position, sample, column * channel], so that a shift by one call is a slice.
+    """The samples' sequences lie end to end in one grid, whose rows are [column * channel].
+
+    Deep in a sequence's padding all outputs are equal, so only its first few positions are kept.
+    The third last pair then sees nothing but padding, and also stands for the pairs left out.
+    """
     table = weights["token_emb"]
-    ids = np.ascontiguousarray(calls.T)
-    first, back_first = _convolution(weights, "conv1", table.take(ids, axis=0))
-    second, back_second = _convolution(weights, "conv2", (first[0::2] + first[1::2]) / 2)
+    positions = np.arange(calls.shape[1])
+    all_pairs = len(positions) // 2
+    pairs = np.minimum(((calls != 0) * (positions + 1)).max(axis=1) // 2 + 5, all_pairs)
+    left_out = (all_pairs - pairs).astype(table.dtype)[:, None]
+    ends = pairs.cumsum()
+    ids = calls[positions < 2 * pairs[:, None]].astype(np.intp)
+
+    first, back_first = _convolution(weights, "conv1", table.take(ids, axis=0), 2 * ends)
+    second, back_second = _convolution(weights, "conv2", (first[0::2] + first[1::2]) * 0.5, ends)
+    totals = np.add.reduceat(second, ends - pairs) + left_out * second[ends - 3]
 
     def back(gradient, gradients):
-        gradient = back_second(gradient / len(second), gradients)
-        gradient = back_first(np.repeat(gradient / 2, 2, axis=0), gradients)
-        columns = gradient.reshape(ids.size, -1).T
-        sums = [np.bincount(ids.ravel(), column, len(table)) for column in columns]
+        gradient = np.repeat(gradient / all_pairs, pairs, axis=0)
+        gradient[ends - 3] *= 1 + left_out
+        gradient = back_second(gradient, gradients)
+        gradient = back_first(np.repeat(gradient * 0.5, 2, axis=0), gradients)
+        sums = [np.bincount(ids, column, len(table)) for column in gradient.T]
         gradients["token_emb"] = np.stack(sums, axis=1)
 
-    return second.mean(axis=0), back
+    return totals / all_pairs, back
 
 
-def _convolution(weights: Weights, name: str, grid: np.ndarray) -> Layer:
-    """A zero-padded convolution with ReLU, as one matrix product.
+def _convolution(weights: Weights, name: str, grid: np.ndarray, ends: np.ndarray) -> Layer:
+    """A zero-padded convolution with ReLU over each of the sequences that stop before ``ends``.
 
-    The slide along the few columns is unrolled into a banded matrix, which is then applied to
-    every window of three consecutive positions.
+    The slide along the few columns is unrolled into a banded matrix, so that the layer is one
+    matrix product with every window of three consecutive rows.
     """
     kernel, bias = weights[f"{name}_w"], weights[f"{name}_b"]
-    positions, samples, width = grid.shape
-    columns = kernel.shape[1]
-    tap, source, column = np.ogrid[:columns, :columns, :columns]
-    slide = (source == column + tap - (columns - 1) // 2).astype(kernel.dtype)
-    band = np.tensordot(kernel, slide, (1, 0)).transpose(0, 3, 1, 4, 2)
-    matrix = band.reshape(3 * width, -1)
-
-    framed = np.zeros((positions + 2, samples, width), grid.dtype)
-    framed[1:-1] = grid
-    windows = np.concatenate([framed[:-2], grid, framed[2:]], axis=2).reshape(-1, 3 * width)
+    width = grid.shape[1]
+    band = np.tensordot(kernel, _SLIDE, (1, 0)).transpose(0, 3, 1, 4, 2)
+    matrix = np.vstack([band.reshape(3 * width, -1), np.tile(bias, TOKEN_WIDTH)])
+
+    above, own, below = (slice(i * width, (i + 1) * width) for i in range(3))
+    starts = np.concatenate([[0], ends[:-1]])
+    windows = np.empty((len(grid), len(matrix)), grid.dtype)
+    windows[1:, above], windows[:, own], windows[:-1, below] = grid[:-1], grid, grid[1:]
+    windows[starts, above], windows[ends - 1, below], windows[:, -1] = 0, 0, 1
     output = windows @ matrix
-    output += np.tile(bias, columns)
-    output = np.maximum(output, 0, out=output).reshape(positions, samples, -1)
+    np.maximum(output, 0, out=output)
 
     def back(gradient, gradients):
-        gradient = (gradient * (output > 0)).reshape(len(windows), -1)
-        by_band = (windows.T @ gradient).reshape(band.shape)
-        by_tap = np.tensordot(by_band, slide, ((1, 3), (1, 2)))
+        gradient *= output > 0
+        by_entry = windows.T @ gradient
+        by_tap = np.tensordot(by_entry[:-1].reshape(band.shape), _SLIDE, ((1, 3), (1, 2)))
         gradients[f"{name}_w"] = by_tap.transpose(0, 3, 1, 2)
-        gradients[f"{name}_b"] = gradient.sum(axis=0).reshape(columns, -1).sum(axis=0)
-        before, own, after = (
-            (gradient @ rows.T).reshape(grid.shape) for rows in np.split(matrix, 3)
-        )
-        own[:-1] += before[1:]
-        own[1:] += after[:-1]
-        return own
+        gradients[f"{name}_b"] = by_entry[-1].reshape(TOKEN_WIDTH, -1).sum(axis=0)
+        upward, total, downward = (gradient @ matrix[rows].T for rows in (above, own, below))
+        upward[starts], downward[ends - 1] = 0, 0
+        total[:-1] += upward[1:]
+        total[1:] += downward[:-1]
+        return total
 
     return output, back

@@ -183,7 +183,7 @@ class CellSearch:
             f"explode(sequence(0, {_by_cell(parts_visited)} - 1)) AS _part",
             f"pmod(hash({', '.join(visits.columns)}), {_by_cell(lanes)}) AS _lane",
         )
-        visited = ", ".join(map(str, [-1, *np.flatnonzero(lanes)]))
+        visited = ", ".join(map(str, np.flatnonzero(lanes))) or "NULL"
         points = (
             self.index.points.where(f"_cell IN ({visited})")
             .selectExpr("*", f"pmod(hash(sha256), {_by_cell(self._parts)}) AS _part")

@@ -20,7 +20,7 @@ from samplekin.taxonomy import Taxonomy
 from samplekin.vectors import from_matrix, to_matrix
 
 # Few enough rows for the convolution's grids to stay in the processor's cache.
-_ROWS_AT_ONCE = 16
+_ROWS_AT_ONCE = 64
 
 
 def logits(model: Model) -> Column:

@@ -1,5 +1,7 @@
 """Jobs that build the embedding index and answer relationship requests from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from samplekin.model import Model
@@ -27,6 +29,12 @@ def related_samples(workspace: Workspace, ids: DataFrame, k: int = QUERY_NEIGHBO
     return relationships.name_labels(related, workspace.tables.taxonomy)
 
 
+def related_to(workspace: Workspace, sha256: Sequence[str], k: int = QUERY_NEIGHBORS) -> DataFrame:
+    """The relatives of a few samples given by id, nearest first."""
+    ids = workspace.spark.createDataFrame(list(zip(sha256)), "sha256 string")
+    return related_samples(workspace, ids, k).orderBy("query_sha256", "rank")
+
+
 def answer_requests(workspace: Workspace, offline: bool = False) -> DataFrame:
     """Answer ``relationship_requests`` from the served index. Offline, no metadata is read."""
     tables = workspace.tables
@@ -38,6 +46,11 @@ def answer_requests(workspace: Workspace, offline: bool = False) -> DataFrame:
     )
 
 
+def write_answers(workspace: Workspace, offline: bool = False) -> DataFrame:
+    """Write the answers to all of ``relationship_requests`` to ``answers``."""
+    return workspace.save("answers", answer_requests(workspace, offline))
+
+
 def relationship_graphs(workspace: Workspace, offline: bool = False) -> Graphs:
     """Write a star graph per answered request to the tables ``graph_nodes`` and ``graph_links``."""
     nodes = workspace.save("graph_nodes", graphs.star_nodes(answer_requests(workspace, offline)))

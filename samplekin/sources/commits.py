@@ -9,7 +9,7 @@ have one writer at a time.
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,14 +26,14 @@ _FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<name>[\w+-]+)-[0-9a-f]{8}
 class Commit:
     number: int
     name: str
-    path: str
+    path: str = field(compare=False)
 
 
 @dataclass(frozen=True)
 class CommitFolder:
     spark: SparkSession
     root: str
-    schema: str | StructType
+    schema: str | StructType | None
     format: str = "parquet"
 
     def write(self, rows: DataFrame, name: str = WHOLE, partition_by: Sequence[str] = ()) -> Commit:

@@ -51,13 +51,17 @@ class Workspace:
     def path(self, name: str) -> str:
         return self.locations.get(name) or f"{str(self.root).rstrip('/')}/{name}"
 
-    def folder(self, name: str, schema: str | StructType, format: str = "parquet") -> CommitFolder:
+    def folder(self, name: str, schema: str | StructType | None, format: str = "parquet") -> CommitFolder:
         return CommitFolder(self.spark, self.path(name), schema, format)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of the output ``name``, and read them back."""
         return self.folder(name, rows.schema).replace(rows)
 
+    def load(self, name: str) -> DataFrame:
+        """The content of a Parquet output that some job has written."""
+        return self.folder(name, None).read()
+
     @property
     def staging(self) -> StagingArea:
         return StagingArea(self.spark, self.path("staging"))

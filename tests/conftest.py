@@ -4,10 +4,12 @@ from pathlib import Path
 import pytest
 
 from samplekin.operators.neighbors import BROADCAST_SETTING
+from samplekin.schemas import TABLES
 from samplekin.session import build_session
 from samplekin.sources.tables import Tables
 from samplekin.sources.workspace import Workspace
-from tests.support import configured
+from tests import awkward
+from tests.support import configured, write_table
 
 
 @pytest.fixture(scope="session")
@@ -39,9 +41,32 @@ def tiny_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tiny_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward.write_fixed_tables(folder, tiny_dir)
+    awkward.write_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tiny_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    awkward.write_fixed_tables(folder, tiny_dir)
+    for name in TABLES:
+        if not (folder / f"{name}.parquet").exists():
+            write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
-def workspace(spark, tiny_dir, tmp_path) -> Workspace:
-    return Workspace(Tables(spark, tiny_dir), str(tmp_path / "workspace"))
+def workspace(spark, awkward_dir, tmp_path) -> Workspace:
+    return Workspace(Tables(spark, awkward_dir), str(tmp_path / "workspace"))
 
 
 @pytest.fixture

@@ -1,0 +1,43 @@
+"""The building blocks for hot keys give ordinary results, with the hot key in several tasks."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from samplekin.operators import skew
+from samplekin.operators.numbering import number_rows
+from tests.support import assert_same_rows, configured, plan_of
+
+
+@pytest.fixture
+def skewed(spark):
+    return spark.range(3000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 9 THEN id % 97 END AS key")
+
+
+@pytest.fixture
+def other(spark):
+    return spark.range(120).selectExpr("id % 60 AS key", "id AS payload")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one(skewed, other, nothing_is_small, monkeypatch, how):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
+    joined = skew.salted_join(skewed, other, ["key"], "id", how, rows_per_lane=4)
+    assert_same_rows(joined, skewed.join(other, "key", how))
+
+
+def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, other, nothing_is_small):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = skew.salted_join(skewed, other, ["key"], "id", rows_per_lane=20)
+        loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < sum(loads) / 4
+
+
+def test_numbering_equals_a_window(spark, skewed):
+    rows = skewed.dropna()
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_rows(rows, [F.desc("id")], within=["key"])
+    expected = rows.selectExpr(
+        "*", "row_number() OVER (PARTITION BY key ORDER BY id DESC) - 1", "count(*) OVER (PARTITION BY key)"
+    )
+    assert_same_rows(numbered, expected)
+    assert "row_number" not in plan_of(numbered)
