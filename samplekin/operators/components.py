@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from samplekin.operators.skew import salted_join
+from samplekin.operators.joins import salted_join
 from samplekin.session import materialize
 
 EDGES_PER_CHUNK = 500_000

@@ -108,7 +108,7 @@ def resolve_links(graphs: Graphs) -> DataFrame:
         nodes = graphs.nodes.selectExpr(
             "graph_id", f"node_id {end}_id", f"node_name {end}_name", f"distance {end}_distance"
         )
-        links = links.join(nodes, ["graph_id", f"{end}_id"])
+        links = links.join(nodes.hint("merge"), ["graph_id", f"{end}_id"])
     ends = (f"{end}_{field}" for end in ("source", "target") for field in ("id", "name", "distance"))
     return links.select("graph_id", "link_no", *ends)
 

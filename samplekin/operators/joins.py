@@ -1,8 +1,12 @@
-"""Equi-joins in which one key may hold a large share of the left side.
+"""Equi-joins that hold up under hot keys and misleading size estimates.
 
 A hot key's left rows are dealt over several lanes, and its right rows are copied to each lane.
 Other keys keep a single lane, so the right side barely grows. Unlike adaptive skew handling this
 also works when the join multiplies rows, or when a later step reuses the join's partitioning.
+
+Spark estimates a table's size from its files. After decompressing, exploding or a neighbour search
+it can be hundreds of times larger, so such tables are joined by sort-merge unless they have been
+counted and found small.
 """
 
 from collections.abc import Sequence
@@ -12,17 +16,29 @@ from pyspark.sql import functions as F
 
 LANE = "_lane"
 
+# For narrow rows, such as ids or counts: a few dozen megabytes.
+MAX_BROADCAST_ROWS = 500_000
 # A key outside the most frequent MAX_HOT_KEYS holds less than 1 / MAX_HOT_KEYS of the rows and is
 # joined unsalted, which bounds the broadcast list.
 MAX_HOT_KEYS = 10_000
 MAX_LANES = 10_000
 
 
+def hint_by_count(narrow: DataFrame) -> DataFrame:
+    """Count the rows, and mark them for a broadcast if they are few, else for a sort-merge join."""
+    return narrow.hint("broadcast" if narrow.count() <= MAX_BROADCAST_ROWS else "merge")
+
+
+def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``sha256`` occurs in ``ids``. For few ids the table is only scanned, not shuffled."""
+    return table.join(hint_by_count(ids.select("sha256").distinct()), "sha256", "left_semi")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> DataFrame:
     """The keys that need more than one lane, with their ``_lanes``. Reads only the key columns."""
     counts = rows.groupBy(*keys).count().where(f"count > {rows_per_lane}")
     hottest = counts.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-    return hottest.selectExpr(*keys, f"int(least(ceil(count / {rows_per_lane}), {MAX_LANES})) _lanes")
+    return hottest.selectExpr(*keys, f"int(least(ceil(count / {rows_per_lane}), {MAX_LANES})) AS _lanes")
 
 
 def join_in_lanes(
@@ -38,11 +54,14 @@ def join_in_lanes(
     A left row's lane is a hash of its ``spread_by`` column, hence the same in a retried task.
     """
     keys, hot = list(keys), F.broadcast(hot)
-    lane = f"if(_lanes IS NULL, 0, int(pmod(xxhash64({spread_by}), _lanes)))"
+    # Rows with a null key match nothing, so they can use every lane.
+    unmatched = " OR ".join(f"{key} IS NULL" for key in keys)
+    lanes = f"if({unmatched}, {MAX_LANES}, _lanes)"
+    lane = f"if({lanes} IS NULL, 0, int(pmod(xxhash64({spread_by}), {lanes})))"
     every_lane = "explode(sequence(0, coalesce(_lanes, 1) - 1))"
-    left = left.join(hot, keys, "left").selectExpr("* EXCEPT (_lanes)", f"{lane} {LANE}")
-    right = right.join(hot, keys, "left").selectExpr("* EXCEPT (_lanes)", f"{every_lane} {LANE}")
-    return left.join(right, [*keys, LANE], how)
+    left = left.join(hot, keys, "left").selectExpr("* EXCEPT (_lanes)", f"{lane} AS {LANE}")
+    right = right.join(hot, keys, "left").selectExpr("* EXCEPT (_lanes)", f"{every_lane} AS {LANE}")
+    return left.hint("merge").join(right, [*keys, LANE], how)
 
 
 def salted_join(
@@ -51,7 +70,7 @@ def salted_join(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    rows_per_lane: int = 100_000,
+    rows_per_lane: int = 20_000,
 ) -> DataFrame:
     """The result of ``left.join(right, keys, how)``. ``left`` is read twice, so store it first."""
     hot = hot_keys(left, keys, rows_per_lane)

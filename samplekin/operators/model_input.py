@@ -85,7 +85,8 @@ def unknown_labels(samples: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Each label that is no family, with the samples it excludes and those it alone excludes."""
     return (
         samples.select(labels.non_families("labels", taxonomy).alias("strays"))
-        .selectExpr("explode(strays) AS label", "size(strays) = 1 AS alone")
+        .selectExpr("explode_outer(strays) AS label", "size(strays) = 1 AS alone")
+        .where("label IS NOT NULL")
         .groupBy("label")
         .agg(F.expr("count(*) AS samples"), F.expr("count_if(alone) AS sole_cause"))
     )

@@ -1,8 +1,9 @@
 """Nearest-neighbour joins by Euclidean distance, ties going to the smaller ``sha256``.
 
 A search is prepared once for a corpus with ``sha256`` and ``embedding`` columns. Its
-``nearest(queries)`` then replaces each distinct query row's ``embedding`` by ``neighbors``: the k
-nearest corpus rows in order, each a struct of ``distance`` and the carried corpus columns.
+``nearest(queries)`` then replaces each query row's ``embedding`` by ``neighbors``: the k nearest
+corpus rows in order, each a struct of ``distance`` and the carried corpus columns. The first column
+of ``queries`` must identify its rows.
 """
 
 from samplekin.operators.neighbors.cells import CellIndex, CellSearch

@@ -1,106 +1,132 @@
 """The work of one task: the exact k nearest within a bounded block of points."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from samplekin.vectors import to_lists, to_matrix
 
-_PAIRS_PER_TILE = 1 << 22
+# Sized so that a tile stays in the processor's cache, and a batch of answers within a few megabytes.
+_QUERIES_PER_TILE = 128
+_POINTS_PER_TILE = 1040
+_NEIGHBORS_PER_BATCH = 50_000
 _SINGLE_PRECISION_RANGE = 1e15
 
 
 class Block:
-    """Points in id order, so that among equal distances the earlier position wins.
+    """Points to search, of which the earlier row wins among equal distances.
 
     A matrix product screens the points quickly but inexactly. Its error has a known bound, and
-    every point that could be among the k nearest within that bound is then measured directly.
+    every point that could be among the k nearest within that bound is then measured directly. With
+    ``decimals``, distances are rounded before the nearest are chosen.
     """
 
-    def __init__(self, rows: pa.Table) -> None:
-        rows = rows.sort_by("sha256")
-        self._rows = rows.drop_columns("embedding").combine_chunks()
-        self._axes = np.ascontiguousarray(to_matrix(rows["embedding"]).T)
-        self._centre = np.median(self._axes[:, :1024], axis=1) if len(rows) else None
-        self._screens: dict[type, np.ndarray] = {}
-
-    def neighbors(
-        self,
-        queries: np.ndarray,
-        k: int,
-        carry: Sequence[str],
-        decimals: int | None = None,
-        radius: np.ndarray | None = None,
-    ) -> pa.ListArray:
-        """For each query, its k nearest no farther than its ``radius``, as structs.
-
-        With ``decimals``, distances are rounded before the nearest are chosen.
-        """
-        radius = np.full(len(queries), np.inf) if radius is None else radius
-        step = max(32, _PAIRS_PER_TILE // max(len(self._rows), 8 * k))
-        tiles = [
-            self._search(queries[start : start + step], radius[start : start + step], k, decimals)
-            for start in range(0, len(queries), step)
-        ]
-        counts, places, distances = map(np.concatenate, zip(*tiles))
-        carried = (self._rows[name].take(places).combine_chunks() for name in carry)
-        found = pa.StructArray.from_arrays([pa.array(distances), *carried], ["distance", *carry])
-        return to_lists(found, counts)
-
-    def _search(self, queries: np.ndarray, radius: np.ndarray, k: int, decimals: int | None):
-        if not len(self._rows):
+    def __init__(self, rows: pa.Table, k: int, carry: Sequence[str], decimals: int | None = None) -> None:
+        self._k, self._decimals = k, decimals
+        self._carried = {name: rows[name].combine_chunks() for name in carry}
+        self._points = to_matrix(rows["embedding"], dtype=None)
+        self._tile_width = 8 * (min(max(_POINTS_PER_TILE, 4 * k) - 1, len(rows)) // 8 + 1)
+        self._screens: dict[type, tuple[np.ndarray, np.ndarray] | None] = {}
+
+    def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add ``neighbors`` to query rows. A query with a ``_radius`` needs none beyond it."""
+        step = max(1, _NEIGHBORS_PER_BATCH // self._k)
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                rows = batch.slice(start, step)
+                radius = rows["_radius"] if "_radius" in rows.schema.names else np.full(len(rows), np.inf)
+                found = self._neighbors(to_matrix(rows["embedding"]), np.asarray(radius))
+                yield rows.append_column("neighbors", found)
+
+    def _neighbors(self, queries: np.ndarray, radius: np.ndarray) -> pa.ListArray:
+        keys = np.column_stack([queries, radius])
+        _, distinct, copy_of = np.unique(keys.view(f"V{keys.strides[0]}").ravel(), True, True)
+        tiles = np.array_split(distinct, -(-len(distinct) // _QUERIES_PER_TILE))
+        answers = (self._nearest(queries[tile], radius[tile]) for tile in tiles)
+        counts, places, distances = map(np.concatenate, zip(*answers))
+        columns = [pa.array(distances), *(column.take(places) for column in self._carried.values())]
+        return to_lists(pa.StructArray.from_arrays(columns, ["distance", *self._carried]), counts).take(copy_of)
+
+    def _nearest(self, queries: np.ndarray, radius: np.ndarray):
+        if not len(self._points):
             return np.zeros(len(queries), int), np.zeros(0, int), np.zeros(0)
-        margin = 0.0 if decimals is None else 10.0**-decimals
-        pairs = self._screen(queries, radius, k, margin, np.float32)
-        if pairs is None or len(pairs) > len(queries) * (2 * k + len(self._rows) // 64):
-            pairs = self._screen(queries, radius, k, margin, np.float64)
-        owners, places = np.divmod(pairs, len(self._rows))
-
-        squares = np.zeros(len(pairs))
-        for query_axis, axis in zip(queries.T.copy(), self._axes):
-            gap = query_axis.take(owners) - axis.take(places)
-            squares += gap * gap
-        distances = np.sqrt(squares) if decimals is None else np.sqrt(squares).round(decimals)
+        owners, places = self._screen(queries, radius, np.float32) or self._screen(queries, radius, np.float64)
+        gaps = queries.take(owners, axis=0)
+        gaps -= self._points.take(places, axis=0)
+        gaps *= gaps
+        # Adding axis by axis gives a pair the same bits in every task.
+        distances = np.sqrt(sum(gaps.T))
+        if self._decimals is not None:
+            distances = distances.round(self._decimals)
 
         counts = np.bincount(owners, minlength=len(queries))
-        ranks = np.arange(len(pairs)) - np.repeat(counts.cumsum() - counts, counts)
-        best = np.lexsort((distances, owners))[ranks < k]
-        return np.minimum(counts, k), places[best], distances[best]
+        ranks = np.arange(len(owners)) - np.repeat(counts.cumsum() - counts, counts)
+        best = np.lexsort((distances, owners.astype(np.min_scalar_type(len(queries)))))[ranks < self._k]
+        return np.minimum(counts, self._k), places[best], distances[best]
 
-    def _screen(self, queries: np.ndarray, radius: np.ndarray, k: int, margin: float, dtype: type):
-        """Flat (query, point) positions that include all answers, or None if ``dtype`` overflows."""
-        error = (len(self._axes) + 8) * float(np.finfo(dtype).eps)
+    def _screen(self, queries: np.ndarray, radius: np.ndarray, dtype: type):
+        """Positions of queries and points among which are all answers; None if ``dtype`` is too coarse."""
+        error = (queries.shape[1] + 8) * float(np.finfo(dtype).eps)
         if dtype not in self._screens:
-            points = self._axes - self._centre[:, None]
-            lengths = (points * points).sum(axis=0)
-            terms = np.vstack([-2 * points, np.ones_like(lengths), (1 - error) * lengths])
-            self._screens[dtype] = terms.astype(dtype) if _fits(points, dtype) else None
-        queries = queries - self._centre
+            self._screens[dtype] = self._lay_out(error, dtype) if _fits(self._points, dtype) else None
         if self._screens[dtype] is None or not _fits(queries, dtype):
             return None
+        centre, tiles = self._screens[dtype]
+        queries = queries - centre
         lengths = (queries * queries).sum(axis=1)
-        terms = np.column_stack([queries, (1 - error) * lengths, np.ones_like(lengths)])
-        # The lengths are shrunk by the worst rounding error, so these never exceed the true squares.
-        floors = terms.astype(dtype) @ self._screens[dtype]
+        terms = np.column_stack([queries, (1 - error) * lengths, np.ones_like(lengths)]).astype(dtype)
+
+        def limit_from(least: np.ndarray) -> np.ndarray:
+            kth = np.partition(least, self._k - 1)[:, self._k - 1] if self._k <= least.shape[1] else np.inf
+            reach = np.minimum(np.sqrt(np.maximum(kth + 6 * error * lengths, 0)), radius)
+            reach += 0 if self._decimals is None else 10.0**-self._decimals
+            limit = reach * reach * (1 + 8 * error) + np.finfo(dtype).tiny
+            return np.minimum(limit, np.finfo(dtype).max).astype(dtype)
+
+        # Each column of ``least`` is the best of a different set of points, so its k-th smallest
+        # value bounds the search, ever more tightly as the tiles go by.
+        least = np.full((len(queries), self._tile_width), np.inf, dtype)
+        floors, passed = np.empty_like(least), []
+        for number, tile in enumerate(tiles):
+            np.minimum(least, np.matmul(terms, tile, out=floors), out=least)
+            if number & (number + 1) == 0:
+                limit = limit_from(least)[:, None]
+            hits = _rare_positions(floors <= limit)
+            passed.append((hits, floors.take(hits), np.full(len(hits), number * self._tile_width)))
+        hits, floors, offsets = map(np.concatenate, zip(*passed))
+        owners = hits // self._tile_width
+        kept = np.flatnonzero(floors <= limit_from(least).take(owners))
+        if dtype is np.float32 and len(kept) > len(queries) * (2 * self._k + len(self._points) // 64):
+            return None
+        return owners[kept], hits[kept] % self._tile_width + offsets[kept]
+
+    def _lay_out(self, error: float, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+        """A centre, and the points about it as factors of |q|² - 2 q·p + |p|², tile by tile.
+
+        Both lengths are shrunk by the worst rounding error, so no product exceeds the true square.
+        """
+        centre = np.median(self._points[:1024], axis=0).astype(np.float64)
+        starts = range(0, len(self._points), self._tile_width)
+        tiles = np.zeros((len(starts), len(centre) + 2, self._tile_width), dtype)
+        tiles[-1, -1] = np.inf
+        for tile, start in zip(tiles, starts):
+            points = (self._points[start : start + self._tile_width] - centre).T
+            lengths = (points * points).sum(axis=0)
+            tile[:, : len(lengths)] = np.vstack([-2 * points, np.ones_like(lengths), (1 - error) * lengths])
+        return centre, tiles
+
 
-        kth = np.maximum(_kth_or_above(floors, k) + 6 * error * lengths, 0)
-        reach = np.minimum(np.sqrt(kth), radius) + margin
-        limit = reach * reach * (1 + 8 * error) + np.finfo(dtype).tiny
-        return np.flatnonzero(floors <= np.minimum(limit, np.finfo(dtype).max).astype(dtype)[:, None])
+def _rare_positions(mask: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero``, several times faster on a sparse mask by testing eight flags at once."""
+    words = mask.reshape(-1).view(np.uint64)
+    occupied = np.flatnonzero(words != 0)
+    flags = np.flatnonzero(words.take(occupied).view(bool))
+    return occupied.take(flags >> 3) * 8 + (flags & 7)
 
 
 def _fits(values: np.ndarray, dtype: type) -> bool:
-    if not np.isfinite(values).all():
+    largest = np.maximum(values.max(), -values.min())
+    if not np.isfinite(largest):
         raise ValueError("embeddings must be finite")
-    return dtype is np.float64 or np.abs(values).max() < _SINGLE_PRECISION_RANGE
-
-
-def _kth_or_above(values: np.ndarray, k: int) -> np.ndarray:
-    """Per row, a number barely above its k-th smallest value: the k-th of many groups' minima."""
-    rows, width = values.shape
-    if width < k:
-        return np.full(rows, np.inf)
-    groups = width // max(1, width // max(16 * k, 1024))
-    minima = values[:, : width - width % groups].reshape(rows, -1, groups).min(axis=1)
-    return np.partition(minima, k - 1, axis=1)[:, k - 1]
+    return dtype is np.float64 or largest < _SINGLE_PRECISION_RANGE

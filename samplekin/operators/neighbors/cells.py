@@ -1,16 +1,19 @@
 """The neighbour search for a corpus of any size.
 
 The corpus is divided into cells around pivots, after Lu et al., "Efficient Processing of k Nearest
-Neighbor Joins using MapReduce" (VLDB 2012). A query first visits one nearby cell, where the
-distance to the k-th nearest point bounds its search. It then visits just the cells within that
-radius, and the partial answers are merged.
+Neighbor Joins using MapReduce" (VLDB 2012). A query makes three stops:
 
-Every task is bounded on both sides: a large cell is cut into parts, and the visitors of a popular
-cell are dealt over lanes.
+1. At *home*, a nearby cell, the distance to the k-th nearest point bounds its search.
+2. *Abroad*, in just the other cells within that radius, it collects whatever is nearer.
+3. Back home, those finds are merged with the home's own k nearest. Most neighbours are at home, so
+   searching there twice is much cheaper than shuffling them.
+
+Every group is bounded on both sides: a large cell is cut into parts, of which the first serves as
+home, and the visitors of a popular cell are dealt over lanes.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,18 +31,21 @@ from samplekin.vectors import from_matrix, to_lists, to_matrix
 MAX_CELLS = 16_384
 MAX_SAMPLE = 131_072
 POINTS_PER_PART = 65_536
-NEIGHBORS_PER_LANE = 1_000_000
+VISITORS_PER_LANE = 32_768
 MERGE_FAN_IN = 256
+MAX_TASKS = 50_000
+
+Batches = Iterable[pa.RecordBatch]
 
 
 def first_copies(corpus: DataFrame, k: int) -> DataFrame:
-    """Of rows with one embedding, the k with the smallest ids, numbered from 1 in ``_copy``.
+    """Of rows with one embedding, the k with the smallest ids.
 
     Later copies lose every tie to these, so they are nobody's neighbours. Spark applies the limit
     in each task before the shuffle.
     """
     copy = "row_number() OVER (PARTITION BY xxhash64(embedding), embedding ORDER BY sha256) _copy"
-    return corpus.selectExpr("*", copy).where(f"_copy <= {k}")
+    return corpus.selectExpr("*", copy).where(f"_copy <= {k}").drop("_copy")
 
 
 def neighbors_field(corpus: DataFrame, carry: Sequence[str]) -> StructField:
@@ -62,17 +68,16 @@ class CellIndex:
     ) -> "CellIndex":
         """Divide the corpus into cells and save it in the new folder ``path``.
 
-        By default the size and the number of cells both grow with the root of the corpus size.
+        By default cells grow with the root of the corpus size, until they fill half a part.
         """
         rows = corpus.count()
-        cell_size = cell_size or max(2 * max_k, 8 * math.isqrt(rows))
+        cell_size = cell_size or max(4 * max_k, min(16 * math.isqrt(rows), POINTS_PER_PART // 2))
         wanted = min(max(1, rows // cell_size), MAX_CELLS)
-        points = first_copies(corpus, max_k)
-        shuffled = points.where("_copy = 1").select("embedding").orderBy(F.xxhash64("embedding"))
+        shuffled = corpus.orderBy(F.xxhash64("sha256"), "sha256").select("embedding")
         sample = to_matrix(shuffled.limit(min(128 * wanted, MAX_SAMPLE)).toArrow()["embedding"])
-        pivots = place_pivots(sample, wanted) if len(sample) else np.zeros((1, 1))
+        pivots = place_pivots(sample, wanted) if rows else np.zeros((1, 1))
 
-        placed = _with_cell(points.drop("_copy"), pivots, np.arange(len(pivots)))
+        placed = _with_cell(first_copies(corpus, max_k), pivots, np.arange(len(pivots)))
         placed.sortWithinPartitions("_cell").write.parquet(f"{path}/points")
         spark = corpus.sparkSession
         stored = spark.read.schema(placed.schema).parquet(f"{path}/points")
@@ -105,98 +110,137 @@ class CellSearch:
     decimals: int | None = None
     reach: float = 1.0
     points_per_part: int = POINTS_PER_PART
-    neighbors_per_lane: int = NEIGHBORS_PER_LANE
+    visitors_per_lane: int = VISITORS_PER_LANE
     merge_fan_in: int = MERGE_FAN_IN
+    max_tasks: int = MAX_TASKS
 
     def __post_init__(self) -> None:
         if self.k > self.index.max_k:
             raise ValueError(f"the cell index was built for at most {self.index.max_k} neighbours")
 
     def nearest(self, queries: DataFrame) -> DataFrame:
-        routes = materialize(self._route(queries))
-        visits = routes.selectExpr("* EXCEPT (_cells)", "explode(_cells) AS _cell")
-        return self._merge(self._gather(visits), queries.drop("embedding").columns)
+        sizes = self.index.sizes
+        # Only a home with k points gives a finite radius.
+        roomy = np.flatnonzero(sizes >= min(self.k, sizes.max()))
+        homed = materialize(_with_cell(queries, self.index.pivots[roomy], roomy))
+        home_lanes = self._lanes(homed)
+        routes = materialize(self._route(homed, home_lanes))
+        return self._finish(self._search_abroad(routes), home_lanes, queries.drop("embedding").schema)
 
     @property
     def _parts(self) -> np.ndarray:
         return np.maximum(1, -(-self.index.sizes // self.points_per_part))
 
-    def _route(self, queries: DataFrame) -> DataFrame:
-        """Add each query's search ``_radius`` and the ``_cells`` that it has to visit."""
+    @property
+    def _fields(self) -> list[str]:
+        """What a neighbour carries until the last merge, which needs its id to break ties."""
+        return ["sha256", *(name for name in self.carry if name != "sha256")]
+
+    def _route(self, homed: DataFrame, lanes: np.ndarray) -> DataFrame:
+        """Add each query's search ``_radius``, and the ``_cells`` within its reach."""
         k, reach, pivots = self.k, self.reach, self.index.pivots
         margin = 0.0 if self.decimals is None else 10.0**-self.decimals
 
-        def route(block: Block, visitors: pa.Table) -> pa.Table:
-            vectors = to_matrix(visitors["embedding"])
-            found = block.neighbors(vectors, k, carry=()).flatten().field("distance").to_numpy()
-            is_full = len(found) == k * len(vectors)
-            radius = found[k - 1 :: k] if is_full else np.full(len(vectors), np.inf)
-            cells, counts = cells_within(vectors, reach * radius + margin, pivots)
-            routed = visitors.append_column("_radius", pa.array(radius))
-            return routed.append_column("_cells", to_lists(cells.astype(np.int32), counts))
-
-        # A first cell with k points gives a finite radius.
-        roomy = np.flatnonzero(self.index.sizes >= min(k, self.index.sizes.max()))
-        homed = materialize(_with_cell(queries, pivots[roomy], roomy))
-        added = [StructField("_radius", DoubleType()), StructField("_cells", ArrayType(IntegerType()))]
-        routed = self._meet(homed, np.ones_like(self._parts), route, added)
-        return routed.selectExpr(*queries.columns, "_radius", "array_union(_cells, array(_cell)) _cells")
-
-    def _gather(self, visits: DataFrame) -> DataFrame:
-        """A row of ``neighbors`` for each query and ``_block`` that has any within its radius."""
-        k, decimals = self.k, self.decimals
-        carry = ["sha256", *(name for name in self.carry if name != "sha256")]
-
-        def gather(block: Block, visitors: pa.Table) -> pa.Table:
-            vectors, radius = to_matrix(visitors["embedding"]), visitors["_radius"].to_numpy()
-            found = block.neighbors(vectors, k, carry, decimals, radius)
-            return visitors.append_column("neighbors", found).filter(np.diff(found.offsets) > 0)
-
-        found = self._meet(visits, self._parts, gather, [neighbors_field(self.index.points, carry)])
-        first_block = _by_cell(self._parts.cumsum() - self._parts)
-        return found.withColumn("_block", F.expr(f"{first_block} + _part"))
-
-    def _merge(self, partial: DataFrame, keys: list[str]) -> DataFrame:
-        """Merge the blocks' answers in a tree, so that no list outgrows ``merge_fan_in * k``."""
-        best = F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {self.k}) neighbors")
-        blocks = self._parts.sum()
-        while blocks > self.merge_fan_in:
-            parent = F.expr(f"_block div {self.merge_fan_in} AS _block")
-            partial = partial.groupBy(*keys, parent).agg(best)
-            blocks = math.ceil(blocks / self.merge_fan_in)
-        fields = ", ".join(f"found.{name}" for name in ("distance", *self.carry))
-        merged = partial.groupBy(*keys).agg(best)
-        return merged.withColumn("neighbors", F.expr(f"transform(neighbors, found -> struct({fields}))"))
+        def route(points: pa.Table, visitors: Batches) -> Batches:
+            for found in Block(points, k, carry=()).search(visitors):
+                distances = found["neighbors"].flatten().field("distance").to_numpy()
+                radius = distances[k - 1 :: k] if len(points) >= k else np.full(len(found), np.inf)
+                cells, counts = cells_within(to_matrix(found["embedding"]), reach * radius + margin, pivots)
+                routed = found.append_column("_radius", pa.array(radius))
+                yield routed.append_column("_cells", to_lists(cells.astype(np.int32), counts))
+
+        output = [*homed.schema, *StructType.fromDDL("_radius double, _cells array<int>")]
+        routed = self._meet(homed.selectExpr("*", "0 AS _part"), lanes, route, output, first_parts=True)
+        return routed.withColumnRenamed("_cell", "_home")
+
+    def _search_abroad(self, routes: DataFrame) -> DataFrame:
+        """Each query with the best of what lies within its radius outside its home, as ``_abroad``."""
+        arguments = (self.k, self._fields, self.decimals)
+
+        def gather(points: pa.Table, visitors: Batches) -> Batches:
+            for found in Block(points, *arguments).search(visitors):
+                yield found.filter(np.diff(found["neighbors"].offsets) > 0)
+
+        parts = _by_cell(self._parts)
+        cells = routes.selectExpr("* EXCEPT (_cells)", "explode(_cells) AS _cell")
+        cells = cells.where(f"_cell != _home OR {parts} > 1")
+        visits = cells.selectExpr("*", f"explode(sequence(int(_cell = _home), {parts} - 1)) AS _part")
+        queries = routes.drop("_radius", "_cells")
+        output = [*visits.drop("_radius").schema, neighbors_field(self.index.points, self._fields)]
+        partial = self._meet(visits, self._lanes(cells), gather, output).selectExpr(
+            "*", f"{_by_cell(self._parts.cumsum() - self._parts)} + _part AS _branch"
+        )
+
+        # Merging in a tree keeps every list within merge_fan_in * k, however far a query went.
+        best = F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {self.k}) AS neighbors")
+        branches = self._parts.sum()
+        while branches > self.merge_fan_in:
+            parent = F.expr(f"_branch div {self.merge_fan_in} AS _branch")
+            partial = partial.groupBy(*queries.columns, parent).agg(best)
+            branches = math.ceil(branches / self.merge_fan_in)
+        merged = partial.unionByName(queries, allowMissingColumns=True).groupBy(queries.columns).agg(best)
+        return merged.withColumnRenamed("neighbors", "_abroad")
+
+    def _finish(self, returning: DataFrame, lanes: np.ndarray, kept: StructType) -> DataFrame:
+        """Search each query's home once more, and merge in what it found abroad."""
+        arguments = (self.k, self._fields, self.decimals)
+        both = self._meet(
+            returning.selectExpr("*", "_home AS _cell", "0 AS _part"),
+            lanes,
+            lambda points, visitors: Block(points, *arguments).search(visitors),
+            [*kept, returning.schema["_abroad"], neighbors_field(self.index.points, self._fields)],
+            first_parts=True,
+        )
+        best = f"if(size(_abroad) = 0, neighbors, slice(sort_array(concat(neighbors, _abroad)), 1, {self.k}))"
+        if list(self.carry) != self._fields:
+            fields = ", ".join(f"found.{name}" for name in ("distance", *self.carry))
+            best = f"transform({best}, found -> struct({fields}))"
+        return both.selectExpr(*kept.names, f"{best} AS neighbors")
+
+    def _lanes(self, visits: DataFrame) -> np.ndarray:
+        """The number of lanes by cell: enough to bound each, and to give every core some."""
+        counts = _cell_counts(visits, len(self._parts))
+        share = max(256, counts.sum() // (4 * visits.sparkSession.sparkContext.defaultParallelism))
+        return -(-counts // min(self.visitors_per_lane, share))
 
     def _meet(
         self,
         visits: DataFrame,
-        parts_visited: np.ndarray,
-        work: Callable[[Block, pa.Table], pa.Table],
-        added: list[StructField],
+        lanes: np.ndarray,
+        work: Callable[[pa.Table, Batches], Batches],
+        output: list[StructField],
+        first_parts: bool = False,
     ) -> DataFrame:
-        """Bring each lane of a cell's visitors together with each visited part of the cell."""
-        visitors_per_lane = max(1, self.neighbors_per_lane // self.k)
-        lanes = -(-_cell_counts(visits, len(self._parts)) // visitors_per_lane)
-        visitors = visits.selectExpr(
-            "*",
-            f"explode(sequence(0, {_by_cell(parts_visited)} - 1)) AS _part",
-            f"pmod(hash({', '.join(visits.columns)}), {_by_cell(lanes)}) AS _lane",
-        )
+        """Run ``work`` on the points of each visited ``_cell, _part`` with each lane of its visitors."""
+        visitors = visits.selectExpr("*", f"pmod(hash({visits.columns[0]}), {_by_cell(lanes)}) AS _lane")
         visited = ", ".join(map(str, np.flatnonzero(lanes))) or "NULL"
         points = (
             self.index.points.where(f"_cell IN ({visited})")
             .selectExpr("*", f"pmod(hash(sha256), {_by_cell(self._parts)}) AS _part")
-            .where(f"_part < {_by_cell(parts_visited)}")
+            .where("_part = 0" if first_parts else "true")
             .selectExpr("*", f"explode(sequence(0, {_by_cell(lanes)} - 1)) AS _lane")
         )
+        groups = lanes if first_parts else lanes * self._parts
+        group = f"{_by_cell(groups.cumsum() - groups)} + _part * {_by_cell(lanes)} + _lane AS _group"
+        together = points.selectExpr(group, "struct(* EXCEPT (_cell, _part, _lane)) AS point").unionByName(
+            visitors.selectExpr(group, "struct(*) AS visitor"), allowMissingColumns=True
+        )
+        schema = StructType(output)
+
+        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if held := list(batches):
+                resident, visiting = (_unwrap(held, side) for side in ("point", "visitor"))
+                for result in work(resident.sort_by("sha256"), visiting.to_batches()):
+                    yield result.select(schema.names)
+
+        # Hashing a few groups into partitions would load them unevenly, so each gets its own.
+        if groups.sum() <= self.max_tasks:
+            return together.repartitionById(max(1, int(groups.sum())), "_group").mapInArrow(meet, schema)
+        return together.groupBy("_group").applyInArrow(meet, schema)
 
-        def meet(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-            return work(Block(resident), visiting) if len(visiting) else pa.table({})
 
-        group = ["_cell", "_part", "_lane"]
-        together = visitors.groupBy(*group).cogroup(points.groupBy(*group))
-        return together.applyInArrow(meet, StructType([*visitors.schema, *added]))
+def _unwrap(batches: list[pa.RecordBatch], column: str) -> pa.Table:
+    return pa.Table.from_batches(pa.RecordBatch.from_struct_array(b[column].drop_null()) for b in batches)
 
 
 def _with_cell(rows: DataFrame, pivots: np.ndarray, numbers: np.ndarray) -> DataFrame:

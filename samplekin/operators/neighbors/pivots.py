@@ -10,7 +10,8 @@ _TOLERANCE = 1e-12
 
 
 def place_pivots(sample: np.ndarray, count: int, iterations: int = 8) -> np.ndarray:
-    """k-means centres of a sample that is in random order."""
+    """k-means centres of the distinct points of a sample that is in random order."""
+    sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
     pivots = sample[:count]
     for _ in range(iterations):
         cells = nearest_pivot(sample, pivots)

@@ -10,14 +10,11 @@ from pyspark.sql.types import StructType
 from samplekin.operators.neighbors.block import Block
 from samplekin.operators.neighbors.cells import CellIndex, CellSearch, first_copies, neighbors_field
 from samplekin.session import scratch_folder
-from samplekin.vectors import to_matrix
 
 # The largest corpus, in bytes, that is broadcast. 0 partitions every corpus.
 BROADCAST_SETTING = "spark.samplekin.neighbors.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 
-_NEIGHBORS_PER_BATCH = 100_000
-
 
 class Search(Protocol):
     def nearest(self, queries: DataFrame) -> DataFrame: ...
@@ -43,22 +40,17 @@ class _BroadcastSearch:
     """The corpus is one block that every task holds, so the answers need no merging."""
 
     def __init__(self, corpus: DataFrame, k: int, carry: Sequence[str], decimals: int | None) -> None:
-        points = first_copies(corpus, k).drop("_copy").toArrow()
+        points = first_copies(corpus, k).toArrow().sort_by("sha256")
         self._points = corpus.sparkSession.sparkContext.broadcast(points)
         self._field = neighbors_field(corpus, carry)
         self._arguments = (k, tuple(carry), decimals)
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         points, arguments = self._points, self._arguments
-        step = max(1, _NEIGHBORS_PER_BATCH // arguments[0])
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = Block(points.value)
-            for batch in batches:
-                for start in range(0, len(batch), step):
-                    rows = batch.slice(start, step)
-                    found = block.neighbors(to_matrix(rows["embedding"]), *arguments)
-                    yield rows.drop_columns("embedding").append_column("neighbors", found)
+            for found in Block(points.value, *arguments).search(batches):
+                yield found.drop_columns("embedding")
 
         kept = queries.drop("embedding").schema
         # A query is small but costly, so partitions sized by bytes would leave cores idle.

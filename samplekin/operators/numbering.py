@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from samplekin.operators.joins import hint_by_count
 from samplekin.session import materialize
 
 
@@ -35,5 +36,5 @@ def number_rows(
             f"sum(length) OVER ({group}) AS group_size",
         )
     )
-    numbered = ordered.join(runs, [*within, "_run"])
+    numbered = ordered.join(hint_by_count(materialize(runs)), [*within, "_run"])
     return numbered.selectExpr(*rows.columns, "_row + _shift AS pos", "group_size")

@@ -16,7 +16,7 @@ from samplekin.operators.components import connected_components
 from samplekin.operators.model_input import is_trainable
 from samplekin.operators.neighbors import CellIndex, CellSearch, Search, exact_search
 from samplekin.operators.scoring import score
-from samplekin.operators.skew import salted_join
+from samplekin.operators.joins import rows_with_ids, salted_join
 from samplekin.schemas import ID_LENGTH
 from samplekin.session import materialize
 from samplekin.taxonomy import Taxonomy
@@ -24,7 +24,7 @@ from samplekin.taxonomy import Taxonomy
 QUERY_NEIGHBORS = 500
 SELF_JOIN_NEIGHBORS = 100
 CLOSE_NEIGHBORS = 10
-APPROXIMATE_REACH = 0.25
+APPROXIMATE_REACH = 0.3
 # Logits computed in different batches may differ in their last bits; this makes them tie again.
 FRESH_LOGIT_DECIMALS = 6
 
@@ -45,8 +45,9 @@ def with_label_key(index: DataFrame) -> DataFrame:
 def ranked_neighbors(search: Search, queries: DataFrame) -> DataFrame:
     """A row per query and neighbour: ``query_sha256``, ``rank`` from 0, and the neighbour."""
     found = search.nearest(queries.selectExpr("sha256 AS query_sha256", "embedding"))
-    ranked = found.selectExpr("query_sha256", "posexplode(neighbors) AS (rank, neighbor)")
-    flat = ranked.selectExpr("query_sha256", "rank", "neighbor.*")
+    # The outer form keeps Spark from adding a filter that computes ``neighbors`` a second time.
+    ranked = found.selectExpr("query_sha256", "posexplode_outer(neighbors) AS (rank, neighbor)")
+    flat = ranked.where("rank IS NOT NULL").selectExpr("query_sha256", "rank", "neighbor.*")
     return flat.selectExpr("* EXCEPT (distance)", "distance")
 
 
@@ -129,12 +130,12 @@ def relationship_hops(
     search = exact_search(keyed, k, ("sha256", "label_key"))
     reached = frontier = requested(index, ids).selectExpr("sha256 query_sha256", "sha256", "0 hops")
     for hops in range(1, max_hops + 1):
-        links = _links(search, keyed.join(frontier.select("sha256").distinct(), "sha256", "left_semi"))
+        links = _links(search, rows_with_ids(keyed, frontier))
         arrivals = salted_join(frontier, links, ["sha256"], spread_by="query_sha256")
         frontier = (
             arrivals.selectExpr("query_sha256", "relative AS sha256", f"{hops} AS hops")
             .distinct()
-            .join(reached, ["query_sha256", "sha256"], "left_anti")
+            .join(reached.hint("merge"), ["query_sha256", "sha256"], "left_anti")
         )
         if hops < max_hops:
             frontier = materialize(frontier)
@@ -148,7 +149,7 @@ def relationship_clusters(index: DataFrame, k: int = SELF_JOIN_NEIGHBORS) -> Dat
     links = _links(exact_search(keyed, k, ("sha256", "label_key")), keyed)
     roots = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "sha256")
     members = materialize(
-        index.join(roots, "sha256", "left").selectExpr("sha256", "coalesce(root, sha256) AS root")
+        index.join(roots.hint("merge"), "sha256", "left").selectExpr("sha256", "coalesce(root, sha256) AS root")
     )
     clusters = members.groupBy("root").agg(
         F.expr("min(sha256) AS cluster_id"), F.expr("count(*) AS cluster_size")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from samplekin.functions.sql import quote
 from samplekin.functions.tags import is_benign, parse_tags
-from samplekin.operators.skew import LANE, hot_keys, join_in_lanes
+from samplekin.operators.joins import LANE, hot_keys, join_in_lanes
 from samplekin.schemas import SIGNATURE_SERVICE
 
 ANALYSIS = ("sha256", "service_name")

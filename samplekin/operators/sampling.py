@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplekin.functions.labels import label_name, stratum_codes
+from samplekin.operators.joins import hint_by_count
 from samplekin.operators.numbering import number_rows
+from samplekin.session import materialize
 from samplekin.taxonomy import Taxonomy
 
 FOLDS = 3
@@ -81,13 +83,13 @@ def oversample(samples: DataFrame, seed: int = DRAW_SEED, by: Sequence[str] = ()
     numbered = number_rows(samples, ["sha256"], within=stratum)
     largest = f"max(group_size) OVER ({'PARTITION BY ' + ', '.join(by) if by else ''})"
     # A sample of a rare stratum is drawn very often, so it is offered to the join in several lanes.
-    strata = (
+    strata = materialize(
         numbered.select(*stratum, "group_size")
         .distinct()
         .selectExpr("*", f"{largest} AS _slots")
         .selectExpr("*", f"ceil(_slots / group_size / {_SLOTS_PER_CHUNK}) AS _lanes")
     )
-    offers = numbered.join(strata.drop("group_size"), stratum).selectExpr(
+    offers = numbered.join(hint_by_count(strata.drop("group_size")), stratum).selectExpr(
         *samples.columns, "pos", "explode(sequence(0, _lanes - 1)) AS _lane"
     )
     draw = f"pmod(xxhash64({seed:d}L, {', '.join(stratum)}, slot), group_size)"
@@ -103,7 +105,7 @@ def oversample(samples: DataFrame, seed: int = DRAW_SEED, by: Sequence[str] = ()
             "slot % _lanes AS _lane",
         )
     )
-    filled = slots.join(offers, [*stratum, "pos", "_lane"])
+    filled = slots.hint("merge").join(offers, [*stratum, "pos", "_lane"])
     return filled.select(*samples.columns, "slot", "is_drawn")
 
 

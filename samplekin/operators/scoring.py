@@ -88,4 +88,5 @@ def _vectorized(run: Callable[..., np.ndarray], *columns: str) -> Column:
         ]
         return from_matrix(np.vstack(outputs)).take(pa.array(present.cumsum() - 1, mask=~present))
 
-    return F.arrow_udf(apply, "array<double>")(*columns)
+    # The mark keeps Spark from copying the call into filters, which would score each row twice.
+    return F.arrow_udf(apply, "array<double>").asNondeterministic()(*columns)

@@ -142,7 +142,7 @@ def _deal(
     return (
         schedule.groupBy("run", F.expr(f"int(batch_no % {shards}) AS shard"), "sha256")
         .agg(F.expr(f"collect_list(batch_no div {shards} * {batch_size} + slot) AS places"))
-        .join(examples.select("sha256", "target", "seq", "dense"), "sha256")
+        .join(examples.select("sha256", "target", "seq", "dense").hint("merge"), "sha256")
         .drop("sha256")
         .repartitionById(sum(counts), F.expr(f"{first_partition} + shard"))
     )

@@ -17,9 +17,9 @@ from samplekin.sources.workspace import Workspace
 MODELS_AT_ONCE = 16
 
 
-def examples(workspace: Workspace, since: int | None = None) -> DataFrame:
+def examples(workspace: Workspace, since: int | None = None, spread: bool = False) -> DataFrame:
     """The training examples among the current features, or among those written after ``since``."""
-    samples = workspace.current_features()
+    samples = workspace.current_features(spread)
     chosen = samples if since is None else new_since(samples, since)
     return training.training_examples(chosen, workspace.tables.taxonomy)
 
@@ -71,7 +71,7 @@ def import_models(workspace: Workspace) -> DataFrame:
 
 def compare_model_versions(workspace: Workspace, models_at_once: int = MODELS_AT_ONCE) -> DataFrame:
     """Grade every model version on the current samples, each against the version before it."""
-    tensors, rows = workspace.current_tensors(), examples(workspace)
+    tensors, rows = workspace.current_tensors(), examples(workspace, spread=True)
     versions = model_versions(tensors)
     comparisons = []
     for start in range(0, len(versions), models_at_once):

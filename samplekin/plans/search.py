@@ -17,7 +17,7 @@ GRAPH_DOCUMENTS = f"graph_id bigint, query_sha256 string, {graphs.DOCUMENT_FIELD
 def build_index(workspace: Workspace, model: Model | None = None) -> DataFrame:
     """Embed the current samples with the newest model, and save them under its version."""
     model = model or workspace.newest_model()
-    entries = scoring.build_index(workspace.current_features(), model, workspace.tables.taxonomy)
+    entries = scoring.build_index(workspace.current_features(spread=True), model, workspace.tables.taxonomy)
     workspace.indexes.save(entries, model.version)
     return workspace.indexes.load(model.version)
 

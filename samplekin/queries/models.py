@@ -69,7 +69,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.temporary(spark, data_dir)
     model = learning.train_classifier(workspace)
     return (
-        learning.examples(workspace)
+        learning.examples(workspace, spread=True)
         .select("sha256", "label_codes", scoring.logits(model).alias("logits"))
         .withColumn("predicted_codes", predicted_codes("logits"))
     )
@@ -85,7 +85,7 @@ def retrain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.temporary(spark, data_dir)
     old = workspace.newest_model()
     new = learning.retrain_classifier(workspace, LAST_TRAINED, start=old)
-    scored = learning.examples(workspace, LAST_TRAINED).withColumns(
+    scored = learning.examples(workspace, LAST_TRAINED, spread=True).withColumns(
         {"before": scoring.logits(old), "after": scoring.logits(new)}
     )
     return scored.select(

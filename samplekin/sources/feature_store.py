@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekin.operators import upserts
+from samplekin.operators.joins import rows_with_ids
 from samplekin.sources.commits import CommitFolder
 
 FEATURE_LOG = (
@@ -53,7 +54,7 @@ class FeatureTable:
         commits = self._folder.live()
         rows = self._folder.read(commits)
         if ids is not None:
-            rows = rows.join(ids, "sha256", "left_semi")
+            rows = rows_with_ids(rows, ids)
         if pending is not None:
             rows = rows.unionByName(upserts.stamp_updates(pending))
         is_merged = len(commits) <= 1 and pending is None

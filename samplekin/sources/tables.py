@@ -61,10 +61,12 @@ class Tables:
         return scan_table(self.spark, self.location(name), TABLES[name], self.format, self.options)
 
     def read_spread(self, name: str) -> DataFrame:
-        """Read for heavy per-row work: a table with fewer splits than cores is dealt over them."""
+        """Read for heavy per-row work: a table with far fewer splits than cores is dealt over them."""
         table = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
-        return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+        if 2 * table.rdd.getNumPartitions() > cores:
+            return table
+        return table.repartition(cores, *(column for column in ("sha256", "service_name") if column in table.columns))
 
     def stream(self, name: str) -> DataFrame:
         """Follow a table as it grows. Options such as ``maxBytesPerTrigger`` size the batches."""

@@ -90,10 +90,11 @@ class Workspace:
         """Serve a saved model and its saved index from now on."""
         self._releases.set(**release._asdict())
 
-    def current_features(self) -> DataFrame:
+    def current_features(self, spread: bool = False) -> DataFrame:
+        """The wide rows; ``spread`` over all cores if they are about to be scored."""
         if self.features.revision():
             return self.features.read()
-        return self.tables.read_spread("sample_features")
+        return (self.tables.read_spread if spread else self.tables.read)("sample_features")
 
     def current_tensors(self) -> DataFrame:
         if self.models.versions():

@@ -4,15 +4,15 @@ import numpy as np
 import pyarrow as pa
 
 
-def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """A column of equally long lists as a matrix with one row per list."""
+def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """A column of equally long lists as a matrix with one row per list, in ``dtype`` or its own."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     widths = np.diff(column.offsets.to_numpy()) if len(column) else np.zeros(1, int)
     if column.null_count or (widths != widths[0]).any():
         raise ValueError("vectors must be present and of one length")
     values = column.flatten().to_numpy(zero_copy_only=False)
-    return values.astype(dtype, copy=False).reshape(len(column), widths[0])
+    return np.asarray(values, dtype).reshape(len(column), widths[0])
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from samplekin.operators import skew
+from samplekin.operators import joins
 from samplekin.operators.numbering import number_rows
 from tests.support import assert_same_rows, configured, plan_of
 
@@ -20,14 +20,14 @@ def other(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(skewed, other, nothing_is_small, monkeypatch, how):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
-    joined = skew.salted_join(skewed, other, ["key"], "id", how, rows_per_lane=4)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
+    joined = joins.salted_join(skewed, other, ["key"], "id", how, rows_per_lane=4)
     assert_same_rows(joined, skewed.join(other, "key", how))
 
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, other, nothing_is_small):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = skew.salted_join(skewed, other, ["key"], "id", rows_per_lane=20)
+        joined = joins.salted_join(skewed, other, ["key"], "id", rows_per_lane=20)
         loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < sum(loads) / 4
 

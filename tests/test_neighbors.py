@@ -53,9 +53,10 @@ every_shape = pytest.mark.parametrize(
 @pytest.mark.parametrize("k, decimals", [(1, None), (20, None), (20, 1), (5000, None)])
 def test_a_block_finds_exactly_the_nearest(kind, k, decimals):
     corpus = _points(kind, 2500)
-    block = Block(pa.table({"sha256": list(corpus), "embedding": list(corpus.values())}))
+    points = pa.table({"sha256": list(corpus), "embedding": list(corpus.values())})
     vectors = list(corpus.values())[:40]
-    found = block.neighbors(np.array(vectors), k, ["sha256"], decimals).to_pylist()
+    batches = Block(points.sort_by("sha256"), k, ["sha256"], decimals).search(points[:40].to_batches())
+    found = pa.Table.from_batches(batches)["neighbors"].to_pylist()
     for vector, neighbors in zip(vectors, found, strict=True):
         expected = plain.nearest(vector, corpus, k, decimals)
         assert [row["sha256"] for row in neighbors] == [sha256 for _, sha256 in expected]
@@ -74,7 +75,7 @@ def test_the_cell_search_is_exact_with_split_cells_lanes_and_a_merge_tree(spark,
     corpus = _points(kind)
     table = frame(spark, corpus.items(), SCHEMA)
     cells = CellIndex.build(table, 7, str(tmp_path), cell_size=20)
-    search = CellSearch(cells, 7, points_per_part=12, neighbors_per_lane=350, merge_fan_in=4)
+    search = CellSearch(cells, 7, points_per_part=12, visitors_per_lane=50, merge_fan_in=4)
     assert len(cells.pivots) > 1 or kind == "far_from_origin"
     assert rows_of(relationships.ranked_neighbors(search, table)) == rows_of(_brute_force(corpus, corpus, 7))
 
@@ -83,7 +84,7 @@ def test_the_cell_search_is_exact_with_split_cells_lanes_and_a_merge_tree(spark,
 def test_saved_cells_answer_queries_from_elsewhere(spark, tmp_path, k, decimals):
     corpus, asked = _points("copies"), _points("outliers", 30)
     CellIndex.build(frame(spark, corpus.items(), SCHEMA), k, str(tmp_path), cell_size=20)
-    search = CellSearch(CellIndex.load(spark, str(tmp_path)), k, decimals=decimals)
+    search = CellSearch(CellIndex.load(spark, str(tmp_path)), k, decimals=decimals, max_tasks=0)
     found = relationships.ranked_neighbors(search, frame(spark, asked.items(), SCHEMA))
     assert_same_rows(found, _brute_force(asked, corpus, k, decimals))
 
