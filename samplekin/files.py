@@ -15,6 +15,11 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    system, path = _locate(spark, location)
+    return system.isFile(path)
+
+
 def make_temporary(spark: SparkSession, folder: str) -> None:
     """Create a folder that does not exist yet, and have it removed when the JVM exits."""
     system, path = _locate(spark, folder)

@@ -17,6 +17,8 @@ from samplekin.model.parameters import TOKEN_WIDTH
 Weights = Mapping[str, np.ndarray]
 Layer = tuple[np.ndarray, Callable]
 
+# Tall, thin matrices multiply fastest in short pieces, so grids are filled up to whole pieces.
+_ROWS_PER_PRODUCT = 128
 # 1 at [tap, input column, output column] where a filter's tap connects the two columns.
 _SLIDE = np.stack(
     [np.eye(TOKEN_WIDTH, k=(TOKEN_WIDTH - 1) // 2 - tap, dtype=np.float32) for tap in range(TOKEN_WIDTH)]
@@ -81,14 +83,16 @@ def _sequence_branch(weights: Weights, calls: np.ndarray) -> Layer:
     pairs = np.minimum(((calls != 0) * (positions + 1)).max(axis=1) // 2 + 5, all_pairs)
     left_out = (all_pairs - pairs).astype(table.dtype)[:, None]
     ends = pairs.cumsum()
-    ids = calls[positions < 2 * pairs[:, None]].astype(np.intp)
+    filler = -ends[-1] % _ROWS_PER_PRODUCT
+    ids = np.append(calls[positions < 2 * pairs[:, None]], np.zeros(2 * filler, np.intp))
 
     first, back_first = _convolution(weights, "conv1", table.take(ids, axis=0), 2 * ends)
     second, back_second = _convolution(weights, "conv2", (first[0::2] + first[1::2]) * 0.5, ends)
-    totals = np.add.reduceat(second, ends - pairs) + left_out * second[ends - 3]
+    totals = np.add.reduceat(second[: ends[-1]], ends - pairs) + left_out * second[ends - 3]
 
     def back(gradient, gradients):
-        gradient = np.repeat(gradient / all_pairs, pairs, axis=0)
+        by_sequence = np.vstack([gradient / all_pairs, np.zeros_like(gradient[0])])
+        gradient = np.repeat(by_sequence, np.append(pairs, filler), axis=0)
         gradient[ends - 3] *= 1 + left_out
         gradient = back_second(gradient, gradients)
         gradient = back_first(np.repeat(gradient * 0.5, 2, axis=0), gradients)
@@ -110,23 +114,29 @@ def _convolution(weights: Weights, name: str, grid: np.ndarray, ends: np.ndarray
     matrix = np.vstack([band.reshape(3 * width, -1), np.tile(bias, TOKEN_WIDTH)])
 
     above, own, below = (slice(i * width, (i + 1) * width) for i in range(3))
-    starts = np.concatenate([[0], ends[:-1]])
+    starts = np.append(0, ends[ends < len(grid)])
     windows = np.empty((len(grid), len(matrix)), grid.dtype)
     windows[1:, above], windows[:, own], windows[:-1, below] = grid[:-1], grid, grid[1:]
-    windows[starts, above], windows[ends - 1, below], windows[:, -1] = 0, 0, 1
-    output = windows @ matrix
+    windows[starts, above], windows[starts - 1, below], windows[:, -1] = 0, 0, 1
+    output = (_stacked(windows) @ matrix).reshape(len(grid), -1)
     np.maximum(output, 0, out=output)
 
     def back(gradient, gradients):
         gradient *= output > 0
-        by_entry = windows.T @ gradient
+        by_entry = (_stacked(windows).mT @ _stacked(gradient)).sum(axis=0)
         by_tap = np.tensordot(by_entry[:-1].reshape(band.shape), _SLIDE, ((1, 3), (1, 2)))
         gradients[f"{name}_w"] = by_tap.transpose(0, 3, 1, 2)
         gradients[f"{name}_b"] = by_entry[-1].reshape(TOKEN_WIDTH, -1).sum(axis=0)
-        upward, total, downward = (gradient @ matrix[rows].T for rows in (above, own, below))
-        upward[starts], downward[ends - 1] = 0, 0
+        upward, total, downward = (
+            (_stacked(gradient) @ matrix[rows].T.copy()).reshape(grid.shape) for rows in (above, own, below)
+        )
+        upward[starts], downward[starts - 1] = 0, 0
         total[:-1] += upward[1:]
         total[1:] += downward[:-1]
         return total
 
     return output, back
+
+
+def _stacked(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, _ROWS_PER_PRODUCT, rows.shape[1])

@@ -26,8 +26,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """``node, root`` for every end of the string-valued edges ``a, b``; connected nodes share a root."""
     levels = []
     for level in count():
-        contract = partial(_contract, level=level, edges_per_chunk=edges_per_chunk)
-        stars = edges.mapInArrow(contract, "node string, centre string, priority bigint")
+        to_stars = partial(_stars_by_chunk, level=level, edges_per_chunk=edges_per_chunk)
+        stars = edges.mapInArrow(to_stars, "node string, centre string, priority bigint")
         # A hub has one row per chunk here, not one per edge.
         best = "first(centre) OVER (PARTITION BY node ORDER BY priority, centre) AS parent"
         stars = materialize(stars.selectExpr("node", "centre", best).distinct())
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return roots
 
 
-def _contract(
+def _stars_by_chunk(
     batches: Iterator[pa.RecordBatch], level: int, edges_per_chunk: int
 ) -> Iterator[pa.RecordBatch]:
     chunk, room = [], edges_per_chunk

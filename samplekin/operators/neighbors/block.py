@@ -1,36 +1,46 @@
-"""The work of one task: the exact k nearest within a bounded block of points."""
+"""The work of one task: the exact k nearest within a bounded block of points.
 
+A matrix product screens the points quickly but inexactly. Its error has a known bound, and every
+point that could be among the k nearest within that bound is then measured directly.
+"""
+
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from samplekin.vectors import to_lists, to_matrix
+from samplekin.vectors import reuse_freed_memory, to_lists, to_matrix
 
 # Sized so that a tile stays in the processor's cache, and a batch of answers within a few megabytes.
 _QUERIES_PER_TILE = 128
 _POINTS_PER_TILE = 1040
 _NEIGHBORS_PER_BATCH = 50_000
+# Beyond this magnitude, squared lengths may overflow single precision.
 _SINGLE_PRECISION_RANGE = 1e15
 
 
+def rounding_margin(decimals: int | None) -> float:
+    """How far apart two distances can be that are equal to so many decimals."""
+    return 0.0 if decimals is None else 10.0**-decimals
+
+
 class Block:
-    """Points to search, of which the earlier row wins among equal distances.
+    """Rows with an ``embedding`` to search in. Among equal distances the earlier row wins.
 
-    A matrix product screens the points quickly but inexactly. Its error has a known bound, and
-    every point that could be among the k nearest within that bound is then measured directly. With
-    ``decimals``, distances are rounded before the nearest are chosen.
+    With ``decimals``, distances are rounded before the nearest are chosen.
     """
 
     def __init__(self, rows: pa.Table, k: int, carry: Sequence[str], decimals: int | None = None) -> None:
         self._k, self._decimals = k, decimals
         self._carried = {name: rows[name].combine_chunks() for name in carry}
         self._points = to_matrix(rows["embedding"], dtype=None)
-        self._tile_width = 8 * (min(max(_POINTS_PER_TILE, 4 * k) - 1, len(rows)) // 8 + 1)
-        self._screens: dict[type, tuple[np.ndarray, np.ndarray] | None] = {}
+        self._magnitude = _magnitude(self._points)
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add ``neighbors`` to query rows. A query with a ``_radius`` needs none beyond it."""
+        reuse_freed_memory()
         step = max(1, _NEIGHBORS_PER_BATCH // self._k)
         for batch in batches:
             for start in range(0, len(batch), step):
@@ -40,18 +50,22 @@ class Block:
                 yield rows.append_column("neighbors", found)
 
     def _neighbors(self, queries: np.ndarray, radius: np.ndarray) -> pa.ListArray:
-        keys = np.column_stack([queries, radius])
-        _, distinct, copy_of = np.unique(keys.view(f"V{keys.strides[0]}").ravel(), True, True)
-        tiles = np.array_split(distinct, -(-len(distinct) // _QUERIES_PER_TILE))
+        """A list of neighbours per query. Equal queries are searched once."""
+        keys = np.ascontiguousarray(np.column_stack([queries, radius]))
+        keys = keys.view(f"V{keys[0].nbytes}").ravel()
+        _, distinct, copy_of = np.unique(keys, return_index=True, return_inverse=True)
+        tiles = np.array_split(distinct, math.ceil(len(distinct) / _QUERIES_PER_TILE))
         answers = (self._nearest(queries[tile], radius[tile]) for tile in tiles)
         counts, places, distances = map(np.concatenate, zip(*answers))
         columns = [pa.array(distances), *(column.take(places) for column in self._carried.values())]
-        return to_lists(pa.StructArray.from_arrays(columns, ["distance", *self._carried]), counts).take(copy_of)
+        found = pa.StructArray.from_arrays(columns, ["distance", *self._carried])
+        return to_lists(found, counts).take(copy_of)
 
-    def _nearest(self, queries: np.ndarray, radius: np.ndarray):
+    def _nearest(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many neighbours each query has, then all their row numbers and distances in order."""
         if not len(self._points):
             return np.zeros(len(queries), int), np.zeros(0, int), np.zeros(0)
-        owners, places = self._screen(queries, radius, np.float32) or self._screen(queries, radius, np.float64)
+        owners, places = self._candidates(queries, radius)
         gaps = queries.take(owners, axis=0)
         gaps -= self._points.take(places, axis=0)
         gaps *= gaps
@@ -62,59 +76,75 @@ class Block:
 
         counts = np.bincount(owners, minlength=len(queries))
         ranks = np.arange(len(owners)) - np.repeat(counts.cumsum() - counts, counts)
-        best = np.lexsort((distances, owners.astype(np.min_scalar_type(len(queries)))))[ranks < self._k]
+        best = np.lexsort((distances, owners.astype(np.int16)))[ranks < self._k]
         return np.minimum(counts, self._k), places[best], distances[best]
 
-    def _screen(self, queries: np.ndarray, radius: np.ndarray, dtype: type):
-        """Positions of queries and points among which are all answers; None if ``dtype`` is too coarse."""
-        error = (queries.shape[1] + 8) * float(np.finfo(dtype).eps)
-        if dtype not in self._screens:
-            self._screens[dtype] = self._lay_out(error, dtype) if _fits(self._points, dtype) else None
-        if self._screens[dtype] is None or not _fits(queries, dtype):
-            return None
-        centre, tiles = self._screens[dtype]
-        queries = queries - centre
-        lengths = (queries * queries).sum(axis=1)
-        terms = np.column_stack([queries, (1 - error) * lengths, np.ones_like(lengths)]).astype(dtype)
+    def _candidates(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Screen in single precision, unless that overflows or cannot tell a crowd of points apart."""
+        if max(self._magnitude, _magnitude(queries)) < _SINGLE_PRECISION_RANGE:
+            owners, places = self._coarse.candidates(queries, radius)
+            if len(places) <= len(queries) * (2 * self._k + len(self._points) // 64):
+                return owners, places
+        return self._fine.candidates(queries, radius)
+
+    @cached_property
+    def _coarse(self) -> "_Screen":
+        return _Screen(self._points, self._k, rounding_margin(self._decimals), np.float32)
+
+    @cached_property
+    def _fine(self) -> "_Screen":
+        return _Screen(self._points, self._k, rounding_margin(self._decimals), np.float64)
 
-        def limit_from(least: np.ndarray) -> np.ndarray:
-            kth = np.partition(least, self._k - 1)[:, self._k - 1] if self._k <= least.shape[1] else np.inf
-            reach = np.minimum(np.sqrt(np.maximum(kth + 6 * error * lengths, 0)), radius)
-            reach += 0 if self._decimals is None else 10.0**-self._decimals
-            limit = reach * reach * (1 + 8 * error) + np.finfo(dtype).tiny
-            return np.minimum(limit, np.finfo(dtype).max).astype(dtype)
+
+class _Screen:
+    """Floors under the squared distances |q|² - 2 q·p + |p|², a tile of points at a time.
+
+    Both lengths are shrunk by the worst rounding error, so that no floor exceeds the true value.
+    They are taken from the points' centre, which keeps that error small.
+    """
+
+    def __init__(self, points: np.ndarray, k: int, margin: float, dtype: type) -> None:
+        self._k, self._margin, self._dtype = k, margin, dtype
+        self._error = (points.shape[1] + 8) * float(np.finfo(dtype).eps)
+        self._centre = np.median(points[:_POINTS_PER_TILE], axis=0).astype(np.float64)
+        self._width = 8 * math.ceil(min(max(_POINTS_PER_TILE, 4 * k), len(points)) / 8)
+        starts = range(0, len(points), self._width)
+        self._tiles = np.zeros((len(starts), points.shape[1] + 2, self._width), dtype)
+        # The last tile is filled up with points of infinite length.
+        self._tiles[-1, -1] = np.inf
+        for tile, start in zip(self._tiles, starts):
+            axes = (points[start : start + self._width] - self._centre).T
+            lengths = (1 - self._error) * (axes * axes).sum(axis=0)
+            tile[:, : len(lengths)] = np.vstack([-2 * axes, np.ones_like(lengths), lengths])
+
+    def candidates(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query's and a point's row number, among which are all answers."""
+        queries = queries - self._centre
+        lengths = (queries * queries).sum(axis=1)
+        terms = np.column_stack([queries, (1 - self._error) * lengths, np.ones_like(lengths)])
+        terms = terms.astype(self._dtype)
 
         # Each column of ``least`` is the best of a different set of points, so its k-th smallest
-        # value bounds the search, ever more tightly as the tiles go by.
-        least = np.full((len(queries), self._tile_width), np.inf, dtype)
+        # value bounds the search. The bound is renewed whenever the points seen have doubled.
+        least = np.full((len(queries), self._width), np.inf, self._dtype)
         floors, passed = np.empty_like(least), []
-        for number, tile in enumerate(tiles):
+        for number, tile in enumerate(self._tiles):
             np.minimum(least, np.matmul(terms, tile, out=floors), out=least)
-            if number & (number + 1) == 0:
-                limit = limit_from(least)[:, None]
+            if (number + 1).bit_count() == 1:
+                limit = self._limit(least, lengths, radius)[:, None]
             hits = _rare_positions(floors <= limit)
-            passed.append((hits, floors.take(hits), np.full(len(hits), number * self._tile_width)))
-        hits, floors, offsets = map(np.concatenate, zip(*passed))
-        owners = hits // self._tile_width
-        kept = np.flatnonzero(floors <= limit_from(least).take(owners))
-        if dtype is np.float32 and len(kept) > len(queries) * (2 * self._k + len(self._points) // 64):
-            return None
-        return owners[kept], hits[kept] % self._tile_width + offsets[kept]
-
-    def _lay_out(self, error: float, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-        """A centre, and the points about it as factors of |q|² - 2 q·p + |p|², tile by tile.
-
-        Both lengths are shrunk by the worst rounding error, so no product exceeds the true square.
-        """
-        centre = np.median(self._points[:1024], axis=0).astype(np.float64)
-        starts = range(0, len(self._points), self._tile_width)
-        tiles = np.zeros((len(starts), len(centre) + 2, self._tile_width), dtype)
-        tiles[-1, -1] = np.inf
-        for tile, start in zip(tiles, starts):
-            points = (self._points[start : start + self._tile_width] - centre).T
-            lengths = (points * points).sum(axis=0)
-            tile[:, : len(lengths)] = np.vstack([-2 * points, np.ones_like(lengths), (1 - error) * lengths])
-        return centre, tiles
+            owners, columns = np.divmod(hits, self._width)
+            passed.append((owners, columns + number * self._width, floors.take(hits)))
+        owners, places, floors = map(np.concatenate, zip(*passed))
+        kept = floors <= self._limit(least, lengths, radius).take(owners)
+        return owners[kept], places[kept]
+
+    def _limit(self, least: np.ndarray, lengths: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        """Per query, a squared distance that no answer exceeds, rounding errors allowed for."""
+        kth = np.partition(least, self._k - 1)[:, self._k - 1] if self._k <= self._width else np.inf
+        reach = np.minimum(np.sqrt(np.maximum(kth + 6 * self._error * lengths, 0)), radius) + self._margin
+        bounds = np.finfo(self._dtype)
+        return np.minimum(reach * reach * (1 + 8 * self._error) + bounds.tiny, bounds.max).astype(self._dtype)
 
 
 def _rare_positions(mask: np.ndarray) -> np.ndarray:
@@ -125,8 +155,8 @@ def _rare_positions(mask: np.ndarray) -> np.ndarray:
     return occupied.take(flags >> 3) * 8 + (flags & 7)
 
 
-def _fits(values: np.ndarray, dtype: type) -> bool:
-    largest = np.maximum(values.max(), -values.min())
-    if not np.isfinite(largest):
-        raise ValueError("embeddings must be finite")
-    return dtype is np.float64 or largest < _SINGLE_PRECISION_RANGE
+def _magnitude(values: np.ndarray) -> float:
+    largest = float(np.maximum(values.max(initial=0), -values.min(initial=0)))
+    if not math.isfinite(largest * largest):
+        raise ValueError("embeddings and their squares must be finite")
+    return largest

@@ -20,10 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from samplekin.functions.sql import constant
-from samplekin.operators.neighbors.block import Block
+from samplekin.operators.neighbors.block import Block, rounding_margin
 from samplekin.operators.neighbors.pivots import cells_within, nearest_pivot, place_pivots
 from samplekin.session import fetch_small, materialize
 from samplekin.vectors import from_matrix, to_lists, to_matrix
@@ -32,6 +32,8 @@ MAX_CELLS = 16_384
 MAX_SAMPLE = 131_072
 POINTS_PER_PART = 65_536
 VISITORS_PER_LANE = 32_768
+# A query comes home with up to k finds, so home lanes are bounded by those as well.
+FINDS_PER_LANE = 2_000_000
 MERGE_FAN_IN = 256
 MAX_TASKS = 50_000
 
@@ -123,7 +125,7 @@ class CellSearch:
         # Only a home with k points gives a finite radius.
         roomy = np.flatnonzero(sizes >= min(self.k, sizes.max()))
         homed = materialize(_with_cell(queries, self.index.pivots[roomy], roomy))
-        home_lanes = self._lanes(homed)
+        home_lanes = self._lanes(homed, min(self.visitors_per_lane, math.ceil(FINDS_PER_LANE / self.k)))
         routes = materialize(self._route(homed, home_lanes))
         return self._finish(self._search_abroad(routes), home_lanes, queries.drop("embedding").schema)
 
@@ -139,7 +141,7 @@ class CellSearch:
     def _route(self, homed: DataFrame, lanes: np.ndarray) -> DataFrame:
         """Add each query's search ``_radius``, and the ``_cells`` within its reach."""
         k, reach, pivots = self.k, self.reach, self.index.pivots
-        margin = 0.0 if self.decimals is None else 10.0**-self.decimals
+        margin = rounding_margin(self.decimals)
 
         def route(points: pa.Table, visitors: Batches) -> Batches:
             for found in Block(points, k, carry=()).search(visitors):
@@ -167,7 +169,7 @@ class CellSearch:
         visits = cells.selectExpr("*", f"explode(sequence(int(_cell = _home), {parts} - 1)) AS _part")
         queries = routes.drop("_radius", "_cells")
         output = [*visits.drop("_radius").schema, neighbors_field(self.index.points, self._fields)]
-        partial = self._meet(visits, self._lanes(cells), gather, output).selectExpr(
+        partial = self._meet(visits, self._lanes(cells, self.visitors_per_lane), gather, output).selectExpr(
             "*", f"{_by_cell(self._parts.cumsum() - self._parts)} + _part AS _branch"
         )
 
@@ -197,11 +199,11 @@ class CellSearch:
             best = f"transform({best}, found -> struct({fields}))"
         return both.selectExpr(*kept.names, f"{best} AS neighbors")
 
-    def _lanes(self, visits: DataFrame) -> np.ndarray:
+    def _lanes(self, visits: DataFrame, capacity: int) -> np.ndarray:
         """The number of lanes by cell: enough to bound each, and to give every core some."""
         counts = _cell_counts(visits, len(self._parts))
         share = max(256, counts.sum() // (4 * visits.sparkSession.sparkContext.defaultParallelism))
-        return -(-counts // min(self.visitors_per_lane, share))
+        return -(-counts // min(capacity, share))
 
     def _meet(
         self,

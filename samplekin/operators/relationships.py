@@ -148,9 +148,8 @@ def relationship_clusters(index: DataFrame, k: int = SELF_JOIN_NEIGHBORS) -> Dat
     keyed = with_label_key(index)
     links = _links(exact_search(keyed, k, ("sha256", "label_key")), keyed)
     roots = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "sha256")
-    members = materialize(
-        index.join(roots.hint("merge"), "sha256", "left").selectExpr("sha256", "coalesce(root, sha256) AS root")
-    )
+    rooted = index.join(roots.hint("merge"), "sha256", "left")
+    members = materialize(rooted.selectExpr("sha256", "coalesce(root, sha256) AS root"))
     clusters = members.groupBy("root").agg(
         F.expr("min(sha256) AS cluster_id"), F.expr("count(*) AS cluster_size")
     )

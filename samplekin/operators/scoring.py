@@ -17,7 +17,7 @@ from samplekin.operators.model_input import (
     with_label_codes,
 )
 from samplekin.taxonomy import Taxonomy
-from samplekin.vectors import from_matrix, to_matrix
+from samplekin.vectors import from_matrix, reuse_freed_memory, to_matrix
 
 # Few enough rows for the convolution's grids to stay in the processor's cache.
 _ROWS_AT_ONCE = 64
@@ -27,7 +27,7 @@ def logits(model: Model) -> Column:
     """The model's output per label; null where the inputs are."""
 
     def run(calls: np.ndarray, dense: np.ndarray) -> np.ndarray:
-        return network.logits(model.weights, calls.astype(int), model.scaler.apply(dense))
+        return network.logits(model.weights, calls, model.scaler.apply(dense))
 
     return _vectorized(run, "seq", "dense")
 
@@ -39,7 +39,7 @@ def dense_encoding(model: Model) -> Column:
 
 def sequence_encoding(model: Model) -> Column:
     """The output of the branch that reads the API calls."""
-    return _vectorized(lambda x: network.encode_sequence(model.weights, x.astype(int)), "seq")
+    return _vectorized(lambda x: network.encode_sequence(model.weights, x), "seq")
 
 
 def score(samples: DataFrame, model: Model) -> DataFrame:
@@ -78,10 +78,11 @@ def build_index(samples: DataFrame, model: Model, taxonomy: Taxonomy) -> DataFra
 
 def _vectorized(run: Callable[..., np.ndarray], *columns: str) -> Column:
     def apply(*lists: pa.Array) -> pa.Array:
+        reuse_freed_memory()
         present = lists[0].is_valid().to_numpy(zero_copy_only=False)
         if not present.any():
             return pa.nulls(len(present), pa.list_(pa.float64()))
-        inputs = [to_matrix(column.drop_null()) for column in lists]
+        inputs = [to_matrix(column.drop_null(), dtype=None) for column in lists]
         outputs = [
             run(*(matrix[start : start + _ROWS_AT_ONCE] for matrix in inputs))
             for start in range(0, len(inputs[0]), _ROWS_AT_ONCE)

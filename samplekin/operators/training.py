@@ -1,51 +1,17 @@
-"""Data-parallel training by iterative parameter mixing.
+"""Training, retraining and cross-validating the classifier."""
 
-The balanced, shuffled batches are dealt over shards of bounded size. In each epoch every shard
-runs Adam over its batches from the same weights, and the results are averaged (McDonald, Hall and
-Mann, "Distributed Training Strategies for the Structured Perceptron", NAACL 2010). An epoch is one
-Spark job that moves only weights. Shards, seeds and the order of averaging depend on the data
-alone, so a rerun gives the same model on a cluster of any size.
-"""
+from dataclasses import replace
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from samplekin.model import EpochMetrics, Model, network
-from samplekin.model.adam import Adam
+from samplekin.model import Model
 from samplekin.operators import metrics, sampling, scoring
+from samplekin.operators.mixing import TrainingSettings, train_side_by_side
 from samplekin.operators.model_input import assemble_features, encode_labels
 from samplekin.operators.scaling import fit_fold_scalers, fit_minmax, to_scaler
-from samplekin.session import fetch_small, materialize
 from samplekin.taxonomy import Taxonomy
-from samplekin.vectors import to_matrix
-
-ROWS_PER_SHARD = 100_000
-
-_RESULT = "run int, shard int, batches bigint, loss double, accuracy double, state binary"
-
 
-@dataclass(frozen=True)
-class TrainingSettings:
-    epochs: int = 10
-    batch_size: int = sampling.BATCH_SIZE
-    learning_rate: float = 0.01
-    keep_probability: float = 0.9
-    seed: int = 1337
-    # Shards per model; by default the number grows with the data.
-    shards: int | None = None
-    # The most shard results that are averaged in one place, at 1 MB each.
-    mixing_fan_in: int = 32
-
-    def shard_count(self, batches: int) -> int:
-        """More data buys both more shards and more steps between averagings, until shards are full."""
-        wanted = self.shards or 2 ** max(0, math.isqrt(batches // 5).bit_length() - 1)
-        return min(batches, max(wanted, math.ceil(batches * self.batch_size / ROWS_PER_SHARD)))
+STANDARD_SETTINGS = TrainingSettings()
 
 
 def training_examples(samples: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -55,7 +21,7 @@ def training_examples(samples: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 
 def train(
-    examples: DataFrame, label_count: int, version: int, settings: TrainingSettings = TrainingSettings()
+    examples: DataFrame, label_count: int, version: int, settings: TrainingSettings = STANDARD_SETTINGS
 ) -> Model:
     """Fit a scaler and train a model from fresh weights."""
     start = Model.untrained(version, to_scaler(fit_minmax(examples)), label_count, settings.seed)
@@ -63,30 +29,29 @@ def train(
 
 
 def retrain(
-    examples: DataFrame, model: Model, version: int, settings: TrainingSettings = TrainingSettings()
+    examples: DataFrame, model: Model, version: int, settings: TrainingSettings = STANDARD_SETTINGS
 ) -> Model:
     """Train all layers further, keeping the model's scaler."""
     members = examples.selectExpr("0 AS run", "sha256", "stratum")
-    return replace(_train_runs(examples, members, {0: model}, settings)[0], version=version)
+    start = replace(model, version=version, history=())
+    return train_side_by_side(examples, members, {0: start}, settings)[0]
 
 
-def held_out_logits(
-    folded: DataFrame, label_count: int, folds: int, settings: TrainingSettings
-) -> DataFrame:
-    """Add to examples with a ``fold`` the ``logits`` of a model that never saw that fold.
+def held_out_logits(folded: DataFrame, label_count: int, folds: int, settings: TrainingSettings) -> DataFrame:
+    """Add to examples with a ``fold`` the ``logits`` of a model and scaler that never saw that fold.
 
-    All the folds' models are trained side by side in the same jobs. A fold with nothing to train on
-    gives no rows.
+    A fold with nothing to train on gives no rows.
     """
     starts = {
         fold: Model.untrained(fold, scaler, label_count, settings.seed)
         for fold, scaler in fit_fold_scalers(folded, folds).items()
     }
     sides = sampling.training_sides(folded.select("sha256", "stratum", "fold"), folds)
-    models = _train_runs(folded, sides.withColumnRenamed("held_out_fold", "run"), starts, settings)
+    models = train_side_by_side(folded, sides.withColumnRenamed("held_out_fold", "run"), starts, settings)
     scored = folded.limit(0).selectExpr("*", "CAST(NULL AS array<double>) AS logits")
     for fold, model in models.items():
-        scored = scored.unionByName(folded.where(f"fold = {fold}").withColumn("logits", scoring.logits(model)))
+        held_out = folded.where(f"fold = {fold}")
+        scored = scored.unionByName(held_out.withColumn("logits", scoring.logits(model)))
     return scored
 
 
@@ -94,138 +59,10 @@ def cross_validate(
     examples: DataFrame,
     label_count: int,
     folds: int = sampling.FOLDS,
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Per stratified fold: the sizes of both sides, and held-out ``loss`` and ``accuracy``."""
-    folded = materialize(sampling.stratified_folds(examples, folds))
+    folded = sampling.stratified_folds(examples, folds)
     graded = metrics.grade(held_out_logits(folded, label_count, folds, settings))
     quality = graded.groupBy("fold").agg(*metrics.quality()).drop("samples")
     return sampling.fold_sizes(folded, folds).join(quality, "fold", "left")
-
-
-def _train_runs(
-    examples: DataFrame, members: DataFrame, starts: Mapping[int, Model], settings: TrainingSettings
-) -> dict[int, Model]:
-    """Train each model in ``starts`` on the examples that ``members`` lists under its ``run``."""
-    schedule = sampling.balanced_batches(members, settings.batch_size, by=["run"])
-    lengths = schedule.groupBy("run").agg(F.expr("max(batch_no) + 1"))
-    shard_counts = {
-        run: settings.shard_count(batches)
-        for run, batches in sorted(fetch_small(lengths, len(starts), "the list of runs"))
-    }
-    if not shard_counts:
-        return dict(starts)
-    shards = materialize(_deal(examples, schedule, shard_counts, settings.batch_size))
-
-    models = dict(starts)
-    optimizers = {run: Adam.start(models[run].weights) for run in shard_counts}
-    for epoch in range(1, settings.epochs + 1):
-        for result in _run_epoch(shards, models, optimizers, epoch, max(shard_counts.values()), settings):
-            run = result["run"]
-            optimizers[run] = optimizers[run].with_state(np.frombuffer(result["state"], np.float32))
-            progress = EpochMetrics(epoch, result["batches"], result["loss"], result["accuracy"])
-            models[run] = replace(
-                models[run],
-                weights={name: w.astype(np.float64) for name, w in optimizers[run].weights.items()},
-                history=(*models[run].history[: epoch - 1], progress),
-            )
-    return models
-
-
-def _deal(
-    examples: DataFrame, schedule: DataFrame, shard_counts: Mapping[int, int], batch_size: int
-) -> DataFrame:
-    """One partition per shard, holding each of its samples once with its ``places`` in the order."""
-    counts = [shard_counts.get(run, 0) for run in range(max(shard_counts) + 1)]
-    shards = f"array({', '.join(map(str, counts))})[run]"
-    first_partition = f"array({', '.join(map(str, np.cumsum([0, *counts])))})[run]"
-    return (
-        schedule.groupBy("run", F.expr(f"int(batch_no % {shards}) AS shard"), "sha256")
-        .agg(F.expr(f"collect_list(batch_no div {shards} * {batch_size} + slot) AS places"))
-        .join(examples.select("sha256", "target", "seq", "dense").hint("merge"), "sha256")
-        .drop("sha256")
-        .repartitionById(sum(counts), F.expr(f"{first_partition} + shard"))
-    )
-
-
-def _run_epoch(
-    shards: DataFrame,
-    models: Mapping[int, Model],
-    optimizers: Mapping[int, Adam],
-    epoch: int,
-    shard_count: int,
-    settings: TrainingSettings,
-) -> list[dict]:
-    """Each run's mixed result after one pass over its shards."""
-    starts = {run: (adam, models[run].scaler) for run, adam in optimizers.items()}
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            rows = pa.Table.from_batches(held)
-            result = _fit_shard(rows, *starts[rows["run"][0].as_py()], epoch, settings)
-            yield from _as_table(result).to_batches()
-
-    def mix(results: pa.Table) -> pa.Table:
-        mixed = _mix(results.to_pylist())
-        return _as_table(mixed | {"shard": mixed["shard"] // settings.mixing_fan_in})
-
-    results = shards.mapInArrow(fit, _RESULT)
-    while shard_count > settings.mixing_fan_in:
-        grouped = results.selectExpr("*", f"shard div {settings.mixing_fan_in} AS parent")
-        results = grouped.groupBy("run", "parent").applyInArrow(mix, _RESULT)
-        shard_count = math.ceil(shard_count / settings.mixing_fan_in)
-    rows = results.toArrow().to_pylist()
-    return [_mix([row for row in rows if row["run"] == run]) for run in optimizers]
-
-
-def _fit_shard(rows: pa.Table, start: Adam, scaler, epoch: int, settings: TrainingSettings) -> dict:
-    run, shard = rows["run"][0].as_py(), rows["shard"][0].as_py()
-    calls = to_matrix(rows["seq"], np.int32)
-    dense = scaler.apply(to_matrix(rows["dense"])).astype(np.float32)
-    targets = to_matrix(rows["target"], np.float32)
-    places = rows["places"].combine_chunks()
-    order = places.value_parent_indices().to_numpy()[np.argsort(places.flatten().to_numpy())]
-
-    adam = start.with_state(start.state)
-    random = np.random.default_rng([settings.seed, epoch, shard])
-    keep = np.float32(settings.keep_probability)
-    outputs = []
-    for batch in order.reshape(-1, settings.batch_size):
-        dropout = (random.random((len(batch), len(adam.weights["out_w"])), np.float32) < keep) / keep
-        gradients, logits = network.loss_gradients(
-            adam.weights, calls[batch], dense[batch], targets[batch], dropout
-        )
-        adam.step(gradients, settings.learning_rate)
-        outputs.append(logits)
-
-    logits, targets = np.vstack(outputs).astype(np.float64), targets[order]
-    return {
-        "run": run,
-        "shard": shard,
-        "batches": len(outputs),
-        "loss": (np.logaddexp(0, logits) - logits * targets).mean(),
-        "accuracy": ((logits > 0) == targets).all(axis=1).mean(),
-        "state": adam.state.tobytes(),
-    }
-
-
-def _mix(results: Sequence[dict]) -> dict:
-    """The mean of one run's results, weighted by their batches and taken in shard order."""
-    results = sorted(results, key=lambda result: result["shard"])
-    batches = sum(result["batches"] for result in results)
-
-    def mean(read):
-        return sum(read(result) * (result["batches"] / batches) for result in results)
-
-    return results[0] | {
-        "batches": batches,
-        "loss": mean(lambda result: result["loss"]),
-        "accuracy": mean(lambda result: result["accuracy"]),
-        "state": mean(lambda result: np.frombuffer(result["state"], np.float32)).tobytes(),
-    }
-
-
-def _as_table(result: dict) -> pa.Table:
-    types = [pa.int32(), pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
-    names = [field.split()[0] for field in _RESULT.split(",")]
-    return pa.Table.from_pylist([result], pa.schema(zip(names, types)))

@@ -9,7 +9,7 @@ from samplekin.model import Model
 from samplekin.operators import metrics, model_input, scaling, training
 from samplekin.operators.deltas import new_since
 from samplekin.operators.sampling import FOLDS
-from samplekin.operators.training import TrainingSettings
+from samplekin.operators.training import STANDARD_SETTINGS, TrainingSettings
 from samplekin.sources.model_store import model_versions, read_models
 from samplekin.sources.workspace import Workspace
 
@@ -31,7 +31,7 @@ def prepare_model_input(workspace: Workspace) -> DataFrame:
     return workspace.save("model_input", model_input.apply_minmax(rows, scaler))
 
 
-def train_classifier(workspace: Workspace, settings: TrainingSettings = TrainingSettings()) -> Model:
+def train_classifier(workspace: Workspace, settings: TrainingSettings = STANDARD_SETTINGS) -> Model:
     """Train from fresh weights on all labelled samples, and save the next version in ``models``."""
     taxonomy, store = workspace.tables.taxonomy, workspace.models
     model = training.train(examples(workspace), len(taxonomy), store.next_version(), settings)
@@ -42,22 +42,23 @@ def train_classifier(workspace: Workspace, settings: TrainingSettings = Training
 def retrain_classifier(
     workspace: Workspace,
     since: int,
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings = STANDARD_SETTINGS,
     start: Model | None = None,
 ) -> Model:
     """Train the newest model further on the samples written after ``since``, as the next version."""
     start, store = start or workspace.newest_model(), workspace.models
     version = store.next_version(after=start.version)
-    store.save(training.retrain(examples(workspace, since), start, version, settings), workspace.tables.taxonomy)
+    model = training.retrain(examples(workspace, since), start, version, settings)
+    store.save(model, workspace.tables.taxonomy)
     return store.load(version)
 
 
 def cross_validate(
-    workspace: Workspace, folds: int = FOLDS, settings: TrainingSettings = TrainingSettings()
+    workspace: Workspace, folds: int = FOLDS, settings: TrainingSettings = STANDARD_SETTINGS
 ) -> DataFrame:
     """Estimate how well a freshly trained model does on unseen samples, into ``evaluation``."""
-    label_count = len(workspace.tables.taxonomy)
-    return workspace.save("evaluation", training.cross_validate(examples(workspace), label_count, folds, settings))
+    quality = training.cross_validate(examples(workspace), len(workspace.tables.taxonomy), folds, settings)
+    return workspace.save("evaluation", quality)
 
 
 def import_models(workspace: Workspace) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from samplekin.operators import deltas, features, reports, upserts
-from samplekin.schemas import FEATURE_SERVICES
+from samplekin.schemas import FEATURE_SERVICES, TABLES
 from samplekin.session import materialize
 from samplekin.sources.markers import Marker
 from samplekin.sources.tables import Tables
@@ -81,14 +81,16 @@ def export_checkpoint(workspace: Workspace) -> Marker:
 
 
 def export_training_delta(workspace: Workspace, first_checkpoint: int = 0) -> DataFrame:
-    """Freeze the wide rows written since the last export in ``training_snapshot``.
+    """Freeze the wide rows written since the last export in a new folder of ``training_snapshots``.
 
     The stored checkpoint moves only after the snapshot is complete. Until there is one,
     ``first_checkpoint`` stands in for it.
     """
     marker = export_checkpoint(workspace)
     checkpoint = (marker.get() or {"written_at": first_checkpoint})["written_at"]
-    snapshot = workspace.save("training_snapshot", deltas.new_since(workspace.current_features(), checkpoint))
+    snapshots = workspace.folder("training_snapshots", TABLES["sample_features"])
+    fresh = deltas.new_since(workspace.current_features(), checkpoint)
+    snapshot = snapshots.read([snapshots.write(fresh, f"after-{checkpoint}")])
     delivered = deltas.advance_checkpoint(snapshot, checkpoint)
     if delivered != checkpoint:
         marker.set(written_at=delivered)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from samplekin import files
 
-# The name of a write that holds the whole table, and so supersedes every earlier one.
+# A write whose name begins with this holds the whole table, and so supersedes every earlier one.
 WHOLE = "whole"
 
 _FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<name>[\w+-]+)-[0-9a-f]{8})/_SUCCESS")
@@ -37,13 +37,14 @@ class CommitFolder:
     format: str = "parquet"
 
     def write(self, rows: DataFrame, name: str = WHOLE, partition_by: Sequence[str] = ()) -> Commit:
-        if not re.fullmatch(r"[\w+-]+", name):
-            raise ValueError(f"not a valid name for a write: {name!r}")
-        number = self.revision() + 1
-        path = f"{self.root}/{number:08d}-{name}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, self.format, partitionBy=list(partition_by) or None)
-        return Commit(number, name, path)
+        return self._write(rows, self.revision() + 1, name, partition_by)
+
+    def append(self, rows: DataFrame, name: str) -> Commit:
+        """Add rows whose order among the writes does not matter; of namesakes, one counts.
+
+        This does not list the folder, so it stays cheap however many batches a stream has written.
+        """
+        return self._write(rows, 0, name, ())
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given writes, by default of all that are in force."""
@@ -59,19 +60,29 @@ class CommitFolder:
         """The finished writes that no later one supersedes, oldest first."""
         newest: dict[str, Commit] = {}
         for commit in self._finished():
-            if commit.name == WHOLE:
+            if commit.name.startswith(WHOLE):
                 newest.clear()
             newest[commit.name] = commit
         return sorted(newest.values())
 
     def superseded(self) -> list[Commit]:
         """The writes that a retention job may remove once their last readers have finished."""
-        return sorted(set(self._finished()) - set(self.live()))
+        finished = self._finished()
+        in_force = {commit.path for commit in self.live()}
+        return [commit for commit in finished if commit.path not in in_force]
 
     def revision(self) -> int:
         """A number that rises with every finished write; 0 before the first."""
         return max((commit.number for commit in self._finished()), default=0)
 
+    def _write(self, rows: DataFrame, number: int, name: str, partition_by: Sequence[str]) -> Commit:
+        if not re.fullmatch(r"[\w+-]+", name):
+            raise ValueError(f"not a valid name for a write: {name!r}")
+        path = f"{self.root}/{number:08d}-{name}-{uuid.uuid4().hex[:8]}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(path, self.format, partitionBy=list(partition_by) or None)
+        return Commit(number, name, path)
+
     def _finished(self) -> list[Commit]:
         matches = map(_FOLDER.fullmatch, files.glob(self.spark, self.root, "*/_SUCCESS"))
         return sorted(Commit(int(m["number"]), m["name"], m["path"]) for m in matches if m)

@@ -29,8 +29,8 @@ class IndexStore:
         """Give the distinct samples ``ids`` their new ``entries``; those without one leave."""
         folder = self._folder(version)
         revision = folder.revision() + 1
-        delta = ids.join(entries.hint("merge"), "sha256", "left").withColumn("revision", F.expr(f"{revision}L"))
-        folder.write(delta, f"delta-{revision}")
+        delta = ids.join(entries.hint("merge"), "sha256", "left")
+        folder.write(delta.selectExpr("*", f"{revision}L AS revision"), f"delta-{revision}")
         if len(folder.live()) > self._max_deltas:
             self.save(self.load(version), version)
 

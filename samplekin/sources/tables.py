@@ -66,7 +66,8 @@ class Tables:
         cores = self.spark.sparkContext.defaultParallelism
         if 2 * table.rdd.getNumPartitions() > cores:
             return table
-        return table.repartition(cores, *(column for column in ("sha256", "service_name") if column in table.columns))
+        keys = [column for column in ("sha256", "service_name") if column in table.columns]
+        return table.repartition(cores, *keys)
 
     def stream(self, name: str) -> DataFrame:
         """Follow a table as it grows. Options such as ``maxBytesPerTrigger`` size the batches."""
@@ -76,9 +77,11 @@ class Tables:
             return reader.table(location).to(StructType.fromDDL(TABLES[name]))
         if self.format not in _FILE_FORMATS:
             return reader.load(location, self.format).to(StructType.fromDDL(TABLES[name]))
-        # The file source refuses a lone file, but accepts a pattern that matches just that file.
-        parent, slash, leaf = location.rpartition("/")
-        return reader.load(f"{parent}{slash}{{{leaf}}}", self.format, TABLES[name])
+        if files.is_file(self.spark, location):
+            # The file source refuses a lone file, but accepts a pattern that matches just that file.
+            parent, slash, leaf = location.rpartition("/")
+            location = f"{parent}{slash}{{{leaf}}}"
+        return reader.load(location, self.format, TABLES[name])
 
     @cached_property
     def taxonomy(self) -> Taxonomy:

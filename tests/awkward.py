@@ -7,6 +7,7 @@ import json
 import random
 import shutil
 from datetime import UTC, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 from samplekin.queries import LAST_TRAINED
@@ -37,6 +38,10 @@ def _header(sections, stamp="0x10 [date]"):
     return {"HEADERS": {"FILE_HEADER": {"TimeDateStamp": {"Value": stamp}}}, "Sections": sections}
 
 
+def _one_block(opcodes):
+    return {"blocks": [{"opcodes": opcodes}]}
+
+
 def _calls(*names):
     return [{"Subtype": "api_call", "Result": name} for name in names]
 
@@ -54,15 +59,16 @@ DOCUMENTS = {
         _calls("open")[0],
     ],
     "objdump": [
-        {"sections": {"z": {"blocks": [{"opcodes": ["push", "bogus", "ret"]}]}, "a": {"blocks": [{"opcodes": OPCODES}]}}},
+        {"sections": {"z": _one_block(["push", "bogus", "ret"]), "a": _one_block(OPCODES)}},
         {"sections": {"a": None, "b": {}, "c": {"blocks": [None, {}, {"opcodes": ["ret", None, "nop"]}]}}},
-        {"sections": {"a": {"blocks": [{"opcodes": ["ret"] * 101}]}}},
+        {"sections": {"a": _one_block(["ret"] * 101)}},
         {"sections": {}},
         {"sections": None},
     ],
     "peinfo": [
         _header([_section(SECTIONS[1])]),
-        _header([_section(SECTIONS[0], 1), _section(SECTIONS[3]), _section(SECTIONS[0], 2), _section(".text")]),
+        _header([_section(SECTIONS[0], 1), _section(SECTIONS[3]), _section(SECTIONS[0], 2)]),
+        _header([_section(SECTIONS[0], 1), _section(".text")]),
         _header([_section(SECTIONS[2], None), _section(SECTIONS[2])]),
         _header([_section("other", None)]),
         _header([_section(None)]),
@@ -84,15 +90,18 @@ DOCUMENTS = {
 
 def report_texts(service: str) -> list[str]:
     first = json.dumps(DOCUMENTS[service][0])
-    broken = ["", " ", "null", "{}", "[]", '{"error": "late"}', first[:-1], first[:25], first + "}", first + " x"]
+    broken = ["", " ", "null", "{}", "[]", '{"error": "late"}']
+    broken += [first[:-1], first[:25], first + "}", first + " x"]
     return [*map(json.dumps, DOCUMENTS[service]), *broken, f"\n {first}\n", repr(DOCUMENTS[service][0])]
 
 
 def stored_reports(service: str) -> list[bytes | None]:
     first = json.dumps(DOCUMENTS[service][0], ensure_ascii=False).encode()
     zipped = gzip.compress(first, mtime=0)
-    damaged = [None, b"", first, zipped[:-5], zipped[:-8] + bytes(8), zipped + b"x", gzip.compress(b"\xff\xfe")]
-    rezipped = [zipped, gzip.compress(first, 1, mtime=7), gzip.compress(first[:-7]) + gzip.compress(first[-7:])]
+    damaged = [None, b"", first, zipped[:-5], zipped[:-8] + bytes(8), zipped + b"x"]
+    damaged += [gzip.compress(b"\xff\xfe")]
+    two_members = gzip.compress(first[:-7]) + gzip.compress(first[-7:])
+    rezipped = [zipped, gzip.compress(first, 1, mtime=7), two_members]
     return [*(gzip.compress(text.encode()) for text in report_texts(service)), *damaged, *rezipped]
 
 
@@ -100,7 +109,8 @@ def write_fixed_tables(folder: Path, models_from: str) -> None:
     shutil.copyfile(f"{models_from}/model_tensors.parquet", folder / "model_tensors.parquet")
     taxonomy = zip(STANDARD_TAXONOMY.names, range(29), STANDARD_TAXONOMY.categories)
     write_table(folder, "label_taxonomy", taxonomy)
-    lines = [(v, *line) for v, tokens in (("api_calls", CALLS), ("opcodes", OPCODES)) for line in enumerate(tokens)]
+    vocabularies = {"api_calls": CALLS, "opcodes": OPCODES}
+    lines = [(name, *line) for name, tokens in vocabularies.items() for line in enumerate(tokens)]
     write_table(folder, "vocab_lines", lines)
 
 
@@ -120,9 +130,11 @@ def _write_reports(folder, pick):
     stored = {service: stored_reports(service) for service in DOCUMENTS}
     results = [(HOT, service, report) for service, reports in stored.items() for report in reports]
     results += [(i, s, pick.choice(stored[s])) for i in IDS for s in stored if pick.random() < 0.6]
-    results += [(HOT, "cuckoo", stored["CUCKOO"][0]), (HOT.upper(), "CUCKOO", stored["CUCKOO"][0]), *results[::9]]
+    results += [(HOT, "cuckoo", stored["CUCKOO"][0]), (HOT.upper(), "CUCKOO", stored["CUCKOO"][0])]
+    results += results[::9]
     catalog = [(s, i) for i, s, _ in results if i == HOT or pick.random() < 0.9] + [("peinfo", "lost")]
-    objects = [(i, TAGS[n % len(TAGS)], "file", pick.choice([None, "exe"]), i[:32]) for n, i in enumerate(IDS[:84])]
+    tagged = zip(IDS[:84], cycle(TAGS))
+    objects = [(i, tags, "file", pick.choice([None, "exe"]), i[:32]) for i, tags in tagged]
     write_table(folder, "service_results", results)
     write_table(folder, "service_catalog", catalog)
     write_table(folder, "sample_objects", objects)
@@ -140,7 +152,10 @@ def _write_features(folder, pick):
         return LAST_TRAINED + pick.randint(-2, 2)
 
     twins = blocks()
-    samples = [(i, *pick.choice([twins, blocks(), blocks(), [None] * 4]), pick.choice(LABELS), written_at()) for i in IDS]
+    samples = [
+        (sample, *pick.choice([twins, blocks(), blocks(), [None] * 4]), pick.choice(LABELS), written_at())
+        for sample in IDS
+    ]
     updates = []
     for _ in range(150):
         service, features = pick.choice([*zip(SERVICES, blocks()), ("cuckoo", [1])])
@@ -152,7 +167,8 @@ def _write_features(folder, pick):
 
     calls = ["7", " 321 ", "007", "322", "3.0", "-1", "+1", "", "٣", "9" * 30, "7\n", "\t7"]
     others = ["-1.5e-3", " +.5 ", "5.", "1E2", "NaN", "inf", "1e999", "6,25", "", ".", "1d", "0x10", "1 2"]
-    requests = [([text], None, [], ["2"]) for text in calls] + [(["1"], ["3"], [text], None) for text in others]
+    requests = [([text], None, [], ["2"]) for text in calls]
+    requests += [(["1"], ["3"], [text], None) for text in others]
     requests += [(None,) * 4, (["1"] * 150 + ["cut"], ["1"] * 100 + ["cut"], None, None)]
     numbered = [(n, _moment(n) if n % 5 else None, *blocks) for n, blocks in enumerate(requests)]
     write_table(folder, "predict_requests", numbered + numbered[:4])
@@ -174,7 +190,10 @@ def _write_index_and_requests(folder, pick):
     ids += ["short", None, None, HOT.upper(), f" {HOT}"]
     indicators = [None, [], ["file_mime"], ["md5", "sha256", "md5"], ["source_tags"], ["MD5"], ["md5", ""]]
     limits = [None, 0, -1, 3, 2**31 - 1]
-    requests = [(n, _moment(n) if n % 4 else None, i, indicators[n % 7], limits[n % 5]) for n, i in enumerate(ids)]
+    requests = [
+        (n, _moment(n) if n % 4 else None, sample, indicators[n % 7], limits[n % 5])
+        for n, sample in enumerate(ids)
+    ]
     write_table(folder, "relationship_requests", requests + requests[::4])
 
 
@@ -191,6 +210,8 @@ def _write_graphs(folder):
         {"id": "alone", "name": "ffF"},
     ]
     ends = ["ab", "ba", "ab", "aa", "aA", "cd", "ax", "ac", ("a", None)]
-    graph = json.dumps({"nodes": nodes, "links": [None, *({"source": s, "target": t} for s, t in ends)]}, indent=1)
-    texts = [graph, graph, graph[:-2], f"[{graph}]", graph + "x", None, "", "{}", json.dumps({"nodes": nodes})]
+    links = [None, *({"source": source, "target": target} for source, target in ends)]
+    graph = json.dumps({"nodes": nodes, "links": links}, indent=1)
+    texts = [graph, graph, json.dumps({"nodes": nodes})]
+    texts += [graph[:-2], f"[{graph}]", graph + "x", None, "", "{}"]
     write_table(folder, "saved_graphs", [(number, None, text) for number, text in enumerate(texts)])

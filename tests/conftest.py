@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "2g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -111,7 +111,10 @@ def _header_values(report):
     if sections is None or not re.fullmatch("(0[xX])?[0-9a-fA-F]+", stamp):
         return [None]
     sizes = ("VirtualAddress", "Misc_VirtualSize", "SizeOfRawData")
-    named = [(dig(s, "Name", "Value"), [dig(s, "entrophy"), *(dig(s, k, "Value") for k in sizes)]) for s in sections]
+    named = [
+        (dig(s, "Name", "Value"), [dig(s, "entrophy"), *(dig(s, k, "Value") for k in sizes)])
+        for s in sections
+    ]
     if any(name is None or name in SECTIONS and None in numbers for name, numbers in named):
         return [None]
     return [x for name in SECTIONS for x in dict(named).get(name, [0] * 4)] + [int(stamp, 16)]
@@ -153,7 +156,7 @@ def logits(model, blocks):
     grid = w["token_emb"][np.array(fitted[0], int)][:, :, None]
     for layer, pool in (("conv1", 2), ("conv2", 75)):
         framed = np.pad(grid, ((1, 1), (4, 5), (0, 0)))
-        taps = (framed[i : i + len(grid), j : j + 10] @ w[f"{layer}_w"][i, j] for i in range(3) for j in range(10))
+        taps = (framed[i : i + len(grid), j : j + 10] @ w[f"{layer}_w"][i, j] for i, j in np.ndindex(3, 10))
         grid = np.maximum(sum(taps) + w[f"{layer}_b"], 0)
         grid = grid.reshape(-1, pool, *grid.shape[1:]).mean(axis=1)
     return (np.concatenate([static, grid.ravel()]) @ w["out_w"] + w["out_b"]).tolist()

@@ -50,7 +50,7 @@ def test_extractors_on_every_awkward_text(apply, service):
         "richheader": lambda: reports.rich_header_features("x"),
     }[service]()
     texts = [None, *awkward.report_texts(service)]
-    assert list(map(tuple, apply(column, "string", *texts))) == [plain.extract(service, t, IDS) for t in texts]
+    assert apply(column, "string", *texts) == [plain.extract(service, text, IDS) for text in texts]
 
 
 @pytest.mark.parametrize("service", ["objdump", "peinfo", "richheader"])
@@ -66,8 +66,9 @@ def test_no_cut_of_a_report_passes_for_whole(apply, service):
 
 
 def test_an_unknown_call_ends_the_sequence_but_an_unknown_opcode_only_its_block(apply):
-    [calls] = apply(reports.api_call_sequence("x", IDS["api_calls"]), "string", awkward.report_texts("CUCKOO")[2])
-    [opcodes] = apply(reports.opcode_sequence("x", IDS["opcodes"]), "string", awkward.report_texts("objdump")[0])
+    sandbox, disassembly = awkward.report_texts("CUCKOO")[2], awkward.report_texts("objdump")[0]
+    [calls] = apply(reports.api_call_sequence("x", IDS["api_calls"]), "string", sandbox)
+    [opcodes] = apply(reports.opcode_sequence("x", IDS["opcodes"]), "string", disassembly)
     assert calls.features == [2] + [0] * 149
     assert opcodes.features == [1, 0, 1, 2, 0] + [0] * 95
 
@@ -88,7 +89,8 @@ def test_padding_never_cuts(apply):
 
 def test_a_constant_position_scales_to_zero(apply):
     scaler = Scaler(np.array([1.0, 5.0]), np.array([3.0, 5.0]))
-    assert apply(blocks.scale("x", scaler), "array<double>", [1, 5], [3, 5], [5, 7]) == [[0, 0], [1, 0], [2, 2]]
+    scaled = apply(blocks.scale("x", scaler), "array<double>", [1, 5], [3, 5], [5, 7])
+    assert scaled == [[0, 0], [1, 0], [2, 2]]
 
 
 @pytest.mark.parametrize(

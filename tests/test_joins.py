@@ -10,7 +10,8 @@ from tests.support import assert_same_rows, configured, plan_of
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(3000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 9 THEN id % 97 END AS key")
+    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 9 THEN id % 97 END AS key"
+    return spark.range(3000).selectExpr("id", key)
 
 
 @pytest.fixture
@@ -32,6 +33,14 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, other, nothing_is_sma
     assert max(loads) < sum(loads) / 4
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(3, True), (2, False)])
+def test_ids_are_broadcast_only_if_they_count_few(spark, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    found = joins.rows_with_ids(spark.range(9).toDF("sha256"), spark.range(20).selectExpr("id % 3 AS sha256"))
+    assert ("Broadcast" in plan_of(found)) == is_broadcast
+    assert_same_rows(found, [(0,), (1,), (2,)])
+
+
 def test_numbering_equals_a_window(spark, skewed):
     rows = skewed.dropna()
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

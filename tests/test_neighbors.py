@@ -58,9 +58,9 @@ def test_a_block_finds_exactly_the_nearest(kind, k, decimals):
     batches = Block(points.sort_by("sha256"), k, ["sha256"], decimals).search(points[:40].to_batches())
     found = pa.Table.from_batches(batches)["neighbors"].to_pylist()
     for vector, neighbors in zip(vectors, found, strict=True):
-        expected = plain.nearest(vector, corpus, k, decimals)
-        assert [row["sha256"] for row in neighbors] == [sha256 for _, sha256 in expected]
-        assert [row["distance"] for row in neighbors] == pytest.approx([d for d, _ in expected], rel=1e-15, abs=0)
+        distances, ids = map(list, zip(*plain.nearest(vector, corpus, k, decimals)))
+        assert [row["sha256"] for row in neighbors] == ids
+        assert [row["distance"] for row in neighbors] == pytest.approx(distances, rel=1e-15, abs=0)
 
 
 @every_shape

@@ -18,13 +18,15 @@ def _batch(lengths):
 def test_fresh_weights():
     weights = MODEL.weights
     assert sum(tensor.size for tensor in weights.values()) == 89_353
-    assert np.abs(weights["dense1_w"]).max() <= 0.2 and weights["dense1_w"].std() == pytest.approx(0.088, abs=0.002)
+    assert np.abs(weights["dense1_w"]).max() <= 0.2
+    assert weights["dense1_w"].std() == pytest.approx(0.088, abs=0.002)
     assert (weights["conv2_b"] == 0.1).all() and 0.99 < np.abs(weights["token_emb"]).max() <= 1
 
 
 def test_logits_for_every_length_of_padding():
     calls, dense = _batch(range(151))
-    expected = [plain.logits(MODEL, [c, d[:100], d[100:117], d[117:]]) for c, d in zip(calls.tolist(), dense.tolist())]
+    rows = zip(calls.tolist(), dense.tolist())
+    expected = [plain.logits(MODEL, [ids, x[:100], x[100:117], x[117:]]) for ids, x in rows]
     np.testing.assert_allclose(network.logits(MODEL.weights, calls, dense), expected, atol=1e-12)
 
 

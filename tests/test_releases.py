@@ -7,12 +7,11 @@ import pytest
 
 from samplekin.operators import scoring
 from samplekin.operators.training import TrainingSettings
-from samplekin.plans import releases, search
+from samplekin.plans import learning, releases, search
 from samplekin.queries import LAST_TRAINED, features, models, streams_sql
 from samplekin.sources.workspace import Workspace
 from samplekin.streaming import requests, service
-from tests.support import assert_same_rows, rows_of, run_sql
-from tests.test_streaming import Inbox
+from tests.support import Inbox, assert_same_rows, rows_of, run_sql
 
 QUICK = TrainingSettings(epochs=1, batch_size=10)
 
@@ -44,6 +43,14 @@ def test_a_stopped_refresh_leaves_the_old_release_and_can_be_restarted(workspace
     assert_same_rows(workspace.served_index(second), expected)
 
 
+def test_a_release_made_from_the_input_table_keeps_its_samples_when_refreshed(workspace, awkward_dir):
+    learning.import_models(workspace)
+    releases.publish_newest(workspace)
+    refreshed = workspace.served_index(releases.refresh(workspace, settings=QUICK))
+    expected = run_sql(streams_sql.STREAM_INDEX_UPDATES, awkward_dir)
+    assert_same_rows(refreshed.select("sha256"), expected.select(["sha256"]))
+
+
 def test_bootstrap_leaves_a_served_release_and_its_answers(workspace):
     answers = releases.bootstrap(workspace, 77, QUICK)
     release = workspace.release()

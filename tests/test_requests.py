@@ -8,6 +8,7 @@ from samplekin.operators import graphs, requests
 from samplekin.plans import search
 from samplekin.queries import graphs as queries
 from samplekin.queries import relationships
+from samplekin.sources.graph_files import read_graph_files
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -22,8 +23,8 @@ def test_spreading_a_popular_sample_changes_no_answer(spark, awkward_dir, monkey
 
 
 def test_offline_answers_need_no_object_table(workspace):
-    without_objects = replace(workspace, tables=replace(workspace.tables, locations={"sample_objects": "/absent"}))
-    offline = search.answer_requests(without_objects, offline=True)
+    without_objects = replace(workspace.tables, locations={"sample_objects": "/absent"})
+    offline = search.answer_requests(replace(workspace, tables=without_objects), offline=True)
     assert_same_rows(offline, [(*row[:-1], []) for row in rows_of(search.answer_requests(workspace))])
 
 
@@ -37,7 +38,8 @@ def test_indicators_are_checked_against_the_schema(spark):
 
 def test_exported_documents_hold_the_graphs(spark, any_dir):
     expected = defaultdict(lambda: {"nodes": [], "links": []})
-    for request, _, node, labels, distance, features, source in rows_of(queries.relationship_graph(spark, any_dir)):
+    rows = rows_of(queries.relationship_graph(spark, any_dir))
+    for request, _, node, labels, distance, features, source in rows:
         expected[request]["nodes"].append(
             {"id": node, "name": node, "labels": labels, "match": distance, "features": features}
         )
@@ -46,7 +48,8 @@ def test_exported_documents_hold_the_graphs(spark, any_dir):
     assert {row.request_id: json.loads(row.graph_json) for row in exported} == expected
     for row in exported:
         nodes = expected[row.request_id]["nodes"]
-        assert (row.query_sha256, row.node_count, row.link_count) == (nodes[0]["id"], len(nodes), len(nodes) - 1)
+        assert row.query_sha256 == nodes[0]["id"]
+        assert (row.node_count, row.link_count) == (len(nodes), len(nodes) - 1)
 
 
 def test_exported_documents_read_back_to_the_same_tables(workspace):
@@ -54,3 +57,10 @@ def test_exported_documents_read_back_to_the_same_tables(workspace):
     read = graphs.read_graph_json(search.export_graphs(workspace).select("graph_id", graphs.graph_json()))
     assert_same_rows(read.nodes, written.nodes.drop("link_source"))
     assert_same_rows(read.links, written.links)
+
+
+def test_graphs_from_files(spark, tmp_path):
+    document = {"nodes": [{"id": "a"}, {"id": "b"}], "links": [{"source": "a", "target": "a"}]}
+    (tmp_path / "saved.json").write_text(json.dumps(document, indent=2))
+    degrees = graphs.node_degree(graphs.read_graph_json(read_graph_files(spark, str(tmp_path))))
+    assert rows_of(degrees.drop("graph_id")) == [("a", 2, 0), ("b", 0, 1)]

@@ -23,8 +23,6 @@ from samplekin.taxonomy import STANDARD_TAXONOMY
 from tests import plain
 from tests.support import assert_same_rows, frame, rows_of
 
-UPDATES = "sha256 string, service_name string, features array<double>, labels array<string>, written_at bigint"
-
 
 @pytest.mark.parametrize("format", ["orc", "json"])
 def test_tables_in_other_file_formats(spark, workspace, tmp_path, format):
@@ -34,7 +32,8 @@ def test_tables_in_other_file_formats(spark, workspace, tmp_path, format):
 
 
 def test_a_catalog_table_is_narrowed_to_the_declared_schema(spark):
-    spark.sql("SELECT 7 AS sha256, 1 AS extra, 'yara' AS service_name").createOrReplaceGlobalTempView("service_catalog")
+    wide = spark.sql("SELECT 7 AS sha256, 1 AS extra, 'yara' AS service_name")
+    wide.createOrReplaceGlobalTempView("service_catalog")
     assert rows_of(Tables(spark, "global_temp", "table").read("service_catalog")) == [("yara", "7")]
 
 
@@ -96,10 +95,16 @@ def test_services_fill_the_wide_table_in_any_order_and_reruns_double_nothing(wor
     assert_same_rows(workspace.features.read(), plain.wide_rows(expected))
 
 
-def test_a_late_update_is_judged_by_the_age_of_its_own_column(spark, tmp_path):
+def test_a_late_update_is_weighed_against_the_age_of_its_own_column(spark, tmp_path):
     table = FeatureTable(spark, str(tmp_path), max_deltas=1)
-    for update in [("CUCKOO", [1], ["a"], 1), ("peinfo", [9], ["c"], 9), ("peinfo", None, None, 10), ("CUCKOO", [5], ["b"], 5)]:
-        table.upsert(frame(spark, [("s", *update)], UPDATES))
+    updates = [
+        ("CUCKOO", [1], ["a"], 1),
+        ("peinfo", [9], ["c"], 9),
+        ("peinfo", None, None, 10),
+        ("CUCKOO", [5], ["b"], 5),
+    ]
+    for update in updates:
+        table.upsert(frame(spark, [("s", *update, None)], "service_features"))
     assert rows_of(table.read()) == [("s", [5], None, [9], None, ["c"], 10)]
 
 
@@ -111,11 +116,12 @@ def test_merging_again_changes_nothing(workspace):
 
 
 def test_an_export_that_stops_before_its_checkpoint_is_delivered_again(workspace, monkeypatch):
-    expected = workspace.tables.read("sample_features").where(f"written_at > {LAST_TRAINED}").drop("written_at")
+    expected = workspace.tables.read("sample_features").where(f"written_at > {LAST_TRAINED}")
     with monkeypatch.context() as stopped, pytest.raises(TypeError):
         stopped.setattr(Marker, "set", None)
         preprocessing.export_training_delta(workspace, LAST_TRAINED)
-    assert_same_rows(preprocessing.export_training_delta(workspace, LAST_TRAINED).drop("next_checkpoint"), expected)
+    delivered = preprocessing.export_training_delta(workspace, LAST_TRAINED)
+    assert_same_rows(delivered.drop("next_checkpoint"), expected.drop("written_at"))
     assert preprocessing.export_training_delta(workspace, LAST_TRAINED).count() == 0
     assert preprocessing.export_checkpoint(workspace).get() == {"written_at": LAST_TRAINED + 2}
 
@@ -155,4 +161,4 @@ def test_index_rows_enter_change_and_leave(spark, tmp_path, max_deltas):
     store.update(ids("abd"), entries(a=[2], d=[2]), 1)
     store.update(ids("bd"), entries(b=[3]), 1)
     store.update(ids("e"), entries(e=[4]), 1)
-    assert rows_of(store.load(1).select("sha256", "embedding")) == [("a", [2]), ("b", [3]), ("c", [1]), ("e", [4])]
+    assert_same_rows(store.load(1).select("sha256", "embedding"), entries(a=[2], b=[3], c=[1], e=[4]))

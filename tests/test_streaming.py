@@ -1,10 +1,7 @@
 """Streams give the same tables however their input is ordered, divided, interrupted or replayed."""
 
-import random
-from dataclasses import replace
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,27 +9,7 @@ from samplekin.queries import RUN_TIME, relationships_sql, streams, streams_sql
 from samplekin.sources.feature_store import FeatureTable
 from samplekin.streaming import features, requests
 from tests import plain
-from tests.support import assert_same_rows, run_sql
-
-
-class Inbox:
-    """Delivers an input table in shuffled portions, a file and a batch for each."""
-
-    def __init__(self, workspace, name, portions=3):
-        table = pq.read_table(workspace.tables.location(name))
-        order = random.Random(1).sample(range(len(table)), len(table))
-        self._portions = [table.take(order[start::portions]) for start in range(portions)]
-        self._folder = Path(workspace.root).with_name(name)
-        self._folder.mkdir()
-        locations = {**workspace.tables.locations, name: str(self._folder)}
-        tables = replace(workspace.tables, locations=locations, options={"maxFilesPerTrigger": "1"})
-        self.workspace = replace(workspace, tables=tables)
-
-    def deliver(self, portions):
-        for _ in range(portions):
-            hidden = self._folder / "_arriving"
-            pq.write_table(self._portions.pop(), hidden)
-            hidden.rename(self._folder / f"{len(self._portions)}.parquet")
+from tests.support import Inbox, assert_same_rows, run_sql
 
 
 def _run_with_a_replay(workspace, name, feed):
@@ -70,7 +47,8 @@ def test_index_feed(workspace, awkward_dir):
 
 def test_class_count_feed(workspace, awkward_dir):
     _run_with_a_replay(workspace, "service_features", features.class_count_feed)
-    assert_same_rows(features.current_class_counts(workspace), run_sql(streams_sql.STREAM_CLASS_COUNTS, awkward_dir))
+    expected = run_sql(streams_sql.STREAM_CLASS_COUNTS, awkward_dir)
+    assert_same_rows(features.current_class_counts(workspace), expected)
 
 
 def test_class_counts_survive_a_stop_between_their_two_writes(workspace, awkward_dir, monkeypatch):
@@ -78,7 +56,8 @@ def test_class_counts_survive_a_stop_between_their_two_writes(workspace, awkward
         stopped.setattr(FeatureTable, "upsert", None)
         features.class_count_feed(workspace).awaitTermination()
     features.class_count_feed(workspace).awaitTermination()
-    assert_same_rows(features.current_class_counts(workspace), run_sql(streams_sql.STREAM_CLASS_COUNTS, awkward_dir))
+    expected = run_sql(streams_sql.STREAM_CLASS_COUNTS, awkward_dir)
+    assert_same_rows(features.current_class_counts(workspace), expected)
 
 
 def test_prediction_feed(workspace, awkward_dir):
