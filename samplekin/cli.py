@@ -32,6 +32,7 @@ JOBS: dict[str, Callable] = {
     "import-models": learning.import_models,
     "compare-models": learning.compare_model_versions,
     "build-index": search.build_index,
+    "build-cells": search.build_cells,
     "related": search.related_to,
     "answer-requests": search.write_answers,
     "build-graphs": search.relationship_graphs,
@@ -59,6 +60,7 @@ _OPTIONS = {
     "folds": {"type": int},
     "sha256": {"nargs": "+", "help": "the samples to find relatives of"},
     "k": {"type": int, "help": "how many nearest samples to consider"},
+    "approximate": {"action": "store_true", "help": "search the cells saved by build-cells"},
     "offline": {"action": "store_true", "help": "answer without reading sample_objects"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "answer_interval": {"help": "how often to answer the waiting requests"},

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from samplekin.operators.joins import salted_join
 from samplekin.session import materialize
+from samplekin.vectors import rechunk
 
 EDGES_PER_CHUNK = 500_000
 
@@ -48,20 +49,12 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 def _stars_by_chunk(
     batches: Iterator[pa.RecordBatch], level: int, edges_per_chunk: int
 ) -> Iterator[pa.RecordBatch]:
-    chunk, room = [], edges_per_chunk
-    for batch in batches:
-        while len(batch) >= room:
-            yield _stars([*chunk, batch.slice(0, room)], level)
-            chunk, batch, room = [], batch.slice(room), edges_per_chunk
-        chunk.append(batch)
-        room -= len(batch)
-    if room < edges_per_chunk:
-        yield _stars(chunk, level)
+    return (_stars(chunk, level) for chunk in rechunk(batches, edges_per_chunk))
 
 
-def _stars(chunk: list[pa.RecordBatch], level: int) -> pa.RecordBatch:
+def _stars(chunk: pa.Table, level: int) -> pa.RecordBatch:
     """Each node of a chunk of edges, with the node of least hash among those connected to it."""
-    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in chunk]).dictionary_encode()
+    ends = pa.concat_arrays([*chunk["a"].chunks, *chunk["b"].chunks]).dictionary_encode()
     names = ends.dictionary.to_numpy(zero_copy_only=False)
     priority = pd.util.hash_array(names, hash_key=f"{level:016d}", categorize=False).view(np.int64)
     order = np.argsort(priority)

@@ -20,9 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
+from samplekin import files
 from samplekin.functions.sql import constant
+from samplekin.operators.neighbors import copies, lists
 from samplekin.operators.neighbors.block import Block, rounding_margin
 from samplekin.operators.neighbors.pivots import cells_within, nearest_pivot, place_pivots
 from samplekin.session import fetch_small, materialize
@@ -34,27 +36,11 @@ POINTS_PER_PART = 65_536
 VISITORS_PER_LANE = 32_768
 # A query comes home with up to k finds, so home lanes are bounded by those as well.
 FINDS_PER_LANE = 2_000_000
-MERGE_FAN_IN = 256
 MAX_TASKS = 50_000
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def first_copies(corpus: DataFrame, k: int) -> DataFrame:
-    """Of rows with one embedding, the k with the smallest ids.
-
-    Later copies lose every tie to these, so they are nobody's neighbours. Spark applies the limit
-    in each task before the shuffle.
-    """
-    copy = "row_number() OVER (PARTITION BY xxhash64(embedding), embedding ORDER BY sha256) _copy"
-    return corpus.selectExpr("*", copy).where(f"_copy <= {k}").drop("_copy")
-
-
-def neighbors_field(corpus: DataFrame, carry: Sequence[str]) -> StructField:
-    carried = (StructField(name, corpus.schema[name].dataType) for name in carry)
-    return StructField("neighbors", ArrayType(StructType([StructField("distance", DoubleType()), *carried])))
-
-
 @dataclass(frozen=True, eq=False)
 class CellIndex:
     """A corpus stored by cell, which can serve searches for up to ``max_k`` neighbours."""
@@ -79,16 +65,29 @@ class CellIndex:
         sample = to_matrix(shuffled.limit(min(128 * wanted, MAX_SAMPLE)).toArrow()["embedding"])
         pivots = place_pivots(sample, wanted) if rows else np.zeros((1, 1))
 
-        placed = _with_cell(first_copies(corpus, max_k), pivots, np.arange(len(pivots)))
+        def place(batches: Batches) -> Batches:
+            return (_with_cell(batch, pivots, np.arange(len(pivots))) for batch in batches)
+
+        schema = StructType([*corpus.schema]).add("_cell", "integer")
+        placed = copies.first_copies(corpus, max_k).mapInArrow(place, schema)
         placed.sortWithinPartitions("_cell").write.parquet(f"{path}/points")
         spark = corpus.sparkSession
-        stored = spark.read.schema(placed.schema).parquet(f"{path}/points")
+        stored = spark.read.schema(schema).parquet(f"{path}/points")
         sizes = _cell_counts(stored, len(pivots))
         cells = pa.table({"cell": np.arange(len(pivots)), "pivot": from_matrix(pivots), "size": sizes})
         described = spark.createDataFrame(cells).selectExpr("*", f"{max_k} AS max_k")
         described.coalesce(1).write.parquet(f"{path}/cells")
         return cls(stored, pivots, sizes, max_k)
 
+    @classmethod
+    def newest(cls, spark: SparkSession, folder: str) -> "CellIndex":
+        """Of the indexes completely saved in the subfolders of ``folder``, the last by name."""
+        marker = "/cells/_SUCCESS"
+        finished = files.glob(spark, folder, f"*{marker}")
+        if not finished:
+            raise LookupError(f"no cells have been built in {folder}")
+        return cls.load(spark, max(finished).removesuffix(marker))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CellIndex":
         cells = sorted(fetch_small(spark.read.parquet(f"{path}/cells"), MAX_CELLS, "the cell list"))
@@ -113,7 +112,7 @@ class CellSearch:
     reach: float = 1.0
     points_per_part: int = POINTS_PER_PART
     visitors_per_lane: int = VISITORS_PER_LANE
-    merge_fan_in: int = MERGE_FAN_IN
+    merge_fan_in: int = lists.MERGE_FAN_IN
     max_tasks: int = MAX_TASKS
 
     def __post_init__(self) -> None:
@@ -121,22 +120,32 @@ class CellSearch:
             raise ValueError(f"the cell index was built for at most {self.index.max_k} neighbours")
 
     def nearest(self, queries: DataFrame) -> DataFrame:
-        sizes = self.index.sizes
-        # Only a home with k points gives a finite radius.
-        roomy = np.flatnonzero(sizes >= min(self.k, sizes.max()))
-        homed = materialize(_with_cell(queries, self.index.pivots[roomy], roomy))
-        home_lanes = self._lanes(homed, min(self.visitors_per_lane, math.ceil(FINDS_PER_LANE / self.k)))
-        routes = materialize(self._route(homed, home_lanes))
-        return self._finish(self._search_abroad(routes), home_lanes, queries.drop("embedding").schema)
+        if not self.index.sizes.any():
+            nobody = F.array().cast(lists.neighbors_field(self.index.points, self.carry).dataType)
+            return queries.drop("embedding").withColumn("neighbors", nobody)
+        homed = materialize(self._send_home(queries))
+        askers = homed.selectExpr("_cell", "explode(_askers)")
+        home_lanes = self._lanes(askers, min(self.visitors_per_lane, math.ceil(FINDS_PER_LANE / self.k)))
+        routes = materialize(self._route(homed.drop("_askers"), home_lanes))
+        answered = self._finish(homed, self._search_abroad(routes), home_lanes)
+        return copies.unfold_copies(lists.carry_only(answered, self.carry))
 
     @property
     def _parts(self) -> np.ndarray:
-        return np.maximum(1, -(-self.index.sizes // self.points_per_part))
+        """The number of parts by cell."""
+        return np.maximum(1, np.ceil(self.index.sizes / self.points_per_part)).astype(int)
 
-    @property
-    def _fields(self) -> list[str]:
-        """What a neighbour carries until the last merge, which needs its id to break ties."""
-        return ["sha256", *(name for name in self.carry if name != "sha256")]
+    def _send_home(self, queries: DataFrame) -> DataFrame:
+        """``embedding, _askers, _cell, _query``: equal queries folded into one, with a number."""
+        # Only a home with k points gives a finite radius.
+        roomy = np.flatnonzero(self.index.sizes >= min(self.k, self.index.sizes.max()))
+        pivots = self.index.pivots[roomy]
+
+        def place(batches: Batches) -> Batches:
+            return (_with_cell(copies.fold_copies(batch), pivots, roomy) for batch in batches)
+
+        homed = queries.mapInArrow(place, copies.folded_schema(queries).add("_cell", "integer"))
+        return homed.selectExpr("*", "monotonically_increasing_id() AS _query")
 
     def _route(self, homed: DataFrame, lanes: np.ndarray) -> DataFrame:
         """Add each query's search ``_radius``, and the ``_cells`` within its reach."""
@@ -156,8 +165,9 @@ class CellSearch:
         return routed.withColumnRenamed("_cell", "_home")
 
     def _search_abroad(self, routes: DataFrame) -> DataFrame:
-        """Each query with the best of what lies within its radius outside its home, as ``_abroad``."""
-        arguments = (self.k, self._fields, self.decimals)
+        """For each ``_query``, a few lists of the ``neighbors`` within its radius but outside its home."""
+        fields = lists.with_tie_break(self.carry)
+        arguments = (self.k, fields, self.decimals)
 
         def gather(points: pa.Table, visitors: Batches) -> Batches:
             for found in Block(points, *arguments).search(visitors):
@@ -167,43 +177,44 @@ class CellSearch:
         cells = routes.selectExpr("* EXCEPT (_cells)", "explode(_cells) AS _cell")
         cells = cells.where(f"_cell != _home OR {parts} > 1")
         visits = cells.selectExpr("*", f"explode(sequence(int(_cell = _home), {parts} - 1)) AS _part")
-        queries = routes.drop("_radius", "_cells")
-        output = [*visits.drop("_radius").schema, neighbors_field(self.index.points, self._fields)]
-        partial = self._meet(visits, self._lanes(cells, self.visitors_per_lane), gather, output).selectExpr(
-            "*", f"{_by_cell(self._parts.cumsum() - self._parts)} + _part AS _branch"
-        )
+        kept = visits.select("_query", "_cell", "_part").schema
+        output = [*kept, lists.neighbors_field(self.index.points, fields)]
+        finds = self._meet(visits, self._lanes(cells, self.visitors_per_lane), gather, output)
 
-        # Merging in a tree keeps every list within merge_fan_in * k, however far a query went.
-        best = F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {self.k}) AS neighbors")
+        # Merging in a tree bounds every group, however many parts a query has visited.
+        finds = finds.selectExpr("*", f"{_by_cell(self._parts.cumsum() - self._parts)} + _part AS _branch")
         branches = self._parts.sum()
         while branches > self.merge_fan_in:
             parent = F.expr(f"_branch div {self.merge_fan_in} AS _branch")
-            partial = partial.groupBy(*queries.columns, parent).agg(best)
+            finds = finds.groupBy("_query", parent).agg(lists.merged_lists(self.k))
             branches = math.ceil(branches / self.merge_fan_in)
-        merged = partial.unionByName(queries, allowMissingColumns=True).groupBy(queries.columns).agg(best)
-        return merged.withColumnRenamed("neighbors", "_abroad")
-
-    def _finish(self, returning: DataFrame, lanes: np.ndarray, kept: StructType) -> DataFrame:
-        """Search each query's home once more, and merge in what it found abroad."""
-        arguments = (self.k, self._fields, self.decimals)
-        both = self._meet(
-            returning.selectExpr("*", "_home AS _cell", "0 AS _part"),
-            lanes,
-            lambda points, visitors: Block(points, *arguments).search(visitors),
-            [*kept, returning.schema["_abroad"], neighbors_field(self.index.points, self._fields)],
-            first_parts=True,
+        return finds.select("_query", "neighbors")
+
+    def _finish(self, homed: DataFrame, finds: DataFrame, lanes: np.ndarray) -> DataFrame:
+        """``_askers, neighbors``: each query's home searched once more, and its finds merged in."""
+        fields = lists.with_tie_break(self.carry)
+        arguments = (self.k, fields, self.decimals)
+
+        def search(points: pa.Table, visitors: Batches) -> Batches:
+            return Block(points, *arguments).search(visitors)
+
+        own = (F.first(name, ignorenulls=True).alias(name) for name in ("embedding", "_askers", "_cell"))
+        returning = (
+            homed.unionByName(finds, allowMissingColumns=True)
+            .groupBy("_query")
+            .agg(*own, lists.merged_lists(self.k).alias("_abroad"), F.expr("0 AS _part"))
         )
+        kept = returning.select("_askers", "_abroad").schema
+        output = [*kept, lists.neighbors_field(self.index.points, fields)]
         best = f"if(size(_abroad) = 0, neighbors, slice(sort_array(concat(neighbors, _abroad)), 1, {self.k}))"
-        if list(self.carry) != self._fields:
-            fields = ", ".join(f"found.{name}" for name in ("distance", *self.carry))
-            best = f"transform({best}, found -> struct({fields}))"
-        return both.selectExpr(*kept.names, f"{best} AS neighbors")
+        both = self._meet(returning, lanes, search, output, first_parts=True)
+        return both.selectExpr("_askers", f"{best} AS neighbors")
 
     def _lanes(self, visits: DataFrame, capacity: int) -> np.ndarray:
         """The number of lanes by cell: enough to bound each, and to give every core some."""
         counts = _cell_counts(visits, len(self._parts))
         share = max(256, counts.sum() // (4 * visits.sparkSession.sparkContext.defaultParallelism))
-        return -(-counts // min(capacity, share))
+        return np.ceil(counts / min(capacity, share)).astype(int)
 
     def _meet(
         self,
@@ -214,7 +225,7 @@ class CellSearch:
         first_parts: bool = False,
     ) -> DataFrame:
         """Run ``work`` on the points of each visited ``_cell, _part`` with each lane of its visitors."""
-        visitors = visits.selectExpr("*", f"pmod(hash({visits.columns[0]}), {_by_cell(lanes)}) AS _lane")
+        visitors = visits.selectExpr("*", f"pmod(hash(_query), {_by_cell(lanes)}) AS _lane")
         visited = ", ".join(map(str, np.flatnonzero(lanes))) or "NULL"
         points = (
             self.index.points.where(f"_cell IN ({visited})")
@@ -245,15 +256,10 @@ def _unwrap(batches: list[pa.RecordBatch], column: str) -> pa.Table:
     return pa.Table.from_batches(pa.RecordBatch.from_struct_array(b[column].drop_null()) for b in batches)
 
 
-def _with_cell(rows: DataFrame, pivots: np.ndarray, numbers: np.ndarray) -> DataFrame:
+def _with_cell(rows: pa.RecordBatch, pivots: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
     """Add ``_cell``: the number that goes with the pivot nearest to each row's embedding."""
-    if len(pivots) == 1:
-        return rows.selectExpr("*", f"{numbers[0]} AS _cell")
-
-    def place(embeddings: pa.Array) -> pa.Array:
-        return pa.array(numbers[nearest_pivot(to_matrix(embeddings), pivots)], pa.int32())
-
-    return rows.withColumn("_cell", F.arrow_udf(place, "int")("embedding"))
+    nearest = nearest_pivot(to_matrix(rows["embedding"]), pivots)
+    return rows.append_column("_cell", pa.array(numbers[nearest], pa.int32()))
 
 
 def _cell_counts(rows: DataFrame, cells: int) -> np.ndarray:

@@ -1,17 +1,27 @@
-"""Choosing how to search: broadcast a corpus that measures small, partition any other."""
+"""Choosing an exact search by the measured sizes of its two sides.
+
+A small corpus is broadcast to the queries, and a few queries are broadcast to the corpus. Either
+way the large side stays where it is. If both are large, they meet in cells.
+"""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from samplekin.operators.neighbors import copies, lists
 from samplekin.operators.neighbors.block import Block
-from samplekin.operators.neighbors.cells import CellIndex, CellSearch, first_copies, neighbors_field
-from samplekin.session import scratch_folder
+from samplekin.operators.neighbors.cells import POINTS_PER_PART, CellIndex, CellSearch
+from samplekin.session import materialize, scratch_folder
+from samplekin.vectors import rechunk
 
-# The largest corpus, in bytes, that is broadcast. 0 partitions every corpus.
+# The most bytes of either side that are broadcast. With 0, every search goes through cells.
 BROADCAST_SETTING = "spark.samplekin.neighbors.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 
@@ -23,36 +33,75 @@ class Search(Protocol):
 def exact_search(
     corpus: DataFrame, k: int, carry: Sequence[str] = ("sha256",), decimals: int | None = None
 ) -> Search:
-    """Prepare an exact search. ``corpus`` is read several times, so store it first if it is costly."""
+    """An exact search. ``corpus`` is read several times, so store it first if it is costly.
+
+    With ``decimals``, distances are rounded before the nearest are chosen.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = corpus.sparkSession
-    payload = list(dict.fromkeys(["sha256", *carry]))
-    corpus = corpus.select("embedding", *payload)
-    row_bytes = f"8 * size(embedding) + octet_length(string(struct({', '.join(payload)})))"
-    size = corpus.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    if size <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
-        return _BroadcastSearch(corpus, k, carry, decimals)
-    return CellSearch(CellIndex.build(corpus, k, scratch_folder(spark)), k, carry, decimals)
+    return _ExactSearch(corpus.select("embedding", *lists.with_tie_break(carry)), k, tuple(carry), decimals)
 
 
-class _BroadcastSearch:
-    """The corpus is one block that every task holds, so the answers need no merging."""
-
-    def __init__(self, corpus: DataFrame, k: int, carry: Sequence[str], decimals: int | None) -> None:
-        points = first_copies(corpus, k).toArrow().sort_by("sha256")
-        self._points = corpus.sparkSession.sparkContext.broadcast(points)
-        self._field = neighbors_field(corpus, carry)
-        self._arguments = (k, tuple(carry), decimals)
+@dataclass(frozen=True)
+class _ExactSearch:
+    corpus: DataFrame
+    k: int
+    carry: tuple[str, ...]
+    decimals: int | None
 
     def nearest(self, queries: DataFrame) -> DataFrame:
-        points, arguments = self._points, self._arguments
+        if self._small_corpus:
+            return self._at_the_queries(queries)
+        queries = materialize(queries)
+        # Every chunk of the corpus answers every query, and those answers must not outweigh it.
+        if queries.count() * self.k <= POINTS_PER_PART and _fits_broadcast(queries):
+            return self._at_the_corpus(queries)
+        return self._cells.nearest(queries)
+
+    @cached_property
+    def _small_corpus(self) -> Broadcast | None:
+        if not _fits_broadcast(self.corpus):
+            return None
+        points = copies.first_copies(self.corpus, self.k).toArrow().sort_by("sha256")
+        return self.corpus.sparkSession.sparkContext.broadcast(points)
+
+    @cached_property
+    def _cells(self) -> CellSearch:
+        index = CellIndex.build(self.corpus, self.k, scratch_folder(self.corpus.sparkSession))
+        return CellSearch(index, self.k, self.carry, self.decimals)
+
+    def _at_the_queries(self, queries: DataFrame) -> DataFrame:
+        points, arguments = self._small_corpus, (self.k, self.carry, self.decimals)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for found in Block(points.value, *arguments).search(batches):
-                yield found.drop_columns("embedding")
+            return Block(points.value, *arguments).search(map(copies.fold_copies, batches))
 
-        kept = queries.drop("embedding").schema
         # A query is small but costly, so partitions sized by bytes would leave cores idle.
-        dealt = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, *kept.names)
-        return dealt.mapInArrow(search, StructType([*kept, self._field]))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        dealt = queries.repartition(cores, *queries.drop("embedding").columns)
+        output = copies.folded_schema(queries).add(lists.neighbors_field(self.corpus, self.carry))
+        return copies.unfold_copies(dealt.mapInArrow(search, output))
+
+    def _at_the_corpus(self, queries: DataFrame) -> DataFrame:
+        fields = lists.with_tie_break(self.carry)
+        arguments = (self.k, fields, self.decimals)
+        asked = queries.sparkSession.sparkContext.broadcast(queries.toArrow().combine_chunks())
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in rechunk(batches, POINTS_PER_PART):
+                for found in Block(chunk.sort_by("sha256"), *arguments).search(asked.value.to_batches()):
+                    yield found.drop_columns("embedding")
+
+        kept = queries.drop("embedding").schema
+        output = StructType([*kept, lists.neighbors_field(self.corpus, fields)])
+        partial = self.corpus.mapInArrow(search, output)
+        branch = F.expr(f"pmod(hash(neighbors[0].sha256), {lists.MERGE_FAN_IN}) AS _branch")
+        best = lists.merged_lists(self.k)
+        merged = partial.groupBy(*kept.names, branch).agg(best).groupBy(*kept.names).agg(best)
+        return lists.carry_only(merged, self.carry)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    row_bytes = "8 * size(embedding) + octet_length(string(struct(* EXCEPT (embedding))))"
+    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))

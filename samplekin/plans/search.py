@@ -1,15 +1,18 @@
 """Jobs that build the embedding index and answer relationship requests from it."""
 
+import time
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from samplekin.model import Model
 from samplekin.operators import graphs, relationships, requests, scoring
 from samplekin.operators.graphs import Graphs
+from samplekin.operators.neighbors import CellIndex, Search
 from samplekin.operators.relationships import FRESH_LOGIT_DECIMALS, QUERY_NEIGHBORS
 from samplekin.plans.preprocessing import report_features
-from samplekin.sources.workspace import Workspace
+from samplekin.sources.workspace import Release, Workspace
 
 GRAPH_DOCUMENTS = f"graph_id bigint, query_sha256 string, {graphs.DOCUMENT_FIELDS}"
 
@@ -22,17 +25,36 @@ def build_index(workspace: Workspace, model: Model | None = None) -> DataFrame:
     return workspace.indexes.load(model.version)
 
 
-def related_samples(workspace: Workspace, ids: DataFrame, k: int = QUERY_NEIGHBORS) -> DataFrame:
+def build_cells(workspace: Workspace, k: int = QUERY_NEIGHBORS) -> None:
+    """Divide the served index into cells for approximate searches, and save them in ``cells``."""
+    release = workspace.release()
+    path = f"{_cells_folder(workspace, release, k)}/{time.time_ns()}"
+    relationships.save_relative_cells(workspace.served_index(release), path, k)
+
+
+def saved_search(workspace: Workspace, release: Release | None, k: int = QUERY_NEIGHBORS) -> Search:
+    """The approximate search over the cells that ``build_cells`` has saved for a release's index."""
+    cells = CellIndex.newest(workspace.spark, _cells_folder(workspace, release, k))
+    return relationships.saved_relative_search(cells)
+
+
+def related_samples(
+    workspace: Workspace, ids: DataFrame, k: int = QUERY_NEIGHBORS, approximate: bool = False
+) -> DataFrame:
     """The relatives in the served index, with label names, of the samples in ``ids``."""
-    index = workspace.served_index(workspace.release())
-    related = relationships.related_samples(index, ids, relationships.relative_search(index, k))
+    release = workspace.release()
+    index = workspace.served_index(release)
+    search = saved_search(workspace, release, k) if approximate else relationships.relative_search(index, k)
+    related = relationships.related_samples(index, ids, search)
     return relationships.name_labels(related, workspace.tables.taxonomy)
 
 
-def related_to(workspace: Workspace, sha256: Sequence[str], k: int = QUERY_NEIGHBORS) -> DataFrame:
+def related_to(
+    workspace: Workspace, sha256: Sequence[str], k: int = QUERY_NEIGHBORS, approximate: bool = False
+) -> DataFrame:
     """The relatives of a few samples given by id, nearest first."""
-    ids = workspace.spark.createDataFrame(list(zip(sha256)), "sha256 string")
-    return related_samples(workspace, ids, k).orderBy("query_sha256", "rank")
+    ids = workspace.spark.createDataFrame(pa.table({"sha256": pa.array(sha256, pa.string())}))
+    return related_samples(workspace, ids, k, approximate).orderBy("query_sha256", "rank")
 
 
 def answer_requests(workspace: Workspace, offline: bool = False) -> DataFrame:
@@ -73,3 +95,11 @@ def reports_to_relationships(
     search = relationships.relative_search(index, k, FRESH_LOGIT_DECIMALS)
     related = relationships.related_samples(index, tables.read("relationship_requests"), search)
     return relationships.name_labels(related, tables.taxonomy)
+
+
+def _cells_folder(workspace: Workspace, release: Release | None, k: int) -> str:
+    """Named after the state of the index, so that cells of an earlier one are never searched."""
+    state = "input"
+    if release:
+        state = f"version_{release.model_version}_{workspace.indexes.revision(release.model_version)}"
+    return f"{workspace.path('cells')}/{state}_k{k}"

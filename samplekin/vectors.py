@@ -1,5 +1,7 @@
 """Helpers for NumPy work inside tasks, mainly conversions from and to Arrow list columns."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -32,3 +34,16 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def rechunk(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A stream of batches as tables of so many rows; the last may have fewer, but not none."""
+    held, room = [], rows
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.Table.from_batches([*held, batch.slice(0, room)])
+            held, batch, room = [], batch.slice(room), rows
+        held.append(batch)
+        room -= len(batch)
+    if room < rows:
+        yield pa.Table.from_batches(held)

@@ -27,6 +27,10 @@ def test_from_reports_to_relatives_step_by_step(run, workspace):
     assert "serving model version 1" in run("publish")
     sample = rows_of(workspace.served_index(workspace.release()))[0][0]
     assert sample in run("related", "--sha256", sample, "--k", "5")
+    with pytest.raises(LookupError, match="no cells"):
+        run("related", "--sha256", sample, "--approximate")
+    run("build-cells")
+    assert run("related", "--sha256", sample, "--approximate") == run("related", "--sha256", sample)
 
 
 def test_a_stream_job_catches_up_and_writes_where_it_is_told(run, tmp_path):

@@ -7,13 +7,13 @@ import pyarrow as pa
 import pytest
 
 from samplekin.operators import relationships, retrieval
-from samplekin.operators.neighbors import CellIndex, CellSearch, exact_search
+from samplekin.operators.neighbors import BROADCAST_SETTING, CellIndex, CellSearch, exact_search
 from samplekin.operators.neighbors.block import Block
 from samplekin.operators.neighbors.pivots import cells_within, nearest_pivot, place_pivots
 from samplekin.queries import evaluation
 from samplekin.queries import relationships as queries
 from tests import plain
-from tests.support import assert_same_rows, frame, plan_of, rows_of, sample_id
+from tests.support import assert_same_rows, configured, frame, plan_of, rows_of, sample_id
 
 SCHEMA = "sha256 string, embedding array<double>"
 
@@ -106,12 +106,22 @@ def test_queries_skip_the_cells_of_distant_clusters():
         assert set(homes[np.linalg.norm(points - point, axis=1) <= 1]) <= set(visited)
 
 
-def test_a_corpus_over_the_size_limit_is_partitioned(spark, nothing_is_small):
+def test_two_sides_over_the_size_limit_meet_in_cells(spark, nothing_is_small):
     table = frame(spark, _points("clusters").items(), SCHEMA)
-    search = exact_search(table, 3)
-    plan = plan_of(search.nearest(table))
-    assert isinstance(search, CellSearch)
-    assert "Broadcast" not in plan and "Cartesian" not in plan
+    plan = plan_of(exact_search(table, 3).nearest(table))
+    assert "_cell" in plan and "Broadcast" not in plan and "Cartesian" not in plan
+
+
+@every_shape
+def test_a_few_queries_are_answered_in_one_scan_of_a_large_corpus(spark, monkeypatch, kind):
+    corpus, asked = _points(kind), _points(kind, 5)
+    monkeypatch.setattr("samplekin.operators.neighbors.search.POINTS_PER_PART", 35)
+    with configured(spark, {BROADCAST_SETTING: "2000"}):
+        prepared = exact_search(frame(spark, corpus.items(), SCHEMA).coalesce(2), 7)
+        found = relationships.ranked_neighbors(prepared, frame(spark, asked.items(), SCHEMA))
+    merging, scanning = plan_of(found).split("MapInArrow")
+    assert "collect_list" in merging and "Exchange" not in scanning
+    assert rows_of(found) == rows_of(_brute_force(asked, corpus, 7))
 
 
 def test_labels_are_compared_after_the_nearest_are_chosen(spark):
