@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 LANE = "_lane"
 
-# For narrow rows, such as ids or counts: a few dozen megabytes.
-MAX_BROADCAST_ROWS = 500_000
+# For narrow rows, such as ids, counts or metadata: a few dozen megabytes.
+MAX_BROADCAST_ROWS = 200_000
 # A key outside the most frequent MAX_HOT_KEYS holds less than 1 / MAX_HOT_KEYS of the rows and is
 # joined unsalted, which bounds the broadcast list.
 MAX_HOT_KEYS = 10_000
@@ -34,6 +34,23 @@ def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
     return table.join(hint_by_count(ids.select("sha256").distinct()), "sha256", "left_semi")
 
 
+def narrowed(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """Enough of ``table`` for a join to ``ids`` on ``sha256``: just their rows if they are few, else all.
+
+    This spares a small batch the shuffle of a large table.
+    """
+    few = _few_rows(table, ids)
+    return table if few is None else few
+
+
+def look_up(rows: DataFrame, table: DataFrame, ids: DataFrame, spread_by: str) -> DataFrame:
+    """Left-join ``rows`` to a table with one row per ``sha256``. ``ids`` holds all ids of ``rows``."""
+    few = _few_rows(table, ids)
+    if few is None:
+        return salted_join(rows, table, ["sha256"], spread_by, "left")
+    return rows.join(F.broadcast(few), "sha256", "left")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> DataFrame:
     """The keys that need more than one lane, with their ``_lanes``. Reads only the key columns."""
     counts = rows.groupBy(*keys).count().where(f"count > {rows_per_lane}")
@@ -75,3 +92,10 @@ def salted_join(
     """The result of ``left.join(right, keys, how)``. ``left`` is read twice, so store it first."""
     hot = hot_keys(left, keys, rows_per_lane)
     return join_in_lanes(left, right, keys, hot, spread_by, how).drop(LANE)
+
+
+def _few_rows(table: DataFrame, ids: DataFrame) -> DataFrame | None:
+    wanted = ids.select("sha256").distinct()
+    if wanted.count() > MAX_BROADCAST_ROWS:
+        return None
+    return table.join(F.broadcast(wanted), "sha256", "left_semi")

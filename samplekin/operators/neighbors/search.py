@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from samplekin.operators.neighbors import copies, lists
 from samplekin.operators.neighbors.block import Block
 from samplekin.operators.neighbors.cells import POINTS_PER_PART, CellIndex, CellSearch
-from samplekin.session import materialize, scratch_folder
+from samplekin.session import scratch_folder
 from samplekin.vectors import rechunk
 
 # The most bytes of either side that are broadcast. With 0, every search goes through cells.
@@ -52,15 +53,15 @@ class _ExactSearch:
     def nearest(self, queries: DataFrame) -> DataFrame:
         if self._small_corpus:
             return self._at_the_queries(queries)
-        queries = materialize(queries)
-        # Every chunk of the corpus answers every query, and those answers must not outweigh it.
-        if queries.count() * self.k <= POINTS_PER_PART and _fits_broadcast(queries):
-            return self._at_the_corpus(queries)
+        # Every chunk of the corpus would answer every query, and those answers must not outweigh it.
+        if (few := _fetch_if_few(queries, POINTS_PER_PART // self.k)) is not None:
+            return self._at_the_corpus(few, queries.drop("embedding").schema)
         return self._cells.nearest(queries)
 
     @cached_property
     def _small_corpus(self) -> Broadcast | None:
-        if not _fits_broadcast(self.corpus):
+        row_bytes = "8 * size(embedding) + octet_length(string(struct(* EXCEPT (embedding))))"
+        if (self.corpus.selectExpr(f"sum({row_bytes})").first()[0] or 0) > _broadcast_limit(self.corpus):
             return None
         points = copies.first_copies(self.corpus, self.k).toArrow().sort_by("sha256")
         return self.corpus.sparkSession.sparkContext.broadcast(points)
@@ -82,17 +83,16 @@ class _ExactSearch:
         output = copies.folded_schema(queries).add(lists.neighbors_field(self.corpus, self.carry))
         return copies.unfold_copies(dealt.mapInArrow(search, output))
 
-    def _at_the_corpus(self, queries: DataFrame) -> DataFrame:
+    def _at_the_corpus(self, queries: pa.Table, kept: StructType) -> DataFrame:
         fields = lists.with_tie_break(self.carry)
         arguments = (self.k, fields, self.decimals)
-        asked = queries.sparkSession.sparkContext.broadcast(queries.toArrow().combine_chunks())
+        asked = self.corpus.sparkSession.sparkContext.broadcast(queries)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in rechunk(batches, POINTS_PER_PART):
                 for found in Block(chunk.sort_by("sha256"), *arguments).search(asked.value.to_batches()):
                     yield found.drop_columns("embedding")
 
-        kept = queries.drop("embedding").schema
         output = StructType([*kept, lists.neighbors_field(self.corpus, fields)])
         partial = self.corpus.mapInArrow(search, output)
         branch = F.expr(f"pmod(hash(neighbors[0].sha256), {lists.MERGE_FAN_IN}) AS _branch")
@@ -101,7 +101,11 @@ class _ExactSearch:
         return lists.carry_only(merged, self.carry)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    row_bytes = "8 * size(embedding) + octet_length(string(struct(* EXCEPT (embedding))))"
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
+def _fetch_if_few(queries: DataFrame, most: int) -> pa.Table | None:
+    head = [row.asDict(recursive=True) for row in queries.take(most + 1)]
+    table = pa.Table.from_pylist(head, to_arrow_schema(queries.schema.toNullable()))
+    return table if len(table) <= most and table.nbytes <= _broadcast_limit(queries) else None

@@ -13,10 +13,10 @@ from samplekin.functions.labels import label_names, set_key
 from samplekin.functions.logits import predicted_codes
 from samplekin.model import Model
 from samplekin.operators.components import connected_components
+from samplekin.operators.joins import rows_with_ids, salted_join
 from samplekin.operators.model_input import is_trainable
 from samplekin.operators.neighbors import CellIndex, CellSearch, Search, exact_search
 from samplekin.operators.scoring import score
-from samplekin.operators.joins import rows_with_ids, salted_join
 from samplekin.schemas import ID_LENGTH
 from samplekin.session import materialize
 from samplekin.taxonomy import Taxonomy
@@ -24,11 +24,13 @@ from samplekin.taxonomy import Taxonomy
 QUERY_NEIGHBORS = 500
 SELF_JOIN_NEIGHBORS = 100
 CLOSE_NEIGHBORS = 10
-APPROXIMATE_REACH = 0.3
+# Finds about 98% of the true neighbours, even among points without any cluster structure.
+APPROXIMATE_REACH = 0.35
 # Logits computed in different batches may differ in their last bits; this makes them tie again.
 FRESH_LOGIT_DECIMALS = 6
 
-_RELATIVE = ("sha256", "label_key", "label_codes")
+_CARRIED = ("sha256", "label_key", "label_codes")
+_RELATIVES = "filter(neighbors, other -> other.label_key = label_key AND other.sha256 != sha256)"
 
 
 def requested(index: DataFrame, ids: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def approx_knn_self_join(
 
 def relative_search(index: DataFrame, k: int = QUERY_NEIGHBORS, decimals: int | None = None) -> Search:
     """An exact search for ``related_samples``, to be prepared once and used for many batches."""
-    return exact_search(with_label_key(index), k, _RELATIVE, decimals)
+    return exact_search(with_label_key(index), k, _CARRIED, decimals)
 
 
 def save_relative_cells(index: DataFrame, path: str, k: int = QUERY_NEIGHBORS) -> CellIndex:
@@ -81,17 +83,26 @@ def save_relative_cells(index: DataFrame, path: str, k: int = QUERY_NEIGHBORS) -
 
 def saved_relative_search(cells: CellIndex, reach: float = APPROXIMATE_REACH) -> Search:
     """A search for ``related_samples`` over saved cells; exact if ``reach`` is 1."""
-    return CellSearch(cells, cells.max_k, _RELATIVE, reach=reach)
+    return CellSearch(cells, cells.max_k, _CARRIED, reach=reach)
 
 
-def related_samples(index: DataFrame, ids: DataFrame, search: Search | None = None) -> DataFrame:
-    """``query_sha256, rank, sha256, label_codes, distance``: the sample itself, then its relatives."""
+def relative_lists(index: DataFrame, ids: DataFrame, search: Search | None = None) -> DataFrame:
+    """``sha256, relatives`` for each requested sample. The list begins with the sample itself."""
     found = (search or relative_search(index)).nearest(with_label_key(requested(index, ids)))
-    itself = f"struct(0D AS distance, {', '.join(_RELATIVE)})"
-    rows = f"posexplode(array_prepend({_relatives()}, {itself})) AS (rank, row)"
-    return found.selectExpr("sha256 AS query_sha256", rows).select(
-        "query_sha256", "rank", "row.sha256", "row.label_codes", "row.distance"
-    )
+    itself = f"struct(0D AS distance, {', '.join(_CARRIED)})"
+    return found.selectExpr("sha256", f"array_prepend({_RELATIVES}, {itself}) AS relatives")
+
+
+def ranked_relatives(lists: DataFrame) -> DataFrame:
+    """Unpack ``relative_lists`` into ``query_sha256, rank, sha256, label_codes, distance``."""
+    others = lists.drop("sha256", "relatives").columns
+    ranked = lists.selectExpr(*others, "sha256 AS query_sha256", "posexplode_outer(relatives) AS (rank, row)")
+    return ranked.selectExpr("* EXCEPT (row)", "row.sha256", "row.label_codes", "row.distance")
+
+
+def related_samples(index: DataFrame, ids: DataFrame, search: Search | None = None) -> DataFrame:
+    """For each requested sample a row for itself at rank 0, then one per relative, nearest first."""
+    return ranked_relatives(relative_lists(index, ids, search))
 
 
 def name_labels(related: DataFrame, taxonomy: Taxonomy, column: str = "labels") -> DataFrame:
@@ -124,11 +135,12 @@ def relationship_hops(
 ) -> DataFrame:
     """``query_sha256, sha256, hops`` for all that chains of relatives reach from each request.
 
-    Only the samples reached by the last step are searched, each once for all requests.
+    A step searches only from the samples that the step before it reached, once for all requests.
     """
     keyed = with_label_key(index)
     search = exact_search(keyed, k, ("sha256", "label_key"))
-    reached = frontier = requested(index, ids).selectExpr("sha256 query_sha256", "sha256", "0 hops")
+    starts = requested(index, ids).selectExpr("sha256 AS query_sha256", "sha256", "0 AS hops")
+    reached = frontier = materialize(starts)
     for hops in range(1, max_hops + 1):
         links = _links(search, rows_with_ids(keyed, frontier))
         arrivals = salted_join(frontier, links, ["sha256"], spread_by="query_sha256")
@@ -156,10 +168,6 @@ def relationship_clusters(index: DataFrame, k: int = SELF_JOIN_NEIGHBORS) -> Dat
     return salted_join(members, clusters, ["root"], spread_by="sha256").drop("root")
 
 
-def _relatives() -> str:
-    return "filter(neighbors, other -> other.label_key = label_key AND other.sha256 != sha256)"
-
-
 def _links(search: Search, samples: DataFrame) -> DataFrame:
     found = search.nearest(samples.select("sha256", "embedding", "label_key"))
-    return found.selectExpr("sha256", f"explode({_relatives()}.sha256) AS relative")
+    return found.selectExpr("sha256", f"explode({_RELATIVES}.sha256) AS relative")

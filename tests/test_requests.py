@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from samplekin.operators import graphs, requests
+from samplekin.operators import graphs, joins, requests
 from samplekin.plans import search
 from samplekin.queries import graphs as queries
 from samplekin.queries import relationships
@@ -16,9 +16,10 @@ from tests.support import assert_same_rows, frame, rows_of
     "query",
     [relationships.lookup_samples, relationships.fetch_metadata, relationships.answer_relationship_requests],
 )
-def test_spreading_a_popular_sample_changes_no_answer(spark, awkward_dir, monkeypatch, query):
+def test_the_plan_for_very_many_requests_changes_no_answer(spark, awkward_dir, monkeypatch, query):
     expected = rows_of(query(spark, awkward_dir))
     monkeypatch.setattr(requests, "REQUESTS_PER_LANE", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert rows_of(query(spark, awkward_dir)) == expected
 
 
