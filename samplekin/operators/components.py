@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     levels = []
     for level in count():
         to_stars = partial(_stars_by_chunk, level=level, edges_per_chunk=edges_per_chunk)
-        stars = edges.mapInArrow(to_stars, "node string, centre string, priority bigint")
+        # Stars depend on the order in which edges arrive, so a retried task may make other ones.
+        # Storing them before they are shuffled keeps two attempts from being mixed.
+        stars = materialize(edges.mapInArrow(to_stars, "node string, centre string, priority bigint"))
         # A hub has one row per chunk here, not one per edge.
         best = "first(centre) OVER (PARTITION BY node ORDER BY priority, centre) AS parent"
         stars = materialize(stars.selectExpr("node", "centre", best).distinct())

@@ -16,6 +16,7 @@ from samplekin.vectors import reuse_freed_memory, to_lists, to_matrix
 # Sized so that a tile stays in the processor's cache, and a batch of answers within a few megabytes.
 _QUERIES_PER_TILE = 128
 _POINTS_PER_TILE = 1040
+_PAIRS_MEASURED_AT_ONCE = 2048
 _NEIGHBORS_PER_BATCH = 50_000
 # Beyond this magnitude, squared lengths may overflow single precision.
 _SINGLE_PRECISION_RANGE = 1e15
@@ -66,19 +67,21 @@ class Block:
         if not len(self._points):
             return np.zeros(len(queries), int), np.zeros(0, int), np.zeros(0)
         owners, places = self._candidates(queries, radius)
-        gaps = queries.take(owners, axis=0)
-        gaps -= self._points.take(places, axis=0)
-        gaps *= gaps
-        # Adding axis by axis gives a pair the same bits in every task.
-        distances = np.sqrt(sum(gaps.T))
-        if self._decimals is not None:
-            distances = distances.round(self._decimals)
-
+        distances = self._distances(queries, owners, places)
         counts = np.bincount(owners, minlength=len(queries))
         ranks = np.arange(len(owners)) - np.repeat(counts.cumsum() - counts, counts)
         best = np.lexsort((distances, owners.astype(np.int16)))[ranks < self._k]
         return np.minimum(counts, self._k), places[best], distances[best]
 
+    def _distances(self, queries: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+        distances = np.empty(len(owners))
+        for start in range(0, len(owners), _PAIRS_MEASURED_AT_ONCE):
+            pairs = slice(start, start + _PAIRS_MEASURED_AT_ONCE)
+            gaps = queries.take(owners[pairs], axis=0) - self._points.take(places[pairs], axis=0)
+            # Adding axis by axis gives a pair the same bits in every task.
+            distances[pairs] = np.sqrt(sum((gaps * gaps).T))
+        return distances if self._decimals is None else distances.round(self._decimals)
+
     def _candidates(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Screen in single precision, unless that overflows or cannot tell a crowd of points apart."""
         if max(self._magnitude, _magnitude(queries)) < _SINGLE_PRECISION_RANGE:

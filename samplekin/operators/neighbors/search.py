@@ -12,7 +12,6 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -95,9 +94,10 @@ class _ExactSearch:
 
         output = StructType([*kept, lists.neighbors_field(self.corpus, fields)])
         partial = self.corpus.mapInArrow(search, output)
-        branch = F.expr(f"pmod(hash(neighbors[0].sha256), {lists.MERGE_FAN_IN}) AS _branch")
+        # A task's lists for a query stay together, so it does not matter how a retry cuts its chunks.
+        partial = partial.selectExpr("*", f"spark_partition_id() % {lists.MERGE_FAN_IN} AS _branch")
         best = lists.merged_lists(self.k)
-        merged = partial.groupBy(*kept.names, branch).agg(best).groupBy(*kept.names).agg(best)
+        merged = partial.groupBy(*kept.names, "_branch").agg(best).groupBy(*kept.names).agg(best)
         return lists.carry_only(merged, self.carry)
 
 
