@@ -20,7 +20,7 @@ from samplekin.operators.joins import salted_join
 from samplekin.session import materialize
 from samplekin.vectors import rechunk
 
-EDGES_PER_CHUNK = 500_000
+EDGES_PER_CHUNK = 100_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         edges = stars.where("centre != parent").selectExpr("centre AS a", "parent AS b")
         if edges.isEmpty():
             break
-        edges = edges.distinct()
+        # A range sort brings a node's edges into one chunk, yet still splits those of a hub.
+        edges = edges.distinct().orderBy("b", "a")
 
     roots = levels.pop().toDF("node", "root")
     for parents in reversed(levels):
@@ -56,7 +57,7 @@ def _stars_by_chunk(
 
 def _stars(chunk: pa.Table, level: int) -> pa.RecordBatch:
     """Each node of a chunk of edges, with the node of least hash among those connected to it."""
-    ends = pa.concat_arrays([*chunk["a"].chunks, *chunk["b"].chunks]).dictionary_encode()
+    ends = pa.chunked_array([*chunk["a"].chunks, *chunk["b"].chunks]).dictionary_encode().combine_chunks()
     names = ends.dictionary.to_numpy(zero_copy_only=False)
     priority = pd.util.hash_array(names, hash_key=f"{level:016d}", categorize=False).view(np.int64)
     order = np.argsort(priority)

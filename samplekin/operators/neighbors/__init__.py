@@ -7,6 +7,6 @@ be told apart by their other columns.
 """
 
 from samplekin.operators.neighbors.cells import CellIndex, CellSearch
-from samplekin.operators.neighbors.search import BROADCAST_SETTING, Search, exact_search
+from samplekin.operators.neighbors.search import BROADCAST_SETTING, Search, approximate_search, exact_search
 
-__all__ = ["BROADCAST_SETTING", "CellIndex", "CellSearch", "Search", "exact_search"]
+__all__ = ["BROADCAST_SETTING", "CellIndex", "CellSearch", "Search", "approximate_search", "exact_search"]

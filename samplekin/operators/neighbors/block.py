@@ -1,25 +1,20 @@
-"""The work of one task: the exact k nearest within a bounded block of points.
-
-A matrix product screens the points quickly but inexactly. Its error has a known bound, and every
-point that could be among the k nearest within that bound is then measured directly.
-"""
+"""The work of one task: the k nearest within a bounded block of points."""
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
+from samplekin.operators.neighbors.geometry import cells_within, nearest_pivot, roomy_cells
+from samplekin.operators.neighbors.screen import Screen
 from samplekin.vectors import reuse_freed_memory, to_lists, to_matrix
 
-# Sized so that a tile stays in the processor's cache, and a batch of answers within a few megabytes.
+# Sized for the processor's cache, and to keep a batch of answers within a few megabytes.
 _QUERIES_PER_TILE = 128
-_POINTS_PER_TILE = 1040
 _PAIRS_MEASURED_AT_ONCE = 2048
 _NEIGHBORS_PER_BATCH = 50_000
-# Beyond this magnitude, squared lengths may overflow single precision.
-_SINGLE_PRECISION_RANGE = 1e15
+_QUERIES_PER_BATCH = 512
 
 
 def rounding_margin(decimals: int | None) -> float:
@@ -30,48 +25,78 @@ def rounding_margin(decimals: int | None) -> float:
 class Block:
     """Rows with an ``embedding`` to search in. Among equal distances the earlier row wins.
 
-    With ``decimals``, distances are rounded before the nearest are chosen.
+    With ``decimals``, distances are rounded before the nearest are chosen. With ``pivots``, a query
+    looks only at the cells within its ``reach``, just as a ``CellSearch`` does across tasks.
     """
 
-    def __init__(self, rows: pa.Table, k: int, carry: Sequence[str], decimals: int | None = None) -> None:
-        self._k, self._decimals = k, decimals
+    def __init__(
+        self,
+        rows: pa.Table,
+        k: int,
+        carry: Sequence[str],
+        decimals: int | None = None,
+        pivots: np.ndarray | None = None,
+        reach: float = 1.0,
+    ) -> None:
+        self._k, self._decimals, self._reach = k, decimals, reach
         self._carried = {name: rows[name].combine_chunks() for name in carry}
         self._points = to_matrix(rows["embedding"], dtype=None)
-        self._magnitude = _magnitude(self._points)
+        pivots = self._points[:1].astype(np.float64) if pivots is None else pivots
+        cells = nearest_pivot(self._points, pivots)
+        occupied, self._sizes = np.unique(cells, return_counts=True)
+        self._pivots = pivots[occupied]
+        self._members = [np.flatnonzero(cells == cell) for cell in occupied]
+        self._screens = [Screen(self._points[rows], k, rounding_margin(decimals)) for rows in self._members]
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add ``neighbors`` to query rows. A query with a ``_radius`` needs none beyond it."""
         reuse_freed_memory()
-        step = max(1, _NEIGHBORS_PER_BATCH // self._k)
+        step = min(math.ceil(_NEIGHBORS_PER_BATCH / self._k), _QUERIES_PER_BATCH)
         for batch in batches:
+            if len(self._pivots) > 1:
+                # Queries from one cell look at much the same other cells.
+                batch = batch.take(np.argsort(nearest_pivot(to_matrix(batch["embedding"]), self._pivots)))
             for start in range(0, len(batch), step):
                 rows = batch.slice(start, step)
                 radius = rows["_radius"] if "_radius" in rows.schema.names else np.full(len(rows), np.inf)
-                found = self._neighbors(to_matrix(rows["embedding"]), np.asarray(radius))
+                found = self._neighbors(to_matrix(rows["embedding"]), np.array(radius))
                 yield rows.append_column("neighbors", found)
 
     def _neighbors(self, queries: np.ndarray, radius: np.ndarray) -> pa.ListArray:
-        """A list of neighbours per query. Equal queries are searched once."""
-        keys = np.ascontiguousarray(np.column_stack([queries, radius]))
-        keys = keys.view(f"V{keys[0].nbytes}").ravel()
-        _, distinct, copy_of = np.unique(keys, return_index=True, return_inverse=True)
-        tiles = np.array_split(distinct, math.ceil(len(distinct) / _QUERIES_PER_TILE))
-        answers = (self._nearest(queries[tile], radius[tile]) for tile in tiles)
-        counts, places, distances = map(np.concatenate, zip(*answers))
-        columns = [pa.array(distances), *(column.take(places) for column in self._carried.values())]
-        found = pa.StructArray.from_arrays(columns, ["distance", *self._carried])
-        return to_lists(found, counts).take(copy_of)
-
-    def _nearest(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many neighbours each query has, then all their row numbers and distances in order."""
-        if not len(self._points):
-            return np.zeros(len(queries), int), np.zeros(0, int), np.zeros(0)
-        owners, places = self._candidates(queries, radius)
+        owners, places = np.hstack([np.zeros((2, 0), int), *self._candidates(queries, radius)])
         distances = self._distances(queries, owners, places)
         counts = np.bincount(owners, minlength=len(queries))
         ranks = np.arange(len(owners)) - np.repeat(counts.cumsum() - counts, counts)
-        best = np.lexsort((distances, owners.astype(np.int16)))[ranks < self._k]
-        return np.minimum(counts, self._k), places[best], distances[best]
+        # Complex numbers sort by their real and then their imaginary part, in a single pass.
+        best = np.lexsort((distances + 1j * places, owners.astype(np.int16)))[ranks < self._k]
+        carried = (column.take(places[best]) for column in self._carried.values())
+        found = pa.StructArray.from_arrays([distances[best], *carried], ["distance", *self._carried])
+        return to_lists(found, np.minimum(counts, self._k))
+
+    def _candidates(self, queries: np.ndarray, radius: np.ndarray) -> Iterator[np.ndarray]:
+        """Row numbers of queries over those of points: from each query's home, then from abroad."""
+        if not len(self._points):
+            return
+        roomy = roomy_cells(self._sizes, self._k)
+        homes = roomy[nearest_pivot(queries, self._pivots[roomy])]
+        yield from self._visit(queries, radius, np.arange(len(queries)), homes)
+        if len(self._pivots) > 1:
+            reach = self._reach * radius + rounding_margin(self._decimals)
+            cells, counts = cells_within(queries, reach, self._pivots)
+            visitors = np.repeat(np.arange(len(queries)), counts)
+            abroad = cells != homes[visitors]
+            yield from self._visit(queries, radius, visitors[abroad], cells[abroad])
+
+    def _visit(
+        self, queries: np.ndarray, radius: np.ndarray, visitors: np.ndarray, cells: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Screen each cell for its visitors, tightening their ``radius`` in place."""
+        for cell in np.unique(cells):
+            guests = visitors[cells == cell]
+            for tile in np.array_split(guests, math.ceil(len(guests) / _QUERIES_PER_TILE)):
+                passed = self._screens[cell].candidates(queries[tile], radius[tile])
+                radius[tile] = passed.radius
+                yield np.stack([tile[passed.queries], self._members[cell][passed.points]])
 
     def _distances(self, queries: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
         distances = np.empty(len(owners))
@@ -81,85 +106,3 @@ class Block:
             # Adding axis by axis gives a pair the same bits in every task.
             distances[pairs] = np.sqrt(sum((gaps * gaps).T))
         return distances if self._decimals is None else distances.round(self._decimals)
-
-    def _candidates(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Screen in single precision, unless that overflows or cannot tell a crowd of points apart."""
-        if max(self._magnitude, _magnitude(queries)) < _SINGLE_PRECISION_RANGE:
-            owners, places = self._coarse.candidates(queries, radius)
-            if len(places) <= len(queries) * (2 * self._k + len(self._points) // 64):
-                return owners, places
-        return self._fine.candidates(queries, radius)
-
-    @cached_property
-    def _coarse(self) -> "_Screen":
-        return _Screen(self._points, self._k, rounding_margin(self._decimals), np.float32)
-
-    @cached_property
-    def _fine(self) -> "_Screen":
-        return _Screen(self._points, self._k, rounding_margin(self._decimals), np.float64)
-
-
-class _Screen:
-    """Floors under the squared distances |q|² - 2 q·p + |p|², a tile of points at a time.
-
-    Both lengths are shrunk by the worst rounding error, so that no floor exceeds the true value.
-    They are taken from the points' centre, which keeps that error small.
-    """
-
-    def __init__(self, points: np.ndarray, k: int, margin: float, dtype: type) -> None:
-        self._k, self._margin, self._dtype = k, margin, dtype
-        self._error = (points.shape[1] + 8) * float(np.finfo(dtype).eps)
-        self._centre = np.median(points[:_POINTS_PER_TILE], axis=0).astype(np.float64)
-        self._width = 8 * math.ceil(min(max(_POINTS_PER_TILE, 4 * k), len(points)) / 8)
-        starts = range(0, len(points), self._width)
-        self._tiles = np.zeros((len(starts), points.shape[1] + 2, self._width), dtype)
-        # The last tile is filled up with points of infinite length.
-        self._tiles[-1, -1] = np.inf
-        for tile, start in zip(self._tiles, starts):
-            axes = (points[start : start + self._width] - self._centre).T
-            lengths = (1 - self._error) * (axes * axes).sum(axis=0)
-            tile[:, : len(lengths)] = np.vstack([-2 * axes, np.ones_like(lengths), lengths])
-
-    def candidates(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query's and a point's row number, among which are all answers."""
-        queries = queries - self._centre
-        lengths = (queries * queries).sum(axis=1)
-        terms = np.column_stack([queries, (1 - self._error) * lengths, np.ones_like(lengths)])
-        terms = terms.astype(self._dtype)
-
-        # Each column of ``least`` is the best of a different set of points, so its k-th smallest
-        # value bounds the search. The bound is renewed whenever the points seen have doubled.
-        least = np.full((len(queries), self._width), np.inf, self._dtype)
-        floors, passed = np.empty_like(least), []
-        for number, tile in enumerate(self._tiles):
-            np.minimum(least, np.matmul(terms, tile, out=floors), out=least)
-            if (number + 1).bit_count() == 1:
-                limit = self._limit(least, lengths, radius)[:, None]
-            hits = _rare_positions(floors <= limit)
-            owners, columns = np.divmod(hits, self._width)
-            passed.append((owners, columns + number * self._width, floors.take(hits)))
-        owners, places, floors = map(np.concatenate, zip(*passed))
-        kept = floors <= self._limit(least, lengths, radius).take(owners)
-        return owners[kept], places[kept]
-
-    def _limit(self, least: np.ndarray, lengths: np.ndarray, radius: np.ndarray) -> np.ndarray:
-        """Per query, a squared distance that no answer exceeds, rounding errors allowed for."""
-        kth = np.partition(least, self._k - 1)[:, self._k - 1] if self._k <= self._width else np.inf
-        reach = np.minimum(np.sqrt(np.maximum(kth + 6 * self._error * lengths, 0)), radius) + self._margin
-        bounds = np.finfo(self._dtype)
-        return np.minimum(reach * reach * (1 + 8 * self._error) + bounds.tiny, bounds.max).astype(self._dtype)
-
-
-def _rare_positions(mask: np.ndarray) -> np.ndarray:
-    """``np.flatnonzero``, several times faster on a sparse mask by testing eight flags at once."""
-    words = mask.reshape(-1).view(np.uint64)
-    occupied = np.flatnonzero(words != 0)
-    flags = np.flatnonzero(words.take(occupied).view(bool))
-    return occupied.take(flags >> 3) * 8 + (flags & 7)
-
-
-def _magnitude(values: np.ndarray) -> float:
-    largest = float(np.maximum(values.max(initial=0), -values.min(initial=0)))
-    if not math.isfinite(largest * largest):
-        raise ValueError("embeddings and their squares must be finite")
-    return largest

@@ -24,15 +24,12 @@ from pyspark.sql.types import StructField, StructType
 
 from samplekin import files
 from samplekin.functions.sql import constant
-from samplekin.operators.neighbors import copies, lists
+from samplekin.operators.neighbors import copies, geometry, lists
 from samplekin.operators.neighbors.block import Block, rounding_margin
-from samplekin.operators.neighbors.pivots import cells_within, nearest_pivot, place_pivots
 from samplekin.session import fetch_small, materialize
 from samplekin.vectors import from_matrix, to_lists, to_matrix
 
-MAX_CELLS = 16_384
-MAX_SAMPLE = 131_072
-POINTS_PER_PART = 65_536
+POINTS_PER_PART = 2 * geometry.MAX_MEAN_CELL_SIZE
 VISITORS_PER_LANE = 32_768
 # A query comes home with up to k finds, so home lanes are bounded by those as well.
 FINDS_PER_LANE = 2_000_000
@@ -51,19 +48,12 @@ class CellIndex:
     max_k: int
 
     @classmethod
-    def build(
-        cls, corpus: DataFrame, max_k: int, path: str, cell_size: int | None = None
-    ) -> "CellIndex":
-        """Divide the corpus into cells and save it in the new folder ``path``.
-
-        By default cells grow with the root of the corpus size, until they fill half a part.
-        """
-        rows = corpus.count()
-        cell_size = cell_size or max(4 * max_k, min(16 * math.isqrt(rows), POINTS_PER_PART // 2))
-        wanted = min(max(1, rows // cell_size), MAX_CELLS)
+    def build(cls, corpus: DataFrame, max_k: int, path: str, cells: int | None = None) -> "CellIndex":
+        """Divide the corpus into ``cells``, by default as many as suit it, in the new folder ``path``."""
+        cells = cells or geometry.cell_count(corpus.count(), max_k)
         shuffled = corpus.orderBy(F.xxhash64("sha256"), "sha256").select("embedding")
-        sample = to_matrix(shuffled.limit(min(128 * wanted, MAX_SAMPLE)).toArrow()["embedding"])
-        pivots = place_pivots(sample, wanted) if rows else np.zeros((1, 1))
+        sample = to_matrix(shuffled.limit(geometry.sample_size(cells)).toArrow()["embedding"])
+        pivots = geometry.place_pivots(sample, cells) if len(sample) else np.zeros((1, 1))
 
         def place(batches: Batches) -> Batches:
             return (_with_cell(batch, pivots, np.arange(len(pivots))) for batch in batches)
@@ -74,8 +64,8 @@ class CellIndex:
         spark = corpus.sparkSession
         stored = spark.read.schema(schema).parquet(f"{path}/points")
         sizes = _cell_counts(stored, len(pivots))
-        cells = pa.table({"cell": np.arange(len(pivots)), "pivot": from_matrix(pivots), "size": sizes})
-        described = spark.createDataFrame(cells).selectExpr("*", f"{max_k} AS max_k")
+        listed = pa.table({"cell": np.arange(len(pivots)), "pivot": from_matrix(pivots), "size": sizes})
+        described = spark.createDataFrame(listed).selectExpr("*", f"{max_k} AS max_k")
         described.coalesce(1).write.parquet(f"{path}/cells")
         return cls(stored, pivots, sizes, max_k)
 
@@ -90,8 +80,8 @@ class CellIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CellIndex":
-        cells = sorted(fetch_small(spark.read.parquet(f"{path}/cells"), MAX_CELLS, "the cell list"))
-        _, pivots, sizes, max_ks = zip(*cells)
+        listed = fetch_small(spark.read.parquet(f"{path}/cells"), geometry.MAX_CELLS, "the cell list")
+        _, pivots, sizes, max_ks = zip(*sorted(listed))
         return cls(spark.read.parquet(f"{path}/points"), np.array(pivots), np.array(sizes), max_ks[0])
 
 
@@ -137,8 +127,7 @@ class CellSearch:
 
     def _send_home(self, queries: DataFrame) -> DataFrame:
         """``embedding, _askers, _cell, _query``: equal queries folded into one, with a number."""
-        # Only a home with k points gives a finite radius.
-        roomy = np.flatnonzero(self.index.sizes >= min(self.k, self.index.sizes.max()))
+        roomy = geometry.roomy_cells(self.index.sizes, self.k)
         pivots = self.index.pivots[roomy]
 
         def place(batches: Batches) -> Batches:
@@ -156,7 +145,8 @@ class CellSearch:
             for found in Block(points, k, carry=()).search(visitors):
                 distances = found["neighbors"].flatten().field("distance").to_numpy()
                 radius = distances[k - 1 :: k] if len(points) >= k else np.full(len(found), np.inf)
-                cells, counts = cells_within(to_matrix(found["embedding"]), reach * radius + margin, pivots)
+                vectors = to_matrix(found["embedding"])
+                cells, counts = geometry.cells_within(vectors, reach * radius + margin, pivots)
                 routed = found.append_column("_radius", pa.array(radius))
                 yield routed.append_column("_cells", to_lists(cells.astype(np.int32), counts))
 
@@ -258,7 +248,7 @@ def _unwrap(batches: list[pa.RecordBatch], column: str) -> pa.Table:
 
 def _with_cell(rows: pa.RecordBatch, pivots: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
     """Add ``_cell``: the number that goes with the pivot nearest to each row's embedding."""
-    nearest = nearest_pivot(to_matrix(rows["embedding"]), pivots)
+    nearest = geometry.nearest_pivot(to_matrix(rows["embedding"]), pivots)
     return rows.append_column("_cell", pa.array(numbers[nearest], pa.int32()))
 
 

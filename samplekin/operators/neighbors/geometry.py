@@ -1,14 +1,35 @@
 """Pivots, which divide space into cells: a point belongs to the cell of its nearest pivot."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 
-_PAIRS_PER_TILE = 1 << 21
+MAX_CELLS = 16_384
+MAX_SAMPLE = 131_072
+MAX_MEAN_CELL_SIZE = 32_768
+
+_PAIRS_PER_TILE = 1 << 20
+_POINTS_PER_TILE = 4096
 # Far above the rounding error of a squared distance, relative to the squared lengths involved.
 _TOLERANCE = 1e-12
 
 
+def cell_count(points: int, k: int) -> int:
+    """Cells grow with the root of the number of points, up to a limit, and hold several times k."""
+    size = max(4 * k, min(16 * math.isqrt(points), MAX_MEAN_CELL_SIZE))
+    return min(max(1, points // size), MAX_CELLS)
+
+
+def sample_size(cells: int) -> int:
+    return min(128 * cells, MAX_SAMPLE)
+
+
+def roomy_cells(sizes: np.ndarray, k: int) -> np.ndarray:
+    """The cells that can be a query's home: those with k points, which give it a finite radius."""
+    return np.flatnonzero(sizes >= min(k, sizes.max()))
+
+
 def place_pivots(sample: np.ndarray, count: int, iterations: int = 8) -> np.ndarray:
     """k-means centres of the distinct points of a sample that is in random order."""
     sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
@@ -22,8 +43,10 @@ def place_pivots(sample: np.ndarray, count: int, iterations: int = 8) -> np.ndar
 
 
 def nearest_pivot(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    nearest = [_squares(points[tile], pivots).argmin(axis=1) for tile in _tiles(points, pivots)]
-    return np.concatenate(nearest)
+    if len(pivots) <= 1 or not len(points):
+        return np.zeros(len(points), int)
+    tiles = (points[tile].astype(np.float64) for tile in _tiles(points, pivots))
+    return np.concatenate([_squares(tile, pivots).argmin(axis=1) for tile in tiles])
 
 
 def cells_within(
@@ -55,5 +78,5 @@ def _squares(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _tiles(points: np.ndarray, pivots: np.ndarray) -> Iterator[slice]:
-    step = max(1, _PAIRS_PER_TILE // len(pivots))
+    step = min(_POINTS_PER_TILE, _PAIRS_PER_TILE // len(pivots))
     return (slice(start, start + step) for start in range(0, len(points), step))

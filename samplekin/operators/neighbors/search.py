@@ -1,25 +1,26 @@
-"""Choosing an exact search by the measured sizes of its two sides.
+"""Choosing a search by the measured sizes of its two sides.
 
 A small corpus is broadcast to the queries, and a few queries are broadcast to the corpus. Either
 way the large side stays where it is. If both are large, they meet in cells.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from samplekin.operators.neighbors import copies, lists
+from samplekin.operators.neighbors import copies, geometry, lists
 from samplekin.operators.neighbors.block import Block
 from samplekin.operators.neighbors.cells import POINTS_PER_PART, CellIndex, CellSearch
 from samplekin.session import scratch_folder
-from samplekin.vectors import rechunk
+from samplekin.vectors import rechunk, to_matrix
 
 # The most bytes of either side that are broadcast. With 0, every search goes through cells.
 BROADCAST_SETTING = "spark.samplekin.neighbors.broadcastBytes"
@@ -37,17 +38,25 @@ def exact_search(
 
     With ``decimals``, distances are rounded before the nearest are chosen.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    return _ExactSearch(corpus.select("embedding", *lists.with_tie_break(carry)), k, tuple(carry), decimals)
+    return _SearchBySize(corpus.select("embedding", *lists.with_tie_break(carry)), k, tuple(carry), decimals)
+
+
+def approximate_search(corpus: DataFrame, k: int, reach: float, carry: Sequence[str] = ("sha256",)) -> Search:
+    """A search that skips the cells beyond ``reach`` times a query's radius; see ``CellSearch``."""
+    return replace(exact_search(corpus, k, carry), reach=reach)
 
 
 @dataclass(frozen=True)
-class _ExactSearch:
+class _SearchBySize:
     corpus: DataFrame
     k: int
     carry: tuple[str, ...]
     decimals: int | None
+    reach: float = 1.0
+
+    def __post_init__(self) -> None:
+        if self.k < 1 or self.reach <= 0:
+            raise ValueError("k and reach must be positive")
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         if self._small_corpus:
@@ -63,18 +72,19 @@ class _ExactSearch:
         if (self.corpus.selectExpr(f"sum({row_bytes})").first()[0] or 0) > _broadcast_limit(self.corpus):
             return None
         points = copies.first_copies(self.corpus, self.k).toArrow().sort_by("sha256")
-        return self.corpus.sparkSession.sparkContext.broadcast(points)
+        return self.corpus.sparkSession.sparkContext.broadcast((points, _pivots_among(points, self.k)))
 
     @cached_property
     def _cells(self) -> CellSearch:
         index = CellIndex.build(self.corpus, self.k, scratch_folder(self.corpus.sparkSession))
-        return CellSearch(index, self.k, self.carry, self.decimals)
+        return CellSearch(index, self.k, self.carry, self.decimals, self.reach)
 
     def _at_the_queries(self, queries: DataFrame) -> DataFrame:
-        points, arguments = self._small_corpus, (self.k, self.carry, self.decimals)
+        shared, arguments, reach = self._small_corpus, (self.k, self.carry, self.decimals), self.reach
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return Block(points.value, *arguments).search(map(copies.fold_copies, batches))
+            points, pivots = shared.value
+            return Block(points, *arguments, pivots, reach).search(map(copies.fold_copies, batches))
 
         # A query is small but costly, so partitions sized by bytes would leave cores idle.
         cores = queries.sparkSession.sparkContext.defaultParallelism
@@ -101,6 +111,14 @@ class _ExactSearch:
         return lists.carry_only(merged, self.carry)
 
 
+def _pivots_among(points: pa.Table, k: int) -> np.ndarray | None:
+    cells = geometry.cell_count(len(points), k)
+    if cells == 1:
+        return None
+    chosen = np.random.default_rng(0).permutation(len(points))[: geometry.sample_size(cells)]
+    return geometry.place_pivots(to_matrix(points["embedding"].take(chosen)), cells)
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 

@@ -15,7 +15,7 @@ from samplekin.model import Model
 from samplekin.operators.components import connected_components
 from samplekin.operators.joins import rows_with_ids, salted_join
 from samplekin.operators.model_input import is_trainable
-from samplekin.operators.neighbors import CellIndex, CellSearch, Search, exact_search
+from samplekin.operators.neighbors import CellIndex, CellSearch, Search, approximate_search, exact_search
 from samplekin.operators.scoring import score
 from samplekin.schemas import ID_LENGTH
 from samplekin.session import materialize
@@ -64,11 +64,10 @@ def knn_self_join(index: DataFrame, k: int = SELF_JOIN_NEIGHBORS) -> DataFrame:
 
 
 def approx_knn_self_join(
-    index: DataFrame, path: str, k: int = SELF_JOIN_NEIGHBORS, reach: float = APPROXIMATE_REACH
+    index: DataFrame, k: int = SELF_JOIN_NEIGHBORS, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:
-    """Nearly all of the k nearest of every sample, from cells saved in the new folder ``path``."""
-    cells = CellIndex.build(index.select("sha256", "embedding"), k, path)
-    return ranked_neighbors(CellSearch(cells, k, reach=reach), index)
+    """Nearly all of the k nearest of every sample."""
+    return ranked_neighbors(approximate_search(index, k, reach), index)
 
 
 def relative_search(index: DataFrame, k: int = QUERY_NEIGHBORS, decimals: int | None = None) -> Search:

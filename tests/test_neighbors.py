@@ -9,7 +9,7 @@ import pytest
 from samplekin.operators import relationships, retrieval
 from samplekin.operators.neighbors import BROADCAST_SETTING, CellIndex, CellSearch, exact_search
 from samplekin.operators.neighbors.block import Block
-from samplekin.operators.neighbors.pivots import cells_within, nearest_pivot, place_pivots
+from samplekin.operators.neighbors.geometry import cells_within, nearest_pivot, place_pivots
 from samplekin.queries import evaluation
 from samplekin.queries import relationships as queries
 from tests import plain
@@ -50,14 +50,16 @@ every_shape = pytest.mark.parametrize(
 
 
 @every_shape
+@pytest.mark.parametrize("cells", [1, 30])
 @pytest.mark.parametrize("k, decimals", [(1, None), (20, None), (20, 1), (5000, None)])
-def test_a_block_finds_exactly_the_nearest(kind, k, decimals):
+def test_a_block_finds_exactly_the_nearest(kind, k, decimals, cells):
     corpus = _points(kind, 2500)
     points = pa.table({"sha256": list(corpus), "embedding": list(corpus.values())})
-    vectors = list(corpus.values())[:40]
-    batches = Block(points.sort_by("sha256"), k, ["sha256"], decimals).search(points[:40].to_batches())
-    found = pa.Table.from_batches(batches)["neighbors"].to_pylist()
-    for vector, neighbors in zip(vectors, found, strict=True):
+    pivots = place_pivots(np.array(list(corpus.values())), cells)
+    block = Block(points.sort_by("sha256"), k, ["sha256"], decimals, pivots)
+    found = pa.Table.from_batches(block.search(points[:40].to_batches()))
+    assert len(found) == 40
+    for vector, neighbors in zip(found["embedding"].to_pylist(), found["neighbors"].to_pylist()):
         distances, ids = map(list, zip(*plain.nearest(vector, corpus, k, decimals)))
         assert [row["sha256"] for row in neighbors] == ids
         assert [row["distance"] for row in neighbors] == pytest.approx(distances, rel=1e-15, abs=0)
@@ -74,7 +76,7 @@ def test_the_broadcast_search_is_exact(spark, kind):
 def test_the_cell_search_is_exact_with_split_cells_lanes_and_a_merge_tree(spark, tmp_path, kind):
     corpus = _points(kind)
     table = frame(spark, corpus.items(), SCHEMA)
-    cells = CellIndex.build(table, 7, str(tmp_path), cell_size=20)
+    cells = CellIndex.build(table, 7, str(tmp_path), cells=12)
     search = CellSearch(cells, 7, points_per_part=12, visitors_per_lane=50, merge_fan_in=4)
     assert len(cells.pivots) > 1 or kind == "far_from_origin"
     assert rows_of(relationships.ranked_neighbors(search, table)) == rows_of(_brute_force(corpus, corpus, 7))
@@ -83,7 +85,7 @@ def test_the_cell_search_is_exact_with_split_cells_lanes_and_a_merge_tree(spark,
 @pytest.mark.parametrize("k, decimals", [(3, 0), (300, None)])
 def test_saved_cells_answer_queries_from_elsewhere(spark, tmp_path, k, decimals):
     corpus, asked = _points("copies"), _points("outliers", 30)
-    CellIndex.build(frame(spark, corpus.items(), SCHEMA), k, str(tmp_path), cell_size=20)
+    CellIndex.build(frame(spark, corpus.items(), SCHEMA), k, str(tmp_path), cells=12)
     search = CellSearch(CellIndex.load(spark, str(tmp_path)), k, decimals=decimals, max_tasks=0)
     found = relationships.ranked_neighbors(search, frame(spark, asked.items(), SCHEMA))
     assert_same_rows(found, _brute_force(asked, corpus, k, decimals))
@@ -141,8 +143,11 @@ def _by_query(result):
     return grouped
 
 
-def test_the_approximate_self_join_finds_nearly_all(spark, any_dir):
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_the_approximate_self_join_finds_nearly_all(spark, any_dir, request, partitioned):
     exact = _by_query(queries.knn_self_join(spark, any_dir))
+    if partitioned:
+        request.getfixturevalue("nothing_is_small")
     found = _by_query(queries.approx_knn_self_join(spark, any_dir))
     assert found.keys() == exact.keys()
     assert all(len(set(rows)) == 100 and rows == sorted(rows) for rows in found.values())
