@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -53,7 +52,8 @@ JOBS: dict[str, Callable] = {
 _OPTIONS = {
     "service": {"choices": FEATURE_SERVICES},
     "services": {"choices": FEATURE_SERVICES, "nargs": "+"},
-    "written_at": {"type": int, "help": "epoch second to stamp on features (default: now)"},
+    "written_at": {"type": int, "help": "epoch second to stamp on features; a rerun takes the same"},
+    "upsert": {"action": "store_true", "help": "also upsert the features into the wide table"},
     "adopt": {"action": argparse.BooleanOptionalAction, "help": "merge in the table sample_features"},
     "since": {"type": int, "help": "train on samples written after this epoch second"},
     "first_checkpoint": {"type": int, "help": "the checkpoint to use until one is stored"},
@@ -129,8 +129,6 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if name == "settings":
             for setting, kind in _SETTINGS.items():
                 command.add_argument(_flag(setting), type=kind)
-        elif name == "written_at":
-            command.add_argument(_flag(name), default=int(time.time()), **_OPTIONS[name])
         elif name in _OPTIONS:
             command.add_argument(_flag(name), required=parameter.default is parameter.empty, **_OPTIONS[name])
 

@@ -162,6 +162,8 @@ def _write_features(folder, pick):
         sample = HOT if pick.random() < 0.33 else sample_id(pick.randint(70, 110))
         arrival = _moment(pick.choice([-1e-9, 0, 23.9, 24, 100, -500_000]))
         updates.append((sample, service, features, pick.choice(LABELS), written_at(), arrival))
+    # The most requested sample ends up with a known family, so that a rebuilt index holds it.
+    updates.append((HOT, "peinfo", None, ["nitol"], LAST_TRAINED + 3, _moment(0)))
     write_table(folder, "sample_features", samples)
     write_table(folder, "service_features", updates + updates[:10])
 

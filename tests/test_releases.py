@@ -27,7 +27,7 @@ def test_a_stopped_refresh_leaves_the_old_release_and_can_be_restarted(workspace
     inbox = Inbox(workspace, "service_features")
     inbox.deliver(2)
     first = releases.refresh(inbox.workspace, LAST_TRAINED, QUICK)
-    assert first.checkpoint == LAST_TRAINED + 2
+    assert first.checkpoint == max(row[-1] for row in rows_of(workspace.features.read())) > LAST_TRAINED
     assert releases.refresh(inbox.workspace, LAST_TRAINED, QUICK) == first
 
     inbox.deliver(1)

@@ -27,8 +27,10 @@ def _run_with_a_replay(workspace, name, feed):
 
 
 def test_report_feed(workspace, awkward_dir):
-    _run_with_a_replay(workspace, "service_results", lambda w: features.report_feed(w, RUN_TIME))
-    assert_same_rows(workspace.feature_log.read(), plain.feature_rows(awkward_dir, RUN_TIME))
+    _run_with_a_replay(workspace, "service_results", lambda w: features.report_feed(w, RUN_TIME, upsert=True))
+    expected = plain.feature_rows(awkward_dir, RUN_TIME)
+    assert_same_rows(workspace.feature_log.read(), expected)
+    assert_same_rows(workspace.features.read(), plain.wide_rows(expected))
 
 
 def test_training_feed(workspace, awkward_dir):
