@@ -33,6 +33,7 @@ def add_category(codes: str, taxonomy: Taxonomy) -> Column:
 
 
 def label_names(codes: str, taxonomy: Taxonomy) -> Column:
+    """The names of a list of codes, in order."""
     return F.expr(f"transform({codes}, code -> get({_names(taxonomy)}, code))")
 
 
@@ -52,6 +53,7 @@ def stratum_codes(stratum: str) -> Column:
 
 
 def multi_hot(codes: str, width: int) -> Column:
+    """``width`` numbers: 1 at every position in ``codes``, 0 elsewhere."""
     return F.expr(f"transform(sequence(0, {width - 1}), at -> int(array_contains({codes}, at)))")
 
 

@@ -21,11 +21,13 @@ class Adam:
 
     @classmethod
     def start(cls, weights: Mapping[str, np.ndarray]) -> "Adam":
+        """An optimiser that has taken no step yet."""
         flat = np.concatenate([tensor.ravel() for tensor in weights.values()])
         state = np.concatenate([[0], flat, np.zeros(2 * len(flat))], dtype=np.float32)
         return cls({name: tensor.shape for name, tensor in weights.items()}, state)
 
     def with_state(self, state: np.ndarray) -> "Adam":
+        """An optimiser for the same layers, with its own copy of ``state``."""
         return Adam(self._shapes, state.copy())
 
     @property
@@ -38,6 +40,7 @@ class Adam:
         return views
 
     def step(self, gradients: Mapping[str, np.ndarray], learning_rate: float) -> None:
+        """Update the weights in place."""
         gradient = np.concatenate([gradients[name].ravel() for name in self._shapes], dtype=np.float32)
         gradient += _FLOOR
         weights, mean, square = self.state[1:].reshape(3, -1)

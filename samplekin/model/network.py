@@ -26,14 +26,17 @@ _SLIDE = np.stack(
 
 
 def encode_dense(weights: Weights, dense: np.ndarray) -> np.ndarray:
+    """The static branch's output for rows of scaled values."""
     return _dense_branch(weights, dense)[0]
 
 
 def encode_sequence(weights: Weights, calls: np.ndarray) -> np.ndarray:
+    """The sequence branch's output for rows of call ids."""
     return _sequence_branch(weights, calls)[0]
 
 
 def logits(weights: Weights, calls: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """One logit per row and label, without dropout."""
     hidden = np.hstack([encode_dense(weights, dense), encode_sequence(weights, calls)])
     return hidden @ weights["out_w"] + weights["out_b"]
 

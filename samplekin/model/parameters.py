@@ -105,6 +105,7 @@ class Model:
         return cls(version, {name: arrays[name] for name in layers}, scaler, tuple(history))
 
     def to_tensors(self) -> list[dict]:
+        """The rows that ``from_tensors`` takes."""
         arrays = {"scale_min": self.scaler.low, "scale_max": self.scaler.high, **self.weights}
         return [
             {"tensor": name, "shape": list(array.shape), "weights": array.ravel()}

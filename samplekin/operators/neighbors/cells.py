@@ -80,6 +80,7 @@ class CellIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CellIndex":
+        """The index that ``build`` saved in ``path``."""
         listed = fetch_small(spark.read.parquet(f"{path}/cells"), geometry.MAX_CELLS, "the cell list")
         _, pivots, sizes, max_ks = zip(*sorted(listed))
         return cls(spark.read.parquet(f"{path}/points"), np.array(pivots), np.array(sizes), max_ks[0])
@@ -110,6 +111,7 @@ class CellSearch:
             raise ValueError(f"the cell index was built for at most {self.index.max_k} neighbours")
 
     def nearest(self, queries: DataFrame) -> DataFrame:
+        """Replace each query's ``embedding`` by its ``neighbors``."""
         if not self.index.sizes.any():
             nobody = F.array().cast(lists.neighbors_field(self.index.points, self.carry).dataType)
             return queries.drop("embedding").withColumn("neighbors", nobody)

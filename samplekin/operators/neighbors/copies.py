@@ -33,6 +33,7 @@ def fold_copies(queries: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def folded_schema(queries: DataFrame) -> StructType:
+    """The schema of ``queries`` after ``fold_copies``."""
     folded = queries.selectExpr("embedding", "array(struct(* EXCEPT (embedding))) AS _askers")
     return folded.schema.toNullable()
 

@@ -22,6 +22,7 @@ def cell_count(points: int, k: int) -> int:
 
 
 def sample_size(cells: int) -> int:
+    """How many points to place so many pivots by."""
     return min(128 * cells, MAX_SAMPLE)
 
 
@@ -43,6 +44,7 @@ def place_pivots(sample: np.ndarray, count: int, iterations: int = 8) -> np.ndar
 
 
 def nearest_pivot(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Each point's cell."""
     if len(pivots) <= 1 or not len(points):
         return np.zeros(len(points), int)
     tiles = (points[tile].astype(np.float64) for tile in _tiles(points, pivots))

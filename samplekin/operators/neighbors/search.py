@@ -28,6 +28,8 @@ BROADCAST_BYTES = 64 << 20
 
 
 class Search(Protocol):
+    """A corpus that is ready to be searched by any number of query tables."""
+
     def nearest(self, queries: DataFrame) -> DataFrame: ...
 
 

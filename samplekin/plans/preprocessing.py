@@ -77,6 +77,7 @@ def compact_feature_log(workspace: Workspace) -> DataFrame:
 
 
 def export_checkpoint(workspace: Workspace) -> Marker:
+    """The last write time that ``export_training_delta`` has delivered."""
     return Marker(workspace.spark, workspace.path("export_checkpoint"), ["written_at"])
 
 

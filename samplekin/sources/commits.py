@@ -24,6 +24,8 @@ _FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<name>[\w+-]+)-[0-9a-f]{8}
 
 @dataclass(frozen=True, order=True)
 class Commit:
+    """One finished write."""
+
     number: int
     name: str
     path: str = field(compare=False)
@@ -31,12 +33,15 @@ class Commit:
 
 @dataclass(frozen=True)
 class CommitFolder:
+    """The writes under ``root``. Without a ``schema``, readers take it from the files."""
+
     spark: SparkSession
     root: str
     schema: str | StructType | None
     format: str = "parquet"
 
     def write(self, rows: DataFrame, name: str = WHOLE, partition_by: Sequence[str] = ()) -> Commit:
+        """Write ``rows`` as the newest subfolder."""
         return self._write(rows, self.revision() + 1, name, partition_by)
 
     def append(self, rows: DataFrame, name: str) -> Commit:

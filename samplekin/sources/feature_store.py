@@ -30,6 +30,7 @@ class FeatureTable:
         self._max_deltas = max_deltas
 
     def revision(self) -> int:
+        """A number that rises with every change; 0 before the first."""
         return self._folder.revision()
 
     def upsert(self, updates: DataFrame) -> None:

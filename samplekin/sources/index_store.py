@@ -35,6 +35,7 @@ class IndexStore:
             self.save(self.load(version), version)
 
     def load(self, version: int) -> DataFrame:
+        """This version's index with all its updates applied."""
         folder = self._folder(version)
         commits = folder.live()
         if not commits or commits[0].name != WHOLE:

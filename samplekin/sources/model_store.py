@@ -57,6 +57,7 @@ class ModelStore:
         self._folder = CommitFolder(spark, path, SAVED_MODEL)
 
     def versions(self) -> list[int]:
+        """The completely saved versions, ascending."""
         return sorted(self._commits())
 
     def next_version(self, after: int = 0) -> int:
@@ -64,6 +65,7 @@ class ModelStore:
         return max([after, *self.versions()]) + 1
 
     def save(self, model: Model, taxonomy: Taxonomy) -> None:
+        """Save a model under its version. Other versions are untouched."""
         record = {
             "model_version": model.version,
             "tensors": model.to_tensors(),

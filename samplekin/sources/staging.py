@@ -12,6 +12,8 @@ STAGED_REPORTS = "sha256 string, service_name string, report_text string, source
 
 
 class StagingArea:
+    """Each write is named after the services that it covers."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = CommitFolder(spark, path, STAGED_REPORTS)
 

@@ -83,6 +83,7 @@ class Workspace:
         return IndexStore(self.spark, self.path("indexes"))
 
     def release(self) -> Release | None:
+        """The release being served, or None before the first is published."""
         published = self._releases.get()
         return Release(**published) if published else None
 
@@ -97,21 +98,25 @@ class Workspace:
         return (self.tables.read_spread if spread else self.tables.read)("sample_features")
 
     def current_tensors(self) -> DataFrame:
+        """All model versions as one tensor table."""
         if self.models.versions():
             return self.models.all_tensors()
         return self.tables.read("model_tensors")
 
     def newest_model(self) -> Model:
+        """The greatest version, whether or not it is served."""
         if self.models.versions():
             return self.models.load()
         return newest_model(self.tables.read("model_tensors"))
 
     def served_model(self, release: Release | None) -> Model:
+        """A release's model; without a release, the newest in the input table."""
         if release:
             return self.models.load(release.model_version)
         return newest_model(self.tables.read("model_tensors"))
 
     def served_index(self, release: Release | None) -> DataFrame:
+        """A release's index; without a release, the input table."""
         if release:
             return self.indexes.load(release.model_version)
         return self.tables.read("embedding_index")
