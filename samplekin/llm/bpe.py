@@ -11,7 +11,6 @@ import heapq
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from samplekin.llm.batches import as_bytes, slices
 from samplekin.llm.rows import annotate, record
-from samplekin.vectors import to_lists
+from samplekin.vectors import from_matrix, to_lists
 
 # How byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,11 +33,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_QUERY_WORD_BYTES = 256
 
 # What a task holds at a time.
-_TEXT_BYTES = 2 << 20
+_TEXT_BYTES = 4 << 20
 _WORD_BYTES_PER_QUERY = 200_000
 _TOKENS_PER_QUERY = 200_000
-_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 110
+_REMEMBERED_BYTES = 16 << 20
+
+_IDS = pa.list_(pa.int32())
 
 _ENCODE = """
 WITH RECURSIVE state(word, pos, token, following, settled) AS (
@@ -142,13 +142,15 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._ranks = ranks = vocabulary.ranks
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._tokens = pa.array(list(ranks.values()), pa.int32())
+        self._spellings = pa.array(list(ranks), pa.large_binary())
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._db.from_arrow(vocabulary.merges).create("merges")
-        spellings = {"token": pa.array(ranks.values(), pa.int32()), "spelling": list(ranks)}
-        self._db.from_arrow(pa.table(spellings)).create("spellings")
+        self._db.from_arrow(
+            pa.table({"token": self._tokens, "spelling": self._spellings})
+        ).create("spellings")
+        self._forget()
 
     def close(self) -> None:
         self._db.close()
@@ -156,12 +158,8 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         phrases, first_phrase = _phrases(as_bytes(texts))
         coded = phrases.dictionary_encode()
-        packed = pa.array(
-            self._packed_ids(coded.dictionary.to_pylist()), pa.large_binary()
-        ).take(coded.indices)
-        _, offsets, content = packed.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(packed) + 1)[first_phrase] // 4
-        return to_lists(np.frombuffer(content, np.int32, bounds[-1]), np.diff(bounds))
+        self._learn(coded.dictionary)
+        return _concatenated(self._look_up(coded.dictionary).take(coded.indices), first_phrase)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         tokens = ids.flatten()
@@ -182,66 +180,74 @@ class Codec:
                 pieces[doc].append(content)
         return pa.array([None if None in own else b"".join(own) for own in pieces], pa.binary())
 
-    def _packed_ids(self, phrases: Sequence[str]) -> list[bytes]:
-        """The ids of each phrase, as the bytes of 32-bit integers."""
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new_phrases = {phrase: self._split(phrase) for phrase in phrases if phrase not in known}
-        new_words = {word.encode() for words in new_phrases.values() for word in words if word not in known}
-        for word, ids in self._encode_words(new_words):
-            self._remember(word.decode(), ids)
-        for phrase, words in new_phrases.items():
-            if len(words) > 1:
-                self._remember(phrase, b"".join([known[word] for word in words]))
-        return [known[phrase] for phrase in phrases]
-
-    def _remember(self, phrase: str, ids: bytes) -> None:
-        self._known[phrase] = ids
-        self._known_bytes += _BYTES_PER_ENTRY + len(phrase) + len(ids)
-
-    def _encode_words(self, words: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        to_merge = []
-        for word in words:
-            if word in self._ranks:
-                yield word, np.int32(self._ranks[word]).tobytes()
-            elif len(word) > MAX_QUERY_WORD_BYTES:
-                yield word, np.array(_merge_long_word(word, self._ranks), np.int32).tobytes()
-            else:
-                to_merge.append(word)
-        for part in slices(pa.array(to_merge, pa.binary()), _WORD_BYTES_PER_QUERY):
-            yield from zip(to_merge[part], self._merge(to_merge[part]))
-
-    def _merge(self, words: Sequence[bytes]) -> list[bytes]:
-        lengths = np.fromiter(map(len, words), np.int32)
-        ends = np.cumsum(lengths, dtype=np.int32)
-        token = self._byte_tokens[np.frombuffer(b"".join(words), np.uint8)]
+    def _learn(self, phrases: pa.Array) -> None:
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        new = self._unknown(phrases)
+        is_word = pc.match_substring_regex(new, r"^ ?\pL+$")
+        compounds = new.filter(pc.invert(is_word))
+        parts = pa.array(map(self._split, compounds.to_pylist()), pa.list_(pa.large_string()))
+        self._learn_words(self._unknown(pa.concat_arrays([new.filter(is_word), parts.flatten()]).unique()))
+        self._remember(compounds, _concatenated(self._look_up(parts.flatten()), parts.offsets.to_numpy()))
+
+    def _learn_words(self, words: pa.Array) -> None:
+        """A word that is a token is that token, whether or not merging would arrive there."""
+        token = self._tokens.take(pc.index_in(words.cast(pa.large_binary()), self._spellings))
+        self._remember(words.filter(token.is_valid()), from_matrix(token.drop_null().to_numpy()[:, None]))
+        words = words.filter(token.is_null())
+        is_long = pc.greater(pc.binary_length(words), MAX_QUERY_WORD_BYTES)
+        long, short = words.filter(is_long), words.filter(pc.invert(is_long))
+        self._remember(long, pa.array([_merge_long_word(word, self._ranks) for word in as_bytes(long)], _IDS))
+        for part in slices(short, _WORD_BYTES_PER_QUERY):
+            self._remember(short[part], self._merge(short[part]))
+
+    def _merge(self, words: pa.Array) -> pa.ListArray:
+        _, offsets, content = words.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(words) + 1, 8 * words.offset)
+        token = self._byte_tokens[np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]]
         following = np.roll(token, -1)
-        following[ends - 1] = -1
-        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-        pos = np.arange(len(token), dtype=np.int32) - (ends - lengths)[word]
-        self._db.register(
-            "word_bytes", pa.table({"word": word, "pos": pos, "token": token, "following": following})
-        )
+        following[bounds[1:] - bounds[0] - 1] = -1
+        word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(bounds))
+        pos = (np.arange(bounds[0], bounds[-1]) - bounds[word]).astype(np.int32)
+        rows = {"word": word, "pos": pos, "token": token, "following": following}
+        self._db.register("word_bytes", pa.table(rows))
         merged = self._db.execute(_ENCODE).fetchnumpy()
-        packed = merged["token"].astype(np.int32).tobytes()
-        bounds = 4 * np.searchsorted(merged["word"], np.arange(len(words) + 1))
-        return [packed[start:stop] for start, stop in pairwise(bounds.tolist())]
+        return to_lists(merged["token"], np.bincount(merged["word"]))
+
+    def _unknown(self, phrases: pa.Array) -> pa.Array:
+        return phrases.filter(pc.invert(pc.is_in(phrases, self._known["phrase"])))
+
+    def _look_up(self, phrases: pa.Array) -> pa.ListArray:
+        return self._known["ids"].take(pc.index_in(phrases, self._known["phrase"]))
+
+    def _remember(self, phrases: pa.Array, ids: pa.ListArray) -> None:
+        self._known = pa.concat_batches([self._known, pa.record_batch({"phrase": phrases, "ids": ids})])
+
+    def _forget(self) -> None:
+        self._known = pa.record_batch({"phrase": pa.array([], pa.large_string()), "ids": pa.array([], _IDS)})
+
+
+def _concatenated(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """One list for the lists between each two bounds."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 def _phrases(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Texts cut into phrases of whole words, and the number of phrases before each text and in all.
 
-    No word runs on from a visible character into a space, so a cut there is safe, and the pattern
-    has to split only the distinct phrases. Visible here are ASCII's and U+00C0 to U+07FF.
+    No word runs on from a visible character into a space, or from a letter into a comma or full stop.
+    Cuts there are safe, and leave the pattern to split only the few distinct phrases of several words.
     """
     joined = b"".join(texts)
     data = np.frombuffer(joined, np.uint8)
     text_bounds = np.cumsum([0, *map(len, texts)])
-    last, lead = data[1:-1], data[:-2]
-    after_visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    lead, last, following = data[:-2], data[1:-1], data[2:]
+    # All of U+00C0 to U+07FF is visible.
+    after_visible = (last > ord(" ")) & (last <= ord("~")) | (lead >= 0xC3) & (lead <= 0xDF)
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    is_stop = (following == ord(",")) | (following == ord("."))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:-1] = (data[2:] == 0x20) & after_visible
+    is_cut[2:-1] = after_visible & (following == ord(" ")) | after_letter & is_stop
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     phrases = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
