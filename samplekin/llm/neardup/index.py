@@ -5,6 +5,7 @@ principle, and so share the key that blanks this symbol (Norouzi, Punjani and Fl
 in Hamming Space with Multi-Index Hashing", 2012).
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from samplekin.llm.batches import run_starts
 from samplekin.llm.neardup.signatures import Similarity
+from samplekin.operators.joins import hint_by_count
+from samplekin.session import materialize
 from samplekin.vectors import from_matrix, rechunk, to_lists
 
 _ENTRIES_AT_ONCE = 200_000
@@ -36,8 +39,25 @@ def shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     memberships = buckets.select(
         "bucket", F.size("members").alias("size"), F.explode("members").alias("node")
     )
-    return memberships.groupBy("node").agg(
-        F.collect_set("bucket").alias("buckets"), F.sum("size").alias("centrality")
+    per_node = F.collect_set("bucket").alias("buckets"), F.sum("size").alias("centrality")
+    return _merge_families(materialize(memberships.groupBy("node").agg(*per_node)), similarity)
+
+
+def _merge_families(bucketed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Make one of the many buckets that a family of near copies fills, named by its most central node.
+
+    If members are in m of k equally large buckets, the union holds k / m buckets' worth of them. It
+    has fewer pairs than the buckets have together once m exceeds the root of k.
+    """
+    entries = bucketed.select(
+        "node", "centrality", F.size("buckets").alias("overlap"), F.explode("buckets").alias("bucket")
+    )
+    centre = F.max_by("node", F.struct("centrality", "node"))
+    buckets = entries.groupBy("bucket").agg(centre.alias("family"), F.avg("overlap").alias("overlap"))
+    families = materialize(buckets.where(F.col("overlap") > math.sqrt(similarity.symbols)).drop("overlap"))
+    renamed = entries.join(hint_by_count(families), "bucket", "left")
+    return renamed.groupBy("node", "centrality").agg(
+        F.collect_set(F.coalesce("family", "bucket")).alias("buckets")
     )
 
 
