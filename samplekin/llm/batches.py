@@ -20,7 +20,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; none for a null."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def run_starts(*columns: pa.Array) -> np.ndarray:
