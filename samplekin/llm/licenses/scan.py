@@ -73,7 +73,8 @@ def scan_licenses(
         return F.array_min(F.transform(F.filter(library, may_reach), compared))
 
     def has_anchor(passage: Column) -> Column:
-        return F.size(F.array_intersect(_words(passage), anchors)) > 0
+        mentions_one = F.exists(anchors, lambda anchor: passage.contains(anchor))
+        return mentions_one & (F.size(F.array_intersect(_words(passage), anchors)) > 0)
 
     anchors = constant(sorted(_anchor_words(bigrams, least_share)), "array<string>")
     vocabulary = sorted({word for own in bigrams for pair in own for word in pair})
@@ -104,7 +105,7 @@ def _passages(text: Column, vocabulary: list[str]) -> Column:
 
 
 def _words(passage: Column) -> Column:
-    return F.regexp_extract_all(F.regexp_replace(passage, _VERSION_MARK, ""), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.regexp_replace(passage, _VERSION_MARK, " "), F.lit(_WORD), 0)
 
 
 def _bigrams(passage: Column) -> Column:
@@ -115,7 +116,7 @@ def _bigrams(passage: Column) -> Column:
 
 def _template_bigrams(text: str) -> set[tuple[str, str]]:
     folded = text.lower().replace(_BRITISH, _AMERICAN)
-    return set(pairwise(regex.findall(_WORD, regex.sub(_VERSION_MARK, "", folded))))
+    return set(pairwise(regex.findall(_WORD, regex.sub(_VERSION_MARK, " ", folded))))
 
 
 def _anchor_words(templates: Sequence[set[tuple[str, str]]], least_share: float) -> set[str]:
