@@ -38,16 +38,19 @@ def parsed_json(text: str, data_type: str, single_quotes: bool = False) -> str:
     """``text`` read as ``data_type``, or null unless it is one complete document of that type.
 
     On its own ``from_json`` keeps the readable start of a broken text, ignores whatever follows
-    the document and takes an object for an array of one. Parsing the text as a field, followed by
-    an end marker, rules out all three.
+    the document and takes an object for an array of one. Parsing the text as the first of exactly
+    two members rules out all three. They are named after the text's own hash, so that the text
+    cannot spell them out itself.
     """
-    wrapped = f"""concat('{{"document":', {text}, ',"ended":true}}')"""
+    wrapped = """concat('{"members":{"', seal, '":', raw, ',"/', seal, '":null}}')"""
     options = f"""map(
         'columnNameOfCorruptRecord', 'broken',
         'allowNonNumericNumbers', 'false',
         'allowSingleQuotes', '{str(single_quotes).lower()}')"""
-    return let(
+    is_whole = "wrapper.broken IS NULL AND map_keys(wrapper.members) = array(seal, '/' || seal)"
+    document = let(
         "wrapper",
-        f"from_json({wrapped}, 'document {data_type}, ended boolean, broken string', {options})",
-        "if(wrapper.ended AND wrapper.broken IS NULL, wrapper.document, NULL)",
+        f"from_json({wrapped}, 'members map<string, {data_type}>, broken string', {options})",
+        f"if({is_whole}, wrapper.members[seal], NULL)",
     )
+    return let("raw", text, let("seal", "string(xxhash64(raw))", document))

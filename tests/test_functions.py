@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from samplekin.functions import blocks, labels, logits, reports, sql, tags
 from samplekin.model import Scaler
+from samplekin.operators.graphs import DOCUMENT_FIELDS
 from samplekin.taxonomy import STANDARD_TAXONOMY, Taxonomy
 from tests import awkward, plain
 from tests.support import frame
@@ -130,3 +131,27 @@ def test_euclidean_distance(apply):
 def test_a_taxonomy_with_gaps_is_refused(spark):
     with pytest.raises(ValueError, match="gaps"):
         Taxonomy.from_table(frame(spark, [("a", 0, None), ("b", 2, None)], "label_taxonomy"))
+
+
+@pytest.mark.parametrize(
+    "schema, whole",
+    [
+        (reports.TOOLCHAIN_REPORT, '{"cmpids":[{"mcv":1,"pid":2,"cnt":3}]}'),
+        (reports.SANDBOX_REPORT, '[{"Subtype":"api_call","Result":"open"}]'),
+        (f"struct<{DOCUMENT_FIELDS}>", '{"nodes":[{"id":"a"}]}'),
+    ],
+    ids=["object", "array", "graph"],
+)
+def test_a_document_cannot_run_on_into_its_surroundings(apply, schema, whole):
+    # These endings are corrupt on purpose.
+    endings = [
+        ',"x":1',
+        ',"x":null',
+        ',"ended":true} junk',
+        ',"links":[{"source":"a","target":"a"}]',
+        "}}",
+        f",{whole}",
+        f'}},"members":{{"x":{whole}',
+    ]
+    parsed = apply(F.expr(sql.parsed_json("x", schema)), "string", *(whole + end for end in [" ", *endings]))
+    assert [document is not None for document in parsed] == [True] + [False] * len(endings)
