@@ -29,6 +29,25 @@ class Graphs(NamedTuple):
     links: DataFrame
 
 
+class GraphEntries(NamedTuple):
+    """Graphs as one table, partitioned by graph, so that any analysis costs one scan and one shuffle.
+
+    There is a row per node, and one per link end that meets a node. Both have that node's columns,
+    and an end also has ``link_no`` and ``is_target``.
+    """
+
+    entries: DataFrame
+
+    @property
+    def nodes(self) -> DataFrame:
+        return self.entries.where("link_no IS NULL").drop("link_no", "is_target")
+
+    @property
+    def links(self) -> DataFrame:
+        """The links with both ends at a node."""
+        return resolve_links(self).select("graph_id", "link_no", "source_id", "target_id")
+
+
 def limit_nodes(answers: DataFrame) -> DataFrame:
     """Keep the requested sample and as many relatives as its request's ``node_limit`` allows."""
     return answers.where(f"rank <= coalesce(node_limit, {DEFAULT_NODE_LIMIT})")
@@ -71,55 +90,54 @@ def graph_json() -> Column:
     return F.expr("to_json(struct(nodes, links)) AS graph_json")
 
 
-def read_graph_json(saved: DataFrame) -> Graphs:
+def read_graph_json(saved: DataFrame) -> GraphEntries:
     """The graphs in rows of ``graph_id, graph_json``. A malformed document gives nothing."""
     document = parsed_json("graph_json", f"struct<{DOCUMENT_FIELDS}>")
     return from_documents(saved.selectExpr("graph_id", f"inline(array({document}))"))
 
 
-def from_documents(documents: DataFrame) -> Graphs:
+def from_documents(documents: DataFrame) -> GraphEntries:
     """The graphs in rows of ``graph_id, nodes, links``. Of nodes with one id, the last counts."""
-    nodes = (
-        documents.selectExpr("graph_id", "posexplode(nodes) AS (node_no, node)")
-        .where("node.id IS NOT NULL")
-        .selectExpr(
-            "graph_id",
-            "node.id AS node_id",
-            "node_no",
-            "node.name AS node_name",
-            "node.labels AS label_text",
-            "node.`match` AS distance",
-            "node.features",
-        )
-        .selectExpr("*", "row_number() OVER (PARTITION BY graph_id, node_id ORDER BY node_no DESC) age")
-        .where("age = 1")
-        .drop("age")
-    )
-    links = documents.selectExpr("graph_id", "posexplode(links) AS (link_no, link)").selectExpr(
-        "graph_id", "link_no", "link.source AS source_id", "link.target AS target_id"
+    record = "struct(at node_no, it.name node_name, it.labels label_text, it.`match` distance, it.features)"
+    nodes = f"transform(nodes, (it, at) -> {_node_entry('it.id', record)})"
+    ends = f"flatten(transform(links, (it, at) -> {_link_entries('at', 'it.source', 'it.target')}))"
+    entries = f"inline(concat(coalesce({nodes}, array()), coalesce({ends}, array())))"
+    return _by_graph(documents.selectExpr("graph_id", entries))
+
+
+def from_tables(graphs: Graphs) -> GraphEntries:
+    """The graphs in a node and a link table."""
+    record = "struct(node_no, node_name, label_text, distance, features)"
+    nodes = graphs.nodes.selectExpr("graph_id", f"inline(array({_node_entry('node_id', record)}))")
+    ends = graphs.links.selectExpr(
+        "graph_id", f"inline({_link_entries('link_no', 'source_id', 'target_id')})"
     )
-    return Graphs(nodes, links)
+    return _by_graph(nodes.union(ends))
 
 
-def resolve_links(graphs: Graphs) -> DataFrame:
+def resolve_links(graphs: GraphEntries) -> DataFrame:
     """The links between known nodes, with the name and distance of either end."""
-    links = graphs.links
-    for end in ("source", "target"):
-        nodes = graphs.nodes.selectExpr(
-            "graph_id", f"node_id {end}_id", f"node_name {end}_name", f"distance {end}_distance"
+    ends = (
+        F.expr(
+            f"{pick}(struct(node_id {end}_id, node_name {end}_name, distance {end}_distance), is_target) {end}"
         )
-        links = links.join(nodes.hint("merge"), ["graph_id", f"{end}_id"])
-    ends = (f"{end}_{field}" for end in ("source", "target") for field in ("id", "name", "distance"))
-    return links.select("graph_id", "link_no", *ends)
+        for pick, end in (("min_by", "source"), ("max_by", "target"))
+    )
+    return (
+        graphs.entries.where("link_no IS NOT NULL")
+        .groupBy("graph_id", "link_no")
+        .agg(*ends, F.expr("count(*) AS known_ends"))
+        .where("known_ends = 2")
+        .select("graph_id", "link_no", "source.*", "target.*")
+    )
 
 
-def induced_subgraph(graphs: Graphs, keep: Column | str) -> Graphs:
+def induced_subgraph(graphs: GraphEntries, keep: Column | str) -> GraphEntries:
     """The nodes that satisfy ``keep``, and the links between them."""
-    nodes = graphs.nodes.where(keep)
-    return Graphs(nodes, resolve_links(Graphs(nodes, graphs.links)).select(graphs.links.columns))
+    return GraphEntries(graphs.entries.where(keep))
 
 
-def adjacent_nodes(graphs: Graphs) -> DataFrame:
+def adjacent_nodes(graphs: GraphEntries) -> DataFrame:
     """Each node's neighbours in either direction, with the numbers of the links to each."""
     both_ways = """inline(array_distinct(array(
         struct(source_id AS node_id, target_id AS neighbor_id),
@@ -138,13 +156,15 @@ def node_counts(nodes: DataFrame, attribute: str = "distance") -> DataFrame:
     return rank_samples(counts, "nodes", attribute)
 
 
-def node_degree(graphs: Graphs) -> DataFrame:
+def node_degree(graphs: GraphEntries) -> DataFrame:
     """The link ends at the nodes of each name, ranked within their graph. Nameless nodes go by id."""
-    ends = "explode(array(coalesce(source_name, source_id), coalesce(target_name, target_id)))"
-    linked = resolve_links(graphs).selectExpr("graph_id", f"{ends} AS node_name", "1L AS ends")
-    present = graphs.nodes.selectExpr("graph_id", "coalesce(node_name, node_id) node_name", "0L ends")
-    degrees = linked.unionByName(present).groupBy("graph_id", "node_name")
-    return rank_samples(degrees.agg(F.expr("sum(ends) AS degree")), "degree", "node_name")
+    entries = graphs.entries.selectExpr(
+        "graph_id",
+        "coalesce(node_name, node_id) AS node_name",
+        "count(link_no) OVER (PARTITION BY graph_id, link_no) AS known_ends",
+    )
+    degrees = entries.groupBy("graph_id", "node_name").agg(F.expr("count_if(known_ends = 2) AS degree"))
+    return rank_samples(degrees, "degree", "node_name")
 
 
 def rank_samples(rows: DataFrame, by: str, tie_break: str) -> DataFrame:
@@ -157,3 +177,25 @@ def search_nodes(nodes: DataFrame, pattern: str) -> DataFrame:
     """Add ``searched``: whether the regular expression occurs in the name, both in lower case."""
     found = F.lower("node_name").rlike(pattern.lower()) if pattern else F.lit(False)
     return nodes.withColumn("searched", F.coalesce(found, F.lit(False)))
+
+
+def _node_entry(node_id: str, record: str) -> str:
+    return f"struct({node_id} AS node_id, {record} AS node, int(NULL) AS link_no, boolean(NULL) AS is_target)"
+
+
+def _link_entries(link_no: str, source_id: str, target_id: str) -> str:
+    ends = (
+        f"struct({node_id} AS node_id, NULL AS node, {link_no} AS link_no, {is_target} AS is_target)"
+        for node_id, is_target in ((source_id, False), (target_id, True))
+    )
+    return f"array({', '.join(ends)})"
+
+
+def _by_graph(entries: DataFrame) -> GraphEntries:
+    return GraphEntries(
+        entries.where("node_id IS NOT NULL")
+        .repartition("graph_id")
+        .selectExpr("*", "max_by(node, node.node_no) OVER (PARTITION BY graph_id, node_id) AS known")
+        .where("known IS NOT NULL AND (link_no IS NOT NULL OR node.node_no = known.node_no)")
+        .select("graph_id", "node_id", "known.*", "link_no", "is_target")
+    )
