@@ -15,6 +15,18 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether anything is at a path, or matches it as a pattern."""
+    system, path = _locate(spark, location)
+    return len(system.globStatus(path) or ()) > 0
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     system, path = _locate(spark, location)
     return system.isFile(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplekin.operators import upserts
 from samplekin.operators.joins import rows_with_ids
-from samplekin.sources.commits import CommitFolder
+from samplekin.sources.commits import WHOLE, CommitFolder
 
 FEATURE_LOG = (
     "sha256 string, service_name string, features array<double>, labels array<string>, "
@@ -15,6 +15,8 @@ FEATURE_LOG = (
 )
 MAX_DELTAS = 32
 
+_WHOLE_OVERLAY = f"{WHOLE}-overlay"
+
 
 class FeatureTable:
     """The wide table, updated column by column.
@@ -23,6 +25,8 @@ class FeatureTable:
     would cost as much as the whole table. An upsert therefore writes only a delta, which readers
     merge in; every ``max_deltas`` upserts the table is rewritten as one. Merging is idempotent and
     indifferent to order, so repeating or reordering upserts is harmless.
+
+    Until its first ``rewrite`` the table is an overlay: it holds changes to rows that lie elsewhere.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_deltas: int = MAX_DELTAS) -> None:
@@ -33,16 +37,20 @@ class FeatureTable:
         """A number that rises with every change; 0 before the first."""
         return self._folder.revision()
 
+    def is_overlay(self) -> bool:
+        return all(commit.name != WHOLE for commit in self._folder.live())
+
     def upsert(self, updates: DataFrame) -> None:
         """Apply long rows of ``sha256, service_name, features, labels, written_at``."""
         if len(self._folder.live()) > self._max_deltas:
-            self.rewrite(updates)
+            merged = upserts.merge(self._folder.read().unionByName(upserts.stamp_updates(updates)))
+            self._folder.write(merged, _WHOLE_OVERLAY if self.is_overlay() else WHOLE)
         else:
             delta = upserts.merge(upserts.stamp_updates(updates))
             self._folder.write(delta, f"delta-{uuid.uuid4().hex}")
 
     def rewrite(self, updates: DataFrame | None = None, adopt: DataFrame | None = None) -> None:
-        """Write the table anew as one, taking in long ``updates`` and the wide rows ``adopt``."""
+        """Write the table anew and complete, taking in long ``updates`` and the wide rows ``adopt``."""
         parts = [self._folder.read()]
         if updates is not None:
             parts.append(upserts.stamp_updates(updates))
@@ -60,3 +68,8 @@ class FeatureTable:
             rows = rows.unionByName(upserts.stamp_updates(pending))
         is_merged = len(commits) <= 1 and pending is None
         return upserts.without_stamps(rows if is_merged else upserts.merge(rows))
+
+    def laid_over(self, base: DataFrame) -> DataFrame:
+        """The wide rows that ``rewrite(adopt=base)`` would leave."""
+        stamped = self._folder.read().unionByName(upserts.stamp_samples(base))
+        return upserts.without_stamps(upserts.merge(stamped))

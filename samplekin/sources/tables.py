@@ -57,6 +57,12 @@ class Tables:
             return f"{self.root}.{name}"
         return f"{str(self.root).rstrip('/')}/{name}.{self.format}"
 
+    def exists(self, name: str) -> bool:
+        """Whether the table is there. A data source that cannot be asked is taken to have it."""
+        if self.format == CATALOG_FORMAT:
+            return self.spark.catalog.tableExists(self.location(name))
+        return self.format not in _FILE_FORMATS or files.exists(self.spark, self.location(name))
+
     def read(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.location(name), TABLES[name], self.format, self.options)
 

@@ -30,9 +30,10 @@ class Release(NamedTuple):
 class Workspace:
     """The input ``tables``, and a folder ``<root>/<name>`` for each output of the jobs.
 
-    ``locations`` places single outputs elsewhere. Jobs work on the workspace's own features, model
-    and index once it has them, and until then on ``sample_features``, ``model_tensors`` and
-    ``embedding_index`` among the input tables.
+    ``locations`` places single outputs elsewhere. Jobs work on the workspace's own model and index
+    once it has them, and until then on the input tables ``model_tensors`` and ``embedding_index``.
+    Its features are changes to the input table ``sample_features``, until a job merges that in or
+    starts afresh from the reports.
     """
 
     tables: Tables
@@ -93,9 +94,16 @@ class Workspace:
 
     def current_features(self, spread: bool = False) -> DataFrame:
         """The wide rows; ``spread`` over all cores if they are about to be scored."""
-        if self.features.revision():
-            return self.features.read()
-        return (self.tables.read_spread if spread else self.tables.read)("sample_features")
+        if not self.features.revision():
+            return (self.tables.read_spread if spread else self.tables.read)("sample_features")
+        base = self.feature_base()
+        return self.features.read() if base is None else self.features.laid_over(base)
+
+    def feature_base(self) -> DataFrame | None:
+        """The input table ``sample_features``, if there is one and ``features`` only holds changes to it."""
+        if self.features.is_overlay() and self.tables.exists("sample_features"):
+            return self.tables.read("sample_features")
+        return None
 
     def current_tensors(self) -> DataFrame:
         """All model versions as one tensor table."""

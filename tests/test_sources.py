@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from samplekin import session
-from samplekin.operators import upserts
+from samplekin.operators import scoring, upserts
 from samplekin.plans import preprocessing, search
 from samplekin.queries import LAST_TRAINED
 from samplekin.sources.commits import CommitFolder
@@ -95,6 +95,23 @@ def test_services_fill_the_wide_table_in_any_order_and_reruns_double_nothing(wor
     assert_same_rows(workspace.features.read(), plain.wide_rows(expected))
 
 
+def test_one_service_leaves_the_stored_samples_and_their_other_blocks(workspace):
+    logged = preprocessing.preprocess(workspace, "peinfo", 9)
+    expected = upserts.upsert_sample_features(workspace.tables.read("sample_features"), logged)
+    assert_same_rows(workspace.current_features(), expected)
+    indexed = scoring.build_index(expected, workspace.newest_model(), workspace.tables.taxonomy)
+    assert_same_rows(search.build_index(workspace), indexed)
+
+    without_base = replace(workspace.tables, locations={"sample_features": f"{workspace.root}/absent"})
+    assert_same_rows(replace(workspace, tables=without_base).current_features(), upserts.widen(logged))
+
+
+def test_a_store_that_started_empty_never_takes_in_the_stored_samples(workspace, awkward_dir):
+    preprocessing.build_feature_store(workspace, 9, adopt=False)
+    workspace.features.upsert(workspace.feature_log.read())
+    assert_same_rows(workspace.current_features(), plain.wide_rows(plain.feature_rows(awkward_dir, 9)))
+
+
 def test_a_late_update_is_weighed_against_the_age_of_its_own_column(spark, tmp_path):
     table = FeatureTable(spark, str(tmp_path), max_deltas=1)
     updates = [

@@ -47,6 +47,13 @@ def test_index_feed(workspace, awkward_dir):
     assert_same_rows(index, run_sql(streams_sql.STREAM_INDEX_UPDATES, awkward_dir))
 
 
+def test_the_index_feed_keeps_stored_samples_after_the_training_feed(workspace, awkward_dir):
+    features.training_feed(workspace).awaitTermination()
+    features.index_feed(workspace).awaitTermination()
+    index = workspace.indexes.load(workspace.newest_model().version)
+    assert_same_rows(index, run_sql(streams_sql.STREAM_INDEX_UPDATES, awkward_dir))
+
+
 def test_class_count_feed(workspace, awkward_dir):
     _run_with_a_replay(workspace, "service_features", features.class_count_feed)
     expected = run_sql(streams_sql.STREAM_CLASS_COUNTS, awkward_dir)
