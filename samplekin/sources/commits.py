@@ -18,6 +18,10 @@ from samplekin import files
 
 # A write whose name begins with this holds the whole table, and so supersedes every earlier one.
 WHOLE = "whole"
+# A write of this name holds all changes since the last whole one, and so supersedes those.
+CHANGES = "changes"
+# Changes are merged into the whole table once they have this share of its bytes.
+REWRITE_SHARE = 0.25
 
 _FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<name>[\w+-]+)-[0-9a-f]{8})/_SUCCESS")
 
@@ -67,9 +71,21 @@ class CommitFolder:
         for commit in self._finished():
             if commit.name.startswith(WHOLE):
                 newest.clear()
+            elif commit.name == CHANGES:
+                newest = {name: kept for name, kept in newest.items() if name.startswith(WHOLE)}
             newest[commit.name] = commit
         return sorted(newest.values())
 
+    def changes(self) -> list[Commit]:
+        """The writes in force since the last whole one."""
+        return [commit for commit in self.live() if not commit.name.startswith(WHOLE)]
+
+    def is_worth_rewriting(self) -> bool:
+        """Whether the changes have grown enough to pay for writing the whole table anew."""
+        sizes = {commit.name: files.size(self.spark, commit.path) for commit in self.live()}
+        whole = sum(size for name, size in sizes.items() if name.startswith(WHOLE))
+        return sum(sizes.values()) - whole >= REWRITE_SHARE * whole
+
     def superseded(self) -> list[Commit]:
         """The writes that a retention job may remove once their last readers have finished."""
         finished = self._finished()

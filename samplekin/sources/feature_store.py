@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekin.operators import upserts
-from samplekin.operators.joins import rows_with_ids
-from samplekin.sources.commits import WHOLE, CommitFolder
+from samplekin.operators.joins import MAX_BROADCAST_ROWS, rows_with_ids
+from samplekin.sources.commits import CHANGES, WHOLE, Commit, CommitFolder
+from samplekin.sources.id_ranges import files_with_ids
 
 FEATURE_LOG = (
     "sha256 string, service_name string, features array<double>, labels array<string>, "
@@ -23,8 +24,9 @@ class FeatureTable:
 
     Sample ids are spread evenly, so any batch of updates touches every file and rewriting them
     would cost as much as the whole table. An upsert therefore writes only a delta, which readers
-    merge in; every ``max_deltas`` upserts the table is rewritten as one. Merging is idempotent and
-    indifferent to order, so repeating or reordering upserts is harmless.
+    merge in. Beyond ``max_deltas`` they are merged with each other, and with the table only once
+    their bytes are a fair share of it. Merging is idempotent and indifferent to order, so repeating
+    or reordering upserts is harmless.
 
     Until its first ``rewrite`` the table is an overlay: it holds changes to rows that lie elsewhere.
     """
@@ -42,28 +44,35 @@ class FeatureTable:
 
     def upsert(self, updates: DataFrame) -> None:
         """Apply long rows of ``sha256, service_name, features, labels, written_at``."""
-        if len(self._folder.live()) > self._max_deltas:
-            merged = upserts.merge(self._folder.read().unionByName(upserts.stamp_updates(updates)))
-            self._folder.write(merged, _WHOLE_OVERLAY if self.is_overlay() else WHOLE)
-        else:
-            delta = upserts.merge(upserts.stamp_updates(updates))
-            self._folder.write(delta, f"delta-{uuid.uuid4().hex}")
-
-    def rewrite(self, updates: DataFrame | None = None, adopt: DataFrame | None = None) -> None:
-        """Write the table anew and complete, taking in long ``updates`` and the wide rows ``adopt``."""
+        self._folder.write(upserts.merge(upserts.stamp_updates(updates)), f"delta-{uuid.uuid4().hex}")
+        if len(changes := self._folder.changes()) > self._max_deltas:
+            if self._folder.is_worth_rewriting():
+                merged = upserts.merge(self._folder.read()).orderBy("sha256")
+                self._folder.write(merged, _WHOLE_OVERLAY if self.is_overlay() else WHOLE)
+            else:
+                self._folder.write(upserts.merge(self._folder.read(changes)).orderBy("sha256"), CHANGES)
+
+    def rewrite(
+        self, updates: DataFrame | None = None, adopt: DataFrame | None = None, by_id: bool = False
+    ) -> None:
+        """Write the table anew and complete, taking in long ``updates`` and the wide rows ``adopt``.
+
+        Sorting it ``by_id`` costs another shuffle, and lets reads of a few samples skip most files.
+        """
         parts = [self._folder.read()]
         if updates is not None:
             parts.append(upserts.stamp_updates(updates))
         if adopt is not None:
             parts.append(upserts.stamp_samples(adopt))
-        self._folder.write(upserts.merge(reduce(DataFrame.unionByName, parts)))
+        merged = upserts.merge(reduce(DataFrame.unionByName, parts))
+        self._folder.write(merged.orderBy("sha256") if by_id else merged)
 
     def read(self, ids: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
         """The wide rows, of just the samples in ``ids`` if given, as ``pending`` would leave them."""
         commits = self._folder.live()
-        rows = self._folder.read(commits)
-        if ids is not None:
-            rows = rows_with_ids(rows, ids)
+        rows = self._folder.read(commits) if ids is None else rows_with_ids(
+            self._files_for(ids, commits), ids
+        )
         if pending is not None:
             rows = rows.unionByName(upserts.stamp_updates(pending))
         is_merged = len(commits) <= 1 and pending is None
@@ -73,3 +82,15 @@ class FeatureTable:
         """The wide rows that ``rewrite(adopt=base)`` would leave."""
         stamped = self._folder.read().unionByName(upserts.stamp_samples(base))
         return upserts.without_stamps(upserts.merge(stamped))
+
+    def _files_for(self, ids: DataFrame, commits: list[Commit]) -> DataFrame:
+        """The rows of the single deltas, and of those merged files that can hold one of the ids."""
+        wanted = sorted(
+            row.sha256 for row in ids.select("sha256").dropna().distinct().take(MAX_BROADCAST_ROWS + 1)
+        )
+        if len(wanted) > MAX_BROADCAST_ROWS:
+            return self._folder.read(commits)
+        spark, deltas = self._folder.spark, [commit for commit in commits if commit.name.startswith("delta-")]
+        paths = [path for c in commits if c not in deltas for path in files_with_ids(spark, c.path, wanted)]
+        rows = self._folder.read(deltas)
+        return rows.unionByName(spark.read.schema(upserts.STAMPED).parquet(*paths)) if paths else rows

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samplekin.sources.commits import WHOLE, CommitFolder
+from samplekin.sources.commits import CHANGES, WHOLE, CommitFolder
 from samplekin.sources.feature_store import MAX_DELTAS
 
 _STORED = (
@@ -31,8 +31,11 @@ class IndexStore:
         revision = folder.revision() + 1
         delta = ids.join(entries.hint("merge"), "sha256", "left")
         folder.write(delta.selectExpr("*", f"{revision}L AS revision"), f"delta-{revision}")
-        if len(folder.live()) > self._max_deltas:
-            self.save(self.load(version), version)
+        if len(changes := folder.changes()) > self._max_deltas:
+            if folder.is_worth_rewriting():
+                self.save(self.load(version), version)
+            else:
+                folder.write(_newest(folder.read(changes)), CHANGES)
 
     def load(self, version: int) -> DataFrame:
         """This version's index with all its updates applied."""
@@ -43,10 +46,8 @@ class IndexStore:
         index = folder.read(commits[:1])
         if len(commits) > 1:
             deltas = folder.read(commits[1:])
-            newest = F.expr("max_by(struct(*), revision) AS entry")
-            changed = deltas.groupBy("sha256").agg(newest).select("entry.*")
             unchanged = index.join(deltas, "sha256", "left_anti")
-            index = unchanged.unionByName(changed.where("embedding IS NOT NULL"))
+            index = unchanged.unionByName(_newest(deltas).where("embedding IS NOT NULL"))
         return index.select(*_COLUMNS)
 
     def revision(self, version: int) -> int:
@@ -55,3 +56,7 @@ class IndexStore:
 
     def _folder(self, version: int) -> CommitFolder:
         return CommitFolder(self._spark, f"{self._path}/version_{version}", _STORED)
+
+
+def _newest(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("sha256").agg(F.expr("max_by(struct(*), revision) AS entry")).select("entry.*")

@@ -21,7 +21,7 @@ from samplekin.sources.tables import Tables
 from samplekin.sources.vocabulary import load_vocabularies
 from samplekin.taxonomy import STANDARD_TAXONOMY
 from tests import plain
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, configured, frame, rows_of, sample_id
 
 
 @pytest.mark.parametrize("format", ["orc", "json"])
@@ -123,6 +123,7 @@ def test_a_late_update_is_weighed_against_the_age_of_its_own_column(spark, tmp_p
     for update in updates:
         table.upsert(frame(spark, [("s", *update, None)], "service_features"))
     assert rows_of(table.read()) == [("s", [5], None, [9], None, ["c"], 10)]
+    assert table.is_overlay()
 
 
 def test_merging_again_changes_nothing(workspace):
@@ -165,8 +166,26 @@ def test_rebuilding_an_index_replaces_only_its_version(spark, workspace, empty_d
     assert kept and rows_of(workspace.indexes.load(1)) == kept
 
 
-@pytest.mark.parametrize("max_deltas", [2, 9])
-def test_index_rows_enter_change_and_leave(spark, tmp_path, max_deltas):
+def test_small_batches_neither_rewrite_nor_scan_a_large_table(spark, tmp_path):
+    table = FeatureTable(spark, str(tmp_path), max_deltas=1)
+    update = "'peinfo' AS service_name", "array(rand(0)) AS features", "array('a') AS labels"
+    stored = spark.range(5_000).selectExpr("sha2(string(id), 256) AS sha256", *update, "1L AS written_at")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table.rewrite(stored, by_id=True)
+    for at in (2, 3, 4):
+        table.upsert(frame(spark, [(sample_id(at % 2), "peinfo", [at], None, at, None)], "service_features"))
+    assert len(list(tmp_path.glob("*-whole-*"))) == 1
+
+    found = table.read(frame(spark, [(sample_id(0),), (sample_id(1),), ("absent",)], "sha256 string"))
+    assert_same_rows(found.select("sha256", "features_peinfo"), [(sample_id(0), [4]), (sample_id(1), [3])])
+    assert len(found.inputFiles()) <= 4 < len(table.read().inputFiles())
+    assert table.read().count() == 5_000
+
+
+@pytest.mark.parametrize("max_deltas, rewrite_share", [(1, 0), (1, 99), (9, 0)])
+def test_index_rows_enter_change_and_leave(spark, tmp_path, monkeypatch, max_deltas, rewrite_share):
+    monkeypatch.setattr("samplekin.sources.commits.REWRITE_SHARE", rewrite_share)
+
     def entries(**vectors):
         return frame(spark, vectors.items(), "sha256 string, embedding array<double>")
 
