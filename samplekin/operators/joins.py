@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 LANE = "_lane"
 
-# For narrow rows, such as ids, counts or metadata: a few dozen megabytes.
+# For narrow rows, such as ids or counts: a few dozen megabytes.
 MAX_BROADCAST_ROWS = 200_000
+# For rows of any width, measured as text.
+MAX_BROADCAST_BYTES = 32 << 20
 # A key outside the most frequent MAX_HOT_KEYS holds less than 1 / MAX_HOT_KEYS of the rows and is
 # joined unsalted, which bounds the broadcast list.
 MAX_HOT_KEYS = 10_000
@@ -46,9 +48,11 @@ def narrowed(table: DataFrame, ids: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, ids: DataFrame, spread_by: str) -> DataFrame:
     """Left-join ``rows`` to a table with one row per ``sha256``. ``ids`` holds all ids of ``rows``."""
     few = _few_rows(table, ids)
-    if few is None:
-        return salted_join(rows, table, ["sha256"], spread_by, "left")
-    return rows.join(F.broadcast(few), "sha256", "left")
+    if few is not None:
+        table = materialize(few)
+        if (table.selectExpr("sum(octet_length(string(struct(*))))").first()[0] or 0) <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), "sha256", "left")
+    return salted_join(rows, table, ["sha256"], spread_by, "left")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> DataFrame:

@@ -41,6 +41,16 @@ def test_ids_are_broadcast_only_if_they_count_few(spark, monkeypatch, limit, is_
     assert_same_rows(found, [(0,), (1,), (2,)])
 
 
+@pytest.mark.parametrize("width, is_broadcast", [(10, True), (1_000, False)])
+def test_few_rows_are_broadcast_only_if_their_bytes_are_few_too(spark, monkeypatch, width, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    table = spark.range(9).selectExpr("id AS sha256", f"repeat('x', {width}) AS tags")
+    rows = spark.range(6).selectExpr("id % 3 AS sha256", "id")
+    found = joins.look_up(rows, table, rows, spread_by="id")
+    assert ("SortMergeJoin" not in plan_of(found)) == is_broadcast
+    assert_same_rows(found, rows.join(table, "sha256"))
+
+
 def test_numbering_equals_a_window(spark, skewed):
     rows = skewed.dropna()
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
