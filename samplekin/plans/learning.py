@@ -1,7 +1,6 @@
 """Jobs that prepare training data, and train, evaluate and store models."""
 
 from functools import reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -64,9 +63,8 @@ def cross_validate(
 def import_models(workspace: Workspace) -> DataFrame:
     """Save every version of ``model_tensors`` in ``models``, and give the newest one's tensors."""
     tensors = workspace.tables.read("model_tensors")
-    for versions in batched(model_versions(tensors), MODELS_AT_ONCE):
-        for model in read_models(tensors, versions):
-            workspace.models.save(model, workspace.tables.taxonomy)
+    for version in model_versions(tensors):
+        workspace.models.copy_from(tensors, version, workspace.tables.taxonomy)
     return workspace.models.tensors()
 
 

@@ -46,7 +46,7 @@ def related_samples(
     index = workspace.served_index(release)
     search = saved_search(workspace, release, k) if approximate else relationships.relative_search(index, k)
     related = relationships.related_samples(index, ids, search)
-    return relationships.name_labels(related, workspace.tables.taxonomy)
+    return relationships.name_labels(related, workspace.served_taxonomy(release))
 
 
 def related_to(
@@ -59,11 +59,11 @@ def related_to(
 
 def answer_requests(workspace: Workspace, offline: bool = False) -> DataFrame:
     """Answer ``relationship_requests`` from the served index. Offline, no metadata is read."""
-    tables = workspace.tables
+    tables, release = workspace.tables, workspace.release()
     return requests.answer_requests(
         tables.read("relationship_requests"),
-        workspace.served_index(workspace.release()),
-        tables.taxonomy,
+        workspace.served_index(release),
+        workspace.served_taxonomy(release),
         None if offline else tables.read("sample_objects"),
     )
 

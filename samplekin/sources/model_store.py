@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from samplekin.functions.sql import constant
 from samplekin.model import EpochMetrics, Model
 from samplekin.model.parameters import TENSOR_NAMES
 from samplekin.session import fetch_small
@@ -17,11 +18,13 @@ from samplekin.taxonomy import Taxonomy
 
 MAX_VERSIONS = 100_000
 
-SAVED_MODEL = """
+_TAXONOMY = "struct<names: array<string>, categories: array<int>, family_count: int>"
+_HISTORY = "array<struct<epoch: int, batches: bigint, loss: double, accuracy: double>>"
+SAVED_MODEL = f"""
     model_version bigint,
     tensors array<struct<tensor: string, shape: array<int>, weights: array<double>>>,
-    taxonomy struct<names: array<string>, categories: array<int>, family_count: int>,
-    history array<struct<epoch: int, batches: bigint, loss: double, accuracy: double>>"""
+    taxonomy {_TAXONOMY},
+    history {_HISTORY}"""
 
 
 def model_versions(tensors: DataFrame) -> list[int]:
@@ -75,6 +78,21 @@ class ModelStore:
         table = pa.Table.from_pylist([record], to_arrow_schema(StructType.fromDDL(SAVED_MODEL)))
         self._folder.write(self._folder.spark.createDataFrame(table), f"version_{model.version}")
 
+    def copy_from(self, tensors: DataFrame, version: int, taxonomy: Taxonomy) -> None:
+        """Save one version of a tensor table. Its weights go from table to store without being fetched."""
+        own = _known(tensors).where(f"model_version = {version:d}")
+        expected = constant(sorted(TENSOR_NAMES), "array<string>")
+        refusal = f"raise_error('model {version:d} has missing or repeated tensors')"
+        record = own.selectExpr(
+            "sort_array(collect_list(struct(tensor, shape, weights))) AS found"
+        ).selectExpr(
+            f"{version:d}L AS model_version",
+            f"if(found.tensor = {expected}, found, {refusal}) AS tensors",
+            f"{constant(vars(taxonomy), _TAXONOMY)} AS taxonomy",
+            f"{constant([], _HISTORY)} AS history",
+        )
+        self._folder.write(record, f"version_{version}")
+
     def load(self, version: int | None = None) -> Model:
         """The given version, by default the greatest."""
         saved = self._read(version).first()

@@ -16,6 +16,7 @@ from samplekin.sources.markers import Marker
 from samplekin.sources.model_store import ModelStore, newest_model
 from samplekin.sources.staging import StagingArea
 from samplekin.sources.tables import Tables
+from samplekin.taxonomy import Taxonomy
 
 
 class Release(NamedTuple):
@@ -123,6 +124,10 @@ class Workspace:
             return self.models.load(release.model_version)
         return newest_model(self.tables.read("model_tensors"))
 
+    def served_taxonomy(self, release: Release | None) -> Taxonomy:
+        """The labels that a release's model was saved with; without a release, the input table's."""
+        return self.models.load_taxonomy(release.model_version) if release else self.tables.taxonomy
+
     def served_index(self, release: Release | None) -> DataFrame:
         """A release's index; without a release, the input table."""
         if release:

@@ -1,6 +1,7 @@
 """Putting models into service: first set-up, refreshes, and serving through both."""
 
 import threading
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from samplekin.operators import scoring
 from samplekin.operators.training import TrainingSettings
 from samplekin.plans import learning, releases, search
 from samplekin.queries import LAST_TRAINED, features, models, streams_sql
-from samplekin.sources.workspace import Workspace
+from samplekin.sources.workspace import Release, Workspace
 from samplekin.streaming import requests, service
 from tests.support import Inbox, assert_same_rows, rows_of, run_sql
 
@@ -51,6 +52,15 @@ def test_a_release_made_from_the_input_table_keeps_its_samples_when_refreshed(wo
     assert_same_rows(refreshed.select("sha256"), expected.select(["sha256"]))
 
 
+def test_a_release_names_labels_as_its_model_was_saved_with(workspace, awkward_dir):
+    learning.import_models(workspace)
+    workspace.publish(Release(workspace.models.versions()[-1], 0, 0))
+    tables = replace(workspace.tables, locations={"label_taxonomy": f"{workspace.root}/absent"})
+    requests.prediction_feed(replace(workspace, tables=tables)).awaitTermination()
+    answers = requests.predictions(workspace).read().drop("model_version")
+    assert_same_rows(answers, run_sql(streams_sql.PREDICT_STREAM, awkward_dir))
+
+
 def test_bootstrap_leaves_a_served_release_and_its_answers(workspace):
     answers = releases.bootstrap(workspace, 77, QUICK)
     release = workspace.release()

@@ -10,8 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from samplekin import session
+from samplekin.model import Model
 from samplekin.operators import scoring, upserts
-from samplekin.plans import preprocessing, search
+from samplekin.plans import learning, preprocessing, search
 from samplekin.queries import LAST_TRAINED
 from samplekin.sources.commits import CommitFolder
 from samplekin.sources.feature_store import FeatureTable
@@ -157,6 +158,17 @@ def test_the_newest_model_is_the_greatest_finished_version(workspace):
     assert all(np.array_equal(model.weights[name], restored.weights[name]) for name in model.weights)
 
 
+def test_versions_are_imported_without_fetching_their_weights(workspace, monkeypatch):
+    tensors = workspace.tables.read("model_tensors")
+    with monkeypatch.context() as unavailable:
+        unavailable.setattr(Model, "from_tensors", None)
+        learning.import_models(workspace)
+    with pytest.raises(PySparkException, match="missing or repeated"):
+        workspace.models.copy_from(tensors, -1, STANDARD_TAXONOMY)
+    assert_same_rows(workspace.models.all_tensors(), tensors)
+    assert workspace.models.load_taxonomy() == STANDARD_TAXONOMY and workspace.models.load().history == ()
+
+
 def test_rebuilding_an_index_replaces_only_its_version(spark, workspace, empty_dir):
     model = workspace.newest_model()
     kept = rows_of(search.build_index(workspace, replace(model, version=1)))
