@@ -72,6 +72,7 @@ _SETTINGS = {
     "learning_rate": float,
     "keep_probability": float,
     "seed": int,
+    "local_steps": int,
     "shards": int,
 }
 
