@@ -1,9 +1,12 @@
-"""Telling new feature rows from delivered ones by a timestamp checkpoint."""
+"""Telling new feature rows from delivered ones by a timestamp checkpoint, or by their content."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samplekin.schemas import BLOCK_COLUMNS
+
 _MICROS_PER_DAY = 86_400_000_000
+_DIGEST = f"xxhash64({', '.join(f'array_size({c}), {c}' for c in (*BLOCK_COLUMNS, 'labels'))}) AS digest"
 
 
 def new_since(rows: DataFrame, checkpoint: int) -> DataFrame:
@@ -11,6 +14,16 @@ def new_since(rows: DataFrame, checkpoint: int) -> DataFrame:
     return rows.where(f"written_at > {checkpoint:d}")
 
 
+def versions(samples: DataFrame) -> DataFrame:
+    """``sha256, digest`` of wide rows. The digest changes with any block or label."""
+    return samples.selectExpr("sha256", _DIGEST)
+
+
+def changed_since(samples: DataFrame, seen: DataFrame) -> DataFrame:
+    """The wide rows that are not among the ``versions`` in ``seen``, however long ago they were written."""
+    return samples.selectExpr("*", _DIGEST).join(seen, ["sha256", "digest"], "left_anti").drop("digest")
+
+
 def advance_checkpoint(delivered: DataFrame, checkpoint: int) -> int:
     """The last write time among the delivered rows, or ``checkpoint`` if there is none later."""
     return delivered.selectExpr(f"greatest(max(written_at), {checkpoint:d}L)").first()[0]

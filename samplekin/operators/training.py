@@ -37,6 +37,12 @@ def retrain(
     return train_side_by_side(examples, members, {0: start}, settings)[0]
 
 
+def batched_samples(examples: DataFrame, settings: TrainingSettings = STANDARD_SETTINGS) -> DataFrame:
+    """The ``sha256`` of the examples that ``retrain`` puts into a full batch, and so learns from."""
+    members = examples.selectExpr("0 AS run", "sha256", "stratum")
+    return sampling.balanced_batches(members, settings.batch_size, by=["run"]).select("sha256").distinct()
+
+
 def held_out_logits(folded: DataFrame, label_count: int, folds: int, settings: TrainingSettings) -> DataFrame:
     """Add to examples with a ``fold`` the ``logits`` of a model and scaler that never saw that fold.
 

@@ -10,9 +10,10 @@ from samplekin.operators import scoring
 from samplekin.operators.training import TrainingSettings
 from samplekin.plans import learning, releases, search
 from samplekin.queries import LAST_TRAINED, features, models, streams_sql
+from samplekin.sources.tables import Tables
 from samplekin.sources.workspace import Release, Workspace
 from samplekin.streaming import requests, service
-from tests.support import Inbox, assert_same_rows, rows_of, run_sql
+from tests.support import Inbox, assert_same_rows, frame, rows_of, run_sql, sample_id
 
 QUICK = TrainingSettings(epochs=1, batch_size=10)
 
@@ -44,6 +45,36 @@ def test_a_stopped_refresh_leaves_the_old_release_and_can_be_restarted(workspace
     assert_same_rows(workspace.served_index(second), expected)
 
 
+def test_small_and_late_deliveries_stay_pending_until_they_are_trained_on(
+    spark, workspace, empty_dir, tmp_path
+):
+    inbox = str(tmp_path / "updates")
+    workspace = replace(workspace, tables=Tables(spark, empty_dir, locations={"service_features": inbox}))
+
+    def deliver(count, written_at):
+        rows = [
+            (sample_id((written_at, n)), "peinfo", [n], ["nitol"], written_at, None) for n in range(count)
+        ]
+        frame(spark, rows, "service_features").write.parquet(inbox, mode="append")
+        release = releases.refresh(workspace, LAST_TRAINED, TrainingSettings(epochs=1))
+        batches = sum(epoch.batches for epoch in workspace.served_model(release).history)
+        return release, batches, releases.pending_samples(workspace).count()
+
+    first, batches, pending = deliver(99, LAST_TRAINED + 1)
+    assert (first.checkpoint, batches, pending) == (LAST_TRAINED, 0, 99)
+    second, batches, pending = deliver(99, LAST_TRAINED + 2)
+    assert (second.checkpoint, batches, pending) == (LAST_TRAINED + 2, 1, 98)
+
+    trickle, _, pending = deliver(1, LAST_TRAINED + 3)
+    assert (trickle.model_version, trickle.checkpoint, pending) == (
+        second.model_version, second.checkpoint, 99
+    )
+    assert workspace.served_index(trickle).count() == 199
+
+    late, batches, pending = deliver(501, LAST_TRAINED - 9)
+    assert (late.model_version, batches, pending) == (second.model_version + 1, 6, 0)
+
+
 def test_a_release_made_from_the_input_table_keeps_its_samples_when_refreshed(workspace, awkward_dir):
     learning.import_models(workspace)
     releases.publish_newest(workspace)
