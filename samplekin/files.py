@@ -1,6 +1,9 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import hashlib
 import re
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +30,14 @@ def size(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of a table's files. It changes with their names, and when the table is written over."""
+    names = sorted(paths)
+    located = (_locate(spark, unquote(name)) for name in names[:1] + names[-1:])
+    times = [system.getFileStatus(path).getModificationTime() for system, path in located]
+    return hashlib.sha256(repr((names, times)).encode()).hexdigest()[:16]
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     system, path = _locate(spark, location)
     return system.isFile(path)

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from samplekin.operators.neighbors.geometry import cells_within, nearest_pivot, roomy_cells
+from samplekin.operators.neighbors.geometry import cells_within, nearest_pivot, place_pivots, roomy_cells
 from samplekin.operators.neighbors.screen import Screen
 from samplekin.vectors import reuse_freed_memory, to_lists, to_matrix
 
@@ -15,6 +15,8 @@ _QUERIES_PER_TILE = 128
 _PAIRS_MEASURED_AT_ONCE = 2048
 _NEIGHBORS_PER_BATCH = 50_000
 _QUERIES_PER_BATCH = 512
+_FINE_CELL_SIZE = 1024
+_SAMPLE_PER_CELL = 64
 
 
 def rounding_margin(decimals: int | None) -> float:
@@ -48,6 +50,17 @@ class Block:
         self._members = [np.flatnonzero(cells == cell) for cell in occupied]
         self._screens = [Screen(self._points[rows], k, rounding_margin(decimals)) for rows in self._members]
 
+    @classmethod
+    def subdivided(
+        cls, rows: pa.Table, k: int, carry: Sequence[str], decimals: int | None, reach: float
+    ) -> "Block":
+        """A block in cells of a fixed size, with pivots placed by evenly spaced ``rows``."""
+        cells = len(rows) // max(4 * k, _FINE_CELL_SIZE)
+        if cells < 2:
+            return cls(rows, k, carry, decimals)
+        sample = rows["embedding"].take(np.arange(0, len(rows), len(rows) // (_SAMPLE_PER_CELL * cells)))
+        return cls(rows, k, carry, decimals, place_pivots(to_matrix(sample), cells), reach)
+
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add ``neighbors`` to query rows. A query with a ``_radius`` needs none beyond it."""
         reuse_freed_memory()

@@ -9,7 +9,8 @@ Neighbor Joins using MapReduce" (VLDB 2012). A query makes three stops:
    searching there twice is much cheaper than shuffling them.
 
 Every group is bounded on both sides: a large cell is cut into parts, of which the first serves as
-home, and the visitors of a popular cell are dealt over lanes.
+home, and the visitors of a popular cell are dealt over lanes. A task divides its part into finer
+cells in turn, and applies the same bound to them.
 """
 
 import math
@@ -50,9 +51,9 @@ class CellIndex:
     @classmethod
     def build(cls, corpus: DataFrame, max_k: int, path: str, cells: int | None = None) -> "CellIndex":
         """Divide the corpus into ``cells``, by default as many as suit it, in the new folder ``path``."""
-        cells = cells or geometry.cell_count(corpus.count(), max_k)
-        shuffled = corpus.orderBy(F.xxhash64("sha256"), "sha256").select("embedding")
-        sample = to_matrix(shuffled.limit(geometry.sample_size(cells)).toArrow()["embedding"])
+        size = corpus.count()
+        cells = cells or geometry.cell_count(size, max_k)
+        sample = to_matrix(sample_points(corpus, size, geometry.sample_size(cells)).toArrow()["embedding"])
         pivots = geometry.place_pivots(sample, cells) if len(sample) else np.zeros((1, 1))
 
         def place(batches: Batches) -> Batches:
@@ -109,6 +110,8 @@ class CellSearch:
     def __post_init__(self) -> None:
         if self.k > self.index.max_k:
             raise ValueError(f"the cell index was built for at most {self.index.max_k} neighbours")
+        if self.reach <= 0:
+            raise ValueError("the reach must be positive")
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """Replace each query's ``embedding`` by its ``neighbors``."""
@@ -144,7 +147,7 @@ class CellSearch:
         margin = rounding_margin(self.decimals)
 
         def route(points: pa.Table, visitors: Batches) -> Batches:
-            for found in Block(points, k, carry=()).search(visitors):
+            for found in Block.subdivided(points, k, (), None, reach).search(visitors):
                 distances = found["neighbors"].flatten().field("distance").to_numpy()
                 radius = distances[k - 1 :: k] if len(points) >= k else np.full(len(found), np.inf)
                 vectors = to_matrix(found["embedding"])
@@ -159,10 +162,10 @@ class CellSearch:
     def _search_abroad(self, routes: DataFrame) -> DataFrame:
         """For each ``_query``, a few lists of the ``neighbors`` within its radius but outside its home."""
         fields = lists.with_tie_break(self.carry)
-        arguments = (self.k, fields, self.decimals)
+        arguments = (self.k, fields, self.decimals, self.reach)
 
         def gather(points: pa.Table, visitors: Batches) -> Batches:
-            for found in Block(points, *arguments).search(visitors):
+            for found in Block.subdivided(points, *arguments).search(visitors):
                 yield found.filter(np.diff(found["neighbors"].offsets) > 0)
 
         parts = _by_cell(self._parts)
@@ -185,10 +188,10 @@ class CellSearch:
     def _finish(self, homed: DataFrame, finds: DataFrame, lanes: np.ndarray) -> DataFrame:
         """``_askers, neighbors``: each query's home searched once more, and its finds merged in."""
         fields = lists.with_tie_break(self.carry)
-        arguments = (self.k, fields, self.decimals)
+        arguments = (self.k, fields, self.decimals, self.reach)
 
         def search(points: pa.Table, visitors: Batches) -> Batches:
-            return Block(points, *arguments).search(visitors)
+            return Block.subdivided(points, *arguments).search(visitors)
 
         own = (F.first(name, ignorenulls=True).alias(name) for name in ("embedding", "_askers", "_cell"))
         returning = (
@@ -244,6 +247,18 @@ class CellSearch:
         return together.groupBy("_group").applyInArrow(meet, schema)
 
 
+def sample_points(corpus: DataFrame, size: int, count: int) -> DataFrame:
+    """The ``count`` of the ``size`` embeddings whose ids hash lowest, in that order.
+
+    A threshold on the hash comes first, so that little more than the sample reaches the final sort.
+    """
+    share = (count + 6 * math.sqrt(count)) / max(size, 1)
+    draw = F.xxhash64("sha256")
+    return corpus.where(
+        draw / 2.0**64 + 0.5 <= share
+    ).orderBy(draw, "sha256").select("embedding").limit(count)
+
+
 def _unwrap(batches: list[pa.RecordBatch], column: str) -> pa.Table:
     return pa.Table.from_batches(pa.RecordBatch.from_struct_array(b[column].drop_null()) for b in batches)
 

@@ -1,11 +1,12 @@
-"""Choosing a search by the measured sizes of its two sides.
+"""Choosing an exact search by the measured sizes of its two sides.
 
 A small corpus is broadcast to the queries, and a few queries are broadcast to the corpus. Either
 way the large side stays where it is. If both are large, they meet in cells.
 """
 
+import time
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
@@ -34,18 +35,33 @@ class Search(Protocol):
 
 
 def exact_search(
-    corpus: DataFrame, k: int, carry: Sequence[str] = ("sha256",), decimals: int | None = None
+    corpus: DataFrame,
+    k: int,
+    carry: Sequence[str] = ("sha256",),
+    decimals: int | None = None,
+    cells_folder: str | None = None,
 ) -> Search:
     """An exact search. ``corpus`` is read several times, so store it first if it is costly.
 
-    With ``decimals``, distances are rounded before the nearest are chosen.
+    With ``decimals``, distances are rounded before the nearest are chosen. If cells are needed, those
+    in ``cells_folder`` are used, or saved there for the next search of the same corpus.
     """
-    return _SearchBySize(corpus.select("embedding", *lists.with_tie_break(carry)), k, tuple(carry), decimals)
+    return _SearchBySize(_searched(corpus, k, carry), k, tuple(carry), decimals, cells_folder)
 
 
 def approximate_search(corpus: DataFrame, k: int, reach: float, carry: Sequence[str] = ("sha256",)) -> Search:
-    """A search that skips the cells beyond ``reach`` times a query's radius; see ``CellSearch``."""
-    return replace(exact_search(corpus, k, carry), reach=reach)
+    """A search that skips the cells beyond ``reach`` times a query's radius; see ``CellSearch``.
+
+    What it finds depends on the cells, so it uses them whatever the sizes of its two sides.
+    """
+    index = CellIndex.build(_searched(corpus, k, carry), k, scratch_folder(corpus.sparkSession))
+    return CellSearch(index, k, carry, reach=reach)
+
+
+def _searched(corpus: DataFrame, k: int, carry: Sequence[str]) -> DataFrame:
+    if k < 1:
+        raise ValueError("k must be positive")
+    return corpus.select("embedding", *lists.with_tie_break(carry))
 
 
 @dataclass(frozen=True)
@@ -54,11 +70,7 @@ class _SearchBySize:
     k: int
     carry: tuple[str, ...]
     decimals: int | None
-    reach: float = 1.0
-
-    def __post_init__(self) -> None:
-        if self.k < 1 or self.reach <= 0:
-            raise ValueError("k and reach must be positive")
+    cells_folder: str | None
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         if self._small_corpus:
@@ -78,15 +90,19 @@ class _SearchBySize:
 
     @cached_property
     def _cells(self) -> CellSearch:
-        index = CellIndex.build(self.corpus, self.k, scratch_folder(self.corpus.sparkSession))
-        return CellSearch(index, self.k, self.carry, self.decimals, self.reach)
+        folder = self.cells_folder or scratch_folder(self.corpus.sparkSession)
+        try:
+            index = CellIndex.newest(self.corpus.sparkSession, folder)
+        except LookupError:
+            index = CellIndex.build(self.corpus, self.k, f"{folder}/{time.time_ns()}")
+        return CellSearch(index, self.k, self.carry, self.decimals)
 
     def _at_the_queries(self, queries: DataFrame) -> DataFrame:
-        shared, arguments, reach = self._small_corpus, (self.k, self.carry, self.decimals), self.reach
+        shared, arguments = self._small_corpus, (self.k, self.carry, self.decimals)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             points, pivots = shared.value
-            return Block(points, *arguments, pivots, reach).search(map(copies.fold_copies, batches))
+            return Block(points, *arguments, pivots).search(map(copies.fold_copies, batches))
 
         # A query is small but costly, so partitions sized by bytes would leave cores idle.
         cores = queries.sparkSession.sparkContext.defaultParallelism

@@ -70,9 +70,11 @@ def approx_knn_self_join(
     return ranked_neighbors(approximate_search(index, k, reach), index)
 
 
-def relative_search(index: DataFrame, k: int = QUERY_NEIGHBORS, decimals: int | None = None) -> Search:
+def relative_search(
+    index: DataFrame, k: int = QUERY_NEIGHBORS, decimals: int | None = None, cells_folder: str | None = None
+) -> Search:
     """An exact search for ``related_samples``, to be prepared once and used for many batches."""
-    return exact_search(with_label_key(index), k, _CARRIED, decimals)
+    return exact_search(with_label_key(index), k, _CARRIED, decimals, cells_folder)
 
 
 def save_relative_cells(index: DataFrame, path: str, k: int = QUERY_NEIGHBORS) -> CellIndex:

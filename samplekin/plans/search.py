@@ -6,6 +6,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from samplekin import files
 from samplekin.model import Model
 from samplekin.operators import graphs, relationships, requests, scoring
 from samplekin.operators.graphs import Graphs
@@ -26,7 +27,7 @@ def build_index(workspace: Workspace, model: Model | None = None) -> DataFrame:
 
 
 def build_cells(workspace: Workspace, k: int = QUERY_NEIGHBORS) -> None:
-    """Divide the served index into cells for approximate searches, and save them in ``cells``."""
+    """Divide the served index into cells for later searches, and save them in ``cells``."""
     release = workspace.release()
     path = f"{_cells_folder(workspace, release, k)}/{time.time_ns()}"
     relationships.save_relative_cells(workspace.served_index(release), path, k)
@@ -38,14 +39,21 @@ def saved_search(workspace: Workspace, release: Release | None, k: int = QUERY_N
     return relationships.saved_relative_search(cells)
 
 
+def served_search(workspace: Workspace, release: Release | None, k: int = QUERY_NEIGHBORS) -> Search:
+    """The exact search of a release's index. Cells are built once, and shared with later runs."""
+    index = workspace.served_index(release)
+    # A table behind a connector can change unnoticed, so its cells are not kept for exact answers.
+    folder = _cells_folder(workspace, release, k) if release or index.inputFiles() else None
+    return relationships.relative_search(index, k, cells_folder=folder)
+
+
 def related_samples(
     workspace: Workspace, ids: DataFrame, k: int = QUERY_NEIGHBORS, approximate: bool = False
 ) -> DataFrame:
     """The relatives in the served index, with label names, of the samples in ``ids``."""
     release = workspace.release()
-    index = workspace.served_index(release)
-    search = saved_search(workspace, release, k) if approximate else relationships.relative_search(index, k)
-    related = relationships.related_samples(index, ids, search)
+    search = (saved_search if approximate else served_search)(workspace, release, k)
+    related = relationships.related_samples(workspace.served_index(release), ids, search)
     return relationships.name_labels(related, workspace.served_taxonomy(release))
 
 
@@ -65,6 +73,7 @@ def answer_requests(workspace: Workspace, offline: bool = False) -> DataFrame:
         workspace.served_index(release),
         workspace.served_taxonomy(release),
         None if offline else tables.read("sample_objects"),
+        served_search(workspace, release),
     )
 
 
@@ -99,7 +108,8 @@ def reports_to_relationships(
 
 def _cells_folder(workspace: Workspace, release: Release | None, k: int) -> str:
     """Named after the state of the index, so that cells of an earlier one are never searched."""
-    state = "input"
     if release:
         state = f"version_{release.model_version}_{workspace.indexes.revision(release.model_version)}"
+    else:
+        state = f"input_{files.fingerprint(workspace.spark, workspace.served_index(None).inputFiles())}"
     return f"{workspace.path('cells')}/{state}_k{k}"

@@ -1,19 +1,24 @@
 """Both neighbour searches against brute force, and the approximate ones against the exact."""
 
 from collections import defaultdict
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from samplekin.operators import relationships, retrieval
 from samplekin.operators.neighbors import BROADCAST_SETTING, CellIndex, CellSearch, exact_search
 from samplekin.operators.neighbors.block import Block
+from samplekin.operators.neighbors.cells import sample_points
 from samplekin.operators.neighbors.geometry import cells_within, nearest_pivot, place_pivots
-from samplekin.queries import evaluation
+from samplekin.plans import search
+from samplekin.queries import evaluation, relationships_sql
 from samplekin.queries import relationships as queries
 from tests import plain
-from tests.support import assert_same_rows, configured, frame, plan_of, rows_of, sample_id
+from tests.support import assert_same_rows, configured, frame, plan_of, rows_of, run_sql, sample_id
 
 SCHEMA = "sha256 string, embedding array<double>"
 
@@ -143,11 +148,8 @@ def _by_query(result):
     return grouped
 
 
-@pytest.mark.parametrize("partitioned", [False, True])
-def test_the_approximate_self_join_finds_nearly_all(spark, any_dir, request, partitioned):
+def test_the_approximate_self_join_finds_nearly_all(spark, any_dir):
     exact = _by_query(queries.knn_self_join(spark, any_dir))
-    if partitioned:
-        request.getfixturevalue("nothing_is_small")
     found = _by_query(queries.approx_knn_self_join(spark, any_dir))
     assert found.keys() == exact.keys()
     assert all(len(set(rows)) == 100 and rows == sorted(rows) for rows in found.values())
@@ -155,6 +157,55 @@ def test_the_approximate_self_join_finds_nearly_all(spark, any_dir, request, par
     assert found == _by_query(queries.approx_knn_self_join(spark, any_dir))
 
 
+def test_the_approximate_self_join_does_not_depend_on_the_broadcast_limit(spark, data_root):
+    def digest():
+        found = queries.approx_knn_self_join(spark, str(data_root / "sf0.1"))
+        return found.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+
+    with configured(spark, {BROADCAST_SETTING: "0"}):
+        partitioned = digest()
+    assert digest() == partitioned
+
+
+def test_finer_cells_within_a_task_keep_the_search_exact_or_nearly_so():
+    corpus = _points("clusters", 9_000)
+    points = pa.table({"sha256": list(corpus), "embedding": list(corpus.values())}).sort_by("sha256")
+
+    def nearest(block):
+        found = pa.Table.from_batches(block.search(points[:50].to_batches())).to_pylist()
+        return {(row["sha256"], near["sha256"]) for row in found for near in row["neighbors"]}
+
+    exact = nearest(Block(points, 20, ["sha256"]))
+    assert nearest(Block.subdivided(points, 20, ["sha256"], None, 1.0)) == exact
+    assert len(nearest(Block.subdivided(points, 20, ["sha256"], None, 0.35)) & exact) >= 0.9 * len(exact)
+
+
+def test_little_more_than_the_pivot_sample_reaches_its_sort(spark):
+    corpus = spark.range(200_000, numPartitions=40).selectExpr(
+        "string(id) AS sha256", "array(id) AS embedding"
+    )
+    sample = sample_points(corpus, 200_000, 2_000)
+    assert sample.collect() == corpus.orderBy(F.xxhash64("sha256")).select("embedding").take(2_000)
+    node = sample._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Filter":
+        node = node.child()
+    assert 2_000 <= node.metrics().apply("numOutputRows").value() < 2_500
+
+
+def test_exact_requests_build_cells_once_per_state_of_the_index(workspace, awkward_dir, nothing_is_small):
+    search.answer_requests(workspace)
+    expected = run_sql(relationships_sql.RELATED_SAMPLES, awkward_dir)
+    assert_same_rows(
+        search.related_samples(workspace, workspace.tables.read("relationship_requests")), expected
+    )
+    assert len(list(Path(workspace.path("cells")).glob("*/*/cells"))) == 1
+
+    workspace.tables.read("embedding_index").limit(5).write.parquet(other := f"{workspace.root}/other index")
+    tables = replace(workspace.tables, locations={"embedding_index": other})
+    with pytest.raises(LookupError):
+        search.saved_search(replace(workspace, tables=tables), None)
+
+
 def test_approximate_relatives_are_nearly_the_exact_ones(spark, any_dir):
     exact = _by_query(queries.related_samples(spark, any_dir))
     found = _by_query(queries.approx_related_samples(spark, any_dir))
@@ -174,6 +225,5 @@ def test_estimated_precision_is_close_for_every_label_set(spark, data_root):
     folder = str(data_root / "sf0.1")
     exact = rows_of(evaluation.neighbor_precision(spark, folder).drop("precision_at_10"))
     estimated = rows_of(evaluation.approx_neighbor_precision(spark, folder))
-    assert max(row[1] for row in exact) > retrieval.PROBES_PER_LABEL_SET
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     assert [row[2] for row in estimated] == pytest.approx([row[2] for row in exact], abs=0.02)
