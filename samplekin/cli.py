@@ -23,11 +23,13 @@ JOBS: dict[str, Callable] = {
     "build-feature-store": preprocessing.build_feature_store,
     "merge-updates": preprocessing.merge_updates,
     "compact-feature-log": preprocessing.compact_feature_log,
+    "export-features": preprocessing.export_features,
     "export-training-delta": preprocessing.export_training_delta,
     "prepare-model-input": learning.prepare_model_input,
     "train": learning.train_classifier,
     "retrain": learning.retrain_classifier,
     "cross-validate": learning.cross_validate,
+    "validate-retraining": learning.validate_retraining,
     "import-models": learning.import_models,
     "compare-models": learning.compare_model_versions,
     "build-index": search.build_index,
@@ -48,6 +50,14 @@ JOBS: dict[str, Callable] = {
     "serve": service.serve,
 }
 
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 # A job gets those of these options that it has a parameter for.
 _OPTIONS = {
     "service": {"choices": FEATURE_SERVICES},
@@ -57,6 +67,13 @@ _OPTIONS = {
     "adopt": {"action": argparse.BooleanOptionalAction, "help": "merge in the table sample_features"},
     "since": {"type": int, "help": "train on samples written after this epoch second"},
     "first_checkpoint": {"type": int, "help": "the checkpoint to use until one is stored"},
+    "destination": {"help": "the path, or catalog table, to write to"},
+    "to_format": {"help": "a Spark data source to write with, or 'table' for a catalog"},
+    "to_option": {
+        "action": "append", "type": _assignment, "metavar": "NAME=VALUE", "help": "a writer option"
+    },
+    "long": {"action": "store_true", "help": "a row per sample and service instead of one per sample"},
+    "append": {"action": "store_true", "help": "add to a destination that exists"},
     "folds": {"type": int},
     "sha256": {"nargs": "+", "help": "the samples to find relatives of"},
     "k": {"type": int, "help": "how many nearest samples to consider"},
@@ -136,10 +153,3 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
-
-
-def _assignment(text: str) -> tuple[str, str]:
-    name, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
-    return name, value

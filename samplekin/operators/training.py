@@ -43,13 +43,16 @@ def batched_samples(examples: DataFrame, settings: TrainingSettings = STANDARD_S
     return sampling.balanced_batches(members, settings.batch_size, by=["run"]).select("sha256").distinct()
 
 
-def held_out_logits(folded: DataFrame, label_count: int, folds: int, settings: TrainingSettings) -> DataFrame:
-    """Add to examples with a ``fold`` the ``logits`` of a model and scaler that never saw that fold.
+def held_out_logits(
+    folded: DataFrame, label_count: int, folds: int, settings: TrainingSettings, start: Model | None = None
+) -> DataFrame:
+    """Add to examples with a ``fold`` the ``logits`` of a model that was trained without that fold.
 
-    A fold with nothing to train on gives no rows.
+    Each is trained from ``start``, or from fresh weights and with a scaler of its own. A fold with
+    nothing to train on gives no rows.
     """
     starts = {
-        fold: Model.untrained(fold, scaler, label_count, settings.seed)
+        fold: start or Model.untrained(fold, scaler, label_count, settings.seed)
         for fold, scaler in fit_fold_scalers(folded, folds).items()
     }
     sides = sampling.training_sides(folded.select("sha256", "stratum", "fold"), folds)
@@ -66,9 +69,10 @@ def cross_validate(
     label_count: int,
     folds: int = sampling.FOLDS,
     settings: TrainingSettings = STANDARD_SETTINGS,
+    start: Model | None = None,
 ) -> DataFrame:
     """Per stratified fold: the sizes of both sides, and held-out ``loss`` and ``accuracy``."""
     folded = sampling.stratified_folds(examples, folds)
-    graded = metrics.grade(held_out_logits(folded, label_count, folds, settings))
+    graded = metrics.grade(held_out_logits(folded, label_count, folds, settings, start))
     quality = graded.groupBy("fold").agg(*metrics.quality()).drop("samples")
     return sampling.fold_sizes(folded, folds).join(quality, "fold", "left")

@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from samplekin.model import Model
-from samplekin.operators import metrics, model_input, scaling, training
+from samplekin.operators import metrics, model_input, scaling, scoring, training
 from samplekin.operators.deltas import new_since
-from samplekin.operators.sampling import FOLDS
+from samplekin.operators.sampling import FOLDS, stratified_folds
 from samplekin.operators.training import STANDARD_SETTINGS, TrainingSettings
 from samplekin.sources.model_store import model_versions, read_models
 from samplekin.sources.workspace import Workspace
@@ -60,6 +60,22 @@ def cross_validate(
     return workspace.save("evaluation", quality)
 
 
+def validate_retraining(
+    workspace: Workspace, since: int, folds: int = FOLDS, settings: TrainingSettings = STANDARD_SETTINGS
+) -> DataFrame:
+    """Estimate what retraining on the samples written after ``since`` gains on unseen ones.
+
+    Each fold is graded under the newest model as it is, and after training it further on the other
+    folds. The figures go to ``retraining_evaluation``, and no model is saved.
+    """
+    start, rows = workspace.newest_model(), examples(workspace, since)
+    after = training.cross_validate(rows, len(workspace.tables.taxonomy), folds, settings, start)
+    graded = metrics.grade(stratified_folds(rows, folds).withColumn("logits", scoring.logits(start)))
+    before = graded.groupBy("fold").agg(*metrics.quality())
+    before = before.selectExpr("fold", "loss AS loss_before", "accuracy AS accuracy_before")
+    return workspace.save("retraining_evaluation", after.join(before, "fold", "left"))
+
+
 def import_models(workspace: Workspace) -> DataFrame:
     """Save every version of ``model_tensors`` in ``models``, and give the newest one's tensors."""
     tensors = workspace.tables.read("model_tensors")

@@ -8,7 +8,7 @@ from samplekin.operators import deltas, features, reports, upserts
 from samplekin.schemas import FEATURE_SERVICES, TABLES
 from samplekin.session import materialize
 from samplekin.sources.markers import Marker
-from samplekin.sources.tables import Tables
+from samplekin.sources.tables import CATALOG_FORMAT, Tables
 from samplekin.sources.vocabulary import load_vocabularies
 from samplekin.sources.workspace import Workspace
 
@@ -76,6 +76,29 @@ def compact_feature_log(workspace: Workspace) -> DataFrame:
     return workspace.save("latest_features", latest)
 
 
+def export_features(
+    workspace: Workspace,
+    destination: str,
+    to_format: str = "parquet",
+    to_option: Sequence[tuple[str, str]] = (),
+    long: bool = False,
+    append: bool = False,
+) -> None:
+    """Write each current feature row once to a path or table that any Spark reader can open.
+
+    The rows are the wide ones, or with ``long`` the newest per sample and service in ``feature_log``.
+    The destination must not exist, unless rows are to be appended, as for a database that upserts.
+    """
+    rows = upserts.latest_service_features(
+        workspace.feature_log.read()
+    ) if long else workspace.current_features()
+    writer = rows.write.mode("append" if append else "errorifexists").options(**dict(to_option))
+    if to_format == CATALOG_FORMAT:
+        writer.saveAsTable(destination)
+    else:
+        writer.save(destination, to_format)
+
+
 def export_checkpoint(workspace: Workspace) -> Marker:
     """The last write time that ``export_training_delta`` has delivered."""
     return Marker(workspace.spark, workspace.path("export_checkpoint"), ["written_at"])

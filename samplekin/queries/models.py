@@ -103,6 +103,11 @@ def retraining_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.models.history(learning.retrain_classifier(workspace, LAST_TRAINED).version)
 
 
+def validate_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out loss and accuracy on the new samples, before and after the newest model is retrained."""
+    return learning.validate_retraining(Workspace.temporary(spark, data_dir), LAST_TRAINED)
+
+
 def refresh_model_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index that is published after the update log is merged and the model retrained."""
     workspace = Workspace.temporary(spark, data_dir)

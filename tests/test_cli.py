@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from samplekin import cli
 from tests.support import rows_of
@@ -36,3 +37,23 @@ def test_from_reports_to_relatives_step_by_step(run, workspace):
 def test_a_stream_job_catches_up_and_writes_where_it_is_told(run, tmp_path):
     run("training-feed", "--output", f"features={tmp_path}/elsewhere")
     assert list(tmp_path.glob("elsewhere/*/_SUCCESS"))
+
+
+def test_a_plain_reader_gets_each_exported_row_once(run, spark, workspace, tmp_path):
+    for _ in range(2):
+        workspace.features.upsert(workspace.tables.read("service_features"))
+    expected = rows_of(workspace.current_features())
+    assert len(expected) == len({row[0] for row in expected})
+    run(
+        "export-features",
+        "--destination",
+        f"{tmp_path}/out",
+        "--to-format",
+        "orc",
+        "--to-option",
+        "compression=zlib",
+    )
+    run("export-features", "--destination", "exported", "--to-format", "table")
+    assert rows_of(spark.read.orc(f"{tmp_path}/out")) == rows_of(spark.table("exported")) == expected
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("export-features", "--destination", f"{tmp_path}/out", "--long")
