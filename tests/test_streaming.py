@@ -79,6 +79,9 @@ def test_relationship_feed(workspace, awkward_dir):
     _run_with_a_replay(workspace, "relationship_requests", requests.relationship_feed)
     expected = run_sql(relationships_sql.ANSWER_RELATIONSHIP_REQUESTS, awkward_dir)
     assert_same_rows(requests.relationships(workspace).read().select(expected.column_names), expected)
+    outcomes = rows_of(run_sql(relationships_sql.LOOKUP_SAMPLES, awkward_dir))
+    refused = [(*row[:3], None) for row in outcomes if row[2] != "found"]
+    assert refused and rows_of(requests.unanswered(workspace).read()) == refused
 
 
 def test_streamed_relationship_answers_on_the_sample_tables(spark, data_dir):
