@@ -117,16 +117,13 @@ def from_tables(graphs: Graphs) -> GraphEntries:
 
 def resolve_links(graphs: GraphEntries) -> DataFrame:
     """The links between known nodes, with the name and distance of either end."""
-    ends = (
-        F.expr(
-            f"{pick}(struct(node_id {end}_id, node_name {end}_name, distance {end}_distance), is_target) {end}"
-        )
-        for pick, end in (("min_by", "source"), ("max_by", "target"))
-    )
+    end = "struct(node_id {0}_id, node_name {0}_name, distance {0}_distance)"
+    source = F.expr(f"min_by({end.format('source')}, is_target) AS source")
+    target = F.expr(f"max_by({end.format('target')}, is_target) AS target")
     return (
         graphs.entries.where("link_no IS NOT NULL")
         .groupBy("graph_id", "link_no")
-        .agg(*ends, F.expr("count(*) AS known_ends"))
+        .agg(source, target, F.expr("count(*) AS known_ends"))
         .where("known_ends = 2")
         .select("graph_id", "link_no", "source.*", "target.*")
     )
