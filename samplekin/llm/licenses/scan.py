@@ -6,7 +6,7 @@ All work stays within a row: there is no shuffle, and the scan also runs on a st
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import regex
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,8 @@ MIN_DICE = 0.8
 MAX_TEMPLATE_BIGRAMS = 500_000
 
 # Normalising keeps words and numbers, and drops the "version" or "v." before a number.
-_WORD = r"[\p{L}\p{N}]+"
+_WORD_CHAR = r"[\p{L}\p{N}]"
+_WORD = f"{_WORD_CHAR}+"
 _VERSION_MARK = r"v(?<!\p{L}v)(?:ersion|\.)?\s*(?=[0-9])"
 _BRITISH, _AMERICAN = "licence", "license"
 
@@ -73,10 +74,9 @@ def scan_licenses(
         return F.array_min(F.transform(F.filter(library, may_reach), compared))
 
     def has_anchor(passage: Column) -> Column:
-        mentions_one = F.exists(anchors, lambda anchor: passage.contains(anchor))
-        return mentions_one & (F.size(F.array_intersect(_words(passage), anchors)) > 0)
+        return passage.rlike(rf"(?<!{_WORD_CHAR})(?:{anchors})(?!{_WORD_CHAR})")
 
-    anchors = constant(sorted(_anchor_words(bigrams, least_share)), "array<string>")
+    anchors = _any_of(_anchor_words(bigrams, least_share))
     vocabulary = sorted({word for own in bigrams for pair in own for word in pair})
     text = F.col("text")
     passages = F.filter(_passages(text, vocabulary), has_anchor)
@@ -85,7 +85,7 @@ def scan_licenses(
     licenses = F.when(has_anchor(text), let(matches, _first_of_each)).otherwise(F.array())
 
     folded = F.replace(F.lower(text_or_empty()), F.lit(_BRITISH), F.lit(_AMERICAN))
-    work = expand(carry(docs, text=folded), record(licenses=licenses))
+    work = expand(carry(docs, text=F.regexp_replace(folded, _VERSION_MARK, " ")), record(licenses=licenses))
     best = F.get("licenses", 0)
     return restore(work, "licenses", license=best.license, category=best.category, dice=best.dice)
 
@@ -105,7 +105,7 @@ def _passages(text: Column, vocabulary: list[str]) -> Column:
 
 
 def _words(passage: Column) -> Column:
-    return F.regexp_extract_all(F.regexp_replace(passage, _VERSION_MARK, " "), F.lit(_WORD), 0)
+    return F.regexp_extract_all(passage, F.lit(_WORD), 0)
 
 
 def _bigrams(passage: Column) -> Column:
@@ -130,6 +130,12 @@ def _anchor_words(templates: Sequence[set[tuple[str, str]]], least_share: float)
     return anchors
 
 
+def _any_of(words: set[str]) -> str:
+    """A pattern for any of the words. Grouped by initial, few of them are tried at each place."""
+    by_initial = groupby(sorted(words), key=lambda word: word[0])
+    return "|".join(f"{initial}(?:{'|'.join(word[1:] for word in own)})" for initial, own in by_initial)
+
+
 def _first_of_each(matches: Column) -> Column:
     def first(license: Column) -> Column:
         return F.get(matches, (F.array_position(matches.license, license) - 1).cast("int")).dropFields("rank")
