@@ -13,8 +13,8 @@ from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, prose, with_
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
-    return read_vocabulary()
+def vocabulary(tokenizer_dir):
+    return read_vocabulary(tokenizer_dir)
 
 
 @pytest.fixture(scope="module")
