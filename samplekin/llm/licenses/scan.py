@@ -30,6 +30,8 @@ _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_END = r"[.!?]\s|\n"
 _TEMPLATES = "array<struct<license: string, category: string, bigrams: array<string>>>"
 _ROUNDING = 1e-9
+# Shorter words are too common to rule much out.
+_SHORTEST_ANCHOR_WORD = 6
 
 
 def scan_licenses(
@@ -76,7 +78,7 @@ def scan_licenses(
     def has_anchor(passage: Column) -> Column:
         return passage.rlike(rf"(?<!{_WORD_CHAR})(?:{anchors})(?!{_WORD_CHAR})")
 
-    anchors = _any_of(_anchor_words(bigrams, least_share))
+    anchors = _any_of(_anchors(bigrams, least_share))
     vocabulary = sorted({word for own in bigrams for pair in own for word in pair})
     text = F.col("text")
     passages = F.filter(_passages(text, vocabulary), has_anchor)
@@ -119,21 +121,24 @@ def _template_bigrams(text: str) -> set[tuple[str, str]]:
     return set(pairwise(regex.findall(_WORD, regex.sub(_VERSION_MARK, " ", folded))))
 
 
-def _anchor_words(templates: Sequence[set[tuple[str, str]]], least_share: float) -> set[str]:
-    """Long words of which every match has one: without them, too few of a template's bigrams are left."""
+def _anchors(templates: Sequence[set[tuple[str, str]]], least_share: float) -> set[str]:
+    """Long words or bigrams of which every match has one: without them, too little of a template is left."""
     anchors: set[str] = set()
     for bigrams in sorted(templates, key=len):
-        while len(
-            free := [pair for pair in bigrams if anchors.isdisjoint(pair)]
-        ) >= least_share * len(bigrams):
-            anchors.add(max((word for pair in free for word in pair), key=lambda word: (len(word), word)))
+        while True:
+            free = [pair for pair in bigrams if anchors.isdisjoint([*pair, " ".join(pair)])]
+            if len(free) < least_share * len(bigrams):
+                break
+            length, word, pair = max((len(word), word, pair) for pair in free for word in pair)
+            anchors.add(word if length >= _SHORTEST_ANCHOR_WORD else " ".join(pair))
     return anchors
 
 
-def _any_of(words: set[str]) -> str:
-    """A pattern for any of the words. Grouped by initial, few of them are tried at each place."""
-    by_initial = groupby(sorted(words), key=lambda word: word[0])
-    return "|".join(f"{initial}(?:{'|'.join(word[1:] for word in own)})" for initial, own in by_initial)
+def _any_of(phrases: set[str]) -> str:
+    """A pattern for any of the phrases. Grouped by initial, few of them are tried at each place."""
+    by_initial = groupby(sorted(phrases), key=lambda phrase: phrase[0])
+    groups = (f"{initial}(?:{'|'.join(phrase[1:] for phrase in own)})" for initial, own in by_initial)
+    return "|".join(groups).replace(" ", r"[^\p{L}\p{N}]++")
 
 
 def _first_of_each(matches: Column) -> Column:
