@@ -59,7 +59,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
         "array<struct<shard: int, first_slot: long, task: int>>",
     )
     placed = records.withColumn("range", _range_of(splitters)).withColumn("place", F.get(layout, "range"))
-    placed = placed.select(*records.columns, "range", "place.*").repartitionById(tasks, "task")
+    placed = placed.select("*", "place.*").drop("place").repartitionById(tasks, "task")
     in_range = F.row_number().over(Window.partitionBy("task", "range").orderBy("key", "tie"))
     return restore(placed, "size", "shard", slot=F.col("first_slot") + in_range - 1)
 
