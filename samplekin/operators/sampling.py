@@ -37,12 +37,23 @@ def class_counts(samples: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 
 def stratified_folds(samples: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Add ``fold``: each stratum in id order, cut into runs of which the first are the longer."""
+    """Add ``fold``: each stratum in id order, cut into runs of which the first are the longer.
+
+    Only the ids are sorted, to find where each run begins. The rows themselves stay where they are.
+    """
     short = f"(group_size div {folds})"
     longer = f"(group_size % {folds})"
     fold = f"if(pos < {longer} * ({short} + 1), pos div ({short} + 1), (pos - {longer}) div {short})"
-    numbered = number_rows(samples, ["sha256"], within=["stratum"])
-    return numbered.selectExpr(*samples.columns, f"int({fold}) AS fold")
+    cuts = (
+        number_rows(samples.select("stratum", "sha256"), ["sha256"], within=["stratum"])
+        .groupBy("stratum", F.expr(f"{fold} AS fold"))
+        .agg(F.expr("min(sha256) AS first_id"))
+        .groupBy("stratum")
+        .agg(F.expr("collect_list(first_id) AS _first_ids"))
+    )
+    return samples.join(hint_by_count(materialize(cuts)), "stratum", "left").selectExpr(
+        *samples.columns, "size(filter(_first_ids, first_id -> first_id <= sha256)) - 1 AS fold"
+    )
 
 
 def training_sides(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
