@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from samplekin.operators import deltas, features, reports, upserts
+from samplekin.operators import deltas, features, reports, rules, upserts
 from samplekin.schemas import FEATURE_SERVICES, TABLES
 from samplekin.session import materialize
 from samplekin.sources.markers import Marker
@@ -40,6 +40,14 @@ def stage_reports(workspace: Workspace, services: Sequence[str] = FEATURE_SERVIC
     return workspace.staging.read(services)
 
 
+def rate_rules(workspace: Workspace) -> DataFrame:
+    """Write each signature rule's precision and recall for the families it hits to ``rule_families``."""
+    read, taxonomy = workspace.tables.read, workspace.tables.taxonomy
+    scanned = rules.scanned_samples(read("service_catalog"), read("sample_objects"), taxonomy)
+    matched = rules.sample_rules(read("service_results"))
+    return workspace.save("rule_families", rules.rule_families(matched, scanned))
+
+
 def preprocess(workspace: Workspace, service: str, written_at: int) -> DataFrame:
     """Stage one service's reports, log their features and upsert them into the wide table.
 
@@ -89,9 +97,10 @@ def export_features(
     The rows are the wide ones, or with ``long`` the newest per sample and service in ``feature_log``.
     The destination must not exist, unless rows are to be appended, as for a database that upserts.
     """
-    rows = upserts.latest_service_features(
-        workspace.feature_log.read()
-    ) if long else workspace.current_features()
+    if long:
+        rows = upserts.latest_service_features(workspace.feature_log.read())
+    else:
+        rows = workspace.current_features()
     writer = rows.write.mode("append" if append else "errorifexists").options(**dict(to_option))
     if to_format == CATALOG_FORMAT:
         writer.saveAsTable(destination)

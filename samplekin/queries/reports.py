@@ -43,6 +43,11 @@ def yara_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.yara_matches(read("service_catalog"), read("service_results"))
 
 
+def yara_rule_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The families that each signature rule points to, with its precision and recall for each."""
+    return preprocessing.rate_rules(Workspace.temporary(spark, data_dir))
+
+
 def load_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of every API call and opcode."""
     return vocabulary.token_ids(Tables(spark, data_dir).read("vocab_lines"))
