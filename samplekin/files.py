@@ -52,6 +52,15 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(path)
 
 
+def move_into(spark: SparkSession, file: str, folder: str) -> None:
+    """Move a file into a folder, which is made if need be. Nothing there is replaced."""
+    system, source = _locate(spark, file)
+    _, target = _locate(spark, f"{folder}/{source.getName()}")
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"could not move {file} into {folder}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -26,6 +26,13 @@ def widen(updates: DataFrame) -> DataFrame:
     return without_stamps(merge(stamp_updates(updates)))
 
 
+def lengthen(samples: DataFrame) -> DataFrame:
+    """Each wide row as a long row per service, null blocks included."""
+    blocks = (f"struct('{b.service}', CAST({b.column} AS array<double>) AS col2)" for b in BLOCKS)
+    by_service = f"inline(array({', '.join(blocks)})) AS (service_name, features)"
+    return samples.selectExpr("sha256", by_service, "labels", "written_at")
+
+
 def stamp_samples(samples: DataFrame) -> DataFrame:
     """Wide rows with every value stamped at the row's ``written_at``."""
     stamps = (f"written_at AS {name}_at" for name in _VALUES)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samplekin.operators import deltas, model_input, scaling
-from samplekin.plans import learning, preprocessing
+from samplekin.operators import deltas, model_input, scaling, upserts
+from samplekin.plans import learning, preprocessing, publishing
 from samplekin.queries import LAST_TRAINED, RUN_TIME
 from samplekin.schemas import BLOCK_COLUMNS
 from samplekin.sources.model_store import newest_model
@@ -26,6 +26,17 @@ def latest_service_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocessing.compact_feature_log(Workspace.temporary(spark, data_dir))
 
 
+def publish_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain reader finds in both published tables after the update log is delivered twice."""
+    workspace = Workspace.temporary(spark, data_dir)
+    long_to, wide_to = workspace.path("long"), workspace.path("wide")
+    publishing.publish_features(workspace, long_to, wide_to)
+    publishing.publish_features(workspace, long_to, wide_to, adopt=False)
+    long = spark.read.parquet(long_to).selectExpr("'long' AS destination", "*")
+    wide = upserts.lengthen(spark.read.parquet(wide_to)).selectExpr("'wide' AS destination", "*")
+    return long.unionByName(wide)
+
+
 def export_training_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide rows written since the last training, with the checkpoint that follows them."""
     workspace = Workspace.temporary(spark, data_dir)

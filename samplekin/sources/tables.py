@@ -13,8 +13,7 @@ from samplekin.taxonomy import STANDARD_TAXONOMY, Taxonomy
 
 CATALOG_FORMAT = "table"
 BUILT_IN = "built-in"
-
-_FILE_FORMATS = {"parquet", "orc", "json", "avro"}
+FILE_FORMATS = {"parquet", "orc", "json", "avro"}
 
 
 def scan_table(
@@ -30,7 +29,7 @@ def scan_table(
     catalog, which is how a database behind a connector is reached.
     """
     reader = spark.read.options(**(options or {}))
-    if format in _FILE_FORMATS:
+    if format in FILE_FORMATS:
         return reader.format(format).schema(schema).load(location)
     table = reader.table(location) if format == CATALOG_FORMAT else reader.load(location, format)
     return table.select([table[f.name].cast(f.dataType) for f in StructType.fromDDL(schema)])
@@ -61,7 +60,7 @@ class Tables:
         """Whether the table is there. A data source that cannot be asked is taken to have it."""
         if self.format == CATALOG_FORMAT:
             return self.spark.catalog.tableExists(self.location(name))
-        return self.format not in _FILE_FORMATS or files.exists(self.spark, self.location(name))
+        return self.format not in FILE_FORMATS or files.exists(self.spark, self.location(name))
 
     def read(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.location(name), TABLES[name], self.format, self.options)
@@ -81,7 +80,7 @@ class Tables:
         location = self.location(name).rstrip("/")
         if self.format == CATALOG_FORMAT:
             return reader.table(location).to(StructType.fromDDL(TABLES[name]))
-        if self.format not in _FILE_FORMATS:
+        if self.format not in FILE_FORMATS:
             return reader.load(location, self.format).to(StructType.fromDDL(TABLES[name]))
         if files.is_file(self.spark, location):
             # The file source refuses a lone file, but accepts a pattern that matches just that file.
