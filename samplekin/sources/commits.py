@@ -8,7 +8,7 @@ have one writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,14 @@ CHANGES = "changes"
 REWRITE_SHARE = 0.25
 
 _FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<name>[\w+-]+)-[0-9a-f]{8})/_SUCCESS")
+_BATCH = re.compile(r"batch-(?P<number>\d+)-of-(?P<stream>.+)")
+# Holds a stream's batches up to this number that no earlier pack holds, and so supersedes them.
+_PACK = re.compile(r"through-(?P<number>\d+)-of-(?P<stream>.+)")
+
+
+def batch_name(stream: str, number: int) -> str:
+    """The name to write a stream's batch under, so that ``pack_batches`` recognises it."""
+    return f"batch-{number}-of-{stream}"
 
 
 @dataclass(frozen=True, order=True)
@@ -74,8 +82,26 @@ class CommitFolder:
             elif commit.name == CHANGES:
                 newest = {name: kept for name, kept in newest.items() if name.startswith(WHOLE)}
             newest[commit.name] = commit
+        packed = {stream: max(packs) for stream, packs in _by_stream(newest.values(), _PACK).items()}
+        for stream, batches in _by_stream(newest.values(), _BATCH).items():
+            for number, commit in batches.items():
+                if number <= packed.get(stream, -1):
+                    del newest[commit.name]
         return sorted(newest.values())
 
+    def pack_batches(self) -> None:
+        """Join each stream's loose batches into one write, so that readers open few folders.
+
+        A stream may yet replay its last batch, so that one stays loose and the stream may keep running.
+        """
+        last = {stream: max(batches) for stream, batches in _by_stream(self.live(), _BATCH).items()}
+        # A listing can miss a batch that ends meanwhile. The second has all before the first one's last.
+        for stream, batches in _by_stream(self.live(), _BATCH).items():
+            settled = sorted(number for number in batches if number < last.get(stream, 0))
+            if len(settled) > 1:
+                rows = self.read([batches[number] for number in settled])
+                self.append(rows.hint("rebalance"), f"through-{settled[-1]}-of-{stream}")
+
     def changes(self) -> list[Commit]:
         """The writes in force since the last whole one."""
         return [commit for commit in self.live() if not commit.name.startswith(WHOLE)]
@@ -107,3 +133,11 @@ class CommitFolder:
     def _finished(self) -> list[Commit]:
         matches = map(_FOLDER.fullmatch, files.glob(self.spark, self.root, "*/_SUCCESS"))
         return sorted(Commit(int(m["number"]), m["name"], m["path"]) for m in matches if m)
+
+
+def _by_stream(commits: Iterable[Commit], kind: re.Pattern) -> dict[str, dict[int, Commit]]:
+    streams: dict[str, dict[int, Commit]] = {}
+    for commit in commits:
+        if named := kind.fullmatch(commit.name):
+            streams.setdefault(named["stream"], {})[int(named["number"])] = commit
+    return streams
