@@ -1,8 +1,10 @@
 """Training, retraining and cross-validating the classifier."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from samplekin.model import Model
 from samplekin.operators import metrics, sampling, scoring
@@ -21,20 +23,28 @@ def training_examples(samples: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 
 def train(
-    examples: DataFrame, label_count: int, version: int, settings: TrainingSettings = STANDARD_SETTINGS
+    examples: DataFrame,
+    label_count: int,
+    version: int,
+    settings: TrainingSettings = STANDARD_SETTINGS,
+    log_folder: str | None = None,
 ) -> Model:
-    """Fit a scaler and train a model from fresh weights."""
+    """Fit a scaler and train a model from fresh weights, as ``retrain`` does from given ones."""
     start = Model.untrained(version, to_scaler(fit_minmax(examples)), label_count, settings.seed)
-    return retrain(examples, start, version, settings)
+    return retrain(examples, start, version, settings, log_folder)
 
 
 def retrain(
-    examples: DataFrame, model: Model, version: int, settings: TrainingSettings = STANDARD_SETTINGS
+    examples: DataFrame,
+    model: Model,
+    version: int,
+    settings: TrainingSettings = STANDARD_SETTINGS,
+    log_folder: str | None = None,
 ) -> Model:
-    """Train all layers further, keeping the model's scaler."""
+    """Train all layers further, keeping the model's scaler. Each batch's figures go to ``log_folder``."""
     members = examples.selectExpr("0 AS run", "sha256", "stratum")
     start = replace(model, version=version, history=())
-    return train_side_by_side(examples, members, {0: start}, settings)[0]
+    return train_side_by_side(examples, members, {0: start}, settings, log_folder)[0]
 
 
 def batched_samples(examples: DataFrame, settings: TrainingSettings = STANDARD_SETTINGS) -> DataFrame:
@@ -43,22 +53,15 @@ def batched_samples(examples: DataFrame, settings: TrainingSettings = STANDARD_S
     return sampling.balanced_batches(members, settings.batch_size, by=["run"]).select("sha256").distinct()
 
 
-def held_out_logits(
-    folded: DataFrame, label_count: int, folds: int, settings: TrainingSettings, start: Model | None = None
-) -> DataFrame:
+def held_out_logits(folded: DataFrame, starts: Mapping[int, Model], settings: TrainingSettings) -> DataFrame:
     """Add to examples with a ``fold`` the ``logits`` of a model that was trained without that fold.
 
-    Each is trained from ``start``, or from fresh weights and with a scaler of its own. A fold with
-    nothing to train on gives no rows.
+    ``starts`` has each fold's initial model. A fold without one gives no rows.
     """
-    starts = {
-        fold: start or Model.untrained(fold, scaler, label_count, settings.seed)
-        for fold, scaler in fit_fold_scalers(folded, folds).items()
-    }
-    sides = sampling.training_sides(folded.select("sha256", "stratum", "fold"), folds)
-    models = train_side_by_side(folded, sides.withColumnRenamed("held_out_fold", "run"), starts, settings)
+    sides = sampling.training_sides(folded.select("sha256", "stratum", "fold"), max(starts, default=0) + 1)
+    members = sides.withColumnRenamed("held_out_fold", "run").where(F.col("run").isin(list(starts)))
     scored = folded.limit(0).selectExpr("*", "CAST(NULL AS array<double>) AS logits")
-    for fold, model in models.items():
+    for fold, model in train_side_by_side(folded, members, starts, settings).items():
         held_out = folded.where(f"fold = {fold}")
         scored = scored.unionByName(held_out.withColumn("logits", scoring.logits(model)))
     return scored
@@ -69,10 +72,40 @@ def cross_validate(
     label_count: int,
     folds: int = sampling.FOLDS,
     settings: TrainingSettings = STANDARD_SETTINGS,
-    start: Model | None = None,
 ) -> DataFrame:
-    """Per stratified fold: the sizes of both sides, and held-out ``loss`` and ``accuracy``."""
+    """Per stratified fold: the sizes of both sides, and held-out ``loss`` and ``accuracy``.
+
+    Each model has fresh weights and a scaler of its own. A fold with an empty side has null figures.
+    """
     folded = sampling.stratified_folds(examples, folds)
-    graded = metrics.grade(held_out_logits(folded, label_count, folds, settings, start))
-    quality = graded.groupBy("fold").agg(*metrics.quality()).drop("samples")
+    starts = {
+        fold: Model.untrained(fold, scaler, label_count, settings.seed)
+        for fold, scaler in fit_fold_scalers(folded, folds).items()
+    }
+    quality = _fold_quality(held_out_logits(folded, starts, settings))
     return sampling.fold_sizes(folded, folds).join(quality, "fold", "left")
+
+
+def cross_validate_retraining(
+    examples: DataFrame,
+    model: Model,
+    folds: int = sampling.FOLDS,
+    settings: TrainingSettings = STANDARD_SETTINGS,
+) -> DataFrame:
+    """Per stratified fold: its sizes, and its loss and accuracy before and after retraining on the others.
+
+    Every fold starts from ``model`` and keeps its scaler. An empty fold has null figures. Where the
+    other folds do not fill one batch, nothing is trained and the figures stay as they were.
+    """
+    folded = sampling.stratified_folds(examples, folds)
+    before = _fold_quality(folded.withColumn("logits", scoring.logits(model)), "_before")
+    after = _fold_quality(held_out_logits(folded, dict.fromkeys(range(folds), model), settings), "_after")
+    both = sampling.fold_sizes(folded, folds).join(before, "fold", "left").join(after, "fold", "left")
+    # Two means of the same losses may differ in their last bits.
+    untrained = f"train_rows < {settings.batch_size}"
+    return both.withColumn("loss_after", F.expr(f"if({untrained}, loss_before, loss_after)"))
+
+
+def _fold_quality(scored: DataFrame, suffix: str = "") -> DataFrame:
+    quality = metrics.grade(scored).groupBy("fold").agg(*metrics.quality())
+    return quality.selectExpr("fold", f"loss AS loss{suffix}", f"accuracy AS accuracy{suffix}")

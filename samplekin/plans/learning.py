@@ -5,10 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from samplekin.model import Model
-from samplekin.operators import metrics, model_input, scaling, scoring, training
+from samplekin.operators import metrics, model_input, scaling, training
 from samplekin.operators.deltas import new_since
-from samplekin.operators.sampling import FOLDS, stratified_folds
+from samplekin.operators.mixing import BATCH_LOG
+from samplekin.operators.sampling import FOLDS
 from samplekin.operators.training import STANDARD_SETTINGS, TrainingSettings
+from samplekin.session import scratch_folder
 from samplekin.sources.model_store import model_versions, read_models
 from samplekin.sources.workspace import Workspace
 
@@ -30,12 +32,17 @@ def prepare_model_input(workspace: Workspace) -> DataFrame:
     return workspace.save("model_input", model_input.apply_minmax(rows, scaler))
 
 
-def train_classifier(workspace: Workspace, settings: TrainingSettings = STANDARD_SETTINGS) -> Model:
-    """Train from fresh weights on all labelled samples, and save the next version in ``models``."""
-    taxonomy, store = workspace.tables.taxonomy, workspace.models
-    model = training.train(examples(workspace), len(taxonomy), store.next_version(), settings)
-    store.save(model, taxonomy)
-    return store.load(model.version)
+def train_classifier(
+    workspace: Workspace, settings: TrainingSettings = STANDARD_SETTINGS, log_batches: bool = False
+) -> Model:
+    """Train from fresh weights on all labelled samples, and save the next version in ``models``.
+
+    With ``log_batches``, every batch is measured after its step and the figures are saved as well.
+    """
+    label_count, version = len(workspace.tables.taxonomy), workspace.models.next_version()
+    log_folder = scratch_folder(workspace.spark) if log_batches else None
+    model = training.train(examples(workspace), label_count, version, settings, log_folder)
+    return _save(workspace, model, log_folder)
 
 
 def retrain_classifier(
@@ -43,13 +50,14 @@ def retrain_classifier(
     since: int,
     settings: TrainingSettings = STANDARD_SETTINGS,
     start: Model | None = None,
+    log_batches: bool = False,
 ) -> Model:
     """Train the newest model further on the samples written after ``since``, as the next version."""
-    start, store = start or workspace.newest_model(), workspace.models
-    version = store.next_version(after=start.version)
-    model = training.retrain(examples(workspace, since), start, version, settings)
-    store.save(model, workspace.tables.taxonomy)
-    return store.load(version)
+    start = start or workspace.newest_model()
+    version = workspace.models.next_version(after=start.version)
+    log_folder = scratch_folder(workspace.spark) if log_batches else None
+    model = training.retrain(examples(workspace, since), start, version, settings, log_folder)
+    return _save(workspace, model, log_folder)
 
 
 def cross_validate(
@@ -68,12 +76,9 @@ def validate_retraining(
     Each fold is graded under the newest model as it is, and after training it further on the other
     folds. The figures go to ``retraining_evaluation``, and no model is saved.
     """
-    start, rows = workspace.newest_model(), examples(workspace, since)
-    after = training.cross_validate(rows, len(workspace.tables.taxonomy), folds, settings, start)
-    graded = metrics.grade(stratified_folds(rows, folds).withColumn("logits", scoring.logits(start)))
-    before = graded.groupBy("fold").agg(*metrics.quality())
-    before = before.selectExpr("fold", "loss AS loss_before", "accuracy AS accuracy_before")
-    return workspace.save("retraining_evaluation", after.join(before, "fold", "left"))
+    rows, model = examples(workspace, since), workspace.newest_model()
+    quality = training.cross_validate_retraining(rows, model, folds, settings)
+    return workspace.save("retraining_evaluation", quality)
 
 
 def import_models(workspace: Workspace) -> DataFrame:
@@ -93,3 +98,11 @@ def compare_model_versions(workspace: Workspace, models_at_once: int = MODELS_AT
         models = read_models(tensors, versions[max(start - 1, 0) : start + models_at_once])
         comparisons.append(metrics.compare_models(rows, models).where(f"model_version >= {versions[start]}"))
     return reduce(DataFrame.unionByName, comparisons)
+
+
+def _save(workspace: Workspace, model: Model, log_folder: str | None) -> Model:
+    batch_log = None
+    if log_folder:
+        batch_log = workspace.spark.read.schema(BATCH_LOG).parquet(log_folder).drop("run")
+    workspace.models.save(model, workspace.tables.taxonomy, batch_log)
+    return workspace.models.load(model.version)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 from samplekin import files
 from samplekin.model import Model
-from samplekin.operators import graphs, relationships, requests, scoring
+from samplekin.operators import graphs, relationships, requests, retrieval, scoring
 from samplekin.operators.graphs import Graphs
 from samplekin.operators.neighbors import CellIndex, Search
-from samplekin.operators.relationships import FRESH_LOGIT_DECIMALS, QUERY_NEIGHBORS
+from samplekin.operators.relationships import FRESH_LOGIT_DECIMALS, QUERY_NEIGHBORS, SELF_JOIN_NEIGHBORS
 from samplekin.plans.preprocessing import report_features
+from samplekin.sources.model_store import model_versions, read_models
 from samplekin.sources.workspace import Release, Workspace
 
 GRAPH_DOCUMENTS = f"graph_id bigint, query_sha256 string, {graphs.DOCUMENT_FIELDS}"
@@ -26,6 +27,31 @@ def build_index(workspace: Workspace, model: Model | None = None) -> DataFrame:
     return workspace.indexes.load(model.version)
 
 
+def compare_index_versions(
+    workspace: Workspace,
+    old_version: int | None = None,
+    new_version: int | None = None,
+    k: int = SELF_JOIN_NEIGHBORS,
+) -> DataFrame:
+    """Show how each sample's nearest change from one model to another, in ``index_comparison``.
+
+    By default the newest version is compared with the one before it. Each embeds the current samples
+    with its own weights and scaler, and no saved index is changed.
+    """
+    tensors = workspace.current_tensors()
+    versions = model_versions(tensors)
+    if new_version is None:
+        new_version = max(versions, default=None)
+    if old_version is None:
+        old_version = max((version for version in versions if version < new_version), default=None)
+    if old_version not in versions or new_version not in versions:
+        raise LookupError(f"cannot compare versions {old_version} and {new_version} among {versions}")
+    samples, taxonomy = workspace.current_features(spread=True), workspace.tables.taxonomy
+    models = read_models(tensors, [old_version, new_version])
+    old, new = (scoring.build_index(samples, model, taxonomy) for model in models)
+    return workspace.save("index_comparison", retrieval.compare_indexes(old, new, k, FRESH_LOGIT_DECIMALS))
+
+
 def build_cells(workspace: Workspace, k: int = QUERY_NEIGHBORS) -> None:
     """Divide the served index into cells for later searches, and save them in ``cells``."""
     release = workspace.release()

@@ -64,6 +64,11 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.compare_model_versions(Workspace.temporary(spark, data_dir))
 
 
+def compare_index_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sample's 100 nearest change from the previous model's index to the newest one's."""
+    return search.compare_index_versions(Workspace.temporary(spark, data_dir))
+
+
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a model trained from scratch makes of its own training samples."""
     workspace = Workspace.temporary(spark, data_dir)
@@ -75,6 +80,12 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss and accuracy of every batch right after its step, as saved with a model trained from scratch."""
+    workspace = Workspace.temporary(spark, data_dir)
+    return workspace.models.batch_log(learning.train_classifier(workspace, log_batches=True).version)
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out loss and accuracy of three models, each trained without one stratified fold."""
     return learning.cross_validate(Workspace.temporary(spark, data_dir))
@@ -103,11 +114,22 @@ def retraining_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.models.history(learning.retrain_classifier(workspace, LAST_TRAINED).version)
 
 
-def validate_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out loss and accuracy on the new samples, before and after the newest model is retrained."""
     return learning.validate_retraining(Workspace.temporary(spark, data_dir), LAST_TRAINED)
 
 
+def validate_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``cross_validate_retraining`` in the columns of ``cross_validate``, to weigh one against the other."""
+    return cross_validate_retraining(spark, data_dir).selectExpr(
+        "* EXCEPT (loss_before, accuracy_before, loss_after, accuracy_after)",
+        "loss_after AS loss",
+        "accuracy_after AS accuracy",
+        "loss_before",
+        "accuracy_before",
+    )
+
+
 def refresh_model_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index that is published after the update log is merged and the model retrained."""
     workspace = Workspace.temporary(spark, data_dir)

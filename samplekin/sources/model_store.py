@@ -1,6 +1,7 @@
 """Saved models, one folder per version."""
 
 import re
+import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -24,7 +25,9 @@ SAVED_MODEL = f"""
     model_version bigint,
     tensors array<struct<tensor: string, shape: array<int>, weights: array<double>>>,
     taxonomy {_TAXONOMY},
-    history {_HISTORY}"""
+    history {_HISTORY},
+    batch_log string"""
+_BATCH_LOG = "epoch int, batch_no bigint, loss double, accuracy double"
 
 
 def model_versions(tensors: DataFrame) -> list[int]:
@@ -54,10 +57,14 @@ def _known(tensors: DataFrame) -> DataFrame:
 
 
 class ModelStore:
-    """Weights, scaler, taxonomy and training history are one row, so a save is all or nothing."""
+    """Weights, scaler, taxonomy and training history are one row, so a save is all or nothing.
+
+    A batch log grows with the data. It is a table of its own, written first and named in that row.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = CommitFolder(spark, path, SAVED_MODEL)
+        self._batch_logs = CommitFolder(spark, f"{path}/batch_logs", _BATCH_LOG)
 
     def versions(self) -> list[int]:
         """The completely saved versions, ascending."""
@@ -67,13 +74,15 @@ class ModelStore:
         """A version above ``after`` and above every saved one."""
         return max([after, *self.versions()]) + 1
 
-    def save(self, model: Model, taxonomy: Taxonomy) -> None:
+    def save(self, model: Model, taxonomy: Taxonomy, batch_log: DataFrame | None = None) -> None:
         """Save a model under its version. Other versions are untouched."""
+        log_name = None if batch_log is None else self._batch_logs.write(batch_log, uuid.uuid4().hex).name
         record = {
             "model_version": model.version,
             "tensors": model.to_tensors(),
             "taxonomy": vars(taxonomy),
             "history": [epoch._asdict() for epoch in model.history],
+            "batch_log": log_name,
         }
         table = pa.Table.from_pylist([record], to_arrow_schema(StructType.fromDDL(SAVED_MODEL)))
         self._folder.write(self._folder.spark.createDataFrame(table), f"version_{model.version}")
@@ -115,6 +124,11 @@ class ModelStore:
         """Loss and accuracy by epoch of the training that made a version."""
         return self._read(version).selectExpr("inline(history)")
 
+    def batch_log(self, version: int | None = None) -> DataFrame:
+        """Loss and accuracy by ``epoch`` and ``batch_no``; no rows for a version saved without them."""
+        name = self._read(version).select("batch_log").first().batch_log
+        return self._batch_logs.read([log for log in self._batch_logs.live() if log.name == name])
+
     def _commits(self) -> dict[int, Commit]:
         named = ((re.fullmatch(r"version_(-?\d+)", c.name), c) for c in self._folder.live())
         return {int(match[1]): commit for match, commit in named if match}
