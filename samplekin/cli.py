@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from samplekin.model import Model
 from samplekin.operators.training import TrainingSettings
-from samplekin.plans import learning, preprocessing, releases, search
+from samplekin.plans import learning, preprocessing, publishing, releases, search
 from samplekin.schemas import FEATURE_SERVICES
 from samplekin.session import build_session
 from samplekin.sources.tables import Tables
@@ -19,11 +19,13 @@ from samplekin.streaming import features, requests, service
 JOBS: dict[str, Callable] = {
     "validate-reports": preprocessing.validate_reports,
     "stage-reports": preprocessing.stage_reports,
+    "rate-rules": preprocessing.rate_rules,
     "preprocess": preprocessing.preprocess,
     "build-feature-store": preprocessing.build_feature_store,
     "merge-updates": preprocessing.merge_updates,
     "compact-feature-log": preprocessing.compact_feature_log,
     "export-features": preprocessing.export_features,
+    "publish-features": publishing.publish_features,
     "export-training-delta": preprocessing.export_training_delta,
     "prepare-model-input": learning.prepare_model_input,
     "train": learning.train_classifier,
@@ -33,6 +35,7 @@ JOBS: dict[str, Callable] = {
     "import-models": learning.import_models,
     "compare-models": learning.compare_model_versions,
     "build-index": search.build_index,
+    "compare-indexes": search.compare_index_versions,
     "build-cells": search.build_cells,
     "related": search.related_to,
     "answer-requests": search.write_answers,
@@ -48,6 +51,7 @@ JOBS: dict[str, Callable] = {
     "prediction-feed": requests.prediction_feed,
     "relationship-feed": requests.relationship_feed,
     "serve": service.serve,
+    "pack-outputs": service.pack_outputs,
 }
 
 
@@ -68,13 +72,19 @@ _OPTIONS = {
     "since": {"type": int, "help": "train on samples written after this epoch second"},
     "first_checkpoint": {"type": int, "help": "the checkpoint to use until one is stored"},
     "destination": {"help": "the path, or catalog table, to write to"},
-    "to_format": {"help": "a Spark data source to write with, or 'table' for a catalog"},
+    "long_to": {"help": "where to keep a row per sample and service"},
+    "wide_to": {"help": "where to keep a row per sample"},
+    "in_catalog": {"action": "store_true", "help": "the destinations are catalog tables, not folders"},
+    "to_format": {"help": "the Spark data source to write with; export-features also takes 'table'"},
     "to_option": {
         "action": "append", "type": _assignment, "metavar": "NAME=VALUE", "help": "a writer option"
     },
     "long": {"action": "store_true", "help": "a row per sample and service instead of one per sample"},
     "append": {"action": "store_true", "help": "add to a destination that exists"},
+    "log_batches": {"action": "store_true", "help": "save every batch's loss and accuracy with the model"},
     "folds": {"type": int},
+    "old_version": {"type": int, "help": "by default the model version before the new one"},
+    "new_version": {"type": int, "help": "by default the greatest model version"},
     "sha256": {"nargs": "+", "help": "the samples to find relatives of"},
     "k": {"type": int, "help": "how many nearest samples to consider"},
     "approximate": {"action": "store_true", "help": "search the cells saved by build-cells"},
