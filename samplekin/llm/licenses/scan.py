@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplekin.llm.arrays import constant, let, zip_shifted
-from samplekin.llm.licenses.templates import STANDARD_TEMPLATES, Template
+from samplekin.llm.licenses.templates import RIGHTS_RESERVED, STANDARD_TEMPLATES, Template
 from samplekin.llm.rows import carry, expand, record, restore, text_or_empty
 
 MIN_DICE = 0.8
@@ -41,7 +41,8 @@ def scan_licenses(
 
     The whole text, and each of its paragraphs, lines, sentences and runs of licence-like lines, is
     given its closest template if that reaches ``min_dice``. The array has each licence once, the
-    closest first; ties go to the first identifier. Without a match, as for a null or empty text, it
+    closest first; ties go to the first identifier. "All rights reserved" comes last, since it often
+    stands above a licence that grants them. Without a match, as for a null or empty text, the array
     is empty and the other three are null. Each row is read whole and by itself, so ids and repeats
     do not matter.
     """
@@ -145,4 +146,5 @@ def _first_of_each(matches: Column) -> Column:
     def first(license: Column) -> Column:
         return F.get(matches, (F.array_position(matches.license, license) - 1).cast("int")).dropFields("rank")
 
-    return F.transform(F.array_distinct(matches.license), first)
+    grants = F.array_remove(matches.license, RIGHTS_RESERVED)
+    return F.transform(F.array_union(grants, matches.license), first)

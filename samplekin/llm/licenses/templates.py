@@ -2,6 +2,8 @@
 
 from typing import NamedTuple
 
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 
 class Template(NamedTuple):
     """One wording of a licence, under its SPDX identifier."""
@@ -38,7 +40,7 @@ _LICENSES = {
     "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0"),
     "CC0-1.0": ("public-domain", "CC0 1.0"),
     "Unlicense": ("public-domain", "the Unlicense"),
-    "LicenseRef-All-Rights-Reserved": ("restricted",),
+    RIGHTS_RESERVED: ("restricted",),
 }
 
 # How a one-line notice introduces a licence's name.
@@ -120,7 +122,7 @@ _TEXTS = {
     "LGPL-3.0": _gnu("Lesser General", "3"),
     "AGPL-3.0": _gnu("Affero General", "3"),
     "Unlicense": (_UNLICENSE,),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
+    RIGHTS_RESERVED: ("All rights reserved.",),
 }
 
 

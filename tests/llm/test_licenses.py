@@ -6,6 +6,7 @@ import pytest
 
 from samplekin.llm import queries
 from samplekin.llm.licenses import STANDARD_TEMPLATES, Template, scan_licenses
+from samplekin.llm.licenses.templates import RIGHTS_RESERVED
 from samplekin.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, prose, runs_python, with_clashes
 
@@ -30,6 +31,8 @@ def test_notices_full_texts_and_odd_rows(spark):
             "CC-BY-4.0", "CC-BY-NC-4.0"
         ],
         "// SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"],
+        "(c) Nobody. All rights reserved.\nLicensed under the MIT License.": ["MIT", RIGHTS_RESERVED],
+        "(c) Nobody. All rights reserved.": [RIGHTS_RESERVED],
     }
     docs = with_clashes(documents(spark, [(None, text) for text in [*expected, *expected]]), "license")
     scanned = scan_licenses(docs)
