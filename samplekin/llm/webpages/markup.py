@@ -18,6 +18,9 @@ _BLOCKS = _BOXES | set(
 )
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_NAMESAKE = set("a dd dt li option p td th".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_CODE = {"code", "pre"}
+_WHOLE_PAGE = {"body", "html", "main"}
 _FURNITURE = set(
     "aside audio button canvas dialog footer form menu nav object select svg template video".split()
 )
@@ -31,6 +34,7 @@ _FURNITURE_WORDS = set(
     "subscribe toolbar topbar".split()
 )
 _LAYOUT_WORDS = {"category", "has", "no", "tag", "with", "without"}
+_PARAGRAPH_CHARS = 80
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -86,6 +90,7 @@ def text_lines(html: str) -> list[Line]:
                 page.open(tag, match["attributes"], position=done)
     page.add_text(html[done:])
     page.end_line()
+    page.unwrap_misnamed_article()
     return [line for line, furniture in page.lines if furniture in page.wrappers]
 
 
@@ -100,6 +105,7 @@ class _Page:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Element]] = []
         self._last_form: int | None = None
+        self._furniture_by_name: set[int] = set()
 
     def add_text(self, raw: str) -> None:
         if raw:
@@ -123,7 +129,14 @@ class _Page:
         outer = self._open[-1]
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
         box, text_box = _boxes(tag, attributes, outer, position)
-        furniture = position if _is_furniture(tag, attributes, outer.box) else outer.furniture
+        # Within code, classes such as "comment" only colour the syntax.
+        words = set() if any(self._open_tags[name] for name in _CODE) else _name_words(tag, attributes)
+        furniture = outer.furniture
+        if _is_furniture(tag, attributes, words, outer.box):
+            furniture = position
+        elif not words.isdisjoint(_FURNITURE_WORDS):
+            furniture = position
+            self._furniture_by_name.add(position)
         if tag == "main" or tag == "h1" and (box.is_article or outer.furniture == self._last_form):
             # What holds the article is a wrapper, whatever it calls itself.
             self.wrappers.add(outer.furniture)
@@ -139,6 +152,19 @@ class _Page:
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
 
+    def unwrap_misnamed_article(self) -> None:
+        """Keep a box such as ``sidebar-left`` if it has the most running text and the page's headline."""
+        chars: Counter[int | None] = Counter()
+        titled = set()
+        for line, furniture in self.lines:
+            if line.is_headline:
+                titled.add(furniture)
+            elif len(line.text) - line.link_chars >= _PARAGRAPH_CHARS:
+                chars[furniture] += len(line.text)
+        heaviest = max(chars, key=chars.get, default=None)
+        if heaviest in titled & self._furniture_by_name and titled.isdisjoint(self.wrappers):
+            self.wrappers.add(heaviest)
+
 
 def _boxes(tag: str, attributes: dict[str, str], outer: _Element, position: int) -> tuple[Box, Box]:
     """The box for the blocks inside an element, and the box for text that stands directly in it."""
@@ -155,17 +181,22 @@ def _boxes(tag: str, attributes: dict[str, str], outer: _Element, position: int)
     return Box(parent, is_article, in_main), shared
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], around: Box) -> bool:
-    if tag in ("html", "body", "main"):
-        return False
-    words = {tag} & {"header"}
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """What an element calls itself. A heading's id is left out, since it repeats the heading's text."""
+    keys = () if tag in _WHOLE_PAGE else ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    words = set()
+    for name in " ".join(attributes.get(key, "") for key in keys).split():
         parts = {part.lower() for part in _WORD.findall(name)}
         if parts.isdisjoint(_LAYOUT_WORDS):
             words |= parts
+    return words
+
+
+def _is_furniture(tag: str, attributes: dict[str, str], words: set[str], around: Box) -> bool:
+    """Whether an element is hidden, is the page's header, or is furniture by its tag."""
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    is_page_header = "header" in words and not (around.is_article or around.in_main)
-    return tag in _FURNITURE or is_hidden or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
+    is_page_header = (tag == "header" or "header" in words) and not (around.is_article or around.in_main)
+    return tag not in _WHOLE_PAGE and (tag in _FURNITURE or is_hidden or is_page_header)
 
 
 def _decode(raw: str) -> str:

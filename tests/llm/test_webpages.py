@@ -17,15 +17,13 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav>
         <main><article><header><h1>Title</h1></header>
         <p>{ONE}<div class="ad-slot">{ASIDE}</div><section><p>{TWO}</section><div><p>End.</div>
-        <footer>{ASIDE}</footer></article><section id="comments"><article><p>{
-            ASIDE * 9
-        }</article></section></main>
+        <footer>{ASIDE}</footer></article>
+        <section id="comments"><article><p>{ASIDE * 9}</article></section></main>
         <aside><p>{ASIDE}</aside><form><label>{ASIDE}</label></form>""",
     "named boxes": f"""<body class="has-sidebar"><div class="cookieBanner">{ASIDE}</div>
         <div id="header">Site</div>
-        <div class="post"><h1>Title</h1><div class="text"><p>{
-            ONE
-        }</p></div><div class="text"><p>{TWO}<p>End.</div>
+        <div class="post"><h1>Title</h1><div class="text"><p>{ONE}</p></div>
+        <div class="text"><p>{TWO}<p>End.</div>
         </div><div class="sidebar"><p>{ASIDE}</p></div><div class="comment-list"><p>{ASIDE * 9}</p></div>""",
     "nameless boxes": f"""<div>{LINKS}</div><div>We use biscuits.</div><div><h1>Title</h1></div>
         <div><p>{ONE}</p><p>{TWO}</p><p>End.</p></div><div><p>{ASIDE}</p><p>{THREE}</p><p>{ASIDE}</p></div>
@@ -36,6 +34,10 @@ LAYOUTS = {
         <div class=menu>Home</div></form>""",
     "teasers": f"""<article><h2>Other</h2><p>{ASIDE}</article>
         <article><h1>Title</h1>{ONE}<br>{TWO}<p>End.</article>""",
+    "a misnamed wrapper": f"""<header><h1>Site</h1></header><div class="page sidebar-left"><h1>Title</h1>
+        <p>{ONE}<p>{TWO}<p>End.</p><div class="sidebar"><p>{ASIDE}</div></div>""",
+    "a banner with a headline": f"""<div class="banner"><h1>Site</h1><p>{ASIDE * 9}</div>
+        <div><h1 id="social-notice">Title</h1><p>{ONE}<p>{TWO}<p>End.</div>""",
     "no boxes": f"<title>Tab</title>{LINKS}<h1>Title</h1><p>{ONE}<p>{TWO}<p>End.{LINKS}<p>© Nobody",
 }
 
@@ -51,6 +53,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>a &amp;lt; b&#33; &#x1F600;\n\t c</p>", "a &lt; b! 😀 c"),
         ("<p>un<b>bro</b>ken, with <a href=x>a link</a> inside it</p>", "unbroken, with a link inside it"),
         ('<script>let s = "<p>no</p>"</script><!-- <p>no --><p title="a > b">1 < 2', "1 < 2"),
+        ('<pre><code>x = 1 <span class="token comment"># why</span></code></pre>', "x = 1 # why"),
         ("<P>text<SCRIPT>never closed", "text"),
         ("<p>before <button>Like</button> after <span hidden>no</span>", "before after"),
         ('<script src="x"/></div></p><svg/>stray', "stray"),
