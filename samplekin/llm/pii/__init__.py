@@ -1,6 +1,6 @@
 """Personal data in texts, found by weak supervision. Only DataFrame functions touch the texts."""
 
 from samplekin.llm.pii.kinds import BASE_KINDS
-from samplekin.llm.pii.spans import SpanModel, find_spans, fit_span_model
+from samplekin.llm.pii.spans import SpanModel, find_spans, fit_span_model, redact
 
-__all__ = ["BASE_KINDS", "SpanModel", "find_spans", "fit_span_model"]
+__all__ = ["BASE_KINDS", "SpanModel", "find_spans", "fit_span_model", "redact"]

@@ -67,6 +67,32 @@ def find_spans(docs: DataFrame, model: SpanModel, min_score: float = 0.5) -> Dat
     return restore(expand(_with_candidates(docs), record(spans=let(accepted, outermost))), "spans")
 
 
+def redact(found: DataFrame) -> DataFrame:
+    """The output of ``find_spans`` with ``redacted``: the text with ``<kind>`` in place of each span.
+
+    Spans that overlap go as one, under the first one's kind. A text without spans, as a null or empty
+    one, is returned as it is.
+    """
+    work = carry(found, text=F.col("text"), spans=F.col("spans"))
+
+    def rewrite(chars: Column, reach: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(chars, start + 1, end - start), "")
+
+        def up_to_end_of(span: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(reach, i - 1), F.lit(0))
+            placeholder = F.concat(F.lit("<"), span.kind, F.lit(">"))
+            return F.when(span.start >= done, F.concat(between(done, span.start), placeholder))
+
+        rest = between(F.array_max(reach), F.size(chars))
+        return F.concat_ws("", F.transform("spans", up_to_end_of), rest)
+
+    # Cutting an array takes the time of the piece, where cutting a string would take that of the text.
+    chars, reach = F.split("text", ""), running(F.col("spans.end"), F.greatest)
+    rewritten = let(chars, lambda chars: let(reach, lambda reach: rewrite(chars, reach)))
+    return restore(work, redacted=F.when(F.size("spans") > 0, rewritten).otherwise(F.col("text")))
+
+
 def _with_candidates(docs: DataFrame) -> DataFrame:
     """Add ``candidates``: the base spans, and the others that some labeller votes for."""
     text = F.col("text")

@@ -137,3 +137,16 @@ def test_the_report_on_sample_documents(spark, data_dir):
         assert set(listed) <= set(row.spans.split(","))
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in pii.BASE_KINDS)
         assert not row.spans or re.search("[0-9]", texts[row.doc_id])
+
+
+def test_redaction_replaces_the_spans_and_nothing_else(spark):
+    expected = {text: text for text in [*ODD_TEXTS, *HARMLESS]} | {
+        "😀 sam@example.org, 𝔘 at 192.0.2.1": "😀 <email>, 𝔘 at <ip>",
+        "192.0.2.1@example.org overlaps": "<email> overlaps",
+        "a@example.org\n" * 300: "<email>\n" * 300,
+    }
+    docs = with_clashes(documents(spark, [(None, text) for text in expected]), "redacted")
+    redacted = pii.redact(pii.find_spans(docs, pii.fit_span_model(docs)))
+    rows = redacted.collect()
+    assert {row.text: row.redacted for row in rows} == expected
+    assert clashes_survive(rows) and not runs_python(redacted)
