@@ -2,15 +2,21 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input
 tables. All but the last return the columns that they were given. An empty table stays empty.
+
+To run them as a job: ``python corpus_pipeline.py --data FOLDER --output FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samplekin import files
 from samplekin.llm import bpe, decontamination, language, line_dedup, neardup
 from samplekin.llm.rows import carry, restore, text_or_empty
 from samplekin.llm.tables import read_table, read_vocabulary
-from samplekin.session import scratch_folder
+from samplekin.session import build_session, scratch_folder
+from samplekin.sources.commits import WHOLE, CommitFolder
 
 # Below half, so that a text that quotes as much of another language as it has of its own stays.
 MIN_LANGUAGE_SCORE = 0.4
@@ -68,14 +74,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each result is written to the shared folder and read back, and lasts until the application exits.
     """
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    return build_corpus(spark, sf_dir, scratch_folder(spark))
+
+
+def build_corpus(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply the stages to ``documents``, and keep each one's result in a folder of ``output``.
+
+    A rerun takes up after the last finished stage, unless the input tables' files have changed.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    benchmark_state = files.fingerprint(spark, read_table(spark, sf_dir, "benchmark").inputFiles())
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        folder = CommitFolder(spark, f"{output}/{name}", None)
+        state = f"{WHOLE}-{files.fingerprint(spark, docs.inputFiles())}-{benchmark_state}"
+        if state not in (commit.name for commit in folder.live()):
+            folder.write(stage(spark, docs, sf_dir), state)
+        docs = folder.read()
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean and tokenize a corpus. A rerun takes up the work.")
+    parser.add_argument("--data", required=True, help="the folder of the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the result of each stage")
+    given, spark = parser.parse_args(), build_session()
+    build_corpus(spark, given.data, given.output)
+    for name, _ in STAGES:
+        folder = CommitFolder(spark, f"{given.output}/{name}", None)
+        print(f"{name}: {folder.read().count()} documents in {folder.live()[0].path}")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Just what an operator reads, so that its results replace none of the caller's columns."""
     return carry(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+
+
+if __name__ == "__main__":
+    main()
