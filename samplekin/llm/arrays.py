@@ -26,11 +26,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(partial: Column, level: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(
-            partial, lambda value, i: F.when(
-                i >= stride, combine(F.get(partial, i - stride), value)
-            ).otherwise(value)
-        )
+
+        def widened(value: Column, i: Column) -> Column:
+            return F.when(i >= stride, combine(F.get(partial, i - stride), value)).otherwise(value)
+
+        return F.transform(partial, widened)
 
     def scan(bound: Column) -> Column:
         last_level = F.floor(F.log2(F.greatest(F.size(bound), F.lit(1)))).cast("int")

@@ -105,7 +105,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(Codec(vocabulary)) as codec:
-            yield from (codec.encode(batch[rows]) for batch in batches for rows in slices(batch, _TEXT_BYTES))
+            yield from map(codec.encode, _portions(batches))
 
     return annotate(docs, record(token_ids=F.arrow_udf(encode_partition, "array<int>")("text")))
 
@@ -128,9 +128,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def convert_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(Codec(vocabulary)) as codec:
-            for ids in (
-                codec.encode(batch[rows]) for batch in batches for rows in slices(batch, _TEXT_BYTES)
-            ):
+            for ids in map(codec.encode, _portions(batches)):
                 yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
 
     return annotate(docs, F.arrow_udf(convert_partition, "token_ids array<int>, decoded binary")("text"))
@@ -147,9 +145,8 @@ class Codec:
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._db.from_arrow(vocabulary.merges).create("merges")
-        self._db.from_arrow(
-            pa.table({"token": self._tokens, "spelling": self._spellings})
-        ).create("spellings")
+        spellings = pa.table({"token": self._tokens, "spelling": self._spellings})
+        self._db.from_arrow(spellings).create("spellings")
         self._forget()
 
     def close(self) -> None:
@@ -162,21 +159,16 @@ class Codec:
         return _concatenated(self._look_up(coded.dictionary).take(coded.indices), first_phrase)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        tokens = ids.flatten()
-        docs = np.repeat(
-            np.arange(len(ids), dtype=np.int32), pc.list_value_length(ids).fill_null(0).to_numpy()
-        )
+        tokens, lengths = ids.flatten(), pc.list_value_length(ids).fill_null(0).to_numpy()
+        docs = np.repeat(np.arange(len(ids), dtype=np.int32), lengths)
         pieces: list[list[bytes | None]] = [[] for _ in range(len(ids))]
         for start in range(0, len(tokens), _TOKENS_PER_QUERY):
             part = slice(start, start + _TOKENS_PER_QUERY)
-            rows = {
-                "doc": docs[part], "pos": np.arange(len(docs[part]), dtype=np.int32), "token": tokens[part]
-            }
-            self._db.register("doc_tokens", pa.table(rows))
+            pos = np.arange(len(docs[part]), dtype=np.int32)
+            self._db.register("doc_tokens", pa.table({"doc": docs[part], "pos": pos, "token": tokens[part]}))
             decoded = self._db.sql(_DECODE).to_arrow_table()
-            for doc, content in zip(
-                decoded["doc"].to_pylist(), pc.binary_join(decoded["spelt"], b"").to_pylist()
-            ):
+            contents = pc.binary_join(decoded["spelt"], b"")
+            for doc, content in zip(decoded["doc"].to_pylist(), contents.to_pylist()):
                 pieces[doc].append(content)
         return pa.array([None if None in own else b"".join(own) for own in pieces], pa.binary())
 
@@ -227,6 +219,10 @@ class Codec:
         self._known = pa.record_batch({"phrase": pa.array([], pa.large_string()), "ids": pa.array([], _IDS)})
 
 
+def _portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (batch[rows] for batch in batches for rows in slices(batch, _TEXT_BYTES))
+
+
 def _concatenated(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """One list for the lists between each two bounds."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

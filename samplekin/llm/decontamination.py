@@ -121,28 +121,21 @@ def _templates(texts: DataFrame) -> DataFrame:
     def is_capitalised(token: Column) -> Column:
         return token.rlike(r"^\p{Lu}")
 
-    def canonical(tokens: Column, words: Column) -> Column:
+    def canonical(tokens: Column) -> Column:
         def slot(word: Column, i: Column) -> Column:
+            token = F.get(tokens, i)
             # Amid other capitalised words it is part of a title, not a name.
             in_title = is_capitalised(F.get(tokens, i - 1)) & is_capitalised(F.get(tokens, i + 1))
-            is_name = (
-                F.get(tokens, i) != word
-            ) & F.get(tokens, i).rlike(r"^\p{Lu}\p{Ll}") & ~F.coalesce(in_title, F.lit(False))
+            is_name = (token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~F.coalesce(in_title, F.lit(False))
             by_list = F.when(word.isin(NUMBER_WORDS), "<number>").otherwise("<unit>")
-            return F.when(word < "a", "<number>").when(
-                word.isin(NUMBER_WORDS + UNITS), by_list
-            ).when(is_name, "<name>")
+            is_listed = word.isin(NUMBER_WORDS + UNITS)
+            return F.when(word < "a", "<number>").when(is_listed, by_list).when(is_name, "<name>")
 
-        return record(words=words, slots=F.transform(words, slot))
+        lowered = F.transform(tokens, lambda token: F.lower(token))
+        return let(lowered, lambda words: record(words=words, slots=F.transform(words, slot)))
 
     found = F.regexp_extract_all(F.replace(text_or_empty(), F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
-    template = let(
-        found,
-        lambda tokens: let(
-            F.transform(tokens, lambda token: F.lower(token)), lambda words: canonical(tokens, words)
-        ),
-    )
-    return expand(texts.select(row_key().alias("key"), "text"), template).drop("text")
+    return expand(texts.select(row_key().alias("key"), "text"), let(found, canonical)).drop("text")
 
 
 def _windows(templates: DataFrame, rules: MatchRules) -> DataFrame:
@@ -175,9 +168,8 @@ def _aligned_words(hits: DataFrame, rules: MatchRules) -> DataFrame:
     is_apart = F.col("shift") - F.lag("shift").over(nearby) > rules.window
     stretches = hits.withColumn("shift", F.col("pos") - F.col("item_pos")).withColumn("is_apart", is_apart)
     stretches = stretches.withColumn("stretch", F.count_if("is_apart").over(nearby))
-    return stretches.select(
-        "*", F.posexplode(F.arrays_zip("slots", "values", "fillers")).alias("offset", "word")
-    ).select(
+    each_word = F.posexplode(F.arrays_zip("slots", "values", "fillers")).alias("offset", "word")
+    return stretches.select("*", each_word).select(
         "key",
         "item",
         "length",

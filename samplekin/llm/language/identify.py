@@ -114,9 +114,8 @@ def _train(
         chosen = random.choice(len(excerpts), _BATCH_WINDOWS, p=chance)
         lengths = np.minimum(random.integers(_SHORTEST_CROP, 3 * WINDOW_BYTES, _BATCH_WINDOWS), WINDOW_BYTES)
         starts = random.integers(0, np.maximum(sizes[chosen] - lengths, 0) + 1)
-        windows, _ = _windows(
-            [excerpts[i][start : start + n] for i, start, n in zip(chosen, starts, lengths)]
-        )
+        crops = [excerpts[i][start : start + n] for i, start, n in zip(chosen, starts, lengths)]
+        windows, _ = _windows(crops)
         gradients = network.gradients(optimiser.weights, windows, classes[chosen])
         optimiser.step(gradients, _LEARNING_RATE * (1 - step / steps))
     return optimiser.weights
@@ -127,9 +126,8 @@ def _predict(model: LanguageModel, texts: Sequence[bytes]) -> pa.StructArray:
     votes = np.zeros((len(texts), 1 + len(model.languages)))
     if model.languages:
         windows, owner = _windows(texts)
-        letters = (
-            (windows >= ord("a")) & (windows <= ord("z")) | (windows >= 0xC0) & (windows != PAD)
-        ).sum(axis=1)
+        is_letter = (windows >= ord("a")) & (windows <= ord("z")) | (windows >= 0xC0) & (windows != PAD)
+        letters = is_letter.sum(axis=1)
         for column, chances in enumerate(network.probabilities(model.weights, windows).T, start=1):
             votes[:, column] = np.bincount(owner, chances * letters, len(texts))
     names = pa.array([UNDETERMINED, *model.languages]).take(votes.argmax(axis=1))
@@ -141,6 +139,5 @@ def _windows(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts, with A-Z in lower case, as padded windows; and each window's text."""
     counts = [-(-len(text) // WINDOW_BYTES) for text in texts]
     padded = b"".join(text.ljust(count * WINDOW_BYTES, bytes([PAD])) for text, count in zip(texts, counts))
-    return np.frombuffer(padded.lower(), np.uint8).reshape(-1, WINDOW_BYTES), np.repeat(
-        np.arange(len(texts)), counts
-    )
+    windows = np.frombuffer(padded.lower(), np.uint8).reshape(-1, WINDOW_BYTES)
+    return windows, np.repeat(np.arange(len(texts)), counts)

@@ -7,6 +7,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -94,16 +95,15 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``key, n_shingles``, and for a set that is not empty its ``fingerprint`` and ``signature``."""
     fields = pa.struct({"n_shingles": pa.int64(), "fingerprint": pa.binary(), "signature": pa.binary()})
 
+    def sketch_of(shingles: np.ndarray) -> tuple[int, bytes | None, bytes | None]:
+        if not len(shingles):
+            return 0, None, None
+        return len(shingles), xxhash.xxh3_128_digest(shingles), similarity.signature(shingles)
+
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reuse_freed_memory()
         for part in (batch[rows] for batch in batches for rows in slices(batch)):
-            sketches = [
-                (
-                    len(shingles), xxhash.xxh3_128_digest(shingles), similarity.signature(shingles)
-                ) if len(shingles) else (0, None, None)
-                for shingles in similarity.shingle_sets(part)
-            ]
-            yield pa.array(sketches, fields)
+            yield pa.array([sketch_of(shingles) for shingles in similarity.shingle_sets(part)], fields)
 
     sketched = F.arrow_udf(sketch, "n_shingles long, fingerprint binary, signature binary")("text")
     return texts.select("key", sketched.alias("sketch")).select("key", "sketch.*")

@@ -70,11 +70,10 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_open = np.zeros(len(starts), bool)
         is_open[[0, -1]] = True
         kept = is_open | (sizes > 1)
+        runs = zip(starts[kept].tolist(), sizes[kept].tolist(), is_open[kept].tolist())
         names = [
             keys[start].as_py() if goes_on else ~(xxhash.xxh3_64_intdigest(nodes[start : start + size]) >> 1)
-            for start, size, goes_on in zip(
-                starts[kept].tolist(), sizes[kept].tolist(), is_open[kept].tolist()
-            )
+            for start, size, goes_on in runs
         ]
         members = to_lists(nodes[np.repeat(kept, sizes)], sizes[kept])
         yield pa.record_batch({"bucket": pa.array(names, pa.int64()), "members": members})

@@ -69,9 +69,8 @@ def _compare_with_pivots(members: DataFrame, compare: Comparison) -> DataFrame:
 
     pivots = members.where("node = pivot").select("group", F.col("content").alias("pivot_content"))
     paired = salted_join(members, pivots, ["group"], spread_by="node", rows_per_lane=250)
-    return paired.withColumn(
-        "settled", F.arrow_udf(is_close, "boolean")("content", "pivot_content")
-    ).drop("pivot_content")
+    settled = F.arrow_udf(is_close, "boolean")("content", "pivot_content")
+    return paired.withColumn("settled", settled).drop("pivot_content")
 
 
 def _open_tiles(probed: DataFrame, block_bytes: int) -> DataFrame:

@@ -104,15 +104,14 @@ def _with_candidates(docs: DataFrame) -> DataFrame:
     proposed = [
         F.when(F.col(flags[kind.needs]), _propose(text, source, kind)) for source, kind in enumerate(KINDS)
     ]
-    supported = F.filter(
-        F.flatten(F.array_compact(F.array(*proposed))),
-        lambda candidate: candidate.base | F.array_contains(
-            F.slice(candidate.features, 1, len(LABELLERS)), 1
-        ),
-    )
+    supported = F.filter(F.flatten(F.array_compact(F.array(*proposed))), _is_supported)
     return expand(work, record(candidates=supported))
 
 
+def _is_supported(candidate: Column) -> Column:
+    return candidate.base | F.array_contains(F.slice(candidate.features, 1, len(LABELLERS)), 1)
+
+
 def _propose(text: Column, source: int, kind: Kind) -> Column:
     """The matches of one kind, placed by the lengths of the gaps between them; null if there are none."""
 

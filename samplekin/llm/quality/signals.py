@@ -69,6 +69,5 @@ def _words_in_repeats(hashes: Column) -> Column:
     advances = zip_shifted(
         let(windows, repeated_starts), 1, lambda start, later: F.least(later - start, F.lit(REPEAT_WINDOW))
     )
-    return F.when(
-        F.size(F.array_distinct(hashes)) < F.size(hashes), total(advances) + REPEAT_WINDOW
-    ).otherwise(0)
+    has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+    return F.when(has_repeats, total(advances) + REPEAT_WINDOW).otherwise(0)
