@@ -254,9 +254,8 @@ def sample_points(corpus: DataFrame, size: int, count: int) -> DataFrame:
     """
     share = (count + 6 * math.sqrt(count)) / max(size, 1)
     draw = F.xxhash64("sha256")
-    return corpus.where(
-        draw / 2.0**64 + 0.5 <= share
-    ).orderBy(draw, "sha256").select("embedding").limit(count)
+    drawn = corpus.where(draw / 2.0**64 + 0.5 <= share)
+    return drawn.orderBy(draw, "sha256").select("embedding").limit(count)
 
 
 def _unwrap(batches: list[pa.RecordBatch], column: str) -> pa.Table:

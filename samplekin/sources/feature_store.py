@@ -70,9 +70,10 @@ class FeatureTable:
     def read(self, ids: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
         """The wide rows, of just the samples in ``ids`` if given, as ``pending`` would leave them."""
         commits = self._folder.live()
-        rows = self._folder.read(commits) if ids is None else rows_with_ids(
-            self._files_for(ids, commits), ids
-        )
+        if ids is None:
+            rows = self._folder.read(commits)
+        else:
+            rows = rows_with_ids(self._files_for(ids, commits), ids)
         if pending is not None:
             rows = rows.unionByName(upserts.stamp_updates(pending))
         is_merged = len(commits) <= 1 and pending is None
