@@ -68,7 +68,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     ranking = F.struct(-F.col("coverage"), "reparameterised", "item_id")
     best = F.min_by(F.struct("item_id", "coverage", "reparameterised"), ranking)
     found = find_matches(docs, benchmark, rules).groupBy(F.struct("doc_id", "text_hash").alias("key"))
-    verdicts = materialize(found.agg(F.count("*").alias("n_items"), best.alias("best")))
+    verdicts = materialize(found.agg(F.sum("n_items").alias("n_items"), best.alias("best")))
     return restore(
         carry(docs, key=row_key()).join(hint_by_count(verdicts), "key", "left"),
         contaminated=F.col("n_items").isNotNull(),
@@ -86,19 +86,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """``doc_id, text_hash, item_id, coverage, reparameterised`` for each item that a document holds."""
+    """``doc_id, text_hash, item_id, n_items, coverage, reparameterised`` for each item in a document.
+
+    Items with equal texts are searched for once: ``item_id`` is the smallest of these ``n_items``.
+    """
     index = materialize(_benchmark_windows(benchmark, rules))
     n_windows, widths = index.agg(F.count("*"), F.collect_set("width")).first()
     strategy = "broadcast" if n_windows <= MAX_BROADCAST_WINDOWS else "shuffle_hash"
     hashes = index.select("hash").distinct().hint(strategy)
-    windows = _windows(_templates(docs).withColumn("width", _each(widths or [rules.window])), rules)
+    templates = _templates(docs.select(row_key().alias("key"), "text"))
+    windows = _windows(templates.withColumn("width", _each(widths or [rules.window])), rules)
     hits = windows.select("key", "hash", "pos", _in_window("words").alias("fillers")).join(hashes, "hash")
     return _judge(_aligned_words(hits.join(hint_by_count(index), "hash"), rules), rules)
 
 
 def _benchmark_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """The windows of each item, also as a copy in one case has them, where no name stands out."""
-    items = _templates(benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct())
+    key = record(item_id=F.min("item_id").cast("long"), n_items=F.count("*"), text_hash=F.xxhash64("text"))
+    items = _templates(benchmark.select("item_id", "text").distinct().groupBy("text").agg(key.alias("key")))
     caseless = F.transform("slots", lambda slot: F.when(slot != "<name>", slot))
     items = items.select(
         "key",
@@ -135,7 +140,7 @@ def _templates(texts: DataFrame) -> DataFrame:
         return let(lowered, lambda words: record(words=words, slots=F.transform(words, slot)))
 
     found = F.regexp_extract_all(F.replace(text_or_empty(), F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
-    return expand(texts.select(row_key().alias("key"), "text"), let(found, canonical)).drop("text")
+    return expand(texts, let(found, canonical)).drop("text")
 
 
 def _windows(templates: DataFrame, rules: MatchRules) -> DataFrame:
@@ -213,5 +218,5 @@ def _judge(words: DataFrame, rules: MatchRules) -> DataFrame:
             F.max(F.col("covered") / F.col("length")).alias("coverage"),
             F.min("reparameterised").alias("reparameterised"),
         )
-        .select("key.*", F.col("item.doc_id").alias("item_id"), "coverage", "reparameterised")
+        .select("key.*", "item.item_id", "item.n_items", "coverage", "reparameterised")
     )

@@ -6,6 +6,7 @@ from samplekin.llm import decontamination, queries
 from samplekin.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, prose, runs_python, with_clashes
 
+SCHEMA = "item_id long, text string"
 QUESTION = (
     "{0} walks {2} {4} to the market and then another {3} {4} to the house of {1}. "
     "If {5} comes back by the same road, how many {4} does {6} walk in all?"
@@ -39,7 +40,7 @@ CLEAN = [
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    return spark.createDataFrame(ITEMS, "item_id long, text string")
+    return spark.createDataFrame(ITEMS, SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +66,12 @@ def test_dropping_keeps_clean_rows_as_they_are(docs, benchmark):
     assert sorted(str(row.text) for row in kept.collect()) == sorted(map(str, 3 * CLEAN))
 
 
+def test_copies_of_an_item_are_matched_once_and_all_counted(spark):
+    copies = spark.createDataFrame([(None, WALK), *((i, WALK) for i in range(3, 3_000))], SCHEMA)
+    matches = decontamination.find_matches(documents(spark, [(1, WALK), (2, PASSAGE)]), copies).collect()
+    assert [(row.doc_id, row.item_id, row.n_items) for row in matches] == [(1, 3, 2_998)]
+
+
 def test_empty_tables(docs, benchmark):
     matches = decontamination.find_matches(docs, benchmark.limit(0))
     assert not runs_python(matches) and matches.collect() == []
