@@ -1,5 +1,7 @@
 """Session set-up, and the two ways a job may keep an intermediate result."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -30,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session, whose executors
-    share its disk, falls back to a temporary folder.
+    share its disk, falls back to a temporary folder, which goes when the program ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -39,6 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="samplekin-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder

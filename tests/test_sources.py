@@ -1,6 +1,7 @@
 """Input formats, and what the stores guarantee when jobs stop or rerun."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -56,6 +57,20 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_only_a_shared_folder_of_the_librarys_own_making_is_removed_at_exit(tmp_path, monkeypatch):
+    at_exit = []
+    register = SimpleNamespace(register=lambda *call, **options: at_exit.append(partial(*call, **options)))
+    monkeypatch.setattr(session, "atexit", register)
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+    folders = [
+        Path(session.shared_folder(SimpleNamespace(sparkContext=context, conf=settings)))
+        for settings in ({session.CHECKPOINT_SETTING: str(tmp_path)}, {})
+    ]
+    for clean_up in at_exit:
+        clean_up()
+    assert [folder.exists() for folder in folders] == [True, False]
+
+
 def test_scratch_folders_are_new_and_in_the_shared_folder(spark):
     first, second = session.scratch_folder(spark), session.scratch_folder(spark)
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
