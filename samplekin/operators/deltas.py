@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samplekin.operators.joins import hint_by_count
 from samplekin.schemas import BLOCK_COLUMNS
+from samplekin.session import materialize
 
 _MICROS_PER_DAY = 86_400_000_000
 _DIGEST = f"xxhash64({', '.join(f'array_size({c}), {c}' for c in (*BLOCK_COLUMNS, 'labels'))}) AS digest"
@@ -33,7 +35,7 @@ def daily_fetches(log: DataFrame, checkpoint: int = 0) -> DataFrame:
     """What a fetch at the end of each UTC day delivers, and which late rows it skips for good.
 
     A fetch moves the checkpoint to the last write time seen so far, so the checkpoints are a
-    running maximum over a table with one row per calendar day, which is small enough to broadcast.
+    running maximum over a table with one row per calendar day.
     """
     micros = "unix_micros(arrived_at)"
     day = f"({micros} - pmod({micros}, {_MICROS_PER_DAY})) div {_MICROS_PER_DAY}"
@@ -45,7 +47,7 @@ def daily_fetches(log: DataFrame, checkpoint: int = 0) -> DataFrame:
         .selectExpr("fetch_day", f"greatest({so_far}, {checkpoint:d}L) AS checkpoint_before")
     )
     return (
-        arrivals.join(F.broadcast(days), "fetch_day")
+        arrivals.join(hint_by_count(materialize(days)), "fetch_day")
         .groupBy("fetch_day", "checkpoint_before")
         .agg(
             F.expr("greatest(max(written_at), checkpoint_before) AS checkpoint_after"),
