@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from samplekin.llm import (
     bpe,
+    collocations,
     decontamination,
     language,
     licenses,
     line_dedup,
+    mixture,
     neardup,
     pii,
     quality,
@@ -24,6 +26,7 @@ from samplekin.session import materialize
 
 SHARDS = 16
 LANGUAGE_FOLDS = 5
+SOURCE_WEIGHTS = (3, 1, 2)
 REPORT_SIMILARITY = neardup.Similarity(shingle_words=4, min_percent=80)
 
 
@@ -126,3 +129,15 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words, among those that occur 30 times."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document gives to a mix of 150% of the corpus, with at most two epochs a source."""
+    docs = read_table(spark, data_dir, "documents")
+    plan = mixture.plan_mix(docs, mixture.repeating_weights(docs, SOURCE_WEIGHTS))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")

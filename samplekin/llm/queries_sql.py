@@ -49,3 +49,42 @@ reach(doc_id, other) AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )) AS piece
+    FROM documents
+),
+split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang),
+occurrences AS (
+    SELECT lang, unnest(list_transform(
+        range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' ')
+    )) AS phrase
+    FROM split, range(1, 5) widths(width)
+),
+counts AS (SELECT lang, phrase, count(*) AS f FROM occurrences GROUP BY ALL),
+candidates AS (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words
+    FROM counts WHERE f >= 30 AND contains(phrase, ' ')
+),
+cuts AS (SELECT *, unnest(range(1, len(words))) AS k FROM candidates),
+scored AS (
+    SELECT c.lang, c.phrase, a, x.f AS l, y.f AS r, (2000000::HUGEINT * a // (x.f + y.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts x ON x.lang = c.lang AND x.phrase = array_to_string(words[:k], ' ')
+    JOIN counts y ON y.lang = c.lang AND y.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored s JOIN totals USING (lang)
+WHERE NOT EXISTS (
+    FROM candidates c
+    WHERE c.lang = s.lang AND c.phrase != s.phrase AND 100 * c.a >= 80 * s.a
+      AND contains(' ' || c.phrase || ' ', ' ' || s.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""

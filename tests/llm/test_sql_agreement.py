@@ -4,7 +4,7 @@ import pytest
 from samplekin.llm import queries, queries_sql
 
 
-@pytest.mark.parametrize("name", ["deduplicated_lines", "near_duplicate_groups"])
+@pytest.mark.parametrize("name", ["deduplicated_lines", "near_duplicate_groups", "phrase_collocations"])
 def test_query_equals_its_statement(spark, data_dir, name):
     with duckdb.connect() as db:
         db.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
