@@ -23,7 +23,7 @@ RUNGS = 16
 MAX_STRATA = 1_000
 # In choosing cutoffs, losing a good document costs as much as keeping this many bad ones.
 COST_OF_GOOD = 3
-# The stratum of rows whose own is null, unseen, or has too few labels to certify anything.
+# Where pooling is asked for, the stratum of rows whose own is null, unseen, or has too few labels.
 POOLED = "*"
 
 
@@ -72,13 +72,15 @@ def calibrate(
     max_false_rejection: float = 0.05,
     confidence: float = 0.9,
     rules: Sequence[Rule] = RULES,
+    pool: bool = False,
 ) -> Thresholds:
     """Choose cutoffs from the output of ``measure`` and all ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     With that ``confidence``, in all strata at once, the rules reject at most ``max_false_rejection``
-    of the good texts that do not fail outright. Strata with too few labels are pooled and have the
-    guarantee together; where even the pool has too few, no rule is in force. Null ids and labels
-    are passed over. Copies of a text count once, and as good if any label says so.
+    of the good texts that do not fail outright. No rule is in force in a stratum that is null, unseen
+    or has too few labels to certify any. With ``pool`` these share cutoffs, and have the guarantee
+    only together. Null ids and labels are passed over. Copies of a text count once, and as good if
+    any label says so.
     """
     verdicts = labels.groupBy("doc_id").agg((F.max("quality") > 0).alias("good")).dropna()
     rungs = F.array(*map(_first_rejecting_rung, rules))
@@ -95,8 +97,10 @@ def calibrate(
     labelled = labelled.withColumn(
         "stratum", F.when(F.col("stratum").isin(own), F.col("stratum")).otherwise(POOLED)
     )
+    strata = [*own, POOLED] if pool else own
+    labelled = labelled.where(F.col("stratum").isin(strata))
 
-    depths = _choose_depths(labelled.where(~is_holdout), [*own, POOLED], len(rules))
+    depths = _choose_depths(labelled.where(~is_holdout), strata, len(rules))
     margins = _margin_counts(labelled.where(is_holdout & F.col("good")), depths)
     cutoffs = {}
     for name, chosen in depths.items():

@@ -1,13 +1,16 @@
 import math
 import random
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from samplekin.llm import quality, queries
 from samplekin.llm.quality import thresholds
 from samplekin.llm.tables import read_table
+from samplekin.session import materialize
 from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, prose, runs_python, with_clashes
 
 
@@ -74,13 +77,45 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_support(spark):
     measured = quality.measure(with_clashes(documents(spark, enumerate(texts), lang=list(langs)), "kept"))
     chosen = quality.calibrate(measured, labels)
     judged = quality.apply_thresholds(measured, chosen).collect()
-    assert set(chosen.cutoffs) == {"prose", "code", thresholds.POOLED} and clashes_survive(judged)
+    assert set(chosen.cutoffs) == {"prose", "code"} and clashes_survive(judged)
     for row in judged:
         is_junk = row.lang == "prose" and "#" in row.text
         assert row.kept == (bool(row.text) and not is_junk)
         assert row.failed_rules == ["symbols", "short_words"] * is_junk
 
 
+def test_a_small_stratum_is_judged_by_other_strata_only_on_request(spark):
+    rows = [(prose(i, 30), f"prose{i % 8}", 1) for i in range(320)]
+    rows += [(prose(i, 30).replace(" ", " # "), f"prose{i % 8}", 0) for i in range(80)]
+    rows += [(prose(-i, 30).replace(" ", " <> "), lang, 1) for i, lang in enumerate(["code", "code", None])]
+    texts, langs, verdicts = zip(*rows)
+    labels = spark.createDataFrame(list(enumerate(verdicts)), "doc_id long, quality int")
+    measured = materialize(quality.measure(documents(spark, enumerate(texts), lang=list(langs))))
+    for pool in (False, True):
+        judged = quality.apply_thresholds(measured, quality.calibrate(measured, labels, pool=pool))
+        assert [row.kept for row in judged.where("doc_id >= 400").collect()] == [not pool] * 3
+
+
+def test_the_cutoff_is_the_strictest_that_a_plain_test_certifies_and_a_value_at_it_passes(spark):
+    rule, draw = thresholds.Rule("symbols", "n_symbols", "n_words", lenient=1, strict=0.05), random.Random(0)
+    rows = [(n, n, "en", False, draw.expovariate(12), 1, 1) for n in range(800)]
+    rows += [(n, n, "en", False, draw.uniform(0.05, 1), 1, 0) for n in range(800, 80_000, 4)]
+    names = "doc_id", "text_hash", "lang", "base_failed", "n_symbols", "n_words", "quality"
+    table = spark.createDataFrame(pa.table(dict(zip(names, zip(*rows)))))
+    chosen = quality.calibrate(table.drop("quality"), table, rules=[rule])
+
+    def is_certified(cutoff):
+        rejected, trials = sum(value > cutoff for value in holdout), len(holdout)
+        return sum(math.comb(trials, k) * 0.05**k * 0.95 ** (trials - k) for k in range(rejected + 1)) <= 0.1
+
+    holdout = [row[4] for row in rows if row[1] % 4]
+    *_, strictest = takewhile(is_certified, rule.ladder)
+    assert chosen.cutoffs == {"en": {"symbols": strictest}} and strictest > rule.strict
+    values = strictest, math.nextafter(strictest, 2)
+    edge = spark.createDataFrame([("en", False, value, 1) for value in values], names[2:6])
+    assert [row.kept for row in quality.apply_thresholds(edge, chosen).collect()] == [True, False]
+
+
 def test_without_labels_only_the_base_rules_reject(spark):
     measured = quality.measure(
         documents(spark, enumerate(["# " * 5, prose(0, 30).upper()]), lang=["en", None])
