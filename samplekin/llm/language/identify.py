@@ -5,21 +5,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from samplekin.llm.batches import as_bytes, slices
 from samplekin.llm.language import network
 from samplekin.llm.language.network import PAD, WINDOW_BYTES
-from samplekin.llm.rows import annotate
+from samplekin.llm.rows import annotate, expand, record
 from samplekin.model.adam import Adam
 from samplekin.session import fetch_small
 from samplekin.vectors import reuse_freed_memory
 
 UNDETERMINED = "und"
-MAX_TRAINING_DOCUMENTS = 8_000
+MAX_TRAINING_WINDOWS = 40_000
 MAX_LANGUAGES = 1_000
-EXCERPT_BYTES = 512
 STEPS_PER_LANGUAGE = 100
 
 _BATCH_WINDOWS = 48
@@ -29,10 +29,16 @@ _SHORTEST_CROP = 6
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learnt languages in name order, and the network that tells them apart."""
+    """The learnt languages in name order, and the network that tells them apart.
+
+    ``grams`` are the runs of four bytes that it has seen in words, and ``coverage`` is for each
+    language the share of them that a new text can be expected to have among these.
+    """
 
     languages: tuple[str, ...]
     weights: dict[str, np.ndarray]
+    grams: np.ndarray
+    coverage: np.ndarray
 
 
 def has_letter() -> Column:
@@ -40,29 +46,42 @@ def has_letter() -> Column:
 
 
 def fit_languages(
-    labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, seed: int = 0
+    labelled: DataFrame, max_windows: int = MAX_TRAINING_WINDOWS, seed: int = 0
 ) -> LanguageModel:
-    """Train on excerpts of at most ``max_documents`` rows, as many for each ``lang``.
+    """Train on at most ``max_windows`` windows of 80 bytes, as many for each ``lang``.
 
-    Rows with a null ``lang`` or without a letter in ``text`` are passed over; with none left, the
-    model knows no language. ``doc_id`` only serves to draw the sample, which is the same however
-    the rows are partitioned.
+    Every window of every whole text of a language is equally likely to be drawn. Rows with a null
+    ``lang`` or without a letter in ``text`` are passed over; with none left, the model knows no language.
+    ``doc_id`` only serves to draw the sample, which is the same however the rows are partitioned.
     """
-    sample = _excerpts(labelled.where(F.col("lang").isNotNull()), max_documents, seed)
+    sample = _draw_windows(labelled.where(F.col("lang").isNotNull() & has_letter()), max_windows, seed)
     if not sample:
-        return LanguageModel((), {})
+        return LanguageModel((), {}, np.zeros(0, np.uint32), np.zeros(0))
     languages, classes = np.unique([row.lang for row in sample], return_inverse=True)
-    weights = _train([bytes(row.excerpt) for row in sample], classes, np.random.default_rng(seed))
-    return LanguageModel(tuple(languages.tolist()), weights)
+    excerpts = [bytes(row.excerpt) for row in sample]
+    weights = _train(excerpts, classes, np.random.default_rng(seed))
+
+    windows, grams, coverage = _windows(excerpts)[0], [], []
+    for own in (windows[classes == number] for number in range(len(languages))):
+        shifted = (_grams(own[:, start : start - 4])[0] for start in range(4))
+        seen, counts = np.unique(np.concatenate(list(shifted)), return_counts=True)
+        grams.append(seen)
+        # Good-Turing: new grams are as likely as those that were seen just once.
+        coverage.append(1 - (counts == 1).sum() / (counts.sum() + 1))
+    known = np.unique(np.concatenate(grams))
+    return LanguageModel(tuple(languages.tolist()), weights, known, np.array(coverage))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and its ``score`` from 0 to 1, judged from ``text`` alone.
+    """``docs`` with ``lang_pred``, its ``score`` and its ``familiarity``, judged from ``text`` alone.
 
     The whole text is cut into windows, whose probabilities are averaged by their number of letters,
-    so the score is near the share of the text in that language. A tie goes to the first name. A
-    null text, a text without letters, and any text if the model knows no language give ``und``
-    with score 0. Each row is judged by itself, so ids and repeats do not matter.
+    so the score is near the share of the text in that language. A tie goes to the first name. Since
+    the network must name some language, ``familiarity`` tells whether it knows this one: it is near 1
+    if the text has as many known runs of bytes as the language's own texts, and 0 for another script.
+
+    A null text, a text without letters, and any text if the model knows no language give ``und`` and
+    zeros. Each row is judged by itself, so ids and repeats do not matter.
     """
 
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -70,32 +89,36 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return (_predict(model, as_bytes(batch[rows])) for batch in batches for rows in slices(batch))
 
     readable = F.when(has_letter(), F.col("text"))
-    return annotate(docs, F.arrow_udf(identify, "lang_pred string, score double")(readable))
+    fields = "lang_pred string, score double, familiarity double"
+    return annotate(docs, F.arrow_udf(identify, fields)(readable))
 
 
-def _excerpts(labelled: DataFrame, max_documents: int, seed: int) -> list[Row]:
-    counts = fetch_small(labelled.groupBy("lang").count(), MAX_LANGUAGES, "the list of languages")
+def _draw_windows(labelled: DataFrame, max_windows: int, seed: int) -> list[Row]:
+    windows = F.sum(F.ceil(F.octet_length("text") / WINDOW_BYTES))
+    counts = fetch_small(labelled.groupBy("lang").agg(windows), MAX_LANGUAGES, "the list of languages")
     if not counts:
         return []
-    if max_documents < len(counts):
-        raise ValueError(f"{len(counts)} languages cannot be learnt from {max_documents} documents")
-    quota = max_documents // len(counts)
+    if max_windows < len(counts):
+        raise ValueError(f"{len(counts)} languages cannot be learnt from {max_windows} windows")
+    quota = max_windows // len(counts)
     # A rate per language leaves little more than its quota to be ranked.
-    rates = F.create_map(
-        *(F.lit(part) for lang, rows in counts for part in (lang, (1.1 * quota + 20) / rows))
-    )
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11)
-    start = 1 + F.pmod("draw", F.greatest(F.octet_length("text") - EXCERPT_BYTES + 1, F.lit(1)))
-    drawn = (
-        labelled.select("lang", "text", draw.alias("draw"))
-        .where((F.col("draw") / float(1 << 53) < rates[F.col("lang")]) & has_letter())
-        .select(
-            "lang",
-            "draw",
-            F.substring(F.col("text").cast("binary"), start.cast("int"), EXCERPT_BYTES).alias("excerpt"),
-        )
-        .distinct()
+    rates = F.create_map(*(F.lit(part) for lang, n in counts for part in (lang, (1.1 * quota + 20) / n)))
+    each = record(
+        content=F.col("text").cast("binary"),
+        salt=F.xxhash64("doc_id", "text", F.lit(seed)),
+        rate=rates[F.col("lang")],
     )
+
+    def draw(start: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64("salt", start), 11) / float(1 << 53)
+
+    def window(start: Column) -> Column:
+        return record(draw=draw(start), excerpt=F.substring("content", start, WINDOW_BYTES))
+
+    starts = F.sequence(F.lit(1), F.length("content"), F.lit(WINDOW_BYTES))
+    chosen = F.transform(F.filter(starts, lambda start: draw(start) < F.col("rate")), window)
+    texts = expand(labelled.select("doc_id", "lang", "text"), each)
+    drawn = texts.select("lang", F.inline(chosen)).distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return sorted(drawn.withColumn("rank", rank).where(F.col("rank") <= quota).collect())
 
@@ -124,15 +147,29 @@ def _train(
 def _predict(model: LanguageModel, texts: Sequence[bytes]) -> pa.StructArray:
     # Column 0 is "und". It stays zero, and so wins exactly where nothing was read.
     votes = np.zeros((len(texts), 1 + len(model.languages)))
+    known = np.zeros(len(texts))
     if model.languages:
         windows, owner = _windows(texts)
         is_letter = (windows >= ord("a")) & (windows <= ord("z")) | (windows >= 0xC0) & (windows != PAD)
         letters = is_letter.sum(axis=1)
         for column, chances in enumerate(network.probabilities(model.weights, windows).T, start=1):
             votes[:, column] = np.bincount(owner, chances * letters, len(texts))
-    names = pa.array([UNDETERMINED, *model.languages]).take(votes.argmax(axis=1))
+        grams, rows = _grams(windows)
+        is_known = pc.is_in(pa.array(grams), pa.array(model.grams)).to_numpy(zero_copy_only=False)
+        unknown = np.bincount(owner[rows], ~is_known, len(texts))
+        known = 1 - unknown / (np.bincount(owner[rows], minlength=len(texts)) + 1)
+    best = votes.argmax(axis=1)
+    names = pa.array([UNDETERMINED, *model.languages]).take(best)
     scores = votes.max(axis=1) / np.maximum(votes.sum(axis=1), np.finfo(float).tiny)
-    return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
+    familiarity = np.minimum(known / np.append(np.inf, model.coverage)[best], 1)
+    return pa.StructArray.from_arrays([names, scores, familiarity], ["lang_pred", "score", "familiarity"])
+
+
+def _grams(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows cut into runs of four bytes, of which at most one is no letter; and each run's window."""
+    in_word = (windows >= ord("a")) & (windows <= ord("z")) | (windows >= 0x80) & (windows != PAD)
+    is_wordy = np.bitwise_count(in_word.view(np.uint32)) >= 3
+    return (windows * in_word).view("<u4")[is_wordy], np.repeat(np.arange(len(windows)), is_wordy.sum(axis=1))
 
 
 def _windows(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:

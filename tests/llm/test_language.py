@@ -1,3 +1,6 @@
+import zlib
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +25,7 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def model(labelled):
-    return language.fit_languages(labelled, max_documents=24)
+    return language.fit_languages(labelled, max_windows=60)
 
 
 def test_gradients_match_finite_differences():
@@ -40,11 +43,38 @@ def test_gradients_match_finite_differences():
         assert loss(name, step) - loss(name, -step) == pytest.approx(2 * (gradient * step).sum(), rel=1e-4)
 
 
+def test_the_network_equals_plain_loops():
+    random = np.random.default_rng(1)
+    weights, window = network.initial_weights(3, random), random.integers(0, 256, network.WINDOW_BYTES)
+    weights["filter_bias"], pooled = random.normal(size=len(weights["filter_bias"])), []
+    for number, width in enumerate(np.repeat(network.WIDTHS, network.FILTERS_PER_WIDTH)):
+        taps = weights["filters"][:, number].reshape(-1, network.EMBEDDING)
+        starts = range(len(window) - max(network.WIDTHS) + 1)
+        peak = max(sum(weights["embedding"][window[i + k]] @ taps[k] for k in range(width)) for i in starts)
+        pooled.append(max(peak + weights["filter_bias"][number], 0))
+    odds = np.exp(pooled @ weights["output"] + weights["output_bias"])
+    assert network.probabilities(weights, window[None])[0] == pytest.approx(odds / odds.sum())
+
+
+def test_training_reaches_the_end_of_a_long_text(spark):
+    docs = documents(spark, [(1, f"{prose(1, 3_000)} {'zzzz ' * 600}")], lang=["la"])
+    assert int.from_bytes(b"zzzz") in language.fit_languages(docs, max_windows=60).grams
+
+
+def test_a_tie_goes_to_the_first_name_and_another_script_is_unfamiliar(spark, model):
+    blind = model.weights | {name: 0 * model.weights[name] for name in ("output", "output_bias")}
+    docs = documents(spark, [(1, prose(3, 40)), (2, "совсем другой алфавит " * 99)])
+    own, other = sorted(language.identify_languages(docs, replace(model, weights=blind)).collect())
+    assert (own.lang_pred, own.score) == ("el", 0.5) and own.familiarity > 0.5 and other.familiarity < 0.1
+
+
 def test_held_out_accuracy(spark, data_dir):
     judged = queries.document_languages(spark, data_dir).join(
         read_table(spark, data_dir, "documents"), "doc_id"
     )
-    held_out = judged.where("held_out").select("lang", "lang_pred", "score").collect()
+    rows = judged.drop("text").collect()
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
+    held_out = [row for row in rows if row.held_out]
     assert 150 < len(held_out) < 250 and all(0 <= row.score <= 1 for row in held_out)
     assert np.mean([row.lang == row.lang_pred for row in held_out]) >= 0.97
 
@@ -68,7 +98,7 @@ def test_odd_rows_and_whole_texts(spark, model):
 
 
 def test_the_model_does_not_depend_on_partitioning(labelled, model):
-    other = language.fit_languages(labelled.repartition(5).orderBy(F.desc("doc_id")), max_documents=24)
+    other = language.fit_languages(labelled.repartition(5).orderBy(F.desc("doc_id")), max_windows=60)
     assert all(np.array_equal(other.weights[name], model.weights[name]) for name in model.weights)
 
 
