@@ -2,7 +2,8 @@
 
 With the markup gone, a page is a list of lines, and blank ones stand where the layout changes.
 Text lengths are summed over a sliding window of lines. The sum surges where running text begins
-and dives to nothing where it ends, and the text between the two is kept.
+and dives to nothing where it ends. The article has the weightiest such stretch, and runs from the
+first surge to the last dive within the box around it.
 """
 
 from collections import Counter
@@ -42,23 +43,43 @@ def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge: int =
 def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
     """The article of one page."""
     lines = _lay_out(text_lines(html), window)
-    lengths = _running_text(lines)
-    stretches = _stretches(lengths, window)
-    if not stretches:
+    lengths = [_running_length(line) for line in lines]
+    peaks = find_stretches(lengths, window)
+    if not peaks:
         return ""
-    threshold = min(surge, max(stretches.values()))
-    headline = next((i for i, line in enumerate(lines) if lengths[i] and line.is_headline), None)
-    surging = [stretch for stretch, peak in stretches.items() if peak >= threshold]
+    # A page that declares its content is believed, and in a short article a lower sum is a surge.
+    standing = {stretch: max(lines[i].box.standing for i in stretch if lengths[i]) for stretch in peaks}
+    highest = max(standing.values())
+    eligible = [stretch for stretch in peaks if standing[stretch] == highest]
+    threshold = min(surge, max(map(peaks.get, eligible)))
+    surging = [stretch for stretch in eligible if peaks[stretch] >= threshold]
+    headline = next((i for stretch in eligible for i in stretch if lengths[i] and lines[i].is_headline), None)
     led = next((stretch for stretch in surging if headline is not None and headline < stretch.stop), None)
     body = max(surging, key=lambda s: sum(lengths[s.start : s.stop]) * (HEADLINE_BONUS if s == led else 1))
 
-    # The article goes on after a dive, at a list of links or an embedded box, if its own box does.
-    home = _heaviest_box(lines, lengths, body)
-    parts = [stretch for stretch in stretches if any(lengths[i] and lines[i].box is home for i in stretch)]
-    kept = {i for stretch in parts for i in stretch}
+    core = _heaviest_box(lines, lengths, body)
+    home = _container(core, None if headline is None else lines[headline].box)
+    inside = _lines_within(lines, home)
+    # A stretch without a surge extends the article only if it lies in the box of the main text.
+    ends = [i for stretch in surging for i in stretch if i in inside]
+    ends += [i for i in inside if lengths[i] and (i == headline or lines[i].box.owner is core)]
+    first, last = min(ends), max(ends)
+    kept = {i for stretch in peaks for i in stretch if i in inside and first <= i <= last}
     if body == led:
         kept.add(headline)
-    return "\n".join(lines[i].text for i in sorted(kept) if lines[i])
+    return "\n".join(lines[i].text for i in sorted(kept))
+
+
+def find_stretches(lengths: list[int], window: int) -> dict[range, int]:
+    """The runs of lines from a rise of the window sum to its next dive, each with its highest sum."""
+    before = list(accumulate([0] * window + lengths + [0] * (window - 1)))
+    sums = [after - earlier for earlier, after in zip(before, before[window:])]
+    stretches = {}
+    for has_text, run in groupby(range(len(sums)), key=lambda i: sums[i] > 0):
+        if has_text:
+            ends = list(run)
+            stretches[range(ends[0], ends[-1] - window + 2)] = max(sums[i] for i in ends)
+    return stretches
 
 
 def _lay_out(lines: list[Line], window: int) -> list[Line | None]:
@@ -72,35 +93,12 @@ def _lay_out(lines: list[Line], window: int) -> list[Line | None]:
     return laid_out
 
 
-def _running_text(lines: list[Line | None]) -> list[int]:
-    """Each line's length. Links count as nothing, and so does all outside a declared article."""
-    standing = [_standing(line) for line in lines]
-    required = max([1, *standing])
-    return [len(line.text) if rank == required else 0 for line, rank in zip(lines, standing)]
-
-
-def _standing(line: Line | None) -> int:
-    """0 for what is no running text; else the higher, the more plainly the page declares it as content."""
-    if not line:
+def _running_length(line: Line | None) -> int:
+    """A line's length. A line of links, or a copyright line outside declared content, counts as nothing."""
+    if not line or line.text.startswith("©") and not line.box.standing:
         return 0
     is_title = line.is_headline and line.box.is_article
-    if line.link_chars > MAX_LINK_SHARE * len(line.text) and not is_title:
-        return 0
-    if line.box.is_article or line.box.in_main:
-        return 1 + line.box.is_article + 2 * line.box.in_main
-    return 0 if line.text.startswith("©") else 1
-
-
-def _stretches(lengths: list[int], window: int) -> dict[range, int]:
-    """The runs of lines from a rise of the window sum to its next dive, each with its highest sum."""
-    before = list(accumulate([0] * window + lengths + [0] * (window - 1)))
-    sums = [after - earlier for earlier, after in zip(before, before[window:])]
-    stretches = {}
-    for has_text, run in groupby(range(len(sums)), key=lambda i: sums[i] > 0):
-        if has_text:
-            ends = list(run)
-            stretches[range(ends[0], ends[-1] - window + 2)] = max(sums[i] for i in ends)
-    return stretches
+    return len(line.text) if is_title or line.link_chars <= MAX_LINK_SHARE * len(line.text) else 0
 
 
 def _heaviest_box(lines: list[Line | None], lengths: list[int], stretch: range) -> Box:
@@ -108,4 +106,25 @@ def _heaviest_box(lines: list[Line | None], lengths: list[int], stretch: range)
     for i in stretch:
         if lengths[i]:
             chars[lines[i].box] += lengths[i]
-    return max(chars, key=chars.get)
+    return max(chars, key=lambda box: (box.standing, chars[box]))
+
+
+def _container(core: Box, titled: Box | None) -> Box:
+    """The smallest box around the main text that has the headline or is declared, short of the whole page."""
+    around_title = set(titled.outwards()) if titled else set()
+    for box in core.outwards():
+        if box.parent and (box in around_title or box.standing > box.parent.standing):
+            return box
+    return core
+
+
+def _lines_within(lines: list[Line | None], home: Box) -> set[int]:
+    """The numbers of the lines in ``home``, at any depth. No box is looked at twice."""
+    known: dict[Box | None, bool] = {None: False, home: True}
+    for line in filter(None, lines):
+        path, box = [], line.box
+        while box not in known:
+            path.append(box)
+            box = box.parent
+        known |= dict.fromkeys(path, known[box])
+    return {i for i, line in enumerate(lines) if line and known[line.box]}

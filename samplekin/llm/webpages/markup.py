@@ -6,15 +6,17 @@ themselves as page furniture (menus, adverts, comments and the like) go with the
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
 # Tag names by their part in a page.
-_BOXES = set("article aside body center div footer form header main nav section".split())
+_CELLS = {"td", "th"}
+_BOXES = _CELLS | set("article aside center div footer form header main nav section".split())
 _BLOCKS = _BOXES | set(
-    "address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
-    "hr html legend li menu ol p pre summary table tbody td tfoot th thead tr ul".split()
+    "address blockquote body br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
+    "h6 hr html legend li menu ol p pre summary table tbody tfoot thead tr ul".split()
 )
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_NAMESAKE = set("a dd dt li option p td th".split())
@@ -33,6 +35,12 @@ _FURNITURE_WORDS = set(
     "recommended related replies reply share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar".split()
 )
+# Words that often go with those. Beside any other, as in "related-work", one may just name a topic.
+_NEUTRAL_WORDS = set(
+    "area article articles bar block body bottom box btn button buttons container content form icon icons "
+    "inner item items left link links list main page panel post posts primary right secondary section site "
+    "slot stories text thread top unit widget wrap wrapper".split()
+)
 _LAYOUT_WORDS = {"category", "has", "no", "tag", "with", "without"}
 _PARAGRAPH_CHARS = 80
 
@@ -56,8 +64,25 @@ class Box:
     parent: "Box | None" = None
     is_article: bool = False
     in_main: bool = False
+    is_cell: bool = False
     children: dict[object, "Box"] = field(default_factory=dict, repr=False)
 
+    @property
+    def standing(self) -> int:
+        """The higher, the more plainly the page declares the box as content."""
+        return self.is_article + 2 * self.in_main
+
+    @property
+    def owner(self) -> "Box":
+        """The box itself, or for a cell the one that holds its table."""
+        return self.parent if self.is_cell else self
+
+    def outwards(self) -> Iterator["Box"]:
+        box = self
+        while box:
+            yield box
+            box = box.parent
+
 
 class Line(NamedTuple):
     text: str
@@ -106,6 +131,8 @@ class _Page:
         self._pieces: list[tuple[str, _Element]] = []
         self._last_form: int | None = None
         self._furniture_by_name: set[int] = set()
+        # Elements whose name leaves room for doubt, each with the furniture around it.
+        self._doubted: dict[int, int | None] = {}
 
     def add_text(self, raw: str) -> None:
         if raw:
@@ -120,6 +147,8 @@ class _Page:
             link_chars = sum(len(text.strip()) for text, element in own if element.in_link)
             line = Line(joined, link_chars, outermost.text_box, outermost.in_headline)
             self.lines.append((line, outermost.furniture))
+            if len(joined) - link_chars >= _PARAGRAPH_CHARS:
+                self._acquit(outermost.furniture)
 
     def open(self, tag: str, source: str, position: int) -> None:
         if tag in _BLOCKS:
@@ -130,13 +159,17 @@ class _Page:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
         box, text_box = _boxes(tag, attributes, outer, position)
         # Within code, classes such as "comment" only colour the syntax.
-        words = set() if any(self._open_tags[name] for name in _CODE) else _name_words(tag, attributes)
-        furniture = outer.furniture
+        names = [] if any(self._open_tags[name] for name in _CODE) else _names(tag, attributes)
+        words, furniture = set().union(*names), outer.furniture
         if _is_furniture(tag, attributes, words, outer.box):
             furniture = position
         elif not words.isdisjoint(_FURNITURE_WORDS):
-            furniture = position
-            self._furniture_by_name.add(position)
+            is_certain = any(map(_names_only_furniture, names))
+            if is_certain or tag in _BLOCKS:
+                furniture = position
+                self._furniture_by_name.add(position)
+            if not is_certain:
+                self._doubted[position] = outer.furniture
         if tag == "main" or tag == "h1" and (box.is_article or outer.furniture == self._last_form):
             # What holds the article is a wrapper, whatever it calls itself.
             self.wrappers.add(outer.furniture)
@@ -165,6 +198,15 @@ class _Page:
         if heaviest in titled & self._furniture_by_name and titled.isdisjoint(self.wrappers):
             self.wrappers.add(heaviest)
 
+    def _acquit(self, furniture: int | None) -> None:
+        """Running text clears the doubted elements around it, unless they lie in certain furniture."""
+        doubted = []
+        while furniture in self._doubted and furniture not in self.wrappers:
+            doubted.append(furniture)
+            furniture = self._doubted.pop(furniture)
+        if furniture in self.wrappers:
+            self.wrappers.update(doubted)
+
 
 def _boxes(tag: str, attributes: dict[str, str], outer: _Element, position: int) -> tuple[Box, Box]:
     """The box for the blocks inside an element, and the box for text that stands directly in it."""
@@ -173,6 +215,8 @@ def _boxes(tag: str, attributes: dict[str, str], outer: _Element, position: int)
         return parent, parent if tag in _BLOCKS else outer.text_box
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
     in_main = parent.in_main or tag == "main" or attributes.get("role") == "main"
+    if tag in _CELLS:
+        return (Box(parent, is_article, in_main, is_cell=True),) * 2
     name = attributes.get("class") or attributes.get("id")
     kin = position if is_article else (tag, name, in_main)
     shared = parent.children.setdefault(kin, Box(parent, is_article, in_main))
@@ -181,15 +225,18 @@ def _boxes(tag: str, attributes: dict[str, str], outer: _Element, position: int)
     return Box(parent, is_article, in_main), shared
 
 
-def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
-    """What an element calls itself. A heading's id is left out, since it repeats the heading's text."""
+def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each name that an element has. A heading's id is left out, since it repeats the text."""
     keys = () if tag in _WHOLE_PAGE else ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-    words = set()
-    for name in " ".join(attributes.get(key, "") for key in keys).split():
-        parts = {part.lower() for part in _WORD.findall(name)}
-        if parts.isdisjoint(_LAYOUT_WORDS):
-            words |= parts
-    return words
+    names = " ".join(attributes.get(key, "") for key in keys).split()
+    split = ({word.lower() for word in _WORD.findall(name)} for name in names)
+    return [words for words in split if words.isdisjoint(_LAYOUT_WORDS)]
+
+
+def _names_only_furniture(words: set[str]) -> bool:
+    """Short words, such as the "js" or "wp" that frameworks put first, say nothing either way."""
+    others = words - _FURNITURE_WORDS
+    return others != words and all(len(word) <= 2 for word in others - _NEUTRAL_WORDS)
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], words: set[str], around: Box) -> bool:

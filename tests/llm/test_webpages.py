@@ -1,6 +1,7 @@
 """All pages here are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from samplekin.llm import queries
 from samplekin.llm.tables import read_table
 from samplekin.llm.webpages import extract_main_text, main_text
+from samplekin.llm.webpages.line_blocks import find_stretches
 from tests.llm.corpus import clashes_survive, prose, with_clashes
 
 ONE, TWO, THREE, ASIDE = (prose(seed, 40) for seed in range(4))
@@ -38,6 +40,18 @@ LAYOUTS = {
         <p>{ONE}<p>{TWO}<p>End.</p><div class="sidebar"><p>{ASIDE}</div></div>""",
     "a banner with a headline": f"""<div class="banner"><h1>Site</h1><p>{ASIDE * 9}</div>
         <div><h1 id="social-notice">Title</h1><p>{ONE}<p>{TWO}<p>End.</div>""",
+    "sections": f"""<main><h1>Title</h1><section id=intro><p>{ONE}</section>
+        <section id=method><p>{TWO}<p>End.</section></main><div><p>{ASIDE}</div>""",
+    "parts of a post": f"""<div class=post><h1>Title</h1>
+        <div class=lead>{ONE}</div><div class=outro><p>{TWO}<p>End.</div><div class=likes>3 likes</div></div>
+        <div class=other><p>{ASIDE}</div>""",
+    "a topic that sounds like furniture": f"""<article><h1>Title</h1><p>{ONE}
+        <section id="related-work"><p>{TWO}<p>End.</section><div class="related-posts"><p>{ASIDE}</div>
+        <div class="share-everywhere">Tell a friend</div></article>""",
+    "a table": f"""<table><tr><td>Home | News | About<tr><td>We use biscuits. {ASIDE}
+        <tr><td><h1>Title</h1>{ONE}<br>{TWO}<p>End.</td><tr><td>Copyright Nobody</table>""",
+    "a table of data at the end": f"""<div><h1>Title</h1><p>{ONE}<table><tr><td>{TWO}<td>End.</table></div>
+        <div>Imprint</div>""",
     "no boxes": f"<title>Tab</title>{LINKS}<h1>Title</h1><p>{ONE}<p>{TWO}<p>End.{LINKS}<p>© Nobody",
 }
 
@@ -54,6 +68,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>un<b>bro</b>ken, with <a href=x>a link</a> inside it</p>", "unbroken, with a link inside it"),
         ('<script>let s = "<p>no</p>"</script><!-- <p>no --><p title="a > b">1 < 2', "1 < 2"),
         ('<pre><code>x = 1 <span class="token comment"># why</span></code></pre>', "x = 1 # why"),
+        ('<p>The price <span class="share-price">42</span> rose', "The price 42 rose"),
         ("<P>text<SCRIPT>never closed", "text"),
         ("<p>before <button>Like</button> after <span hidden>no</span>", "before after"),
         ('<script src="x"/></div></p><svg/>stray', "stray"),
@@ -66,6 +81,30 @@ def test_markup_is_stripped(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("window", [1, 2, 3, 5])
+def test_stretches_are_those_of_a_plain_walk_over_the_windows(window):
+    draw = random.Random(window)
+    for _ in range(200):
+        lengths, expected, sums = draw.choices([0, 0, 0, 7, 90], k=draw.randrange(30)), {}, []
+        for end in range(len(lengths) + window):
+            if total := sum(lengths[max(end - window + 1, 0) : end + 1]):
+                sums.append(total)
+            elif sums:
+                expected[range(end - len(sums), end - window + 1)], sums = max(sums), []
+        assert find_stretches(lengths, window) == expected
+
+
+def test_the_surge_decides_where_the_article_begins_and_ends():
+    parts = ["Posted today", ONE, "A short aside", TWO, "Thanks for reading"]
+    page = "<main>" + "".join(f"<div id=part{n}>{part}</div>" for n, part in enumerate(parts))
+    assert main_text(page).split("\n") == parts[1:4]
+    assert main_text(page, surge=15).split("\n") == parts[1:]
+
+
+def test_of_two_equal_candidates_the_earlier_is_taken():
+    assert main_text(f"<div><p>{ONE}</div><div><p>{ONE[::-1]}</div>") == ONE
+
+
 def test_odd_rows(spark):
     long = [prose(i, 10) for i in range(5_000)]
     pages = {
@@ -91,3 +130,11 @@ def test_sample_pages_give_their_article_element(spark, data_dir):
 
     expected = {page.page_id: article(page.html) for page in read_table(spark, data_dir, "pages").collect()}
     assert {row.page_id: row.text for row in queries.page_texts(spark, data_dir).collect()} == expected
+
+
+def test_sample_articles_are_found_without_telling_tags_or_names(spark, data_dir):
+    def anonymous(page):
+        return re.sub(r"<(/?)(?:article|aside|div|footer|header|main|nav|section)\b[^>]*>", r"<\1div>", page)
+
+    pages = [page.html for page in read_table(spark, data_dir, "pages").collect()]
+    assert sum(main_text(anonymous(page)) == main_text(page) for page in pages) >= 0.95 * len(pages)
