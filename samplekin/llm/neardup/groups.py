@@ -6,6 +6,7 @@
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplekin.llm.batches import slices
+from samplekin.llm.neardup.crowds import divide_crowds
 from samplekin.llm.neardup.index import shared_buckets
-from samplekin.llm.neardup.linking import BLOCK_BYTES, connect
+from samplekin.llm.neardup.linking import BLOCK_BYTES, connect, connect_roughly
 from samplekin.llm.neardup.signatures import Similarity
 from samplekin.llm.rows import carried, carry, restore, row_key
 from samplekin.operators.joins import hint_by_count, salted_join
@@ -71,7 +73,7 @@ def _leaders(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataF
     by_bucket = bucketed.select(
         F.explode("buckets").alias("group"), "node", "centrality", F.col("signature").alias("content")
     )
-    neighbourhoods = connect(by_bucket, similarity.compare_signatures, block_bytes)
+    neighbourhoods = connect_roughly(by_bucket, similarity.compare_signatures, block_bytes)
 
     candidates = neighbourhoods.join(bucketed.hint("merge"), "node")
     candidates = materialize(
@@ -81,7 +83,8 @@ def _leaders(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataF
     by_neighbourhood = texts.join(wanted, "key").select(
         "group", "node", "centrality", F.col("text").alias("content")
     )
-    roots = connect(by_neighbourhood.dropDuplicates(["node"]), similarity.compare_texts, block_bytes)
+    divide = partial(divide_crowds, similarity=similarity)
+    roots = connect(by_neighbourhood.dropDuplicates(["node"]), similarity.compare_texts, divide, block_bytes)
 
     linked = materialize(roots.join(candidates.hint("merge"), "node").select("root", "fingerprint", "key"))
     led = salted_join(linked, linked.groupBy("root").agg(first_key.alias("leader")), ["root"], "fingerprint")

@@ -3,6 +3,7 @@
 A group that fits a block is linked within one task. A larger one is first compared with its most
 central member, which settles a family of near copies in one linear pass. Only the members that
 this leaves over are compared with the others, a pair of blocks at a time, so no link is lost.
+That is quadratic if they are many, so the caller says what becomes of such a crowd.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,15 +24,36 @@ from samplekin.session import materialize
 # A block has about this many bytes of content, and fewer than a thousand members.
 BLOCK_BYTES = 512 << 10
 _MEMBER_BYTES = 512
+# A group is a crowd if the members that its pivot leaves over fill more blocks than this.
+MAX_OPEN_BLOCKS = 4
 
 type Comparison = Callable[[pa.Array], Closeness]
+type Step = Callable[[DataFrame], DataFrame]
 
 
-def connect(members: DataFrame, compare: Comparison, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def connect_roughly(members: DataFrame, compare: Comparison, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Like ``connect``, but all members of a crowd count as close to each other."""
+    return roots_of(_edges(members, compare, block_bytes, _to_pivot))
+
+
+def connect(
+    members: DataFrame, compare: Comparison, divide: Step, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """``node, root`` for the nodes that are close to another in some group; chains share a root.
 
     ``members`` has ``group, node, centrality, content``, and ``compare`` tells which contents are close.
+    ``divide`` gives the members of crowds smaller groups that keep all links. These are compared in full.
     """
+
+    def link_crowds(crowds: DataFrame) -> DataFrame:
+        return _edges(divide(crowds.select(members.columns)), compare, block_bytes)
+
+    return roots_of(_edges(members, compare, block_bytes, link_crowds))
+
+
+def _edges(
+    members: DataFrame, compare: Comparison, block_bytes: int, link_crowds: Step | None = None
+) -> DataFrame:
     members = materialize(
         members.withColumn("bytes", F.octet_length("content") + F.lit(_MEMBER_BYTES).cast("long"))
     )
@@ -46,14 +68,20 @@ def connect(members: DataFrame, compare: Comparison, block_bytes: int = BLOCK_BY
     )
     link = partial(_link_tiles, compare=compare)
     if large.isEmpty():
-        return _roots(_by_tile(tiles).mapInArrow(link, "a long, b long"))
+        return _by_tile(tiles).mapInArrow(link, "a long, b long")
 
     probed = materialize(_compare_with_pivots(marked.where("pivot IS NOT NULL"), compare))
-    to_pivot = probed.where("settled AND node != pivot").select(
-        F.col("node").alias("a"), F.col("pivot").alias("b")
-    )
-    tiles = tiles.unionByName(_open_tiles(probed, block_bytes))
-    return _roots(_by_tile(tiles).mapInArrow(link, "a long, b long").unionByName(to_pivot))
+    edges, blocks = _to_pivot(probed.where("settled")), materialize(_block_counts(probed, block_bytes))
+    crowds = blocks.where(F.col("n_open") > MAX_OPEN_BLOCKS)
+    if link_crowds and not crowds.isEmpty():
+        edges = edges.unionByName(link_crowds(probed.join(hint_by_count(crowds), "group", "left_semi")))
+        blocks = blocks.where(F.col("n_open") <= MAX_OPEN_BLOCKS)
+    tiles = tiles.unionByName(_open_tiles(probed, blocks))
+    return _by_tile(tiles).mapInArrow(link, "a long, b long").unionByName(edges)
+
+
+def _to_pivot(members: DataFrame) -> DataFrame:
+    return members.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
 
 
 def _compare_with_pivots(members: DataFrame, compare: Comparison) -> DataFrame:
@@ -73,25 +101,29 @@ def _compare_with_pivots(members: DataFrame, compare: Comparison) -> DataFrame:
     return paired.withColumn("settled", settled).drop("pivot_content")
 
 
-def _open_tiles(probed: DataFrame, block_bytes: int) -> DataFrame:
-    """Members copied to each pair of blocks that can still hold a new link.
-
-    Open members fill a group's first blocks and settled ones the rest. Two settled blocks never meet.
-    """
+def _block_counts(probed: DataFrame, block_bytes: int) -> DataFrame:
+    """For each group with open members, the blocks that those and the settled ones fill."""
 
     def blocks_for(chosen: Column) -> Column:
         return F.least(
             F.ceil(F.sum(F.when(chosen, F.col("bytes")).otherwise(0)) / block_bytes), F.count_if(chosen)
         )
 
+    settled = F.col("settled")
+    counts = blocks_for(~settled).alias("n_open"), blocks_for(settled).alias("n_settled")
+    return probed.groupBy("group").agg(*counts).where("n_open > 0")
+
+
+def _open_tiles(probed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Members copied to each pair of blocks that can still hold a new link.
+
+    Open members fill a group's first blocks and settled ones the rest. Two settled blocks never meet.
+    """
     settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
-    counts = probed.groupBy("group").agg(
-        blocks_for(~settled).alias("n_open"), blocks_for(settled).alias("n_settled")
-    )
     draw = F.xxhash64("node")
     block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
     partners = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)
-    copies = probed.join(hint_by_count(materialize(counts.where(n_open > 0))), "group").select(
+    copies = probed.join(hint_by_count(blocks), "group").select(
         "group", "node", "content", block.alias("block"), F.explode(partners).alias("partner")
     )
     # A block needs no tile with itself: a tile links all that it holds, and there is a settled block to meet.
@@ -142,7 +174,8 @@ def _leaders(size: int, are_close: Closeness) -> np.ndarray:
     return leaders
 
 
-def _roots(edges: DataFrame) -> DataFrame:
+def roots_of(edges: DataFrame) -> DataFrame:
+    """``node, root`` for the ends ``a`` and ``b`` of all edges."""
     edges = materialize(edges.distinct().select(F.col("a").cast("string"), F.col("b").cast("string")))
     # Full chunks contract the graph in fewer rounds than many nearly empty ones.
     roots = connected_components(edges.coalesce(edges.count() // EDGES_PER_CHUNK + 1))
