@@ -3,20 +3,21 @@
 Both sides become templates, in which such words give way to typed placeholders, and windows of
 the templates are hash-joined. A stretch of matching windows counts if it is the item word for
 word, or if its slots are filled consistently: wherever the item repeats a value, the document
-repeats its stand-in. Only DataFrame functions touch the texts.
+repeats its stand-in. Wording that many items share, such as an instruction, is no evidence and
+selects no item. Only DataFrame functions touch the texts.
 """
 
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplekin.llm.arrays import let
 from samplekin.llm.rows import carry, expand, named, record, restore, row_key, text_or_empty
-from samplekin.operators.joins import hint_by_count
+from samplekin.operators.joins import MAX_BROADCAST_BYTES, hint_by_count, salted_join
 from samplekin.session import materialize
 
 # Words that fill a slot of their type, in any case.
@@ -48,6 +49,9 @@ class MatchRules:
     and fill ``min_consistency`` of the slots consistently. A window with fewer than
     ``min_literals`` plain words says too little as a template and matches only word for word; an
     item that short is no evidence at all.
+
+    Words in a window that more than ``max_holders`` items have are boilerplate, and the lengths and
+    shares must also hold without them. An item that has nothing else must be matched from end to end.
     """
 
     window: int = 8
@@ -56,6 +60,7 @@ class MatchRules:
     min_share: float = 0.8
     min_template_share: float = 0.5
     min_consistency: float = 0.75
+    max_holders: int = 10
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -90,14 +95,28 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Matc
 
     Items with equal texts are searched for once: ``item_id`` is the smallest of these ``n_items``.
     """
-    index = materialize(_benchmark_windows(benchmark, rules))
-    n_windows, widths = index.agg(F.count("*"), F.collect_set("width")).first()
+    index = materialize(_rate_windows(materialize(_benchmark_windows(benchmark, rules)), rules))
+    totals = F.count("*"), F.expr("coalesce(sum(octet_length(string(struct(*)))), 0)"), F.collect_set("width")
+    n_windows, n_bytes, widths = index.agg(*totals).first()
+
+    def look_up(rows: DataFrame, entries: DataFrame, column: str) -> DataFrame:
+        if n_bytes <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(entries), column)
+        return salted_join(rows, entries, [column], spread_by="key")
+
     strategy = "broadcast" if n_windows <= MAX_BROADCAST_WINDOWS else "shuffle_hash"
     hashes = index.select("hash").distinct().hint(strategy)
-    templates = _templates(docs.select(row_key().alias("key"), "text"))
-    windows = _windows(templates.withColumn("width", _each(widths or [rules.window])), rules)
-    hits = windows.select("key", "hash", "pos", _in_window("words").alias("fillers")).join(hashes, "hash")
-    return _judge(_aligned_words(hits.join(hint_by_count(index), "hash"), rules), rules)
+    views = _views(_templates(docs.select(row_key().alias("key"), "text")))
+    windows = _windows(views.withColumn("width", _each(widths or [rules.window])), rules)
+    start, end = (F.get("places", F.col("pos") + offset) for offset in (0, F.col("width") - 1))
+    content = named(start=F.coalesce(start, "pos"), is_folded=start.isNotNull(), fillers=_in_window("words"))
+    # A folded window that skips no word is a plain one as well.
+    found = windows.where(start.isNull() | (end - start >= F.col("width"))).select("key", "hash", *content)
+    hits = materialize(found.join(hashes, "hash"))
+
+    candidates = look_up(hits, index.where("is_anchor").select("hash", "item"), "hash").select("key", "item")
+    wanted = look_up(candidates.distinct(), index, "item")
+    return _judge(_aligned_words(wanted.join(hits.hint("merge"), ["key", "hash"]), rules), rules)
 
 
 def _benchmark_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
@@ -105,23 +124,42 @@ def _benchmark_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     key = record(item_id=F.min("item_id").cast("long"), n_items=F.count("*"), text_hash=F.xxhash64("text"))
     items = _templates(benchmark.select("item_id", "text").distinct().groupBy("text").agg(key.alias("key")))
     caseless = F.transform("slots", lambda slot: F.when(slot != "<name>", slot))
-    items = items.select(
+    items = _views(items.withColumn("length", F.size("words"))).select(
         "key",
         "words",
+        "length",
         F.explode(F.array("slots", caseless)).alias("slots"),
-        F.size("words").alias("length"),
+        F.coalesce("places", F.transform("words", lambda _, i: i)).alias("places"),
         # An item shorter than the window is one window of its own width.
         F.least(F.size("words"), F.lit(rules.window)).alias("width"),
     )
-    windows = _windows(items.where(F.col("length") >= rules.min_literals), rules)
+    windows = _windows(items.where(F.col("width") >= rules.min_literals), rules)
     content = named(
-        item=F.col("key"), item_pos=F.col("pos"), slots=_in_window("slots"), values=_in_window("words")
+        item=F.col("key"), places=_in_window("places"), slots=_in_window("slots"), values=_in_window("words")
     )
     return windows.select("hash", "width", "length", *content).distinct()
 
 
+def _rate_windows(windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """Add ``own_length`` and ``own_places``, which leave out boilerplate, and ``is_anchor``.
+
+    Only anchors select an item. They are the windows that few items have, or else the item's rarest ones.
+    """
+    holders = windows.groupBy("hash").agg(F.count_distinct("item").alias("holders"))
+    rated = salted_join(windows, holders, ["hash"], spread_by="item")
+    item, is_common = Window.partitionBy("item"), F.col("holders") > rules.max_holders
+    common = F.array_distinct(F.flatten(F.collect_set(F.when(is_common, F.col("places"))).over(item)))
+    is_anchor = ~is_common | (F.col("holders") == F.min("holders").over(item))
+    rated = rated.withColumns({"common": common, "is_anchor": is_anchor})
+    own = named(own_length=F.col("length") - F.size("common"), own_places=F.array_except("places", "common"))
+    return rated.select(*windows.columns, "is_anchor", *own)
+
+
 def _templates(texts: DataFrame) -> DataFrame:
-    """Each text's ``words`` in lower case, and ``slots``: the type of each word, null if it is plain."""
+    """Each text's ``words`` in lower case, and ``slots``: the type of each word, null if it is plain.
+
+    ``heads`` are the places that remain if each run of capitalised words or numbers is cut to its last.
+    """
 
     def is_capitalised(token: Column) -> Column:
         return token.rlike(r"^\p{Lu}")
@@ -136,13 +174,37 @@ def _templates(texts: DataFrame) -> DataFrame:
             is_listed = word.isin(NUMBER_WORDS + UNITS)
             return F.when(word < "a", "<number>").when(is_listed, by_list).when(is_name, "<name>")
 
+        def with_heads(words: Column, slots: Column) -> Column:
+            def is_head(i: Column) -> Column:
+                in_number = (F.get(slots, i) == "<number>") & (F.get(slots, i + 1) == "<number>")
+                in_name = (F.get(tokens, i) != F.get(words, i)) & is_capitalised(F.get(tokens, i + 1))
+                return ~F.coalesce(in_number | in_name, F.lit(False))
+
+            places = F.slice(F.sequence(F.lit(0), F.size(words)), 1, F.size(words))
+            return record(words=words, slots=slots, heads=F.filter(places, is_head))
+
         lowered = F.transform(tokens, lambda token: F.lower(token))
-        return let(lowered, lambda words: record(words=words, slots=F.transform(words, slot)))
+        return let(lowered, lambda words: let(F.transform(words, slot), partial(with_heads, words)))
 
     found = F.regexp_extract_all(F.replace(text_or_empty(), F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
     return expand(texts, let(found, canonical)).drop("text")
 
 
+def _views(templates: DataFrame) -> DataFrame:
+    """Each template as it is, and folded to its heads, so that "Mary Jane" fills one slot just as "Tom" does.
+
+    A folded view has the ``places`` that its words had, and is left out if it would be the same.
+    """
+
+    def at_heads(array: str) -> Column:
+        return F.transform("heads", lambda place: F.get(array, place))
+
+    plain = record(words=F.col("words"), slots=F.col("slots"), places=F.lit(None).cast("array<int>"))
+    folded = record(words=at_heads("words"), slots=at_heads("slots"), places=F.col("heads"))
+    views = F.when(F.size("heads") < F.size("words"), F.array(plain, folded)).otherwise(F.array(plain))
+    return templates.select(*templates.drop("words", "slots", "heads").columns, F.inline_outer(views))
+
+
 def _windows(templates: DataFrame, rules: MatchRules) -> DataFrame:
     """A row per window of ``width`` words, with its ``pos`` and the ``hash`` that it is joined by."""
     last = F.size("words") - F.col("width")
@@ -169,18 +231,22 @@ def _each(values: Sequence[int]) -> Column:
 
 def _aligned_words(hits: DataFrame, rules: MatchRules) -> DataFrame:
     """A row per matched word, numbered by ``stretch``: one occurrence of an item, give or take edits."""
-    nearby = Window.partitionBy("key", "item").orderBy("shift", "item_pos")
+    nearby = Window.partitionBy("key", "item").orderBy("shift", "places")
     is_apart = F.col("shift") - F.lag("shift").over(nearby) > rules.window
-    stretches = hits.withColumn("shift", F.col("pos") - F.col("item_pos")).withColumn("is_apart", is_apart)
+    stretches = hits.withColumn("shift", F.col("start") - F.col("places")[0]).withColumn("is_apart", is_apart)
     stretches = stretches.withColumn("stretch", F.count_if("is_apart").over(nearby))
-    each_word = F.posexplode(F.arrays_zip("slots", "values", "fillers")).alias("offset", "word")
+    each_word = F.posexplode(F.arrays_zip("places", "slots", "values", "fillers")).alias("offset", "word")
     return stretches.select("*", each_word).select(
         "key",
         "item",
         "length",
+        "own_length",
         "stretch",
         *named(
-            place=F.col("item_pos") + F.col("offset"),
+            place=F.col("word.places"),
+            is_own=F.array_contains("own_places", F.col("word.places")),
+            # A plain window that ends in a slot may have caught only the start of a longer name.
+            is_doubtful=(F.col("offset") == F.col("width") - 1) & ~F.col("is_folded"),
             verbatim=F.col("values") == F.col("fillers"),
             slot=F.col("word.slots"),
             value=F.col("word.values"),
@@ -190,9 +256,10 @@ def _aligned_words(hits: DataFrame, rules: MatchRules) -> DataFrame:
 
 
 def _judge(words: DataFrame, rules: MatchRules) -> DataFrame:
-    stretch = ["key", "item", "length", "stretch"]
-    places = words.groupBy(*stretch, "place", "value").agg(
-        *named(slot=F.max("slot"), filler=F.min("filler"), verbatim=F.max("verbatim"))
+    stretch = ["key", "item", "length", "own_length", "stretch"]
+    filler = F.min(F.struct("is_doubtful", "filler")).filler
+    places = words.groupBy(*stretch, "place", "is_own", "value").agg(
+        *named(slot=F.max("slot"), filler=filler, verbatim=F.max("verbatim"))
     )
     same_value = Window.partitionBy(*stretch, "slot", "value")
     places = places.withColumn(
@@ -202,17 +269,25 @@ def _judge(words: DataFrame, rules: MatchRules) -> DataFrame:
         *named(
             covered=F.count("*"),
             copied=F.count_if("verbatim"),
+            own_covered=F.count_if("is_own"),
+            own_copied=F.count_if(F.col("is_own") & F.col("verbatim")),
             slots=F.count("slot"),
             consistent=F.count_if(F.col("slot").isNotNull() & F.col("consistent")),
             reparameterised=F.max(F.col("filler") != F.col("value")),
         )
     )
-    enough = F.least(F.lit(rules.min_words), rules.min_share * F.col("length"))
-    is_template = (F.col("covered") >= F.greatest(enough, rules.min_template_share * F.col("length"))) & (
-        F.col("consistent") >= rules.min_consistency * F.col("slots")
-    )
+
+    def suffices(count: str, share: float) -> Column:
+        def reaches(words: str, length: Column) -> Column:
+            enough = F.least(F.lit(rules.min_words), rules.min_share * length)
+            return F.col(words) >= F.greatest(enough, share * length)
+
+        in_part = reaches(count, F.col("length")) & reaches(f"own_{count}", F.col("own_length"))
+        return F.when(F.col("own_length") > 0, in_part).otherwise(F.col(count) == F.col("length"))
+
+    is_consistent = F.col("consistent") >= rules.min_consistency * F.col("slots")
     return (
-        stretches.where((F.col("copied") >= enough) | is_template)
+        stretches.where(suffices("copied", 0) | suffices("covered", rules.min_template_share) & is_consistent)
         .groupBy("key", "item")
         .agg(
             F.max(F.col("covered") / F.col("length")).alias("coverage"),

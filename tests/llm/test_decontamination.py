@@ -1,5 +1,7 @@
 """The questions and the people in them are made up for the tests."""
 
+import random
+
 import pytest
 
 from samplekin.llm import decontamination, queries
@@ -12,9 +14,12 @@ QUESTION = (
     "If {5} comes back by the same road, how many {4} does {6} walk in all?"
 )
 WALK = QUESTION.format("Tom", "Anna", "3", "12", "miles", "Tom", "Tom")
+APPLES = (
+    "Today {0} has 5 apples and {1} asks {0} for 2 of them, so {0} hands them over. How many are {0}'s now?"
+)
 PASSAGE, SHORT = prose(1, 60), "why is glass called transparent"
 ITEMS = [(1, WALK), (2, PASSAGE), (2, PASSAGE), (7, PASSAGE), (3, SHORT), (4, None), (5, ""), (6, "the end")]
-ITEMS += [(8, " ".join(map(str, range(20)))), (None, prose(2, 20))]
+ITEMS += [(8, " ".join(map(str, range(20)))), (None, prose(2, 20)), (9, APPLES.format("Tom", "Sue Ann"))]
 
 CASES = {
     f"{prose(3, 30_000)} {WALK} {prose(4, 9)}": (1, False),
@@ -23,6 +28,8 @@ CASES = {
     WALK.title(): (1, False),
     QUESTION.format("Priya", "Ben", "seven", "1,250.5", "km", "Priya", "Priya"): (1, True),
     " ".join(QUESTION.format(name, "Ben", "1", "2", "m", name, name) for name in ("Kim", "Lee")): (1, True),
+    QUESTION.format("Anna Zed", "Ben Ali Roy", "twenty five", "2", "m", "Anna Zed", "Anna Zed"): (1, True),
+    APPLES.format("Mary Jane", "Kim"): (9, True),
     " ".join(PASSAGE.split()[20:33]): (2, False),
     f"{PASSAGE[:200]} inserted {PASSAGE[200:]}": (2, False),
     f"So, {SHORT}?": (3, False),
@@ -52,6 +59,7 @@ def docs(spark):
 @pytest.mark.parametrize("broadcast_limit", [decontamination.MAX_BROADCAST_WINDOWS, 0])
 def test_copies_and_consistent_variants_are_flagged(docs, benchmark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_limit)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_limit)
     rows = decontamination.flag_contaminated(docs, benchmark).collect()
     assert len(rows) == 3 * (len(CASES) + len(CLEAN)) and clashes_survive(rows)
     assert {row.text[-300:]: (row.item_id, row.reparameterised) for row in rows if row.contaminated} == {
@@ -72,6 +80,49 @@ def test_copies_of_an_item_are_matched_once_and_all_counted(spark):
     assert [(row.doc_id, row.item_id, row.n_items) for row in matches] == [(1, 3, 2_998)]
 
 
+def test_a_shared_instruction_selects_no_item_and_flags_nothing(spark, monkeypatch):
+    instruction, align, aligned = prose(0, 18), decontamination._aligned_words, []
+    items = [(n, f"{instruction} {prose(n, 30)}") for n in range(1, 301)] + [(301, f"{instruction} why not")]
+    # One question with other numbers, over and over: all its windows are common.
+    items += [(400 + n, QUESTION.format("Tom", "Anna", n, 12, "miles", "Tom", "Tom")) for n in range(12)]
+    texts = [f"{prose(1_000 + n, 9)} {instruction} {prose(2_000 + n, 9)}" for n in range(300)]
+    texts += [items[4][1], prose(7, 30), items[300][1], WALK, WALK[:100]]
+
+    def counting(hits, rules):
+        aligned.append(hits.select("key", "item").distinct().count())
+        return align(hits, rules)
+
+    monkeypatch.setattr(decontamination, "_aligned_words", counting)
+    docs = documents(spark, enumerate(texts))
+    found = decontamination.find_matches(docs, spark.createDataFrame(items, SCHEMA))
+    expected = [(300, 5), (301, 7), (302, 301), *((303, 400 + n) for n in range(12))]
+    assert sorted((row.doc_id, row.item_id) for row in found.collect()) == expected
+    assert aligned == [3 + 2 * 12]
+
+
+def test_refilled_templates_are_judged_as_a_plain_comparison_of_their_slots_does(spark, benchmark):
+    draw, original = random.Random(0), "Tom 3 miles 12 miles Anna If Tom miles Tom".split()
+    template = QUESTION.format("{}", "{}", "{}", "{}", "{}", "{}", "{}").replace("If", "{}")
+    stand_ins = {"Tom": ["Kim", "Kim", "Lee"], "miles": ["km", "km", "feet"], "3": ["4", "ten"], "12": ["7"]}
+    fillings = [[draw.choice(stand_ins.get(value, [value])) for value in original] for _ in range(80)]
+
+    def is_consistent(filling):
+        slots = [pair for pair in zip(original, filling) if pair[0] != "If"]
+        agreeing = [len({new for old, new in slots if old == value}) == 1 for value, _ in slots]
+        return sum(agreeing) >= 0.75 * len(slots)
+
+    docs = documents(spark, enumerate(template.format(*filling) for filling in fillings))
+    flagged = {row.doc_id for row in decontamination.find_matches(docs, benchmark).collect()}
+    assert 0 < len(flagged) < 80 and flagged == {n for n, own in enumerate(fillings) if is_consistent(own)}
+
+
+def test_of_equally_covered_items_the_smallest_id_is_named(spark):
+    items = spark.createDataFrame([(5, PASSAGE), (4, prose(2, 20))], SCHEMA)
+    docs = documents(spark, [(1, f"{PASSAGE} {prose(2, 20)}")])
+    [row] = decontamination.flag_contaminated(docs, items).collect()
+    assert (row.n_items, row.item_id, row.coverage) == (2, 4, 1)
+
+
 def test_empty_tables(docs, benchmark):
     matches = decontamination.find_matches(docs, benchmark.limit(0))
     assert not runs_python(matches) and matches.collect() == []
