@@ -5,6 +5,7 @@ has at least t / (2 - t) times the size of the larger, so most templates are rul
 All work stays within a row: there is no shuffle, and the scan also runs on a stream.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import groupby, pairwise
 
@@ -28,7 +29,10 @@ _BRITISH, _AMERICAN = "licence", "license"
 
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_END = r"[.!?]\s|\n"
-_TEMPLATES = "array<struct<license: string, category: string, bigrams: array<string>>>"
+_SPDX_TAG = "spdx-license-identifier: "
+_EXPRESSION = r"spdx-license-identifier:(.*)"
+_OPERATOR = r"\s(?:or|and)\s"
+_TEMPLATES = "array<struct<license: string, category: string, length: int, bigrams: array<string>>>"
 _ROUNDING = 1e-9
 # Shorter words are too common to rule much out.
 _SHORTEST_ANCHOR_WORD = 6
@@ -40,41 +44,49 @@ def scan_licenses(
     """``docs`` with ``licenses``, an array of ``license, category, dice``, and those of its first.
 
     The whole text, and each of its paragraphs, lines, sentences and runs of licence-like lines, is
-    given its closest template if that reaches ``min_dice``. The array has each licence once, the
-    closest first; ties go to the first identifier. "All rights reserved" comes last, since it often
-    stands above a licence that grants them. Without a match, as for a null or empty text, the array
-    is empty and the other three are null. Each row is read whole and by itself, so ids and repeats
-    do not matter.
+    given its closest template if that reaches ``min_dice``. A notice is also compared with each window
+    of its own length that starts with its first two words; of equally close ones the longer counts. An
+    SPDX expression gives all its licences.
+
+    The array has each licence once, the closest first; ties go to the first identifier. "All rights
+    reserved" comes last, since it often stands above a licence that grants them. Without a match, as
+    for a null or empty text, the array is empty and the other three are null. Each row is read whole
+    and by itself, so ids and repeats do not matter.
     """
-    bigrams = [_template_bigrams(template.text) for template in templates]
+    sequences = [_template_bigrams(template.text) for template in templates]
+    bigrams = list(map(set, sequences))
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     if not all(bigrams) or not 0 < sum(map(len, bigrams)) <= MAX_TEMPLATE_BIGRAMS:
         raise ValueError(f"templates need two words each, and at most {MAX_TEMPLATE_BIGRAMS} bigrams in all")
     least_share = min_dice / (2 - min_dice) - _ROUNDING
-    library = constant(
-        [
-            {
-                "license": template.license,
-                "category": template.category,
-                "bigrams": sorted(map(" ".join, own)),
-            }
-            for template, own in zip(templates, bigrams)
-        ],
-        _TEMPLATES,
-    )
-
-    def closest(passage: Column) -> Column:
-        def may_reach(template: Column) -> Column:
-            sizes = F.size(passage), F.size(template.bigrams)
-            return F.least(*sizes) >= least_share * F.greatest(*sizes)
-
-        def compared(template: Column) -> Column:
-            shared = F.size(F.array_intersect(passage, template.bigrams))
-            dice = 2 * shared / (F.size(passage) + F.size(template.bigrams))
-            return record(rank=-dice, license=template.license, category=template.category, dice=dice)
-
-        return F.array_min(F.transform(F.filter(library, may_reach), compared))
+    entries, notices = [], defaultdict(list)
+    for template, own in zip(templates, sequences):
+        named = {"license": template.license, "category": template.category}
+        entries.append(named | {"length": len(own), "bigrams": sorted(set(map(" ".join, own)))})
+        if template.is_notice:
+            notices[" ".join(own[0])].append(entries[-1])
+    library, by_opening = constant(entries, _TEMPLATES), constant(notices, f"map<string, {_TEMPLATES}>")
+
+    def closest(sequence: Column) -> Column:
+        def as_a_whole(passage: Column) -> Column:
+            def may_reach(template: Column) -> Column:
+                sizes = F.size(passage), F.size(template.bigrams)
+                return F.least(*sizes) >= least_share * F.greatest(*sizes)
+
+            return F.transform(F.filter(library, may_reach), lambda own: _compared(passage, own, F.lit(0)))
+
+        def windows_from(opening: Column, start: Column) -> Column:
+            def compared(notice: Column) -> Column:
+                window = F.array_distinct(F.slice(sequence, start + 1, notice.length))
+                fits = start + notice.length <= F.size(sequence)
+                return F.when(fits, _compared(window, notice, notice.length))
+
+            best = F.array_min(F.transform(by_opening[opening], compared))
+            return F.when(opening.isin(list(notices)), best)
+
+        whole = let(F.array_distinct(sequence), as_a_whole)
+        return F.array_min(F.concat(whole, F.transform(sequence, windows_from)))
 
     def has_anchor(passage: Column) -> Column:
         return passage.rlike(rf"(?<!{_WORD_CHAR})(?:{anchors})(?!{_WORD_CHAR})")
@@ -84,7 +96,8 @@ def scan_licenses(
     text = F.col("text")
     passages = F.filter(_passages(text, vocabulary), has_anchor)
     nearest = F.transform(passages, lambda passage: let(_bigrams(passage), closest))
-    matches = F.sort_array(F.filter(nearest, lambda match: match.dice >= min_dice))
+    close = F.filter(nearest, lambda match: match.dice >= min_dice)
+    matches = F.sort_array(F.transform(close, lambda match: match.withField("rank", -match.dice)))
     licenses = F.when(has_anchor(text), let(matches, _first_of_each)).otherwise(F.array())
 
     folded = F.replace(F.lower(text_or_empty()), F.lit(_BRITISH), F.lit(_AMERICAN))
@@ -93,6 +106,17 @@ def scan_licenses(
     return restore(work, "licenses", license=best.license, category=best.category, dice=best.dice)
 
 
+def _compared(passage: Column, template: Column, window: Column) -> Column:
+    """A match, in a form that sorts the closest first."""
+
+    def match(value: Column) -> Column:
+        rank = record(distance=-value, window=-window)
+        return record(rank=rank, license=template.license, category=template.category, dice=value)
+
+    shared = F.size(F.array_intersect(passage, template.bigrams))
+    return let(2 * shared / (F.size(passage) + F.size(template.bigrams)), match)
+
+
 def _passages(text: Column, vocabulary: list[str]) -> Column:
     known = constant(vocabulary, "array<string>")
 
@@ -102,8 +126,10 @@ def _passages(text: Column, vocabulary: list[str]) -> Column:
     lines = F.split(text, "\n")
     marked = F.transform(lines, lambda line: F.when(let(_words(line), is_licence_like), line).otherwise("\n"))
     runs = F.split(F.array_join(marked, " "), "\n")
+    operands = F.split(F.array_join(F.regexp_extract_all(text, F.lit(_EXPRESSION)), " or "), _OPERATOR)
+    tags = F.transform(F.array_remove(operands, ""), lambda operand: F.concat(F.lit(_SPDX_TAG), operand))
     return F.array_distinct(
-        F.concat(F.array(text), F.split(text, _BLANK_LINE), runs, lines, F.split(text, _SENTENCE_END))
+        F.concat(F.array(text), F.split(text, _BLANK_LINE), runs, lines, F.split(text, _SENTENCE_END), tags)
     )
 
 
@@ -112,14 +138,12 @@ def _words(passage: Column) -> Column:
 
 
 def _bigrams(passage: Column) -> Column:
-    return F.array_distinct(
-        zip_shifted(_words(passage), 1, lambda first, second: F.concat_ws(" ", first, second))
-    )
+    return zip_shifted(_words(passage), 1, lambda first, second: F.concat_ws(" ", first, second))
 
 
-def _template_bigrams(text: str) -> set[tuple[str, str]]:
+def _template_bigrams(text: str) -> list[tuple[str, str]]:
     folded = text.lower().replace(_BRITISH, _AMERICAN)
-    return set(pairwise(regex.findall(_WORD, regex.sub(_VERSION_MARK, " ", folded))))
+    return list(pairwise(regex.findall(_WORD, regex.sub(_VERSION_MARK, " ", folded))))
 
 
 def _anchors(templates: Sequence[set[tuple[str, str]]], least_share: float) -> set[str]:

@@ -6,11 +6,12 @@ RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 class Template(NamedTuple):
-    """One wording of a licence, under its SPDX identifier."""
+    """One wording of a licence, under its SPDX identifier. A notice is also looked for within sentences."""
 
     license: str
     category: str
     text: str
+    is_notice: bool = False
 
 
 # Each licence's category, and the names that notices call it by.
@@ -20,29 +21,56 @@ _LICENSES = {
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
     "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0"),
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GNU GPL v2"),
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GNU GPL v3"),
+    "LGPL-2.0": ("copyleft", "the GNU Library General Public License, version 2"),
     "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "CC-BY-SA-4.0": (
-        "copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"
-    ),
-    "CC-BY-ND-4.0": (
-        "restricted", "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"
-    ),
-    "CC-BY-NC-4.0": (
-        "restricted", "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"
-    ),
-    "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0"),
-    "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0"),
     "CC0-1.0": ("public-domain", "CC0 1.0"),
     "Unlicense": ("public-domain", "the Unlicense"),
     RIGHTS_RESERVED: ("restricted",),
 }
 
+# The Creative Commons terms, each with its category and long name, and how each version is styled.
+_COMMONS_TERMS = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike"),
+    "BY-ND": ("restricted", "Attribution-NoDerivatives"),
+    "BY-NC": ("restricted", "Attribution-NonCommercial"),
+    "BY-NC-SA": ("restricted", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("restricted", "Attribution-NonCommercial-NoDerivatives"),
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _commons(terms: str, version: str) -> tuple[str, str, str]:
+    category, name = _COMMONS_TERMS[terms]
+    name = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+    long_name = f"a Creative Commons {name} {version} {_COMMONS_VERSIONS[version]} License"
+    return category, f"CC {terms} {version}", long_name
+
+
+_LICENSES |= {
+    f"CC-{terms}-{version}": _commons(terms, version)
+    for terms in _COMMONS_TERMS
+    for version in _COMMONS_VERSIONS
+}
+
+# The headings by which the full texts of the long licences are known.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
+
 # How a one-line notice introduces a licence's name.
 _PHRASINGS = (
     "Licensed under",
@@ -50,8 +78,7 @@ _PHRASINGS = (
     "Distributed under",
     "Available under",
     "Distributed under the terms of",
-    "This work is licensed under",
-    "This project is licensed under",
+    "Licensed under the terms of",
 )
 
 # The licences' own words.
@@ -118,6 +145,7 @@ _TEXTS = {
     "MPL-2.0": (_MPL,),
     "GPL-2.0": _gnu("General", "2"),
     "GPL-3.0": _gnu("General", "3"),
+    "LGPL-2.0": _gnu("Library General", "2"),
     "LGPL-2.1": _gnu("Lesser General", "2.1"),
     "LGPL-3.0": _gnu("Lesser General", "3"),
     "AGPL-3.0": _gnu("Affero General", "3"),
@@ -126,15 +154,14 @@ _TEXTS = {
 }
 
 
-def _wordings(license: str, names: list[str]) -> list[str]:
+def _templates(license: str, category: str, *names: str) -> list[Template]:
     parts = _TEXTS.get(license, ())
     notices = [f"{phrasing} {name}" for phrasing in _PHRASINGS for name in names]
-    texts = [" ".join(parts[:count]) for count in range(1, len(parts) + 1)]
-    return [f"SPDX-License-Identifier: {license}", *notices, *texts]
+    notices += filter(None, [f"SPDX-License-Identifier: {license}", _TITLES.get(license)])
+    texts = [f"License: {license}", *(" ".join(parts[:count]) for count in range(1, len(parts) + 1))]
+    return [Template(license, category, text, text in notices) for text in notices + texts]
 
 
 STANDARD_TEMPLATES = tuple(
-    Template(license, category, text)
-    for license, (category, *names) in _LICENSES.items()
-    for text in _wordings(license, names)
+    template for license, about in _LICENSES.items() for template in _templates(license, *about)
 )

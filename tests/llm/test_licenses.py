@@ -34,6 +34,19 @@ def test_notices_full_texts_and_odd_rows(spark):
         "(c) Nobody. All rights reserved.\nLicensed under the MIT License.": ["MIT", RIGHTS_RESERVED],
         "(c) Nobody. All rights reserved.": [RIGHTS_RESERVED],
     }
+    commons = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    expected |= {
+        "This software is released under the MIT License.": ["MIT"],
+        "This work is licensed under the Frobnicate License.": [],
+        "License: MIT": ["MIT"],
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache-2.0", "MIT"],
+        "This work is licensed under CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        commons.format("NonCommercial-NoDerivatives"): ["CC-BY-NC-ND-4.0"],
+        commons.format("NonCommercial-ShareAlike"): ["CC-BY-NC-SA-4.0"],
+        f"GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n{prose(5, 900)}": ["LGPL-3.0"],
+        f"GNU LIBRARY GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n{prose(5, 900)}": ["LGPL-2.0"],
+        f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(5, 900)}": ["CC0-1.0"],
+    }
     docs = with_clashes(documents(spark, [(None, text) for text in [*expected, *expected]]), "license")
     scanned = scan_licenses(docs)
     rows = scanned.collect()
