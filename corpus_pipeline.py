@@ -1,12 +1,14 @@
 """From raw documents to the token ids of a training corpus, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input
-tables. All but the last return the columns that they were given. An empty table stays empty.
+tables. All but the last return the columns that they were given, whatever their names. Every stage
+reads texts whole, however long they are, and an empty table stays empty.
 
 To run them as a job: ``python corpus_pipeline.py --data FOLDER --output FOLDER``.
 """
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,38 +22,57 @@ from samplekin.sources.commits import WHOLE, CommitFolder
 
 # Below half, so that a text that quotes as much of another language as it has of its own stays.
 MIN_LANGUAGE_SCORE = 0.4
+# A text must have half as many known runs of letters as its language's own texts have.
+MIN_FAMILIARITY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the languages that ``lang`` teaches.
 
-    Without any labelled text there is nothing to judge by, and every text with a letter stays.
+    Without any labelled text there is nothing to judge by, and every text with a letter stays. A text
+    exactly at a limit stays, and repeated rows stay or go together.
     """
     model = language.fit_languages(docs)
     if not model.languages:
         return docs.where(language.has_letter())
     identified = language.identify_languages(_set_aside(docs), model)
-    return restore(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    is_known = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
+    return restore(identified.where(is_known))
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that an earlier document has, and bring ``n_chars`` up to date. No row is dropped."""
+    """Cut the lines that an earlier document has, and bring ``n_chars`` up to date. No row is dropped.
+
+    Rows with one id are one document and take no line from each other. Of a copy, only the lines that are
+    short or were edited remain; if that leaves no word, the next stage drops it.
+    """
     cleaned = line_dedup.dedup_lines(_set_aside(docs))
     return restore(cleaned, "text", n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words are in no group."""
-    return neardup.drop_near_duplicates(docs)
+    """Keep the smallest id of each group of near duplicates, once even if its row is repeated.
+
+    Null texts and those without a word go, among them the copies that have lost all their lines. Other
+    remnants are texts in their own right, and stay unless they are near duplicates of one another.
+    """
+    return neardup.drop_near_duplicates(docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``. Null texts hold none."""
+    """Drop the documents that hold any item of the table ``benchmark``.
+
+    Null and empty texts hold none, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, token_ids, n_tokens``, and whether the ids decode to the text; a null text has no ids."""
+    """``doc_id, token_ids, n_tokens``, and whether the ids decode to the text.
+
+    A null or empty text has no ids, and a repeated row is encoded each time. Of equal pairs of
+    tokens the leftmost is merged first.
+    """
     return bpe.round_trip(docs.select("doc_id", "text"), read_vocabulary()).select(
         "doc_id",
         "token_ids",
@@ -80,13 +101,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def build_corpus(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     """Apply the stages to ``documents``, and keep each one's result in a folder of ``output``.
 
-    A rerun takes up after the last finished stage, unless the input tables' files have changed.
+    A rerun takes up after the last finished stage, unless an input file or the vocabulary has changed.
     """
     docs = read_table(spark, sf_dir, "documents")
     benchmark_state = files.fingerprint(spark, read_table(spark, sf_dir, "benchmark").inputFiles())
     for name, stage in STAGES:
         folder = CommitFolder(spark, f"{output}/{name}", None)
         state = f"{WHOLE}-{files.fingerprint(spark, docs.inputFiles())}-{benchmark_state}"
+        if stage is tokenize:
+            state += f"-{hashlib.sha256(repr(read_vocabulary().ranks).encode()).hexdigest()[:16]}"
         if state not in (commit.name for commit in folder.live()):
             folder.write(stage(spark, docs, sf_dir), state)
         docs = folder.read()
