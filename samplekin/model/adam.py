@@ -30,6 +30,12 @@ class Adam:
         """An optimiser for the same layers, with its own copy of ``state``."""
         return Adam(self._shapes, state.copy())
 
+    def extrapolated(self, earlier: "Adam", share: float) -> "Adam":
+        """A copy whose weights have gone on by a share of the way that they came from ``earlier`` ones."""
+        ahead, weights = self.with_state(self.state), slice(1, 1 + len(self.state) // 3)
+        ahead.state[weights] += share * (self.state[weights] - earlier.state[weights])
+        return ahead
+
     @property
     def weights(self) -> dict[str, np.ndarray]:
         """Views of the current weights."""

@@ -1,6 +1,6 @@
 """Training, retraining and cross-validating the classifier."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from samplekin.operators import metrics, sampling, scoring
 from samplekin.operators.mixing import TrainingSettings, train_side_by_side
 from samplekin.operators.model_input import assemble_features, encode_labels
 from samplekin.operators.scaling import fit_fold_scalers, fit_minmax, to_scaler
+from samplekin.session import materialize
 from samplekin.taxonomy import Taxonomy
 
 STANDARD_SETTINGS = TrainingSettings()
@@ -58,13 +59,7 @@ def held_out_logits(folded: DataFrame, starts: Mapping[int, Model], settings: Tr
 
     ``starts`` has each fold's initial model. A fold without one gives no rows.
     """
-    sides = sampling.training_sides(folded.select("sha256", "stratum", "fold"), max(starts, default=0) + 1)
-    members = sides.withColumnRenamed("held_out_fold", "run").where(F.col("run").isin(list(starts)))
-    scored = folded.limit(0).selectExpr("*", "CAST(NULL AS array<double>) AS logits")
-    for fold, model in train_side_by_side(folded, members, starts, settings).items():
-        held_out = folded.where(f"fold = {fold}")
-        scored = scored.unionByName(held_out.withColumn("logits", scoring.logits(model)))
-    return scored
+    return _score_folds(folded, train_side_by_side(folded, _training_sides(folded, starts), starts, settings))
 
 
 def cross_validate(
@@ -97,9 +92,49 @@ def cross_validate_retraining(
     Every fold starts from ``model`` and keeps its scaler. An empty fold has null figures. Where the
     other folds do not fill one batch, nothing is trained and the figures stay as they were.
     """
-    folded = sampling.stratified_folds(examples, folds)
+    folded, starts = sampling.stratified_folds(examples, folds), dict.fromkeys(range(folds), model)
+    return _before_and_after(folded, model, held_out_logits(folded, starts, settings), folds, settings)
+
+
+def retrain_and_validate(
+    examples: DataFrame,
+    model: Model,
+    version: int,
+    folds: int = sampling.FOLDS,
+    settings: TrainingSettings = STANDARD_SETTINGS,
+) -> tuple[Model, DataFrame]:
+    """The model that ``retrain`` gives, and held-out figures like those of ``cross_validate_retraining``.
+
+    The folds' models are trained beside it in the same jobs, so measuring takes cores but no more rounds.
+    """
+    folded = materialize(sampling.stratified_folds(examples, folds))
+    sides = _training_sides(folded, range(folds)).withColumn("run", F.col("run") + 1)
+    members = folded.selectExpr("0 AS run", "sha256", "stratum").unionByName(sides)
+    starts = dict.fromkeys(range(folds + 1), replace(model, version=version, history=()))
+    retrained, *by_fold = train_side_by_side(folded, members, starts, settings).values()
+    scored = _score_folds(folded, dict(enumerate(by_fold)))
+    return retrained, _before_and_after(folded, model, scored, folds, settings)
+
+
+def _training_sides(folded: DataFrame, folds: Collection[int]) -> DataFrame:
+    """``sha256, stratum, run``: for each of the folds, a run on all the others."""
+    sides = sampling.training_sides(folded.select("sha256", "stratum", "fold"), max(folds, default=0) + 1)
+    return sides.withColumnRenamed("held_out_fold", "run").where(F.col("run").isin(list(folds)))
+
+
+def _score_folds(folded: DataFrame, models: Mapping[int, Model]) -> DataFrame:
+    scored = folded.limit(0).selectExpr("*", "CAST(NULL AS array<double>) AS logits")
+    for fold, model in models.items():
+        held_out = folded.where(f"fold = {fold}")
+        scored = scored.unionByName(held_out.withColumn("logits", scoring.logits(model)))
+    return scored
+
+
+def _before_and_after(
+    folded: DataFrame, model: Model, scored: DataFrame, folds: int, settings: TrainingSettings
+) -> DataFrame:
     before = _fold_quality(folded.withColumn("logits", scoring.logits(model)), "_before")
-    after = _fold_quality(held_out_logits(folded, dict.fromkeys(range(folds), model), settings), "_after")
+    after = _fold_quality(scored, "_after")
     both = sampling.fold_sizes(folded, folds).join(before, "fold", "left").join(after, "fold", "left")
     # Two means of the same losses may differ in their last bits.
     untrained = f"train_rows < {settings.batch_size}"
