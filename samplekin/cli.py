@@ -12,6 +12,7 @@ from samplekin.operators.training import TrainingSettings
 from samplekin.plans import learning, preprocessing, publishing, releases, search
 from samplekin.schemas import FEATURE_SERVICES
 from samplekin.session import build_session
+from samplekin.sources.destinations import Destination
 from samplekin.sources.tables import Tables
 from samplekin.sources.workspace import Release, Workspace
 from samplekin.streaming import features, requests, service
@@ -26,6 +27,7 @@ JOBS: dict[str, Callable] = {
     "compact-feature-log": preprocessing.compact_feature_log,
     "export-features": preprocessing.export_features,
     "publish-features": publishing.publish_features,
+    "deliver-changes": publishing.deliver_changes,
     "export-training-delta": preprocessing.export_training_delta,
     "prepare-model-input": learning.prepare_model_input,
     "train": learning.train_classifier,
@@ -44,8 +46,10 @@ JOBS: dict[str, Callable] = {
     "bootstrap": releases.bootstrap,
     "refresh": releases.refresh,
     "publish": releases.publish_newest,
+    "release-history": releases.release_history,
     "report-feed": features.report_feed,
     "training-feed": features.training_feed,
+    "change-feed": features.change_feed,
     "index-feed": features.index_feed,
     "class-count-feed": features.class_count_feed,
     "prediction-feed": requests.prediction_feed,
@@ -62,6 +66,7 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+_ASSIGNMENTS = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
 # A job gets those of these options that it has a parameter for.
 _OPTIONS = {
     "service": {"choices": FEATURE_SERVICES},
@@ -72,17 +77,18 @@ _OPTIONS = {
     "since": {"type": int, "help": "train on samples written after this epoch second"},
     "first_checkpoint": {"type": int, "help": "the checkpoint to use until one is stored"},
     "destination": {"help": "the path, or catalog table, to write to"},
-    "long_to": {"help": "where to keep a row per sample and service"},
-    "wide_to": {"help": "where to keep a row per sample"},
-    "in_catalog": {"action": "store_true", "help": "the destinations are catalog tables, not folders"},
-    "to_format": {"help": "the Spark data source to write with; export-features also takes 'table'"},
+    "delivery": {"help": "a name for this delivery, to send with each row along with is_new"},
+    "to_format": {"help": "the Spark data source to write with, or 'table' for a catalog"},
     "to_option": {
         "action": "append", "type": _assignment, "metavar": "NAME=VALUE", "help": "a writer option"
     },
     "long": {"action": "store_true", "help": "a row per sample and service instead of one per sample"},
     "append": {"action": "store_true", "help": "add to a destination that exists"},
     "log_batches": {"action": "store_true", "help": "save every batch's loss and accuracy with the model"},
-    "folds": {"type": int},
+    "folds": {"type": int, "help": "how many parts to hold out in turn; a refresh also takes 0"},
+    "carry_over": {
+        "action": argparse.BooleanOptionalAction, "help": "keep late and left-over samples for training"
+    },
     "old_version": {"type": int, "help": "by default the model version before the new one"},
     "new_version": {"type": int, "help": "by default the greatest model version"},
     "sha256": {"nargs": "+", "help": "the samples to find relatives of"},
@@ -108,6 +114,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = vars(_parser().parse_args(argv))
     job = JOBS[given["job"]]
     arguments = {name: given[name] for name in _OPTIONS if name in given}
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.annotation is Destination:
+            arguments[name] = _destination(name, given)
     if settings := {name: given[name] for name in _SETTINGS if name in given}:
         arguments["settings"] = TrainingSettings(**settings)
 
@@ -132,10 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--workspace", required=True, help="the folder for everything that jobs write")
     shared.add_argument("--format", default="parquet", help="a Spark data source, or 'table' for a catalog")
     shared.add_argument("--show", type=int, default=20, help="how many result rows to print")
-    repeated = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
-    shared.add_argument("--input", **repeated, help="the location of one input table")
-    shared.add_argument("--output", **repeated, help="the location of one output")
-    shared.add_argument("--option", **repeated, help="an option for reading the input tables")
+    shared.add_argument("--input", **_ASSIGNMENTS, help="the location of one input table")
+    shared.add_argument("--output", **_ASSIGNMENTS, help="the location of one output")
+    shared.add_argument("--option", **_ASSIGNMENTS, help="an option for reading the input tables")
 
     parser = argparse.ArgumentParser(prog="samplekin")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -157,9 +165,25 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if name == "settings":
             for setting, kind in _SETTINGS.items():
                 command.add_argument(_flag(setting), type=kind)
+        elif parameter.annotation is Destination:
+            _add_destination(command, name)
         elif name in _OPTIONS:
             command.add_argument(_flag(name), required=parameter.default is parameter.empty, **_OPTIONS[name])
 
 
+def _add_destination(command: argparse.ArgumentParser, name: str) -> None:
+    place = command.add_mutually_exclusive_group(required=True)
+    place.add_argument(f"--{name}-to", help=f"the location of the {name} table")
+    place.add_argument(f"--{name}-table", help=f"the name of the {name} table in a catalog")
+    command.add_argument(f"--{name}-format", default="parquet", help="its Spark data source")
+    command.add_argument(f"--{name}-option", **_ASSIGNMENTS, help="an option for writing it")
+
+
+def _destination(name: str, given: dict) -> Destination:
+    in_catalog = f"{name}_table" in given
+    place = given[f"{name}_table" if in_catalog else f"{name}_to"]
+    return Destination(place, given[f"{name}_format"], dict(given[f"{name}_option"]), in_catalog)
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")

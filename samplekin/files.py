@@ -2,12 +2,22 @@
 
 import hashlib
 import re
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's address, quoted as a URI, its bytes, and the epoch millisecond of its last change."""
+
+    uri: str
+    size: int
+    modified: int
+
+
 def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
@@ -30,12 +40,23 @@ def size(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
-def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A digest of a table's files. It changes with their names, and when the table is written over."""
-    names = sorted(paths)
-    located = (_locate(spark, unquote(name)) for name in names[:1] + names[-1:])
-    times = [system.getFileStatus(path).getModificationTime() for system, path in located]
-    return hashlib.sha256(repr((names, times)).encode()).hexdigest()[:16]
+def listing(spark: SparkSession, folder: str) -> list[File]:
+    """The files directly in ``folder``, except those that Spark's readers pass over."""
+    system, path = _locate(spark, f"{escape_glob(folder)}/[^_.]*")
+    found = (status for status in system.globStatus(path) or () if status.isFile())
+    return [File(s.getPath().toUri().toString(), s.getLen(), s.getModificationTime()) for s in found]
+
+
+def fingerprint(spark: SparkSession, uris: Sequence[str]) -> str:
+    """A digest of a table's ``inputFiles``. It changes with the name, size or time of any of them."""
+    wanted = {tuple(unquote(uri).rsplit("/", 1)) for uri in uris}
+    described = [
+        file
+        for folder in {folder for folder, _ in wanted}
+        for file in listing(spark, folder)
+        if (folder, unquote(file.uri).rpartition("/")[2]) in wanted
+    ]
+    return hashlib.sha256(repr((sorted(uris), sorted(described))).encode()).hexdigest()[:16]
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
@@ -52,6 +73,19 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(path)
 
 
+def create(spark: SparkSession, file: str, text: str = "") -> None:
+    """Make a small new file, which appears with all its text or not at all. Nothing is replaced."""
+    system, target = _locate(spark, file)
+    _, draft = _locate(spark, f"{file.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(target) or not system.rename(draft, target):
+        raise OSError(f"could not create {file}")
+
+
 def move_into(spark: SparkSession, file: str, folder: str) -> None:
     """Move a file into a folder, which is made if need be. Nothing there is replaced."""
     system, source = _locate(spark, file)

@@ -1,11 +1,16 @@
 """Telling new feature rows from delivered ones by a timestamp checkpoint, or by their content."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplekin.operators.joins import hint_by_count
 from samplekin.schemas import BLOCK_COLUMNS
-from samplekin.session import materialize
+from samplekin.session import fetch_small, materialize, scratch_folder
+
+MAX_DAYS = 100_000
 
 _MICROS_PER_DAY = 86_400_000_000
 _DIGEST = f"xxhash64({', '.join(f'array_size({c}), {c}' for c in (*BLOCK_COLUMNS, 'labels'))}) AS digest"
@@ -21,9 +26,11 @@ def versions(samples: DataFrame) -> DataFrame:
     return samples.selectExpr("sha256", _DIGEST)
 
 
-def changed_since(samples: DataFrame, seen: DataFrame) -> DataFrame:
-    """The wide rows that are not among the ``versions`` in ``seen``, however long ago they were written."""
-    return samples.selectExpr("*", _DIGEST).join(seen, ["sha256", "digest"], "left_anti").drop("digest")
+def mark_changed(samples: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add ``is_changed`` to wide rows: whether one is missing from ``seen``, which has ``versions``."""
+    known = seen.selectExpr("sha256", "digest", "true AS is_seen").hint("merge")
+    marked = samples.selectExpr("*", _DIGEST).join(known, ["sha256", "digest"], "left")
+    return marked.selectExpr(*samples.columns, "is_seen IS NULL AS is_changed")
 
 
 def advance_checkpoint(delivered: DataFrame, checkpoint: int) -> int:
@@ -31,15 +38,30 @@ def advance_checkpoint(delivered: DataFrame, checkpoint: int) -> int:
     return delivered.selectExpr(f"greatest(max(written_at), {checkpoint:d}L)").first()[0]
 
 
+def arrival_day() -> Column:
+    """The UTC day of ``arrived_at``, whatever the session's time zone."""
+    micros = "unix_micros(arrived_at)"
+    day = f"({micros} - pmod({micros}, {_MICROS_PER_DAY})) div {_MICROS_PER_DAY}"
+    return F.expr(f"date_from_unix_date(int({day}))")
+
+
+def daily_deliveries(log: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """Each day on which rows arrived, oldest first, with those rows. The log is read once."""
+    spark, dated = log.sparkSession, log.withColumn("day", arrival_day())
+    path = f"{scratch_folder(spark)}/days"
+    dated.write.partitionBy("day").parquet(path)
+    stored = spark.read.schema(dated.schema).parquet(path)
+    for (day,) in fetch_small(stored.select("day").distinct().orderBy("day"), MAX_DAYS, "the list of days"):
+        yield day, stored.where(F.col("day").eqNullSafe(day)).drop("day")
+
+
 def daily_fetches(log: DataFrame, checkpoint: int = 0) -> DataFrame:
     """What a fetch at the end of each UTC day delivers, and which late rows it skips for good.
 
     A fetch moves the checkpoint to the last write time seen so far, so the checkpoints are a
     running maximum over a table with one row per calendar day.
     """
-    micros = "unix_micros(arrived_at)"
-    day = f"({micros} - pmod({micros}, {_MICROS_PER_DAY})) div {_MICROS_PER_DAY}"
-    arrivals = log.selectExpr(f"date_from_unix_date(int({day})) AS fetch_day", "written_at")
+    arrivals = log.select(arrival_day().alias("fetch_day"), "written_at")
     so_far = "max(newest) OVER (ORDER BY fetch_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     days = (
         arrivals.groupBy("fetch_day")

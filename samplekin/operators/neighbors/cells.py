@@ -15,7 +15,7 @@ cells in turn, and applies the same bound to them.
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark.sql.types import StructField, StructType
 
 from samplekin import files
 from samplekin.functions.sql import constant
+from samplekin.operators.joins import hint_by_count
 from samplekin.operators.neighbors import copies, geometry, lists
 from samplekin.operators.neighbors.block import Block, rounding_margin
 from samplekin.session import fetch_small, materialize
@@ -55,15 +56,10 @@ class CellIndex:
         cells = cells or geometry.cell_count(size, max_k)
         sample = to_matrix(sample_points(corpus, size, geometry.sample_size(cells)).toArrow()["embedding"])
         pivots = geometry.place_pivots(sample, cells) if len(sample) else np.zeros((1, 1))
-
-        def place(batches: Batches) -> Batches:
-            return (_with_cell(batch, pivots, np.arange(len(pivots))) for batch in batches)
-
-        schema = StructType([*corpus.schema]).add("_cell", "integer")
-        placed = copies.first_copies(corpus, max_k).mapInArrow(place, schema)
+        placed = _place(copies.first_copies(corpus, max_k), pivots)
         placed.sortWithinPartitions("_cell").write.parquet(f"{path}/points")
         spark = corpus.sparkSession
-        stored = spark.read.schema(schema).parquet(f"{path}/points")
+        stored = spark.read.schema(placed.schema).parquet(f"{path}/points")
         sizes = _cell_counts(stored, len(pivots))
         listed = pa.table({"cell": np.arange(len(pivots)), "pivot": from_matrix(pivots), "size": sizes})
         described = spark.createDataFrame(listed).selectExpr("*", f"{max_k} AS max_k")
@@ -86,6 +82,27 @@ class CellIndex:
         _, pivots, sizes, max_ks = zip(*sorted(listed))
         return cls(spark.read.parquet(f"{path}/points"), np.array(pivots), np.array(sizes), max_ks[0])
 
+    def updated(self, changes: DataFrame, corpus: DataFrame) -> "CellIndex":
+        """The same cells after ``changes``, which have turned the corpus that they hold into ``corpus``.
+
+        A change is a sample's new row, or one without an embedding if it has left. Pivots and saved
+        points stay as they are: changed points are masked, and only the new rows are placed. Where a
+        point leaves whose later copies were cut off, the next copy is fetched from ``corpus``.
+        """
+        changes = materialize(changes)
+        changed, arrivals = hint_by_count(changes.select("sha256")), changes.where("embedding IS NOT NULL")
+        staying = self.points.join(changed, "sha256", "left_anti")
+        vacated = copies.crowded(self.points, self.points.join(changed, "sha256", "left_semi"), self.max_k)
+        if not vacated.isEmpty():
+            staying = copies.at_embeddings(staying, vacated, "left_anti")
+            refill = copies.at_embeddings(corpus, vacated)
+            arrivals = copies.at_embeddings(arrivals, vacated, "left_anti").unionByName(refill)
+        pivots = self.pivots
+        if not self.sizes.any() and (first := arrivals.select("embedding").take(1)):
+            pivots = np.zeros((1, len(first[0].embedding)))
+        points = staying.unionByName(materialize(_place(copies.first_copies(arrivals, self.max_k), pivots)))
+        return replace(self, points=points, pivots=pivots, sizes=_cell_counts(points, len(pivots)))
+
 
 @dataclass(frozen=True)
 class CellSearch:
@@ -258,6 +275,13 @@ def sample_points(corpus: DataFrame, size: int, count: int) -> DataFrame:
     return drawn.orderBy(draw, "sha256").select("embedding").limit(count)
 
 
+def _place(points: DataFrame, pivots: np.ndarray) -> DataFrame:
+    def place(batches: Batches) -> Batches:
+        return (_with_cell(batch, pivots, np.arange(len(pivots))) for batch in batches)
+
+    return points.mapInArrow(place, StructType([*points.schema]).add("_cell", "integer"))
+
+
 def _unwrap(batches: list[pa.RecordBatch], column: str) -> pa.Table:
     return pa.Table.from_batches(pa.RecordBatch.from_struct_array(b[column].drop_null()) for b in batches)
 

@@ -3,8 +3,11 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from samplekin.operators.joins import hint_by_count
+from samplekin.session import materialize
 from samplekin.vectors import to_lists, to_matrix
 
 
@@ -18,6 +21,18 @@ def first_copies(corpus: DataFrame, k: int) -> DataFrame:
     return corpus.selectExpr("*", copy).where(f"_copy <= {k}").drop("_copy")
 
 
+def crowded(corpus: DataFrame, among: DataFrame, k: int) -> DataFrame:
+    """The ``_spot``, a hash, of each embedding in ``among`` that at least k corpus rows have."""
+    spot = F.xxhash64("embedding").alias("_spot")
+    sharing = at_embeddings(corpus, materialize(among.select(spot).distinct()))
+    return materialize(sharing.groupBy(spot).count().where(f"count >= {k}").drop("count"))
+
+
+def at_embeddings(rows: DataFrame, spots: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose embedding has one of the stored ``spots``, or with ``left_anti`` the others."""
+    return rows.join(hint_by_count(spots), F.xxhash64("embedding") == F.col("_spot"), how)
+
+
 def fold_copies(queries: pa.RecordBatch) -> pa.RecordBatch:
     """A row per distinct ``embedding`` in a batch, with the rest of its query rows in ``_askers``."""
     vectors = np.ascontiguousarray(to_matrix(queries["embedding"], dtype=None))

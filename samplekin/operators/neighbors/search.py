@@ -4,8 +4,7 @@ A small corpus is broadcast to the queries, and a few queries are broadcast to t
 way the large side stays where it is. If both are large, they meet in cells.
 """
 
-import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -39,14 +38,14 @@ def exact_search(
     k: int,
     carry: Sequence[str] = ("sha256",),
     decimals: int | None = None,
-    cells_folder: str | None = None,
+    saved_cells: Callable[[], CellIndex] | None = None,
 ) -> Search:
     """An exact search. ``corpus`` is read several times, so store it first if it is costly.
 
-    With ``decimals``, distances are rounded before the nearest are chosen. If cells are needed, those
-    in ``cells_folder`` are used, or saved there for the next search of the same corpus.
+    With ``decimals``, distances are rounded before the nearest are chosen. If cells are needed,
+    ``saved_cells`` is asked for them; without it they are built for this search alone.
     """
-    return _SearchBySize(_searched(corpus, k, carry), k, tuple(carry), decimals, cells_folder)
+    return _SearchBySize(_searched(corpus, k, carry), k, tuple(carry), decimals, saved_cells)
 
 
 def approximate_search(corpus: DataFrame, k: int, reach: float, carry: Sequence[str] = ("sha256",)) -> Search:
@@ -70,7 +69,7 @@ class _SearchBySize:
     k: int
     carry: tuple[str, ...]
     decimals: int | None
-    cells_folder: str | None
+    saved_cells: Callable[[], CellIndex] | None
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         if self._small_corpus:
@@ -90,11 +89,10 @@ class _SearchBySize:
 
     @cached_property
     def _cells(self) -> CellSearch:
-        folder = self.cells_folder or scratch_folder(self.corpus.sparkSession)
-        try:
-            index = CellIndex.newest(self.corpus.sparkSession, folder)
-        except LookupError:
-            index = CellIndex.build(self.corpus, self.k, f"{folder}/{time.time_ns()}")
+        if self.saved_cells:
+            index = self.saved_cells()
+        else:
+            index = CellIndex.build(self.corpus, self.k, scratch_folder(self.corpus.sparkSession))
         return CellSearch(index, self.k, self.carry, self.decimals)
 
     def _at_the_queries(self, queries: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ compared only after the k nearest are chosen, so k bounds how far away a relativ
 An index has ``sha256, embedding, label_codes``, and ``ids`` is any table with a ``sha256`` column.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,10 +73,13 @@ def approx_knn_self_join(
 
 
 def relative_search(
-    index: DataFrame, k: int = QUERY_NEIGHBORS, decimals: int | None = None, cells_folder: str | None = None
+    index: DataFrame,
+    k: int = QUERY_NEIGHBORS,
+    decimals: int | None = None,
+    saved_cells: Callable[[], CellIndex] | None = None,
 ) -> Search:
     """An exact search for ``related_samples``, to be prepared once and used for many batches."""
-    return exact_search(with_label_key(index), k, _CARRIED, decimals, cells_folder)
+    return exact_search(with_label_key(index), k, _CARRIED, decimals, saved_cells)
 
 
 def save_relative_cells(index: DataFrame, path: str, k: int = QUERY_NEIGHBORS) -> CellIndex:

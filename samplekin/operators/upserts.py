@@ -30,7 +30,7 @@ def lengthen(samples: DataFrame) -> DataFrame:
     """Each wide row as a long row per service, null blocks included."""
     blocks = (f"struct('{b.service}', CAST({b.column} AS array<double>) AS col2)" for b in BLOCKS)
     by_service = f"inline(array({', '.join(blocks)})) AS (service_name, features)"
-    return samples.selectExpr("sha256", by_service, "labels", "written_at")
+    return samples.selectExpr("sha256", by_service, *samples.drop("sha256", *BLOCK_COLUMNS).columns)
 
 
 def stamp_samples(samples: DataFrame) -> DataFrame:

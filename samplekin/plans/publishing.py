@@ -1,63 +1,111 @@
 """Keeping the long and the wide feature table current at destinations that other programs read.
 
-Both merges are maxima, so a delivery may be repeated, and a stopped one is completed by its rerun.
+Each destination has a ledger in the workspace, which knows when each of its values was written. A
+delivery is merged there, and only the rows that it adds or changes go on. Both merges are maxima, so
+the updates may be split, ordered and repeated in any way, and a stopped delivery is completed by the next.
 """
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from samplekin.operators import upserts
-from samplekin.operators.reports import filter_service
-from samplekin.schemas import FEATURE_SERVICES, TABLES
-from samplekin.sources.destinations import Destination
+from samplekin.operators.changes import LONG, WIDE, Layout
+from samplekin.sources.destinations import CatalogTable, Destination, FolderTable
+from samplekin.sources.ledger import Ledger
 from samplekin.sources.workspace import Workspace
 
-LONG = "sha256 string, service_name string, features array<double>, labels array<string>, written_at bigint"
-WIDE = TABLES["sample_features"]
 
+class Outlet(NamedTuple):
+    """A destination's ledger, and the way that changed rows get there."""
 
-def publish_features(
-    workspace: Workspace,
-    long_to: str,
-    wide_to: str,
-    to_format: str = "parquet",
-    to_option: Sequence[tuple[str, str]] = (),
-    in_catalog: bool = False,
-    adopt: bool = True,
-) -> None:
+    ledger: Ledger
+    send: Callable[[DataFrame], None]
+
+
+def publish_features(workspace: Workspace, long: Destination, wide: Destination, adopt: bool = True) -> None:
     """Upsert the log ``service_features`` into a long and a wide table that any Spark reader can open.
 
-    The two are folders, or with ``in_catalog`` catalog tables, in a file format, and they keep the samples
-    that they hold. With ``adopt``, the input table ``sample_features`` goes into the wide one first.
+    The two are folders or catalog tables in a file format, and they keep the samples that they hold.
+    With ``adopt``, the input table ``sample_features`` goes into the wide one first.
     """
-    long, wide = (
-        Destination(workspace.spark, name, to_format, dict(to_option), in_catalog)
-        for name in (long_to, wide_to)
-    )
+    outlets = table_outlet(workspace, long, LONG), table_outlet(workspace, wide, WIDE)
     if adopt:
-        publish_samples(workspace.tables.read("sample_features"), wide)
-    deliver(workspace.tables.read("service_features"), long, wide)
+        deliver_rows(workspace.tables.read("sample_features"), outlets[1])
+    deliver(workspace.tables.read("service_features"), outlets)
 
 
-def publish_samples(samples: DataFrame, wide: Destination) -> None:
-    """Upsert whole wide rows."""
-    _upsert(upserts.stamp_samples(samples), wide)
+def deliver_changes(
+    workspace: Workspace,
+    long: Destination,
+    wide: Destination,
+    adopt: bool = True,
+    delivery: str | None = None,
+) -> None:
+    """Send destinations that upsert by key just the rows that ``service_features`` adds or changes.
+
+    They are of any Spark data source, and are only appended to. With ``adopt``, a wide one that has not
+    been delivered to yet is taken to hold the input table ``sample_features``. If the ``delivery`` is
+    given a name, that name and ``is_new`` are sent as two more columns.
+    """
+    outlets = upsert_outlets(workspace, long, wide, adopt, traced=delivery is not None)
+    deliver(workspace.tables.read("service_features"), outlets, delivery or "")
 
 
-def deliver(updates: DataFrame, long: Destination, wide: Destination) -> None:
-    """Upsert the feature services' long rows into both tables.
+def deliver(updates: DataFrame, outlets: Sequence[Outlet], delivery: str = "") -> None:
+    """Bring each destination up to one delivery of long rows. Other than feature services are ignored.
 
-    ``long`` keeps the newest row per sample and service. In ``wide`` an update sets its own block and the
-    labels, unless the row has a later value; a row's values all count as written at its ``written_at``.
+    A long table keeps the newest row per sample and service. In a wide one an update sets its own block
+    and the labels, each unless that column has a later value.
     """
-    known = filter_service(updates, *FEATURE_SERVICES)
-    long.merge(LONG, lambda held: upserts.latest_service_features(held.union(known.select(held.columns))))
-    _upsert(upserts.stamp_updates(known), wide)
+    for ledger, send in outlets:
+        ledger.deliver(ledger.layout.from_updates(updates), send, delivery)
+
+
+def deliver_rows(rows: DataFrame, outlet: Outlet) -> None:
+    """Upsert rows in the destination's own columns. All values of one count as written at ``written_at``."""
+    outlet.ledger.deliver(outlet.ledger.layout.from_rows(rows), outlet.send)
+
+
+def upsert_outlets(
+    workspace: Workspace, long: Destination, wide: Destination, adopt: bool = True, traced: bool = False
+) -> tuple[Outlet, Outlet]:
+    """Outlets that append to both destinations; if ``traced``, with ``delivery`` and ``is_new``."""
+
+    def outlet(destination: Destination, layout: Layout) -> Outlet:
+        def send(rows: DataFrame) -> None:
+            destination.append(rows if traced else rows.select(layout.columns))
+
+        return Outlet(_ledger(workspace, destination, layout), send)
+
+    to_long, to_wide = outlet(long, LONG), outlet(wide, WIDE)
+    if adopt and not to_wide.ledger.exists():
+        to_wide.ledger.start(workspace.tables.read("sample_features"))
+    return to_long, to_wide
+
+
+def table_outlet(workspace: Workspace, destination: Destination, layout: Layout) -> Outlet:
+    """An outlet to a table of files. Its rows are adopted at first use, and restored if it has lost all."""
+    spark = workspace.spark
+    if destination.in_catalog:
+        versions = _own_folder(workspace, "published", destination, layout)
+        table = CatalogTable(spark, destination, layout.schema, versions)
+    else:
+        table = FolderTable(spark, destination, layout.schema)
+    ledger, held = _ledger(workspace, destination, layout), table.open()
+    if held.isEmpty():
+        if ledger.exists():
+            table.upsert(ledger.read(), layout.keys)
+    elif not ledger.exists():
+        ledger.start(held)
+    return Outlet(ledger, lambda rows: table.upsert(rows.select(layout.columns), layout.keys))
+
 
+def _ledger(workspace: Workspace, destination: Destination, layout: Layout) -> Ledger:
+    return Ledger(workspace.spark, _own_folder(workspace, "ledgers", destination, layout), layout)
 
-def _upsert(stamped: DataFrame, wide: Destination) -> None:
-    def combine(held: DataFrame) -> DataFrame:
-        return upserts.without_stamps(upserts.merge(upserts.stamp_samples(held).unionByName(stamped)))
 
-    wide.merge(WIDE, combine)
+def _own_folder(workspace: Workspace, output: str, destination: Destination, layout: Layout) -> str:
+    digest = hashlib.sha256(destination.name.rstrip("/").encode()).hexdigest()[:16]
+    return f"{workspace.path(output)}/{layout.name}-{digest}"

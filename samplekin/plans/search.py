@@ -13,6 +13,7 @@ from samplekin.operators.graphs import Graphs
 from samplekin.operators.neighbors import CellIndex, Search
 from samplekin.operators.relationships import FRESH_LOGIT_DECIMALS, QUERY_NEIGHBORS, SELF_JOIN_NEIGHBORS
 from samplekin.plans.preprocessing import report_features
+from samplekin.sources.index_store import IndexState
 from samplekin.sources.model_store import model_versions, read_models
 from samplekin.sources.workspace import Release, Workspace
 
@@ -54,23 +55,34 @@ def compare_index_versions(
 
 def build_cells(workspace: Workspace, k: int = QUERY_NEIGHBORS) -> None:
     """Divide the served index into cells for later searches, and save them in ``cells``."""
-    release = workspace.release()
-    path = f"{_cells_folder(workspace, release, k)}/{time.time_ns()}"
-    relationships.save_relative_cells(workspace.served_index(release), path, k)
+    _build_cells(workspace, _index_state(workspace, workspace.release()), k)
 
 
 def saved_search(workspace: Workspace, release: Release | None, k: int = QUERY_NEIGHBORS) -> Search:
-    """The approximate search over the cells that ``build_cells`` has saved for a release's index."""
-    cells = CellIndex.newest(workspace.spark, _cells_folder(workspace, release, k))
-    return relationships.saved_relative_search(cells)
+    """The approximate search of a release's index, over the cells that ``build_cells`` has saved."""
+    state = _index_state(workspace, release)
+    cells = CellIndex.newest(workspace.spark, _cells_folder(workspace, state, k))
+    return relationships.saved_relative_search(_with_changes(cells, state))
 
 
 def served_search(workspace: Workspace, release: Release | None, k: int = QUERY_NEIGHBORS) -> Search:
-    """The exact search of a release's index. Cells are built once, and shared with later runs."""
-    index = workspace.served_index(release)
+    """The exact search of a release's index.
+
+    Cells are built once for each time that the index is saved whole, and shared with later runs.
+    The index's updates since then are laid over them.
+    """
+    state = _index_state(workspace, release)
+
+    def saved_cells() -> CellIndex:
+        try:
+            cells = CellIndex.newest(workspace.spark, _cells_folder(workspace, state, k))
+        except LookupError:
+            cells = _build_cells(workspace, state, k)
+        return _with_changes(cells, state)
+
     # A table behind a connector can change unnoticed, so its cells are not kept for exact answers.
-    folder = _cells_folder(workspace, release, k) if release or index.inputFiles() else None
-    return relationships.relative_search(index, k, cells_folder=folder)
+    is_tracked = release or state.saved.inputFiles()
+    return relationships.relative_search(state.rows(), k, saved_cells=saved_cells if is_tracked else None)
 
 
 def related_samples(
@@ -132,10 +144,24 @@ def reports_to_relationships(
     return relationships.name_labels(related, tables.taxonomy)
 
 
-def _cells_folder(workspace: Workspace, release: Release | None, k: int) -> str:
-    """Named after the state of the index, so that cells of an earlier one are never searched."""
+def _index_state(workspace: Workspace, release: Release | None) -> IndexState:
     if release:
-        state = f"version_{release.model_version}_{workspace.indexes.revision(release.model_version)}"
-    else:
-        state = f"input_{files.fingerprint(workspace.spark, workspace.served_index(None).inputFiles())}"
-    return f"{workspace.path('cells')}/{state}_k{k}"
+        return workspace.indexes.state(release.model_version)
+    index = workspace.served_index(None)
+    return IndexState(f"input_{files.fingerprint(workspace.spark, index.inputFiles())}", index)
+
+
+def _build_cells(workspace: Workspace, state: IndexState, k: int) -> CellIndex:
+    path = f"{_cells_folder(workspace, state, k)}/{time.time_ns()}"
+    return relationships.save_relative_cells(state.saved, path, k)
+
+
+def _with_changes(cells: CellIndex, state: IndexState) -> CellIndex:
+    if state.changes is None:
+        return cells
+    return cells.updated(*map(relationships.with_label_key, (state.changes, state.rows())))
+
+
+def _cells_folder(workspace: Workspace, state: IndexState, k: int) -> str:
+    """Named after the saved index, so that cells of another one are never searched."""
+    return f"{workspace.path('cells')}/{state.name}_k{k}"

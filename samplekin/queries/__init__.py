@@ -8,3 +8,4 @@ statement for DuckDB, as a second opinion for the tests.
 # Fixed times, in epoch seconds, so that a query gives the same rows whenever it runs.
 RUN_TIME = 1_711_929_600  # 2024-04-01, stamped on newly extracted features
 LAST_TRAINED = 1_707_955_200  # 2024-02-15, after which feature rows count as new
+FIRST_REFRESH = 1_709_856_000  # 2024-03-08, when the first of two successive refreshes runs

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from samplekin import files
 from samplekin.operators import deltas, model_input, scaling, upserts
+from samplekin.operators.changes import LONG, WIDE, Layout
 from samplekin.plans import learning, preprocessing, publishing
 from samplekin.queries import LAST_TRAINED, RUN_TIME
 from samplekin.schemas import BLOCK_COLUMNS
+from samplekin.sources.destinations import Destination
 from samplekin.sources.model_store import newest_model
 from samplekin.sources.tables import Tables
 from samplekin.sources.workspace import Workspace
@@ -29,12 +32,29 @@ def latest_service_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a plain reader finds in both published tables after the update log is delivered twice."""
     workspace = Workspace.temporary(spark, data_dir)
-    long_to, wide_to = workspace.path("long"), workspace.path("wide")
-    publishing.publish_features(workspace, long_to, wide_to)
-    publishing.publish_features(workspace, long_to, wide_to, adopt=False)
-    long = spark.read.parquet(long_to).selectExpr("'long' AS destination", "*")
-    wide = upserts.lengthen(spark.read.parquet(wide_to)).selectExpr("'wide' AS destination", "*")
-    return long.unionByName(wide)
+    long, wide = Destination(workspace.path("long")), Destination(workspace.path("wide"))
+    publishing.publish_features(workspace, long, wide)
+    publishing.publish_features(workspace, long, wide, adopt=False)
+    return _by_destination(spark.read.parquet(long.name), spark.read.parquet(wide.name))
+
+
+def deliver_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that a long and a wide destination are sent when the update log is delivered day by day."""
+    workspace = Workspace.temporary(spark, data_dir)
+    long, wide = Destination(workspace.path("long")), Destination(workspace.path("wide"))
+    outlets = publishing.upsert_outlets(workspace, long, wide, traced=True)
+    for day, updates in deltas.daily_deliveries(workspace.tables.read("service_features")):
+        publishing.deliver(updates, outlets, str(day))
+
+    def sent(destination: Destination, layout: Layout) -> DataFrame:
+        schema = f"{layout.schema}, delivery string, is_new boolean"
+        paths = [destination.name] if files.exists(spark, destination.name) else []
+        return spark.read.load(paths, destination.format, schema)
+
+    return _by_destination(sent(long, LONG), sent(wide, WIDE)).selectExpr(
+        "try_cast(delivery AS date) AS delivery_day",
+        *("destination", "sha256", "service_name", "is_new", "features", "labels", "written_at"),
+    )
 
 
 def export_training_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +123,9 @@ def parse_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction request once, as validated numbers of fixed width."""
     requests = Tables(spark, data_dir).read("predict_requests").drop("sent_at")
     return model_input.parse_predict_requests(requests.distinct())
+
+
+def _by_destination(long: DataFrame, wide: DataFrame) -> DataFrame:
+    """Both tables in one, with a long row for each block of a wide row."""
+    blocks = upserts.lengthen(wide).selectExpr("'wide' AS destination", "*")
+    return long.selectExpr("'long' AS destination", "*").unionByName(blocks)

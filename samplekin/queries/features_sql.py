@@ -1,7 +1,7 @@
 """DuckDB statements for the feature queries."""
 
 from samplekin.queries import LAST_TRAINED
-from samplekin.queries.shared_sql import coded, fitted, inputs, merged
+from samplekin.queries.shared_sql import BLOCK_SERVICES, coded, fitted, inputs, merged
 
 _WIDTHS = {"cuckoo": 150, "objdump": 100, "peinfo": 17, "richheader": 80}
 _TARGET = "list_transform(range(29), lambda code: list_contains(label_codes, code)::INT)"
@@ -20,6 +20,44 @@ QUALIFY row_number() OVER (
     PARTITION BY sha256, service_name
     ORDER BY written_at DESC, features DESC NULLS LAST, labels DESC NULLS LAST) = 1"""
 
+# Each sample is worked out afresh for each day that updates it: before that day (0), and after it (1).
+DELIVER_FEATURE_CHANGES = f"""
+WITH updates AS (
+    SELECT * EXCLUDE (arrived_at), make_timestamp(epoch_us(arrived_at))::DATE AS day
+    FROM service_features WHERE service_name IN {tuple(BLOCK_SERVICES.values())}),
+stored AS (
+    SELECT sha256, unnest({list(BLOCK_SERVICES.values())}) AS service_name,
+           unnest([{", ".join(BLOCK_SERVICES)}]::DOUBLE[][]) AS features, labels, written_at
+    FROM sample_features),
+offers AS (
+    SELECT * FROM (SELECT DISTINCT day AS delivery_day, sha256 FROM updates)
+    JOIN (FROM updates UNION ALL BY NAME FROM stored) USING (sha256), range(2) sides(side)
+    WHERE day IS NULL OR day < delivery_day + side::INT),
+long_rows AS (
+    SELECT side, delivery_day, 'long' AS destination, sha256, service_name, features, labels, written_at
+    FROM offers WHERE day IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY side, delivery_day, sha256, service_name
+        ORDER BY written_at DESC, features DESC NULLS LAST, labels DESC NULLS LAST) = 1),
+wide_rows AS (
+    SELECT side, delivery_day, 'wide', sha256, block,
+           first(features ORDER BY written_at DESC, features DESC)
+               FILTER (service_name = block AND features IS NOT NULL),
+           first(labels ORDER BY written_at DESC, labels DESC) FILTER (labels IS NOT NULL), max(written_at)
+    FROM offers, unnest({list(BLOCK_SERVICES.values())}) blocks(block) GROUP BY ALL),
+states AS (
+    SELECT *, if(destination = 'long', service_name, 'wide') AS row_key
+    FROM (FROM long_rows UNION ALL FROM wide_rows)),
+earlier AS (SELECT * EXCLUDE (side) FROM states WHERE side = 0),
+later AS (SELECT * EXCLUDE (side) FROM states WHERE side = 1)
+SELECT delivery_day, destination, sha256, service_name,
+       NOT EXISTS (
+           FROM earlier e
+           WHERE e.delivery_day = l.delivery_day AND e.sha256 = l.sha256 AND e.row_key = l.row_key
+       ) AS is_new,
+       features, labels, written_at
+FROM later l SEMI JOIN (FROM later EXCEPT FROM earlier) USING (delivery_day, sha256, row_key)"""
+
 EXPORT_TRAINING_DELTA = f"""
 SELECT * EXCLUDE (written_at), max(written_at) OVER () AS next_checkpoint
 FROM sample_features WHERE written_at > {LAST_TRAINED}"""

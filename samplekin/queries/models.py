@@ -7,7 +7,7 @@ from samplekin.model import Model
 from samplekin.operators import scoring, upserts
 from samplekin.operators.model_input import assemble_features
 from samplekin.plans import learning, preprocessing, releases, search
-from samplekin.queries import LAST_TRAINED, RUN_TIME
+from samplekin.queries import FIRST_REFRESH, LAST_TRAINED, RUN_TIME
 from samplekin.schemas import BLOCK_COLUMNS
 from samplekin.sources.model_store import newest_model
 from samplekin.sources.tables import Tables
@@ -136,6 +136,15 @@ def refresh_model_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.served_index(releases.refresh(workspace, LAST_TRAINED))
 
 
+def release_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out figures stored with two releases: of the first week's updates, and of the later ones."""
+    workspace = Workspace.temporary(spark, data_dir)
+    log, is_early = workspace.tables.read("service_features"), f"unix_seconds(arrived_at) < {FIRST_REFRESH}"
+    for delivery in (log.where(is_early), log.where(f"({is_early}) IS NOT TRUE")):
+        releases.refresh_with(workspace, delivery, LAST_TRAINED, carry_over=False)
+    return releases.release_history(workspace)
+
+
 def bootstrap_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to the relationship requests from a first model, built from stored reports alone."""
     return releases.bootstrap(Workspace.temporary(spark, data_dir), RUN_TIME).drop("node_limit")

@@ -8,7 +8,7 @@ have one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,7 @@ class CommitFolder:
     root: str
     schema: str | StructType | None
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, name: str = WHOLE, partition_by: Sequence[str] = ()) -> Commit:
         """Write ``rows`` as the newest subfolder."""
@@ -127,7 +128,7 @@ class CommitFolder:
             raise ValueError(f"not a valid name for a write: {name!r}")
         path = f"{self.root}/{number:08d}-{name}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, self.format, partitionBy=list(partition_by) or None)
+        writer.save(path, self.format, partitionBy=list(partition_by) or None, **self.options)
         return Commit(number, name, path)
 
     def _finished(self) -> list[Commit]:

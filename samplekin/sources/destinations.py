@@ -1,75 +1,149 @@
-"""Tables of plain files that other programs read, knowing only their name and format."""
+"""Places where other programs find feature rows, knowing only their name and format.
 
+A database upserts by key and needs only the changed rows. Plain files cannot, so a table of them is
+written anew beside its old files, and readers are switched over in one step. Each destination is to
+have one writer.
+"""
+
+import json
 import time
-from collections.abc import Callable, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from samplekin import files
+from samplekin.functions.sql import quote
+from samplekin.operators.joins import hint_by_count
+from samplekin.sources.commits import CommitFolder
 from samplekin.sources.tables import CATALOG_FORMAT, FILE_FORMATS, scan_table
 
 # Spark's readers skip a folder whose name begins with an underscore.
 SUPERSEDED = "_superseded"
+# Where a folder has this subfolder, they read just the files in its last list, as a stream would leave it.
+FILE_LISTS = "_spark_metadata"
 
 
 @dataclass(frozen=True)
 class Destination:
-    """A folder, or with ``in_catalog`` a catalog table, of files in ``format``. One writer at a time."""
+    """A location, or with ``in_catalog`` a catalog table, of any Spark data source."""
 
-    spark: SparkSession
     name: str
     format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     in_catalog: bool = False
 
-    def __post_init__(self) -> None:
-        if self.format not in FILE_FORMATS:
-            raise ValueError(f"a destination's format is one of {sorted(FILE_FORMATS)}, not {self.format!r}")
+    def append(self, rows: DataFrame) -> None:
+        writer = rows.write.format(self.format).options(**self.options).mode("append")
+        (writer.saveAsTable if self.in_catalog else writer.save)(self.name)
 
-    def merge(self, schema: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the table's rows by ``combine(rows)``. A table that is not there counts as empty.
 
-        The new files are added first, and then those that were read are archived in the subfolder
-        ``_superseded``; none is deleted. Between the two steps readers get old and new rows. So no stop
-        loses a row, and a rerun doubles none as long as ``combine`` keeps one row per key.
-        """
-        current = self._read(schema)
-        old_files = [unquote(path) for path in current.inputFiles()]
-        writer = combine(current).write.format(self.format).options(**self.options).mode("append")
-        (writer.saveAsTable if self.in_catalog else writer.save)(self.name)
-        archive = f"{SUPERSEDED}/{time.time_ns()}"
-        for path in old_files:
-            files.move_into(self.spark, path, f"{path.rpartition('/')[0]}/{archive}")
-        catalog = self.spark.catalog
-        (catalog.refreshTable if self.in_catalog else catalog.refreshByPath)(self.name)
-
-    def _read(self, schema: str) -> DataFrame:
-        """The present rows. Refuses a table that rewriting would damage."""
-        empty = self.spark.createDataFrame([], schema).limit(0)
-        found = self._catalog_table() if self.in_catalog else self._folder_table()
-        if found is None:
-            return empty
-        if foreign := sorted(set(found.columns) - set(empty.columns)):
-            raise ValueError(f"{self.name} holds another table, with the columns {foreign}")
-        if self.in_catalog:
-            return scan_table(self.spark, self.name, schema, CATALOG_FORMAT)
-        return scan_table(self.spark, files.escape_glob(self.name), schema, self.format, self.options)
-
-    def _catalog_table(self) -> DataFrame | None:
-        if not self.spark.catalog.tableExists(self.name):
-            return None
-        described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": self.name})
+class FileTable(ABC):
+    """A destination of plain files, in which a reader finds each key once even if the writer has stopped."""
+
+    def __init__(self, spark: SparkSession, destination: Destination, schema: str) -> None:
+        if destination.format not in FILE_FORMATS:
+            raise ValueError(f"a table of files is in one of {sorted(FILE_FORMATS)}: {destination}")
+        self._spark, self._destination, self._schema = spark, destination, schema
+        self._name = destination.name
+
+    @abstractmethod
+    def open(self) -> DataFrame:
+        """The present rows. Creates a missing table, and refuses one that rewriting would damage."""
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put stored ``rows`` in the place of those with their keys. Few of them cause no shuffle."""
+        kept = self.open().join(hint_by_count(rows.select(*keys)), list(keys), "left_anti")
+        self._replace(kept.unionByName(rows))
+
+    @abstractmethod
+    def _replace(self, rows: DataFrame) -> None:
+        """Write ``rows``, and then have readers see them instead of the present ones."""
+
+    def _no_rows(self) -> DataFrame:
+        return self._spark.createDataFrame([], self._schema).limit(0)
+
+    def _check_columns(self, found: DataFrame) -> None:
+        if sorted(found.columns) != sorted(StructType.fromDDL(self._schema).names):
+            raise ValueError(f"{self._name} holds another table, with the columns {found.columns}")
+
+
+class CatalogTable(FileTable):
+    """Each version gets a subfolder of ``versions``, and the switch is a change of the table's location."""
+
+    def __init__(self, spark: SparkSession, destination: Destination, schema: str, versions: str) -> None:
+        super().__init__(spark, destination, schema)
+        self._versions = CommitFolder(spark, versions, schema, destination.format, destination.options)
+
+    def open(self) -> DataFrame:
+        catalog, destination = self._spark.catalog, self._destination
+        if not catalog.tableExists(self._name):
+            empty = self._no_rows()
+            location = self._write(empty)
+            catalog.createTable(self._name, location, destination.format, empty.schema, **destination.options)
+        described = self._spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": self._name})
         facts = {row.col_name: row.data_type for row in described.collect()}
-        if facts.get("Provider", "").lower() != self.format:
-            raise ValueError(f"{self.name} is not a table of plain {self.format} files")
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
-
-    def _folder_table(self) -> DataFrame | None:
-        if files.is_file(self.spark, self.name) or files.glob(self.spark, self.name, "*=*"):
-            raise ValueError(f"{self.name} is not a folder without partitions")
-        if not files.glob(self.spark, self.name, "[^_.]*"):
-            return None
-        return self.spark.read.load(files.escape_glob(self.name), self.format, **self.options)
+        is_divided = "# Partition Information" in facts or "Num Buckets" in facts
+        if is_divided or facts.get("Provider", "").lower() != destination.format:
+            raise ValueError(f"{self._name} is not a table of plain {destination.format} files")
+        catalog.refreshTable(self._name)
+        self._check_columns(self._spark.table(self._name))
+        return scan_table(self._spark, self._name, self._schema, CATALOG_FORMAT)
+
+    def _replace(self, rows: DataFrame) -> None:
+        location = self._write(rows.to(self._spark.table(self._name).schema))
+        self._spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {quote(location)}", {"name": self._name})
+
+    def _write(self, rows: DataFrame) -> str:
+        self._versions.write(rows)
+        # Unlike the folder as it was given, a listed path is absolute.
+        return self._versions.live()[-1].path
+
+
+class FolderTable(FileTable):
+    """New files are added to the folder, and the switch is a new list of the files that count.
+
+    The others then go to the subfolder ``_superseded``, for the sake of readers other than Spark,
+    which do not know the list. None is deleted.
+    """
+
+    def open(self) -> DataFrame:
+        spark, destination = self._spark, self._destination
+        if not self._lists():
+            if files.is_file(spark, self._name) or files.glob(spark, self._name, "*=*"):
+                raise ValueError(f"{self._name} is not a folder without partitions")
+            if files.glob(spark, self._name, "[^_.]*"):
+                pattern = files.escape_glob(self._name)
+                self._check_columns(spark.read.load(pattern, destination.format, **destination.options))
+            else:
+                destination.append(self._no_rows())
+            self._list(files.listing(spark, self._name))
+        elif not files.is_file(spark, f"{self._name}/{FILE_LISTS}/0.compact"):
+            raise ValueError(f"{self._name} is the output of a stream")
+        elif destination.format != "json":
+            self._check_columns(spark.read.load(self._name, destination.format, **destination.options))
+        return scan_table(spark, self._name, self._schema, destination.format, destination.options)
+
+    def _replace(self, rows: DataFrame) -> None:
+        old = {file.uri for file in files.listing(self._spark, self._name)}
+        self._destination.append(rows)
+        self._list([file for file in files.listing(self._spark, self._name) if file.uri not in old])
+        archive = f"{self._name}/{SUPERSEDED}/{time.time_ns()}"
+        for uri in old:
+            files.move_into(self._spark, unquote(uri), archive)
+        self._spark.catalog.refreshByPath(self._name)
+
+    def _lists(self) -> int:
+        return len(files.glob(self._spark, f"{self._name}/{FILE_LISTS}", "[0-9]*"))
+
+    def _list(self, current: Sequence[files.File]) -> None:
+        alike = {"isDir": False, "blockReplication": 1, "blockSize": 0, "action": "add"}
+        entries = (
+            json.dumps({"path": uri, "size": size, "modificationTime": modified, **alike})
+            for uri, size, modified in current
+        )
+        path = f"{self._name}/{FILE_LISTS}/{self._lists()}.compact"
+        files.create(self._spark, path, "\n".join(["v1", *entries]))

@@ -1,20 +1,18 @@
 """The feature store: a long log of extracted blocks, and a wide table with a row per sample."""
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekin.operators import upserts
-from samplekin.operators.joins import MAX_BROADCAST_ROWS, rows_with_ids
-from samplekin.sources.commits import CHANGES, WHOLE, Commit, CommitFolder
-from samplekin.sources.id_ranges import files_with_ids
+from samplekin.sources.commits import WHOLE
+from samplekin.sources.id_ranges import Lookup
+from samplekin.sources.merged_table import MAX_DELTAS, MergedTable
 
 FEATURE_LOG = (
     "sha256 string, service_name string, features array<double>, labels array<string>, "
     "written_at bigint, parse_ok boolean"
 )
-MAX_DELTAS = 32
 
 _WHOLE_OVERLAY = f"{WHOLE}-overlay"
 
@@ -22,18 +20,15 @@ _WHOLE_OVERLAY = f"{WHOLE}-overlay"
 class FeatureTable:
     """The wide table, updated column by column.
 
-    Sample ids are spread evenly, so any batch of updates touches every file and rewriting them
-    would cost as much as the whole table. An upsert therefore writes only a delta, which readers
-    merge in. Beyond ``max_deltas`` they are merged with each other, and with the table only once
-    their bytes are a fair share of it. Merging is idempotent and indifferent to order, so repeating
-    or reordering upserts is harmless.
+    An upsert writes only a delta. Merging is idempotent and indifferent to order, so repeating or
+    reordering upserts is harmless.
 
     Until its first ``rewrite`` the table is an overlay: it holds changes to rows that lie elsewhere.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_deltas: int = MAX_DELTAS) -> None:
-        self._folder = CommitFolder(spark, path, upserts.STAMPED)
-        self._max_deltas = max_deltas
+        self._table = MergedTable(spark, path, upserts.STAMPED, upserts.merge, max_deltas)
+        self._folder = self._table.folder
 
     def revision(self) -> int:
         """A number that rises with every change; 0 before the first."""
@@ -44,13 +39,8 @@ class FeatureTable:
 
     def upsert(self, updates: DataFrame) -> None:
         """Apply long rows of ``sha256, service_name, features, labels, written_at``."""
-        self._folder.write(upserts.merge(upserts.stamp_updates(updates)), f"delta-{uuid.uuid4().hex}")
-        if len(changes := self._folder.changes()) > self._max_deltas:
-            if self._folder.is_worth_rewriting():
-                merged = upserts.merge(self._folder.read()).orderBy("sha256")
-                self._folder.write(merged, _WHOLE_OVERLAY if self.is_overlay() else WHOLE)
-            else:
-                self._folder.write(upserts.merge(self._folder.read(changes)).orderBy("sha256"), CHANGES)
+        self._table.add(upserts.merge(upserts.stamp_updates(updates)))
+        self._table.compact(_WHOLE_OVERLAY if self.is_overlay() else WHOLE)
 
     def rewrite(
         self, updates: DataFrame | None = None, adopt: DataFrame | None = None, by_id: bool = False
@@ -67,31 +57,20 @@ class FeatureTable:
         merged = upserts.merge(reduce(DataFrame.unionByName, parts))
         self._folder.write(merged.orderBy("sha256") if by_id else merged)
 
-    def read(self, ids: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
-        """The wide rows, of just the samples in ``ids`` if given, as ``pending`` would leave them."""
-        commits = self._folder.live()
-        if ids is None:
-            rows = self._folder.read(commits)
-        else:
-            rows = rows_with_ids(self._files_for(ids, commits), ids)
-        if pending is not None:
-            rows = rows.unionByName(upserts.stamp_updates(pending))
-        is_merged = len(commits) <= 1 and pending is None
-        return upserts.without_stamps(rows if is_merged else upserts.merge(rows))
-
-    def laid_over(self, base: DataFrame) -> DataFrame:
-        """The wide rows that ``rewrite(adopt=base)`` would leave."""
-        stamped = self._folder.read().unionByName(upserts.stamp_samples(base))
-        return upserts.without_stamps(upserts.merge(stamped))
-
-    def _files_for(self, ids: DataFrame, commits: list[Commit]) -> DataFrame:
-        """The rows of the single deltas, and of those merged files that can hold one of the ids."""
-        wanted = sorted(
-            row.sha256 for row in ids.select("sha256").dropna().distinct().take(MAX_BROADCAST_ROWS + 1)
-        )
-        if len(wanted) > MAX_BROADCAST_ROWS:
-            return self._folder.read(commits)
-        spark, deltas = self._folder.spark, [commit for commit in commits if commit.name.startswith("delta-")]
-        paths = [path for c in commits if c not in deltas for path in files_with_ids(spark, c.path, wanted)]
-        rows = self._folder.read(deltas)
-        return rows.unionByName(spark.read.schema(upserts.STAMPED).parquet(*paths)) if paths else rows
+    def read(
+        self, ids: DataFrame | None = None, pending: DataFrame | None = None, base: DataFrame | None = None
+    ) -> DataFrame:
+        """The wide rows, of just the samples in ``ids`` if given.
+
+        They are as ``rewrite`` would leave them with the updates ``pending`` and the wide rows ``base``.
+        """
+        wanted = None if ids is None else Lookup(ids)
+        further = [] if pending is None else [upserts.stamp_updates(pending)]
+        if base is not None:
+            further.append(upserts.stamp_samples(wanted.in_table(base) if wanted else base))
+        return upserts.without_stamps(self._table.read(wanted, *further))
+
+    def touched_since(self, revision: int) -> DataFrame:
+        """The ``sha256`` of every row written after a revision, also by a compaction that changed nothing."""
+        later = [commit for commit in self._folder.live() if commit.number > revision]
+        return self._folder.read(later).select("sha256")

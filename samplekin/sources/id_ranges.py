@@ -1,17 +1,60 @@
-"""Finding the files of a write that can hold given samples, by the range of ids in each."""
+"""Reading the rows of a few samples from large writes, without reading the rest.
+
+Files are skipped by their range of ids. That helps little once there are more ids than files, so
+files are also cut into small row groups, which Parquet skips by a Bloom filter of their ids.
+"""
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from functools import lru_cache
 from urllib.parse import unquote
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from samplekin import files
+from samplekin.functions.sql import quote
+from samplekin.operators.joins import rows_with_ids
 from samplekin.session import fetch_small
+from samplekin.sources.commits import CHANGES, WHOLE, Commit, CommitFolder
 
 MAX_FILES = 2_000_000
+# Each of so many ids is tried against each row group. More are joined to a full scan instead.
+MAX_LISTED_IDS = 10_000
+ROWS_PER_GROUP = 2_000
+
+# The options to write with. Even with the most ids, only one row group in a hundred is read in vain.
+SKIPPABLE = {
+    "parquet.block.row.count.limit": str(ROWS_PER_GROUP),
+    "parquet.bloom.filter.enabled#sha256": "true",
+    "parquet.bloom.filter.expected.ndv#sha256": str(ROWS_PER_GROUP),
+    "parquet.bloom.filter.fpp#sha256": str(0.01 / MAX_LISTED_IDS),
+}
+
+
+class Lookup:
+    """The samples that the column ``sha256`` of ``ids`` names, to be found in any number of tables."""
+
+    def __init__(self, ids: DataFrame) -> None:
+        self._ids = ids.select("sha256").dropna().distinct()
+        listed = self._ids.limit(MAX_LISTED_IDS + 1).agg(F.collect_list("sha256")).first()[0]
+        self._listed = sorted(listed) if len(listed) <= MAX_LISTED_IDS else None
+
+    def in_table(self, table: DataFrame) -> DataFrame:
+        """Their rows in any table. A short list of ids is pushed down to its source."""
+        if self._listed is None:
+            return rows_with_ids(table, self._ids)
+        return table.where(f"sha256 IN ({', '.join(map(quote, self._listed))})" if self._listed else "false")
+
+    def in_writes(self, folder: CommitFolder, commits: Sequence[Commit]) -> DataFrame:
+        """Their rows in some Parquet writes. Merged writes are in id order, so most files are left out."""
+        if self._listed is None:
+            return self.in_table(folder.read(commits))
+        merged = [commit for commit in commits if commit.name.startswith((WHOLE, CHANGES))]
+        rows = folder.read([commit for commit in commits if commit not in merged])
+        if paths := [path for c in merged for path in files_with_ids(folder.spark, c.path, self._listed)]:
+            rows = rows.unionByName(folder.spark.read.schema(folder.schema).parquet(*paths))
+        return self.in_table(rows)
 
 
 def files_with_ids(spark: SparkSession, folder: str, ids: Sequence[str]) -> list[str]:
@@ -23,7 +66,7 @@ def files_with_ids(spark: SparkSession, folder: str, ids: Sequence[str]) -> list
     ]
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=16)
 def _ranges(spark: SparkSession, folder: str) -> list[Row]:
     """Read from the id column once, since a finished write never changes."""
     ids = spark.read.schema("sha256 string").parquet(files.escape_glob(folder)).where("sha256 IS NOT NULL")

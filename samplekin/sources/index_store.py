@@ -1,10 +1,13 @@
 """Saved embedding indexes, one folder per model version."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samplekin.sources.commits import CHANGES, WHOLE, CommitFolder
-from samplekin.sources.feature_store import MAX_DELTAS
+from samplekin.sources.commits import CHANGES, WHOLE, Commit, CommitFolder
+from samplekin.sources.id_ranges import SKIPPABLE, Lookup
+from samplekin.sources.merged_table import MAX_DELTAS
 
 _STORED = (
     "sha256 string, embedding array<double>, label_codes array<int>, predicted_codes array<int>, "
@@ -13,6 +16,23 @@ _STORED = (
 _COLUMNS = ("sha256", "embedding", "label_codes", "predicted_codes", "model_version")
 
 
+class IndexState(NamedTuple):
+    """An index as it was last ``saved`` whole, under a ``name`` of its own, and its ``changes`` since.
+
+    These have a row for each sample that was updated. One without an embedding has left the index.
+    """
+
+    name: str
+    saved: DataFrame
+    changes: DataFrame | None = None
+
+    def rows(self) -> DataFrame:
+        if self.changes is None:
+            return self.saved
+        unchanged = self.saved.join(self.changes, "sha256", "left_anti")
+        return unchanged.unionByName(self.changes.where("embedding IS NOT NULL"))
+
+
 class IndexStore:
     """An index is saved whole, then kept current by deltas that readers lay over it."""
 
@@ -39,23 +59,34 @@ class IndexStore:
 
     def load(self, version: int) -> DataFrame:
         """This version's index with all its updates applied."""
-        folder = self._folder(version)
-        commits = folder.live()
-        if not commits or commits[0].name != WHOLE:
-            raise LookupError(f"{self._path} holds no index for model version {version}")
-        index = folder.read(commits[:1])
-        if len(commits) > 1:
-            deltas = folder.read(commits[1:])
-            unchanged = index.join(deltas, "sha256", "left_anti")
-            index = unchanged.unionByName(_newest(deltas).where("embedding IS NOT NULL"))
-        return index.select(*_COLUMNS)
+        return self.state(version).rows()
+
+    def state(self, version: int) -> IndexState:
+        folder, (whole, *deltas) = self._folder(version), self._commits(version)
+        changes = _newest(folder.read(deltas)).select(*_COLUMNS) if deltas else None
+        saved = folder.read([whole]).select(*_COLUMNS)
+        return IndexState(f"version_{version}_{whole.number}", saved, changes)
+
+    def count(self, version: int) -> int:
+        """The samples in this version's index. Only updated ones are looked at, and footers give the rest."""
+        _, saved, changes = self.state(version)
+        if changes is None:
+            return saved.count()
+        replaced = Lookup(changes).in_writes(self._folder(version), self._commits(version)[:1])
+        return saved.count() - replaced.count() + changes.where("embedding IS NOT NULL").count()
 
     def revision(self, version: int) -> int:
         """A number that rises with every change to this version's index; 0 if there is none."""
         return self._folder(version).revision()
 
+    def _commits(self, version: int) -> list[Commit]:
+        commits = self._folder(version).live()
+        if not commits or commits[0].name != WHOLE:
+            raise LookupError(f"{self._path} holds no index for model version {version}")
+        return commits
+
     def _folder(self, version: int) -> CommitFolder:
-        return CommitFolder(self._spark, f"{self._path}/version_{version}", _STORED)
+        return CommitFolder(self._spark, f"{self._path}/version_{version}", _STORED, options=SKIPPABLE)
 
 
 def _newest(deltas: DataFrame) -> DataFrame:

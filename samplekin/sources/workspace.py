@@ -2,31 +2,23 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from samplekin.model import Model
 from samplekin.session import scratch_folder
+from samplekin.sources.backlog import Backlog
 from samplekin.sources.commits import CommitFolder
 from samplekin.sources.feature_store import FEATURE_LOG, FeatureTable
 from samplekin.sources.index_store import IndexStore
-from samplekin.sources.markers import Marker
 from samplekin.sources.model_store import ModelStore, newest_model
+from samplekin.sources.release_log import Release, ReleaseLog
 from samplekin.sources.staging import StagingArea
 from samplekin.sources.tables import Tables
 from samplekin.taxonomy import Taxonomy
 
 
-class Release(NamedTuple):
-    """A model that is served with its index, and how much of the feature table the two reflect."""
-
-    model_version: int
-    checkpoint: int
-    feature_revision: int
-
-
 @dataclass(frozen=True)
 class Workspace:
     """The input ``tables``, and a folder ``<root>/<name>`` for each output of the jobs.
@@ -84,21 +76,28 @@ class Workspace:
     def indexes(self) -> IndexStore:
         return IndexStore(self.spark, self.path("indexes"))
 
+    @property
+    def releases(self) -> ReleaseLog:
+        return ReleaseLog(self.spark, self.path("releases"))
+
+    def backlog(self, model_version: int) -> Backlog:
+        return Backlog(self.spark, f"{self.path('backlog')}/version_{model_version}")
+
     def release(self) -> Release | None:
         """The release being served, or None before the first is published."""
-        published = self._releases.get()
-        return Release(**published) if published else None
+        return self.releases.latest()
 
-    def publish(self, release: Release) -> None:
-        """Serve a saved model and its saved index from now on."""
-        self._releases.set(**release._asdict())
+    def publish(self, release: Release, held_out: DataFrame | None = None) -> None:
+        """Serve a saved model and its saved index from now on, and record the ``held_out`` figures."""
+        version = release.model_version
+        indexed_samples = self.indexes.count(version) if self.indexes.revision(version) else 0
+        self.releases.add(release, indexed_samples, held_out)
 
     def current_features(self, spread: bool = False) -> DataFrame:
         """The wide rows; ``spread`` over all cores if they are about to be scored."""
         if not self.features.revision():
             return (self.tables.read_spread if spread else self.tables.read)("sample_features")
-        base = self.feature_base()
-        return self.features.read() if base is None else self.features.laid_over(base)
+        return self.features.read(base=self.feature_base())
 
     def feature_base(self) -> DataFrame | None:
         """The input table ``sample_features``, if there is one and ``features`` only holds changes to it."""
@@ -133,7 +132,3 @@ class Workspace:
         if release:
             return self.indexes.load(release.model_version)
         return self.tables.read("embedding_index")
-
-    @property
-    def _releases(self) -> Marker:
-        return Marker(self.spark, self.path("releases"), Release._fields)

@@ -17,8 +17,10 @@ from samplekin.operators.neighbors.geometry import cells_within, nearest_pivot,
 from samplekin.plans import search
 from samplekin.queries import evaluation, relationships_sql
 from samplekin.queries import relationships as queries
+from samplekin.sources.workspace import Release
+from samplekin.streaming import requests
 from tests import plain
-from tests.support import assert_same_rows, configured, frame, plan_of, rows_of, run_sql, sample_id
+from tests.support import Inbox, assert_same_rows, configured, frame, plan_of, rows_of, run_sql, sample_id
 
 SCHEMA = "sha256 string, embedding array<double>"
 
@@ -96,6 +98,52 @@ def test_saved_cells_answer_queries_from_elsewhere(spark, tmp_path, k, decimals)
     assert_same_rows(found, _brute_force(asked, corpus, k, decimals))
 
 
+@pytest.mark.parametrize("start", [240, 0])
+def test_updated_cells_are_exact_and_bring_back_copies_that_were_cut_off(spark, tmp_path, start):
+    corpus, elsewhere = dict(list(_points("copies").items())[:start]), list(_points("outliers", 9).values())
+    cells = CellIndex.build(frame(spark, corpus.items(), SCHEMA), 7, str(tmp_path), cells=12)
+    crowd = _points("copies")[sample_id(0)]
+    copies = sorted(sha256 for sha256, point in corpus.items() if point == crowd)
+    changes = dict.fromkeys([*copies[:3], *copies[8:9], sample_id(1), "never there"])
+    changes |= dict(zip([*copies[3:5], sample_id(2), *"vwxyz"], elsewhere)) | {"0": crowd, "zz": crowd}
+    current = {sha256: point for sha256, point in (corpus | changes).items() if point}
+    table = frame(spark, current.items(), SCHEMA)
+    updated = cells.updated(frame(spark, changes.items(), SCHEMA), table)
+    found = relationships.ranked_neighbors(CellSearch(updated, 7), table)
+    assert rows_of(found) == rows_of(_brute_force(current, current, 7))
+
+
+def test_neither_an_index_update_nor_a_restart_builds_cells_again(spark, workspace, nothing_is_small):
+    index = workspace.tables.read("embedding_index")
+    index = index.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    workspace.models.save(replace(workspace.newest_model(), version=1), workspace.tables.taxonomy)
+    workspace.indexes.save(index, 1)
+    workspace.publish(Release(1, 0, 0))
+    inbox = Inbox(workspace, "relationship_requests", portions=2)
+    inbox.deliver(1)
+    requests.relationship_feed(inbox.workspace).awaitTermination()
+
+    touched = index.where("sha256 < '2'")
+    moved = touched.where("sha256 < '1'").withColumn("embedding", F.reverse("embedding"))
+    workspace.indexes.update(touched.select("sha256"), moved, 1)
+    inbox.deliver(1)
+    requests.relationship_feed(inbox.workspace).awaitTermination()
+    asked = workspace.tables.read("relationship_requests")
+    found = search.related_samples(workspace, asked).select("query_sha256", "sha256", "distance")
+    assert len(list(Path(workspace.path("cells")).glob("*/*/cells"))) == 1
+
+    current = {row.sha256: row for row in workspace.indexes.load(1).collect()}
+    points = {sha256: row.embedding for sha256, row in current.items()}
+    expected = {
+        (query, sha256, distance)
+        for query in {row.sha256 for row in asked.where("length(sha256) = 64").collect()} & current.keys()
+        for distance, sha256 in [(0.0, query), *plain.nearest(points[query], points, 500, None)]
+        if set(current[sha256].label_codes) == set(current[query].label_codes)
+    }
+    assert len(expected) > 100
+    assert_same_rows(found, expected)
+
+
 def test_cells_refuse_more_neighbours_than_they_kept_copies_for(spark, tmp_path):
     cells = CellIndex.build(frame(spark, _points("copies").items(), SCHEMA), 5, str(tmp_path))
     assert cells.sizes.sum() == 160 + 5

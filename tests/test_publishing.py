@@ -1,14 +1,21 @@
+"""What other programs find at the destinations, however deliveries are split, repeated or stopped."""
+
+import pyarrow.parquet as pq
 import pytest
 
 from samplekin import cli, files
 from samplekin.operators import upserts
+from samplekin.operators.changes import LONG, WIDE
 from samplekin.operators.reports import filter_service
 from samplekin.plans import publishing
 from samplekin.queries import features
 from samplekin.schemas import FEATURE_SERVICES
-from samplekin.sources.destinations import Destination
+from samplekin.sources.commits import CommitFolder
+from samplekin.sources.destinations import Destination, FolderTable
+from samplekin.sources.ledger import Ledger
 from samplekin.sources.tables import Tables
-from tests.support import assert_same_rows, rows_of
+from samplekin.streaming.features import change_feed
+from tests.support import Inbox, assert_same_rows, frame, plan_of, rows_of
 
 
 def _expected(tables):
@@ -17,6 +24,23 @@ def _expected(tables):
     return rows_of(upserts.latest_service_features(updates)), rows_of(wide)
 
 
+def _update(spark, service, value, written_at, sha256="s"):
+    return frame(spark, [(sha256, service, [value], None, written_at, None)], "service_features")
+
+
+def _stop_after(patch, owner, step, calls=1):
+    """Have the job die right after so many calls of a step."""
+    original, done = getattr(owner, step), []
+
+    def dying(*arguments):
+        done.append(original(*arguments))
+        if len(done) == calls:
+            raise InterruptedError
+        return done[-1]
+
+    patch.setattr(owner, step, dying)
+
+
 def test_a_plain_reader_gets_each_current_row_once(spark, any_dir):
     long, wide = _expected(Tables(spark, any_dir))
     expected = [("long", *row) for row in long] + [
@@ -31,35 +55,133 @@ def test_empty_tables_are_published_as_such(spark, empty_dir):
     assert features.publish_feature_tables(spark, empty_dir).isEmpty()
 
 
-def test_catalog_tables_are_kept_current(spark, workspace, awkward_dir):
-    job = ["publish-features", "--data", awkward_dir, "--workspace", workspace.root, "--in-catalog"]
-    for _ in range(2):
-        cli.main([*job, "--long-to", "long_rows", "--wide-to", "wide_rows", "--to-format", "orc"])
+def test_catalog_tables_are_kept_current_and_restored_if_dropped(spark, workspace, awkward_dir):
+    job = ["publish-features", "--data", awkward_dir, "--workspace", workspace.root]
+    job += ["--long-table", "long_rows", "--wide-table", "wide_rows", "--wide-format", "orc"]
+    cli.main(job)
+    spark.sql("DROP TABLE long_rows")
+    cli.main(job)
     found = rows_of(spark.table("long_rows")), rows_of(spark.table("wide_rows"))
     assert found == _expected(workspace.tables)
 
 
-def test_a_rerun_completes_a_stopped_delivery_and_no_file_is_lost(spark, workspace, tmp_path, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
-    long, wide = str(tmp_path / "long rows"), str(tmp_path / "wide rows")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "move_into", stop)
-        publishing.publish_features(workspace, long, wide)
-    written = {path.name for path in tmp_path.rglob("*.parquet")}
-    publishing.publish_features(workspace, long, wide)
-    found = rows_of(spark.read.parquet(long)), rows_of(spark.read.parquet(wide))
+def test_any_split_and_order_of_deliveries_gives_the_same_tables(spark, workspace, tmp_path):
+    long, wide = Destination(f"{tmp_path}/long rows", "json"), Destination(f"{tmp_path}/wide rows")
+    workspace.tables.read("sample_features").write.parquet(wide.name)
+    log = workspace.tables.read("service_features")
+    for part in (2, 0, 1, 0):
+        outlets = [publishing.table_outlet(workspace, *both) for both in ((long, LONG), (wide, WIDE))]
+        publishing.deliver(log.where(f"pmod(hash(*), 3) = {part}"), outlets)
+    found = rows_of(spark.read.json(long.name, LONG.schema)), rows_of(spark.read.parquet(wide.name))
     assert found == _expected(workspace.tables)
-    assert written < {path.name for path in tmp_path.rglob("*.parquet")}
+    assert rows_of(pq.read_table(wide.name)) == found[1]
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_reader_sees_each_key_once_after_any_stop_and_no_file_is_lost(
+    spark, workspace, tmp_path, monkeypatch, in_catalog
+):
+    def blocks():
+        rows = spark.table(wide.name) if in_catalog else spark.read.parquet(wide.name)
+        return rows_of(rows.select("sha256", "features_peinfo"))
+
+    def deliver(value):
+        outlet = publishing.table_outlet(workspace, wide, WIDE)
+        publishing.deliver(_update(spark, "peinfo", value, value).union(other), [outlet])
+
+    wide = Destination("stopped_rows" if in_catalog else f"{tmp_path}/wide rows", in_catalog=in_catalog)
+    other = _update(spark, "peinfo", 0, 0, sha256="t")
+    # Each step, how many calls of it succeed, and whether readers have been switched over by then.
+    stops = [(CommitFolder, "write", 1, False)]
+    if in_catalog:
+        stops += [(CommitFolder, "write", 2, False), (publishing.CatalogTable, "_replace", 1, True)]
+    else:
+        stops += [(Destination, "append", 1, False), (files, "create", 1, True)]
+        stops += [(files, "move_into", 1, True)]
+    deliver(0)
+    for value, (*step, is_switched) in enumerate(stops, start=1):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            _stop_after(patch, *step)
+            deliver(value)
+        assert blocks() == [("s", [value if is_switched else value - 1]), ("t", [0])]
+        written = {path.name for path in tmp_path.rglob("*.parquet")}
+        deliver(value)
+        assert blocks() == [("s", [value]), ("t", [0])]
+        assert written < {path.name for path in tmp_path.rglob("*.parquet")}
+
+
+def test_a_delivery_shuffles_no_stored_row_and_one_that_changes_nothing_writes_none(
+    spark, workspace, tmp_path, monkeypatch
+):
+    outlet, plans = publishing.table_outlet(workspace, Destination(f"{tmp_path}/wide"), WIDE), []
+    publishing.deliver_rows(workspace.tables.read("sample_features"), outlet)
+    monkeypatch.setattr(FolderTable, "_replace", lambda _, rows: plans.append(plan_of(rows)))
+    publishing.deliver_rows(workspace.tables.read("sample_features"), outlet)
+    publishing.deliver(_update(spark, "peinfo", 1, 1), [outlet])
+    [plan] = plans
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_a_late_update_is_judged_by_its_own_column_even_after_compaction(spark, tmp_path):
+    ledger, sent = Ledger(spark, str(tmp_path), WIDE, max_deltas=1), []
+    updates = [("peinfo", 1, 10), ("objdump", 3, 30), ("peinfo", 2, 20), ("peinfo", 2, 25), ("peinfo", 9, 22)]
+    for number, update in enumerate(updates):
+        offered = WIDE.from_updates(_update(spark, *update))
+        ledger.deliver(offered, lambda rows: sent.extend(rows_of(rows)), str(number))
+    assert sent == [
+        ("s", None, None, [1], None, None, 10, "0", True),
+        ("s", None, [3], [1], None, None, 30, "1", False),
+        ("s", None, [3], [2], None, None, 30, "2", False),
+    ]
+
+
+def test_a_stopped_delivery_is_sent_before_the_next_and_never_after_it(spark, tmp_path):
+    def deliver(value, send):
+        ledger.deliver(LONG.from_updates(_update(spark, "peinfo", value, value)), send)
+
+    def receive(rows):
+        sent.extend(row.written_at for row in rows.collect())
+
+    ledger, sent = Ledger(spark, str(tmp_path), LONG), []
+    with pytest.raises(TypeError):
+        deliver(1, send=None)
+    for value in (2, 1, 2):
+        deliver(value, receive)
+    assert sent == [1, 2]
+
+
+def test_a_stream_and_a_job_send_just_what_an_upserting_store_needs(spark, workspace, awkward_dir, tmp_path):
+    long = Destination(f"{tmp_path}/long")
+    wide = Destination(f"{tmp_path}/wide", options={"compression": "zstd"})
+    held = {}, {row[:1]: row for row in rows_of(workspace.tables.read("sample_features"))}
+    inbox, seen = Inbox(workspace, "service_features", portions=2), set()
+
+    def take_in():
+        for layout, store in zip((LONG, WIDE), held):
+            for path in set((tmp_path / layout.name).glob("*.parquet")) - seen:
+                seen.add(path)
+                for row in rows_of(pq.read_table(path)):
+                    assert store.get(key := row[: len(layout.keys)]) != row
+                    store[key] = row
+
+    inbox.deliver(1)
+    change_feed(inbox.workspace, long, wide).awaitTermination()
+    take_in()
+    job = ["deliver-changes", "--data", awkward_dir, "--workspace", workspace.root]
+    cli.main([*job, "--long-to", long.name, "--wide-to", wide.name])
+    take_in()
+    assert tuple(rows_of(store.values()) for store in held) == _expected(workspace.tables)
+    assert any(".zstd." in path.name for path in seen)
 
 
 def test_a_destination_that_holds_something_else_is_left_alone(spark, workspace, tmp_path):
     samples = workspace.tables.read("sample_features")
     spark.range(3).write.parquet(f"{tmp_path}/other")
     samples.createOrReplaceTempView("just_a_view")
-    others = Destination(spark, f"{tmp_path}/other"), Destination(spark, "just_a_view", in_catalog=True)
+    samples.write.partitionBy("written_at").saveAsTable("by_time")
+    others = [Destination(f"{tmp_path}/other"), Destination("somewhere", "jdbc")]
+    others += [Destination(name, in_catalog=True) for name in ("just_a_view", "by_time")]
     for destination in others:
         with pytest.raises(ValueError):
-            publishing.publish_samples(samples, destination)
+            publishing.table_outlet(workspace, destination, WIDE)
     assert rows_of(spark.read.parquet(f"{tmp_path}/other")) == [(0,), (1,), (2,)]

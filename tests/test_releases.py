@@ -1,15 +1,22 @@
 """Putting models into service: first set-up, refreshes, and serving through both."""
 
+import shutil
 import threading
+from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from samplekin.operators import scoring
+from samplekin.operators import scoring, training
 from samplekin.operators.training import TrainingSettings
 from samplekin.plans import learning, releases, search
-from samplekin.queries import LAST_TRAINED, features, models, streams_sql
+from samplekin.queries import FIRST_REFRESH, LAST_TRAINED, features, models, shared_sql, streams_sql
+from samplekin.sources.backlog import Backlog
+from samplekin.sources.index_store import IndexStore
 from samplekin.sources.tables import Tables
 from samplekin.sources.workspace import Release, Workspace
 from samplekin.streaming import requests, service
@@ -75,6 +82,94 @@ def test_small_and_late_deliveries_stay_pending_until_they_are_trained_on(
     assert (late.model_version, batches, pending) == (second.model_version + 1, 6, 0)
 
 
+def _updates(spark, numbers, labels=("nitol",)):
+    rows = [(sample_id(n), "peinfo", [1], list(labels), LAST_TRAINED + 9, None) for n in numbers]
+    return frame(spark, rows, "service_features")
+
+
+def _pending(workspace):
+    return {row.sha256 for row in releases.pending_samples(workspace).collect()}
+
+
+def _assert_index_is_current(workspace):
+    release, taxonomy = workspace.release(), workspace.tables.taxonomy
+    expected = scoring.build_index(workspace.current_features(), workspace.served_model(release), taxonomy)
+    assert_same_rows(workspace.served_index(release), expected)
+    assert releases.release_history(workspace).tail(1)[0].indexed_samples == expected.count()
+
+
+def test_a_batch_that_trains_nothing_writes_only_its_own_rows(spark, workspace):
+    workspace.models.save(workspace.newest_model(), workspace.tables.taxonomy)
+    first = releases.publish_newest(workspace)
+    before = set(Path(workspace.root).rglob("*.parquet"))
+    stored = workspace.tables.read("sample_features").where("size(features_objdump) > 0").limit(2)
+    resent = stored.selectExpr("sha256", "'objdump'", "features_objdump", "labels", "written_at", "NULL")
+    batch = _updates(spark, [1, "new"]).union(_updates(spark, [2, 3], ["no family"])).union(resent)
+    second = releases.refresh_with(workspace, batch)
+
+    assert second[:2] == first[:2] and _pending(workspace) == {sample_id(1), sample_id("new")}
+    written = Counter()
+    for path in set(Path(workspace.root).rglob("*.parquet")) - before:
+        written[path.parent] += pq.read_metadata(path).num_rows
+    assert max(written.values()) <= 6
+    _assert_index_is_current(workspace)
+    measured = releases.release_history(workspace).where("refresh_no = 2").collect()
+    assert [(fold.test_rows, fold.loss_after is None) for fold in measured] == [(1, False)] * 2 + [(0, True)]
+    assert all(fold.loss_after == fold.loss_before for fold in measured)
+
+
+def test_a_small_batch_survives_a_stop_before_any_of_its_writes(spark, workspace, monkeypatch):
+    workspace.models.save(workspace.newest_model(), workspace.tables.taxonomy)
+    first = releases.publish_newest(workspace)
+    steps = (Backlog, "set_queue"), (IndexStore, "update"), (Backlog, "note"), (Workspace, "publish")
+    for number, step in enumerate(steps):
+        with monkeypatch.context() as stopped, pytest.raises(TypeError):
+            stopped.setattr(*step, None)
+            releases.refresh_with(workspace, _updates(spark, [number]), folds=0)
+        assert workspace.release() == first
+    releases.release_changes(workspace, 0, TrainingSettings(), folds=0)
+    assert _pending(workspace) == set(map(sample_id, range(len(steps))))
+    assert rows_of(releases.release_history(workspace).select("refresh_no", "fold")) == [(1, None), (2, None)]
+    _assert_index_is_current(workspace)
+
+
+def test_each_release_stores_the_held_out_figures_of_its_own_new_samples(spark, data_dir, tmp_path):
+    for name in ("label_taxonomy", "sample_features"):
+        shutil.copy(f"{data_dir}/{name}.parquet", tmp_path)
+    log = pq.read_table(f"{data_dir}/service_features.parquet")
+    early = log.filter(pc.field("arrived_at").cast("int64") < FIRST_REFRESH * 10**6)
+    pq.write_table(early, tmp_path / "service_features.parquet")
+    merged = f"WITH {shared_sql.merged(with_stored=True)}, {shared_sql.coded('merged')}"
+
+    history, checkpoint = models.release_history(spark, data_dir).collect(), LAST_TRAINED
+    start = Workspace.temporary(spark, data_dir).newest_model()
+    for number, folder in enumerate([str(tmp_path), data_dir], start=1):
+        strata = f"{merged} SELECT count(*) FROM trainable WHERE written_at > {checkpoint} GROUP BY stratum"
+        sizes = run_sql(strata, folder)[0].to_numpy()
+        totals = f"{merged} SELECT max(written_at), (SELECT count(*) FROM coded) FROM merged"
+        [(checkpoint, indexed)] = rows_of(run_sql(totals, folder))
+        for fold in range(3):
+            rest = sizes - (sizes + 2 - fold) // 3
+            counts = indexed, (sizes - rest).sum(), np.count_nonzero(rest) * rest.max()
+            row = history[3 * (number - 1) + fold]
+            assert row[:7] == (number, fold, start.version + number, checkpoint, *counts)
+            assert (row.loss_after != row.loss_before) == (row.train_rows >= 100)
+
+    new = features.upsert_sample_features(spark, str(tmp_path)).where(f"written_at > {LAST_TRAINED}")
+    examples = training.training_examples(new, Tables(spark, data_dir).taxonomy)
+    unchanged = training.cross_validate_retraining(examples, start, settings=replace(QUICK, epochs=0))
+    expected = unchanged.select("fold", "loss_before", "accuracy_before")
+    assert_same_rows([(row.fold, row.loss_before, row.accuracy_before) for row in history[:3]], expected)
+    assert len(history) == 6
+
+
+def test_releases_of_empty_tables_are_recorded_too(spark, empty_dir):
+    version = Workspace.temporary(spark, empty_dir).newest_model().version + 1
+    blank = version, LAST_TRAINED, 0, 0, 0, None, None, None, None
+    expected = [(number, fold, *blank) for number in (1, 2) for fold in range(3)]
+    assert rows_of(models.release_history(spark, empty_dir)) == expected
+
+
 def test_a_release_made_from_the_input_table_keeps_its_samples_when_refreshed(workspace, awkward_dir):
     learning.import_models(workspace)
     releases.publish_newest(workspace)
@@ -106,10 +201,10 @@ def test_requests_are_answered_during_a_refresh_and_by_its_release_afterwards(wo
     to_relate = Inbox(to_predict.workspace, "relationship_requests", portions=2)
     about_to_publish, may_publish, publish = threading.Event(), threading.Event(), Workspace.publish
 
-    def held_back(self, release):
+    def held_back(*arguments):
         about_to_publish.set()
         may_publish.wait(300)
-        publish(self, release)
+        publish(*arguments)
 
     def answer_more():
         for inbox, stream in ((to_predict, running.predictions), (to_relate, running.relationships)):

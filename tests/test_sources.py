@@ -1,5 +1,6 @@
 """Input formats, and what the stores guarantee when jobs stop or rerun."""
 
+import os
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -10,11 +11,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from samplekin import session
+from samplekin import files, session
 from samplekin.model import Model
 from samplekin.operators import scoring, upserts
 from samplekin.plans import learning, preprocessing, search
 from samplekin.queries import LAST_TRAINED
+from samplekin.sources import id_ranges
 from samplekin.sources.commits import CommitFolder
 from samplekin.sources.feature_store import FeatureTable
 from samplekin.sources.index_store import IndexStore
@@ -209,6 +211,35 @@ def test_small_batches_neither_rewrite_nor_scan_a_large_table(spark, tmp_path):
     assert table.read().count() == 5_000
 
 
+def test_the_bytes_read_follow_the_batch_even_if_it_has_an_id_in_every_file(spark, tmp_path, monkeypatch):
+    def bytes_read(count):
+        ids = spark.range(count).selectExpr("sha2(string(id), 256) AS sha256")
+        rows, system = table.read(ids), spark._jvm.org.apache.hadoop.fs.FileSystem
+        before = sum(counter.getBytesRead() for counter in system.getAllStatistics())
+        assert {row.sha256 for row in rows.collect()} == set(map(sample_id, range(count)))
+        return sum(counter.getBytesRead() for counter in system.getAllStatistics()) - before
+
+    table, block = FeatureTable(spark, str(tmp_path)), ", ".join(f"rand({seed})" for seed in range(40))
+    update = "'peinfo' AS service_name", f"array({block}) AS features", "array('a') labels", "1L written_at"
+    table.rewrite(spark.range(120_000).selectExpr("sha2(string(id), 256) AS sha256", *update))
+    with configured(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        few, more = bytes_read(2), bytes_read(16)
+        monkeypatch.setattr(id_ranges, "MAX_LISTED_IDS", 0)
+        assert 2 * few < more < bytes_read(16) / 2.5
+
+
+def test_a_fingerprint_changes_with_any_file_of_the_table(spark, tmp_path):
+    def fingerprint():
+        return files.fingerprint(spark, spark.read.parquet(str(folder)).inputFiles())
+
+    folder = tmp_path / "a table"
+    spark.range(3, numPartitions=3).write.parquet(str(folder))
+    first, middle = fingerprint(), sorted(folder.glob("*.parquet"))[1]
+    assert fingerprint() == first
+    os.utime(middle, (0, middle.stat().st_mtime + 1))
+    assert fingerprint() != first
+
+
 @pytest.mark.parametrize("max_deltas, rewrite_share", [(1, 0), (1, 99), (9, 0)])
 def test_index_rows_enter_change_and_leave(spark, tmp_path, monkeypatch, max_deltas, rewrite_share):
     monkeypatch.setattr("samplekin.sources.commits.REWRITE_SHARE", rewrite_share)
@@ -225,3 +256,4 @@ def test_index_rows_enter_change_and_leave(spark, tmp_path, monkeypatch, max_del
     store.update(ids("bd"), entries(b=[3]), 1)
     store.update(ids("e"), entries(e=[4]), 1)
     assert_same_rows(store.load(1).select("sha256", "embedding"), entries(a=[2], b=[3], c=[1], e=[4]))
+    assert store.count(1) == 4
