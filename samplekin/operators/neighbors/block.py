@@ -18,6 +18,9 @@ _QUERIES_PER_BATCH = 512
 _FINE_CELL_SIZE = 1024
 _SAMPLE_PER_CELL = 64
 
+# Pairs of a query's and a point's row number, and their distances.
+Finds = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def rounding_margin(decimals: int | None) -> float:
     """How far apart two distances can be that are equal to so many decimals."""
@@ -64,20 +67,29 @@ class Block:
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add ``neighbors`` to query rows. A query with a ``_radius`` needs none beyond it."""
         reuse_freed_memory()
-        step = min(math.ceil(_NEIGHBORS_PER_BATCH / self._k), _QUERIES_PER_BATCH)
         for batch in batches:
-            if len(self._pivots) > 1:
-                # Queries from one cell look at much the same other cells.
-                batch = batch.take(np.argsort(nearest_pivot(to_matrix(batch["embedding"]), self._pivots)))
-            for start in range(0, len(batch), step):
-                rows = batch.slice(start, step)
+            for rows in self._chunks(batch):
                 radius = rows["_radius"] if "_radius" in rows.schema.names else np.full(len(rows), np.inf)
                 found = self._neighbors(to_matrix(rows["embedding"]), np.array(radius))
                 yield rows.append_column("neighbors", found)
 
+    def _chunks(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Queries by cell, since they look at much the same points. A busy cell gets its own chunks."""
+        if not len(batch):
+            return
+        step = min(math.ceil(_NEIGHBORS_PER_BATCH / self._k), _QUERIES_PER_BATCH)
+        cells = nearest_pivot(to_matrix(batch["embedding"]), self._pivots)
+        order = np.argsort(cells, kind="stable")
+        groups = np.where(np.bincount(cells)[cells] >= _QUERIES_PER_TILE, cells, -1)[order]
+        for rows in (order[groups == group] for group in np.unique(groups)):
+            yield from map(batch.take, np.array_split(rows, math.ceil(len(rows) / step)))
+
     def _neighbors(self, queries: np.ndarray, radius: np.ndarray) -> pa.ListArray:
-        owners, places = np.hstack([np.zeros((2, 0), int), *self._candidates(queries, radius)])
-        distances = self._distances(queries, owners, places)
+        nobody = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        owners, places, distances = map(np.concatenate, zip(nobody, *self._finds(queries, radius)))
+        near = distances <= radius[owners] + rounding_margin(self._decimals)
+        owners, places, distances = owners[near], places[near], distances[near]
+        distances = distances if self._decimals is None else distances.round(self._decimals)
         counts = np.bincount(owners, minlength=len(queries))
         ranks = np.arange(len(owners)) - np.repeat(counts.cumsum() - counts, counts)
         # Complex numbers sort by their real and then their imaginary part, in a single pass.
@@ -86,30 +98,39 @@ class Block:
         found = pa.StructArray.from_arrays([distances[best], *carried], ["distance", *self._carried])
         return to_lists(found, np.minimum(counts, self._k))
 
-    def _candidates(self, queries: np.ndarray, radius: np.ndarray) -> Iterator[np.ndarray]:
-        """Row numbers of queries over those of points: from each query's home, then from abroad."""
+    def _finds(self, queries: np.ndarray, radius: np.ndarray) -> Iterator[Finds]:
+        """What each cell holds for the queries: first their homes, then the others from near to far.
+
+        ``radius`` is tightened in place, to the k-th least distance so far.
+        """
         if not len(self._points):
             return
+        least = np.full((len(queries), min(self._k, len(self._points) + 1)), np.inf)
         roomy = roomy_cells(self._sizes, self._k)
         homes = roomy[nearest_pivot(queries, self._pivots[roomy])]
-        yield from self._visit(queries, radius, np.arange(len(queries)), homes)
+        for home in np.unique(homes):
+            yield from self._visit(home, np.flatnonzero(homes == home), queries, radius, least)
         if len(self._pivots) > 1:
             reach = self._reach * radius + rounding_margin(self._decimals)
             cells, counts = cells_within(queries, reach, self._pivots)
             visitors = np.repeat(np.arange(len(queries)), counts)
             abroad = cells != homes[visitors]
-            yield from self._visit(queries, radius, visitors[abroad], cells[abroad])
+            for cell in np.argsort(np.linalg.norm(self._pivots - queries.mean(axis=0), axis=1)):
+                if len(guests := visitors[abroad & (cells == cell)]):
+                    yield from self._visit(cell, guests, queries, radius, least)
 
     def _visit(
-        self, queries: np.ndarray, radius: np.ndarray, visitors: np.ndarray, cells: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        """Screen each cell for its visitors, tightening their ``radius`` in place."""
-        for cell in np.unique(cells):
-            guests = visitors[cells == cell]
-            for tile in np.array_split(guests, math.ceil(len(guests) / _QUERIES_PER_TILE)):
-                passed = self._screens[cell].candidates(queries[tile], radius[tile])
-                radius[tile] = passed.radius
-                yield np.stack([tile[passed.queries], self._members[cell][passed.points]])
+        self, cell: int, guests: np.ndarray, queries: np.ndarray, radius: np.ndarray, least: np.ndarray
+    ) -> Iterator[Finds]:
+        screen = self._screens[cell]
+        for rows, reached in screen.within_reach(queries[guests], radius[guests], _QUERIES_PER_TILE):
+            tile = guests[rows]
+            passed = screen.candidates(queries[tile], radius[tile], reached)
+            owners, places = tile[passed.queries], self._members[cell][passed.points]
+            distances = self._distances(queries, owners, places)
+            least[tile] = _least(least[tile], passed.queries, distances)
+            radius[tile] = np.minimum(passed.radius, least[tile, -1])
+            yield owners, places, distances
 
     def _distances(self, queries: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
         distances = np.empty(len(owners))
@@ -118,4 +139,13 @@ class Block:
             gaps = queries.take(owners[pairs], axis=0) - self._points.take(places[pairs], axis=0)
             # Adding axis by axis gives a pair the same bits in every task.
             distances[pairs] = np.sqrt(sum((gaps * gaps).T))
-        return distances if self._decimals is None else distances.round(self._decimals)
+        return distances
+
+
+def _least(known: np.ndarray, owners: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """As many of the least distances per row as ``known`` has, the greatest last, after adding new ones."""
+    order = np.argsort(owners.astype(np.int16), kind="stable")
+    counts = np.bincount(owners, minlength=len(known))
+    added = np.full((len(known), counts.max()), np.inf)
+    added[np.arange(counts.max()) < counts[:, None]] = distances[order]
+    return np.partition(np.hstack([known, added]), known.shape[1] - 1)[:, : known.shape[1]]

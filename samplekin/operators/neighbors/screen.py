@@ -2,9 +2,13 @@
 
 A matrix product gives all squared distances quickly but inexactly. Its error has a known bound, and
 every point that could be an answer within that bound passes.
+
+Within a dense cluster a query's ball touches almost every cell, but only its near side. Two points are
+at least as far apart as their shadows on any line, so the far side is left out of the product.
 """
 
 import math
+from collections.abc import Iterator
 from functools import cached_property
 from typing import NamedTuple
 
@@ -14,6 +18,8 @@ import numpy as np
 _POINTS_PER_TILE = 1040
 # Beyond this magnitude, squared lengths may overflow single precision.
 _SINGLE_PRECISION_RANGE = 1e15
+# Far above the rounding error of a shadow, relative to the coordinates involved.
+_TOLERANCE = 1e-10
 
 
 class Candidates(NamedTuple):
@@ -31,13 +37,37 @@ class Screen:
         self._points, self._k, self._margin = points, k, margin
         self._magnitude = _magnitude(points)
 
-    def candidates(self, queries: np.ndarray, radius: np.ndarray) -> Candidates:
-        """Uses single precision, unless that overflows or cannot tell a crowd of points apart."""
+    def within_reach(
+        self, queries: np.ndarray, radius: np.ndarray, tile_size: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tiles of queries that reach about equally far, each with the points that it may reach.
+
+        Shadows are taken on the line from the queries' centre to that of the points.
+        """
+        line = self._centre - queries.mean(axis=0)
+        line /= max(np.abs(line).max(), np.finfo(float).tiny)
+        line /= max(np.linalg.norm(line), 1)
+        depths = self._points @ line
+        slack = _TOLERANCE * (radius + self._magnitude + _magnitude(queries)) + self._margin
+        reaches = queries @ line + radius + slack
+        for tile in np.array_split(np.argsort(reaches), math.ceil(len(queries) / tile_size)):
+            if len(places := np.flatnonzero(depths <= reaches[tile[-1]])):
+                yield tile, places
+
+    def candidates(self, queries: np.ndarray, radius: np.ndarray, places: np.ndarray) -> Candidates:
+        """Screen the points at ``places``.
+
+        Uses single precision, unless that overflows or cannot tell a crowd of points apart.
+        """
         if max(self._magnitude, _magnitude(queries)) < _SINGLE_PRECISION_RANGE:
-            passed = self._coarse.candidates(queries, radius)
+            passed = self._coarse.candidates(queries, radius, places)
             if len(passed.points) <= len(queries) * (2 * self._k + len(self._points) // 64):
                 return passed
-        return self._fine.candidates(queries, radius)
+        return self._fine.candidates(queries, radius, places)
+
+    @cached_property
+    def _centre(self) -> np.ndarray:
+        return self._points.mean(axis=0, dtype=np.float64)
 
     @cached_property
     def _coarse(self) -> "_Floors":
@@ -59,17 +89,16 @@ class _Floors:
         self._k, self._margin, self._dtype = k, margin, dtype
         self._error = (points.shape[1] + 8) * float(np.finfo(dtype).eps)
         self._centre = np.median(points[:_POINTS_PER_TILE], axis=0).astype(np.float64)
-        self._width = 8 * math.ceil(min(max(_POINTS_PER_TILE, 4 * k), len(points)) / 8)
-        starts = range(0, len(points), self._width)
-        self._tiles = np.zeros((len(starts), points.shape[1] + 2, self._width), dtype)
-        # The last tile is filled up with points of infinite length.
-        self._tiles[-1, -1] = np.inf
-        for tile, start in zip(self._tiles, starts):
-            axes = (points[start : start + self._width] - self._centre).T
-            lengths = (1 - self._error) * (axes * axes).sum(axis=0)
-            tile[:, : len(lengths)] = np.vstack([-2 * axes, np.ones_like(lengths), lengths])
-
-    def candidates(self, queries: np.ndarray, radius: np.ndarray) -> Candidates:
+        axes = points - self._centre
+        # One more point, of infinite length, fills up the last tile.
+        self._terms = np.zeros((len(points) + 1, points.shape[1] + 2), dtype)
+        self._terms[:-1, :-2], self._terms[:-1, -2] = -2 * axes, 1
+        self._terms[:, -1] = np.append((1 - self._error) * (axes * axes).sum(axis=1), np.inf)
+
+    def candidates(self, queries: np.ndarray, radius: np.ndarray, places: np.ndarray) -> Candidates:
+        tiles = math.ceil(len(places) / max(_POINTS_PER_TILE, 4 * self._k))
+        width = 8 * math.ceil(len(places) / tiles / 8)
+        places = np.append(places, np.full(tiles * width - len(places), -1))
         queries = queries - self._centre
         lengths = (queries * queries).sum(axis=1)
         terms = np.column_stack([queries, (1 - self._error) * lengths, np.ones_like(lengths)])
@@ -77,19 +106,19 @@ class _Floors:
 
         # Each column of ``least`` is the best of a different set of points, so its k-th smallest
         # value bounds the search. The bound is renewed whenever too many points have got past it.
-        least = np.full((len(queries), self._width), np.inf, self._dtype)
+        least = np.full((len(queries), width), np.inf, self._dtype)
         floors, passed = np.empty_like(least), []
         limit, allowance = self._limit(radius), 2 * self._k * len(queries)
-        for number, tile in enumerate(self._tiles):
-            np.minimum(least, np.matmul(terms, tile, out=floors), out=least)
+        for tile in places.reshape(tiles, width):
+            np.minimum(least, np.matmul(terms, self._terms.take(tile, axis=0).T, out=floors), out=least)
             below = floors <= limit[:, None]
             if (allowance := allowance - np.count_nonzero(below)) < 0:
                 radius = self._tightened(radius, least, lengths)
                 limit, allowance = self._limit(radius), 2 * self._k * len(queries)
                 below = floors <= limit[:, None]
             hits = _rare_positions(below)
-            owners, columns = np.divmod(hits, self._width)
-            passed.append((owners, columns + number * self._width, floors.take(hits)))
+            owners, columns = np.divmod(hits, width)
+            passed.append((owners, tile.take(columns), floors.take(hits)))
 
         owners, places, floors = map(np.concatenate, zip(*passed))
         if np.bincount(owners).max(initial=0) >= self._k:
@@ -98,7 +127,7 @@ class _Floors:
         return Candidates(owners[kept], places[kept], radius)
 
     def _tightened(self, radius: np.ndarray, least: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        if self._k > self._width:
+        if self._k > least.shape[1]:
             return radius
         kth = np.partition(least, self._k - 1)[:, self._k - 1] + 6 * self._error * lengths
         return np.minimum(radius, np.sqrt(self._raised(np.maximum(kth, 0))))

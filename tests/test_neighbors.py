@@ -14,11 +14,13 @@ from samplekin.operators.neighbors import BROADCAST_SETTING, CellIndex, CellSear
 from samplekin.operators.neighbors.block import Block
 from samplekin.operators.neighbors.cells import sample_points
 from samplekin.operators.neighbors.geometry import cells_within, nearest_pivot, place_pivots
+from samplekin.operators.neighbors.screen import Screen
 from samplekin.plans import search
 from samplekin.queries import evaluation, relationships_sql
 from samplekin.queries import relationships as queries
 from samplekin.sources.workspace import Release
 from samplekin.streaming import requests
+from samplekin.vectors import from_matrix
 from tests import plain
 from tests.support import Inbox, assert_same_rows, configured, frame, plan_of, rows_of, run_sql, sample_id
 
@@ -228,6 +230,24 @@ def test_finer_cells_within_a_task_keep_the_search_exact_or_nearly_so():
     assert len(nearest(Block.subdivided(points, 20, ["sha256"], None, 0.35)) & exact) >= 0.9 * len(exact)
 
 
+def test_within_one_dense_cluster_the_far_sides_of_cells_are_left_out(monkeypatch):
+    points = np.random.default_rng(0).normal(size=(16_384, 29)) * np.geomspace(6, 0.8, 29)
+    table = pa.table({"sha256": np.arange(len(points)), "embedding": from_matrix(points)})
+    screen, screened = Screen.candidates, []
+
+    def counting(self, queries, radius, places):
+        screened.append(len(queries) * len(places))
+        return screen(self, queries, radius, places)
+
+    monkeypatch.setattr(Screen, "candidates", counting)
+    block = Block.subdivided(table, 10, ["sha256"], None, 1.0)
+    found = pa.Table.from_batches(block.search(table.to_batches()))
+    assert len(found) == len(points) and sum(screened) < 0.7 * len(points) ** 2
+    for row in found[::200].to_pylist():
+        nearest = np.argsort(np.linalg.norm(points - points[row["sha256"]], axis=1))[:10]
+        assert [neighbor["sha256"] for neighbor in row["neighbors"]] == nearest.tolist()
+
+
 def test_little_more_than_the_pivot_sample_reaches_its_sort(spark):
     corpus = spark.range(200_000, numPartitions=40).selectExpr(
         "string(id) AS sha256", "array(id) AS embedding"
