@@ -5,10 +5,10 @@ the first step. A longer phrase gets a counter as soon as both its subphrases, w
 without its last word, have reached the threshold, even if they are still being counted. So a step
 counts phrases of several lengths, and a counter closes when it has seen every shard once.
 
-Counters stay in Spark tables, under 64-bit keys. Tasks learn what has reached the threshold from an
-array of fixed size, which has one step for all keys in a slot. Sharing a slot can only open a counter
-early or in vain; it still runs for exactly one cycle. A last scan spells out the counters that closed
-above the threshold, and divides one if several phrases have the same key.
+Counters stay in Spark, under 64-bit hashes. Tasks learn what has reached the threshold from an array of
+fixed size, which has one step for all keys in a slot. Sharing a slot can only open a counter early or in
+vain; it still runs for exactly one cycle. In the end the frequent words are looked up in the texts, and
+each frequent phrase is spelt from its prefix and its last word.
 """
 
 from collections.abc import Iterator
@@ -18,13 +18,18 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samplekin.llm.collocations.counters import BLOCK, KEY, add_up, add_up_in_portions, pack, unpack
 from samplekin.llm.collocations.words import NEVER, Words
-from samplekin.session import scratch_folder
+from samplekin.operators.joins import salted_join
+from samplekin.session import materialize
+from samplekin.vectors import reuse_freed_memory
 
 UNDETERMINED = "und"
+# There is a bucket of counters for each so many bytes of text, which bounds what one task adds up.
+BYTES_PER_BUCKET = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -38,7 +43,7 @@ class Cycle:
 
     min_count: int = 30
     max_words: int = 4
-    shards: int = 3
+    shards: int = 2
     slot_bits: int = 24
 
     def __post_init__(self) -> None:
@@ -59,67 +64,79 @@ def frequent_phrases(docs: DataFrame, cycle: Cycle = Cycle()) -> DataFrame:
     A-Z is put in lower case. Texts are cut into pieces at ``.,;:!?`` and line breaks, and those into
     words at spaces and tabs. Every occurrence within a piece counts, overlapping ones and those in
     repeated rows too. Texts are read whole, a null text is empty, and a null ``lang`` is ``und``.
+    ``docs`` is read at every step, so store it first if it is costly.
     """
-    texts = deal_shards(docs, cycle.shards)
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang"), "text")
     counters, frequent_from = count_in_cycles(texts, cycle)
-    spelt = _spell(texts, docs.sparkSession.sparkContext.broadcast(frequent_from), cycle)
-    counts = spelt.groupBy("key", "lang", F.col("phrase").cast("string").alias("phrase"))
-    counts = _stored(counts.agg(F.sum("count").alias("count")).where(_is_frequent(cycle) | F.isnull("key")))
-    phrases = counts.join(counters.hint("merge"), "key", "left_semi")
-    return phrases.unionByName(counts.where("key IS NULL")).drop("key")
-
-
-def deal_shards(docs: DataFrame, shards: int) -> DataFrame:
-    """``lang, text, shard``, stored so that a step reads only its own shard. Nothing is shuffled."""
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang")
-    return _stored(docs.select(lang, "text", F.pmod(F.hash("text"), F.lit(shards)).alias("shard")), "shard")
+    vocabulary = materialize(_vocabulary(texts, docs.sparkSession.sparkContext.broadcast(frequent_from)))
+    last_words = vocabulary.selectExpr("key AS last", "lang", "phrase")
+    named = materialize(salted_join(counters, last_words, ["last"], spread_by="key"))
+    by_length = [named.where("prefix = 0")]
+    while len(by_length) < cycle.max_words:
+        prefixes = by_length[-1].selectExpr("key AS prefix", "phrase AS start")
+        longer = salted_join(named.where("prefix != 0"), prefixes, ["prefix"], spread_by="key")
+        by_length.append(materialize(longer.withColumn("phrase", F.concat_ws(" ", "start", "phrase"))))
+    totals = vocabulary.where("key IS NULL").selectExpr("lang", "phrase", "words AS count")
+    return reduce(DataFrame.unionByName, (phrases.select(totals.columns) for phrases in by_length), totals)
 
 
 def count_in_cycles(texts: DataFrame, cycle: Cycle) -> tuple[DataFrame, np.ndarray]:
-    """The frequent counters as ``key, first_step, count``, and the step from which each slot is frequent."""
-    frequent_from = np.full(1 << cycle.slot_bits, NEVER, np.uint8)
+    """The frequent counters, and the step from which each slot is frequent.
+
+    ``texts`` has ``lang, text``, and the counters have ``key, prefix, last, first_step, count``.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets, frequent_from = size // BYTES_PER_BUCKET + 1, np.full(1 << cycle.slot_bits, NEVER, np.uint8)
     running, closed, last_opening = [], [], 0
     for step in range(cycle.max_steps):
         if step >= last_opening + cycle.shards:
             break
         shared = texts.sparkSession.sparkContext.broadcast(frequent_from)
-        seen = _scan(texts.where(F.col("shard") == step % cycle.shards), shared, step, cycle)
-        sums = reduce(DataFrame.unionByName, running, seen).groupBy("key", "first_step")
-        is_open = F.col("first_step") + cycle.shards > step + 1
-        counters = _stored(sums.agg(F.sum("count").alias("count")).where(is_open | _is_frequent(cycle)))
+        shard = texts.where(F.pmod(F.hash("text"), F.lit(cycle.shards)) == step % cycle.shards)
+        seen = _scan(shard, shared, step, cycle, buckets)
+        blocks = materialize(_advance(reduce(DataFrame.unionByName, running, seen), step, cycle))
         shared.destroy()
-        running = [counters.where(is_open)]
-        closed.append(counters.where(~is_open))
+        running = [blocks.where("is_open").select(seen.columns)]
+        closed.append(_counters(blocks.where("NOT is_open")))
 
-        reached = _slots(counters.where(_is_frequent(cycle)), len(frequent_from)) & (frequent_from == NEVER)
-        if reached.any():
-            frequent_from[reached] = last_opening = step + 1
-    return reduce(DataFrame.unionByName, closed), frequent_from
+        reached = _slots(_counters(blocks.where("is_frequent")), len(frequent_from))
+        if (is_new := reached & (frequent_from == NEVER)).any():
+            frequent_from[is_new] = last_opening = step + 1
+    return materialize(reduce(DataFrame.unionByName, closed).hint("rebalance", "key")), frequent_from
 
 
-def _scan(shard: DataFrame, frequent_from: Broadcast, step: int, cycle: Cycle) -> DataFrame:
-    """``key, first_step, count`` for the counters that are open at this step."""
-    first_steps = range(max(step - cycle.shards + 1, 0), step + 1)
+def _scan(shard: DataFrame, frequent_from: Broadcast, step: int, cycle: Cycle, buckets: int) -> DataFrame:
+    """Blocks of what the shard adds to the counters that are open at this step."""
+    arguments = cycle.max_words, max(step - cycle.shards + 1, 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in Words.of(batches):
-            for found in words.occurrences(frequent_from.value, cycle.max_words):
-                for first in first_steps:
-                    keys, counts = np.unique(found.keys[found.counted_from == first], return_counts=True)
-                    opened = np.full(len(keys), first, np.int16)
-                    yield pa.record_batch({"key": keys, "first_step": opened, "count": counts})
+        reuse_freed_memory()
+        slots = frequent_from.value
+        found = (table for words in Words.of(batches) for table in words.occurrences(slots, *arguments))
+        return (pack(counters, buckets) for counters in add_up_in_portions(found))
 
-    return shard.select("lang", "text").mapInArrow(count, "key long, first_step short, count long")
+    return shard.mapInArrow(count, BLOCK)
 
 
-def _spell(texts: DataFrame, frequent_from: Broadcast, cycle: Cycle) -> DataFrame:
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in Words.of(batches):
-            yield from words.totals().to_batches()
-            for found in words.occurrences(frequent_from.value, cycle.max_words):
-                yield from words.spell_frequent(found).to_batches()
+def _advance(blocks: DataFrame, step: int, cycle: Cycle) -> DataFrame:
+    """The sums, in blocks by whether a counter ``is_open`` after this step and ``is_frequent``, if either."""
+    last_closed, min_count = step + 1 - cycle.shards, cycle.min_count
+
+    def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = reduce(lambda *both: add_up(both), add_up_in_portions(map(unpack, batches)))
+        is_open = sums["first_step"].to_numpy() > last_closed
+        is_frequent = sums["count"].to_numpy() >= min_count
+        for state in ((True, False), (True, True), (False, True)):
+            if len(block := pack(sums.filter((is_open == state[0]) & (is_frequent == state[1])), buckets=1)):
+                columns = [pa.repeat(key[0], 1), *block.columns[1:], *([flag] for flag in state)]
+                yield pa.record_batch(columns, [*block.column_names, "is_open", "is_frequent"])
+
+    return blocks.groupBy("bucket").applyInArrow(add, f"{BLOCK}, is_open boolean, is_frequent boolean")
 
-    return texts.select("lang", "text").mapInArrow(spell, "key long, lang string, phrase binary, count long")
+
+def _counters(blocks: DataFrame) -> DataFrame:
+    counters = blocks.selectExpr("inline(arrays_zip(prefix, last, first_step, count))")
+    return counters.selectExpr(f"{KEY} AS key", "*")
 
 
 def _slots(counters: DataFrame, slots: int) -> np.ndarray:
@@ -132,12 +149,13 @@ def _slots(counters: DataFrame, slots: int) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
 
 
-def _is_frequent(cycle: Cycle) -> Column:
-    return F.col("count") >= cycle.min_count
+def _vocabulary(texts: DataFrame, frequent_from: Broadcast) -> DataFrame:
+    """``key, lang, phrase`` for the frequent words, and without a key the ``words`` of each language."""
 
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
+        for words in Words.of(batches):
+            yield from (words.totals(), words.spell_frequent(frequent_from.value))
 
-def _stored(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Keep rows as Parquet in the shared folder, which is far smaller than a checkpoint of narrow rows."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spelt = texts.mapInArrow(spell, "key long, lang string, phrase binary, words long")
+    return spelt.groupBy("key", "lang", F.expr("string(phrase) AS phrase")).agg(F.sum("words").alias("words"))

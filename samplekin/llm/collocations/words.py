@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from samplekin.llm.batches import as_bytes, slices
+from samplekin.llm.collocations.counters import key_of
 
 # In place of a step: the phrase has not reached the threshold.
 NEVER = 255
@@ -20,17 +20,6 @@ _NORMAL = bytes.maketrans(
     f"{ascii_uppercase}\t{_STOPS}".encode(), f"{ascii_lowercase} ".encode() + b"\n" * len(_STOPS)
 )
 _TEXT_BYTES = 4 << 20
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-class Occurrences(NamedTuple):
-    """Phrases of one length: where each begins, its key, and from which steps it is counted and frequent."""
-
-    length: int
-    positions: np.ndarray
-    keys: np.ndarray
-    counted_from: np.ndarray
-    frequent_from: np.ndarray
 
 
 class Words:
@@ -50,40 +39,49 @@ class Words:
     def of(cls, batches: Iterable[pa.RecordBatch]) -> Iterator["Words"]:
         return (cls(batch[rows]) for batch in batches for rows in slices(batch["text"], _TEXT_BYTES))
 
-    def occurrences(self, frequent_from: np.ndarray, max_words: int) -> Iterator[Occurrences]:
-        """All words, and then by length the phrases that are frequent without their first or last word.
+    def occurrences(self, frequent_from: np.ndarray, max_words: int, opened_since: int) -> Iterator[pa.Table]:
+        """A count of 1 for each word and phrase whose counter was opened at that step or a later one.
 
-        ``frequent_from`` has a step for each slot, and the low bits of a phrase's key are its slot.
+        That of a phrase opens once it is frequent both without its first and without its last word.
+        ``frequent_from`` has a step for each slot, and the low bits of a key are its slot.
         """
-        hashes, positions = _hashes(self._spellings)[self._codes], self._positions
-        keys = _hashes(self._lang_names)[self._langs[positions]]
-        counted = np.zeros(len(positions), np.uint8)
+        positions, keys = self._positions, self._keys()
+        prefix, last, opened = np.zeros_like(keys), keys, np.zeros(len(keys), np.uint8)
         for length in range(1, max_words + 1):
-            keys = (keys ^ keys >> 29) * _ODD + hashes[positions + (length - 1)]
-            signed = keys.view(np.int64)
-            frequent = np.maximum(counted, frequent_from[signed & (len(frequent_from) - 1)])
-            yield Occurrences(length, positions, signed, counted, frequent)
-            both = np.maximum(frequent[:-1], frequent[1:])
-            growing = np.flatnonzero((both != NEVER) & (np.diff(positions) == 1))
-            positions, keys, counted = positions[growing], keys[growing], both[growing]
-
-    def spell_frequent(self, found: Occurrences) -> pa.Table:
-        """``key, lang, phrase, count`` of the frequent ones, told apart by their words."""
-        frequent = found.frequent_from != NEVER
-        positions = found.positions[frequent]
-        codes = {f"word_{offset}": self._codes[positions + offset] for offset in range(found.length)}
-        listed = pa.table({"key": found.keys[frequent], "lang": self._langs[positions], **codes})
-        counts = listed.group_by(listed.column_names, use_threads=False).aggregate([([], "count_all")])
-        words = (self._spellings.take(counts[name]) for name in codes)
-        phrase = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.binary())
-        lang = self._lang_names.take(counts["lang"])
-        return pa.table({"key": counts["key"], "lang": lang, "phrase": phrase, "count": counts["count_all"]})
-
-    def totals(self) -> pa.Table:
-        """Each language's number of words, in the same columns, as the count of the empty phrase."""
-        counts = np.bincount(self._langs[self._positions], minlength=len(self._lang_names))
-        key, phrase = pa.nulls(len(counts), pa.int64()), pa.repeat(b"", len(counts))
-        return pa.table({"key": key, "lang": self._lang_names, "phrase": phrase, "count": counts})
+            if length > 1:
+                frequent = np.maximum(opened, frequent_from[keys & (len(frequent_from) - 1)])
+                both = np.maximum(frequent[:-1], frequent[1:])
+                grows = np.flatnonzero((both != NEVER) & (np.diff(positions) == 1))
+                positions, prefix, last, opened = positions[grows], keys[grows], last[grows + 1], both[grows]
+                keys = key_of(prefix, last)
+            if len(counted := np.flatnonzero(opened >= opened_since)):
+                named = {"prefix": prefix[counted], "last": last[counted]}
+                steps, ones = opened[counted].astype(np.int16), np.ones(len(counted), np.int64)
+                yield pa.table({**named, "first_step": steps, "count": ones})
+
+    def spell_frequent(self, frequent_from: np.ndarray) -> pa.RecordBatch:
+        """``key, lang, phrase, words`` once for each word in a frequent slot; ``words`` is left at 0."""
+        keys = self._keys()
+        spots = np.flatnonzero(frequent_from[keys & (len(frequent_from) - 1)] != NEVER)
+        coded = pa.array(keys[spots]).dictionary_encode()
+        found = np.empty(len(coded.dictionary), np.int64)
+        found[coded.indices.to_numpy()] = self._positions[spots]
+        lang, phrase = self._lang_names.take(self._langs[found]), self._spellings.take(self._codes[found])
+        return _spelt(coded.dictionary, lang, phrase.cast(pa.binary()), np.zeros_like(found))
+
+    def totals(self) -> pa.RecordBatch:
+        """Each language's number of ``words``, in the same columns, with no key and the empty phrase."""
+        words = np.bincount(self._langs[self._positions], minlength=len(self._lang_names))
+        return _spelt(pa.nulls(len(words), pa.int64()), self._lang_names, pa.repeat(b"", len(words)), words)
+
+    def _keys(self) -> np.ndarray:
+        """A hash of each word together with its language."""
+        words = _hashes(self._spellings)[self._codes[self._positions]]
+        return (words * (_hashes(self._lang_names) | 1)[self._langs[self._positions]]).view(np.int64)
+
+
+def _spelt(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), ["key", "lang", "phrase", "words"])
 
 
 def _hashes(strings: pa.Array) -> np.ndarray:

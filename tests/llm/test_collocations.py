@@ -31,8 +31,9 @@ def brute_force(texts, langs, min_count, top):
         yield from ((lang, rank, *row) for rank, row in enumerate(rows[:top], start=1))
 
 
-@pytest.mark.parametrize("cycle", [Cycle(4), Cycle(4, shards=2, slot_bits=6)], ids=["roomy", "crowded"])
-def test_odd_rows_ties_and_whole_texts_give_the_brute_force_ranking(spark, cycle):
+@pytest.mark.parametrize("cycle", [Cycle(4), Cycle(4, shards=3, slot_bits=6)], ids=["roomy", "crowded"])
+def test_odd_rows_ties_and_whole_texts_give_the_brute_force_ranking(spark, monkeypatch, cycle):
+    monkeypatch.setattr(counting, "BYTES_PER_BUCKET", 20_000)
     draw = random.Random(0)
     stock = ["a", "B", "b", "É", "é", "😀", "￮", "New York", "to be or not", "x\ty", "u\xa0v", *".,;:!?\n\r"]
     texts = [" ".join(draw.choices(stock, k=draw.randrange(40))) for _ in range(150)]
@@ -44,7 +45,7 @@ def test_odd_rows_ties_and_whole_texts_give_the_brute_force_ranking(spark, cycle
 
 def test_longer_phrases_start_while_shorter_ones_are_still_counted(spark):
     docs = documents(spark, [(n, f"one two three four. word{n}") for n in range(60)], lang=["en"] * 60)
-    counters, _ = counting.count_in_cycles(counting.deal_shards(docs, 3), Cycle(min_count=2))
+    counters, _ = counting.count_in_cycles(docs.select("lang", "text"), Cycle(min_count=2, shards=3))
     expected = [(step, 60) for step, phrases in enumerate([4, 3, 2, 1]) for _ in range(phrases)]
     assert rows_of(counters.select("first_step", "count")) == expected
 
