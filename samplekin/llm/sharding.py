@@ -35,8 +35,9 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
 
     A row's size is the UTF-8 bytes of its text plus 1, so null and empty texts have size 1. With
     up to 1,024 shards, each is within 5% of the mean or within the largest document, whichever is
-    more; texts are never cut. Equal texts share a shard unless they outweigh that margin. Every row
-    gets a slot of its own, repeated rows and null ids too. ``docs`` is read twice.
+    more; texts are never cut. Equal texts follow each other by a hash of their ids, and share a shard
+    unless they outweigh that margin. Every row gets a slot of its own, repeated rows and null ids too.
+    ``docs`` is read twice.
     """
     if not 0 < shards <= MAX_RANGES:
         raise ValueError(f"the number of shards must be from 1 to {MAX_RANGES}")

@@ -128,6 +128,27 @@ def test_reliabilities_are_recovered_without_labels():
     )
 
 
+def test_the_fit_is_where_bayes_rule_and_a_plain_count_of_votes_agree():
+    draw, labellers = np.random.default_rng(1), len(label_model.LABELLERS)
+    truth = draw.choice([-1, 1], (3_000, 1))
+    votes = truth * draw.choice([1, 0, -1], (3_000, labellers), p=[0.6, 0.3, 0.1])
+    patterns, of_span, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    reliabilities, posteriors = label_model.aggregate_votes(patterns, counts)
+    chances, prior = posteriors[of_span], label_model.PRIOR_VOTES
+    base_rate = (chances.sum() + prior / 2) / (len(votes) + prior)
+    for pattern, posterior in zip(patterns, posteriors):
+        personal, harmless = base_rate, 1 - base_rate
+        for vote, right in zip(pattern, reliabilities):
+            personal *= {1: right, 0: 1, -1: 1 - right}[vote]
+            harmless *= {1: 1 - right, 0: 1, -1: right}[vote]
+        assert posterior == pytest.approx(personal / (personal + harmless), abs=1e-5)
+    for own, belief, reliability in zip(votes.T, label_model.LABELLERS.values(), reliabilities):
+        right = [chance if vote > 0 else 1 - chance for vote, chance in zip(own, chances) if vote]
+        assert reliability == pytest.approx((sum(right) + prior * belief) / (len(right) + prior))
+    classified = 1 / (1 + np.exp(-patterns @ label_model.fit(patterns, counts).weights))
+    assert classified == pytest.approx(posteriors, abs=0.02)
+
+
 def test_the_report_on_sample_documents(spark, data_dir):
     texts = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
     for row in queries.personal_data(spark, data_dir).collect():

@@ -43,6 +43,17 @@ def test_a_poor_sample_is_mended_and_partitioning_does_not_matter(spark, monkeyp
     assert sharding.shard_documents(docs.repartition(5), 3).collect() == found
 
 
+def test_the_shards_are_a_full_sort_cut_near_its_exact_quantiles(spark):
+    docs = documents(spark, [(i, prose(i // 3, 1 + i // 3 % 9)) for i in range(3_000)])
+    hashed = sharding.shard_documents(docs, 4).selectExpr("xxhash64(text)", "xxhash64(doc_id)", "*")
+    found = sorted(hashed.collect())
+    assert [(row.shard, row.slot) for row in found] == sorted((row.shard, row.slot) for row in found)
+    passed, shard_bytes = 0, sum(row.size for row in found) / 4
+    for row in found:
+        assert row.shard - 0.05 <= passed / shard_bytes < row.shard + 1.05
+        passed += row.size
+
+
 def test_written_shards_with_one_very_long_text(spark, tmp_path):
     rows = [(0, "x" * 2_000_000), (1, "a"), (2, "b")]
     sharding.write_shards(documents(spark, rows), str(tmp_path / "shards"), 16)
