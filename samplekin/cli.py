@@ -107,6 +107,8 @@ _SETTINGS = {
     "seed": int,
     "local_steps": int,
     "shards": int,
+    "round_base": int,
+    "block_momentum": float,
 }
 
 
