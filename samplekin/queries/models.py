@@ -140,8 +140,8 @@ def release_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out figures stored with two releases: of the first week's updates, and of the later ones."""
     workspace = Workspace.temporary(spark, data_dir)
     log, is_early = workspace.tables.read("service_features"), f"unix_seconds(arrived_at) < {FIRST_REFRESH}"
-    for delivery in (log.where(is_early), log.where(f"({is_early}) IS NOT TRUE")):
-        releases.refresh_with(workspace, delivery, LAST_TRAINED, carry_over=False)
+    for name, chosen in {"early": is_early, "late": f"({is_early}) IS NOT TRUE"}.items():
+        releases.refresh_with(workspace, log.where(chosen), LAST_TRAINED, carry_over=False, delivery=name)
     return releases.release_history(workspace)
 
 

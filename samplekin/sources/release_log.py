@@ -3,6 +3,8 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from samplekin.sources.commits import CommitFolder
 
@@ -18,7 +20,7 @@ _FOLD = {
 _FOLDS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _FOLD.items())}>>"
 _ENTRY = (
     "refresh_no int, model_version bigint, checkpoint bigint, feature_revision bigint, "
-    f"indexed_samples bigint, folds {_FOLDS}"
+    f"delivery string, indexed_samples bigint, folds {_FOLDS}"
 )
 
 
@@ -28,6 +30,7 @@ class Release(NamedTuple):
     model_version: int
     checkpoint: int
     feature_revision: int
+    delivery: str | None = None
 
 
 class ReleaseLog:
@@ -47,9 +50,10 @@ class ReleaseLog:
             folds = self._folder.spark.range(1, numPartitions=1).selectExpr(f"CAST(NULL AS {_FOLDS}) folds")
         else:
             folds = held_out.selectExpr(f"sort_array(collect_list(struct({', '.join(_FOLD)}))) AS folds")
-        facts = {**release._asdict(), "indexed_samples": indexed_samples}
-        columns = (f"{value:d}L AS {name}" for name, value in facts.items())
-        self._folder.write(folds.selectExpr(f"{number} AS refresh_no", *columns, "folds"), f"no_{number}")
+        facts = {"refresh_no": number, **release._asdict(), "indexed_samples": indexed_samples}
+        entry = folds.withColumns({name: F.lit(value) for name, value in facts.items()})
+        typed = [entry[field.name].cast(field.dataType) for field in StructType.fromDDL(_ENTRY)]
+        self._folder.write(entry.select(typed), f"no_{number}")
 
     def history(self) -> DataFrame:
         """A row per ``refresh_no`` and ``fold``; one with a null fold if a release was not measured."""

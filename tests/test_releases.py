@@ -105,7 +105,8 @@ def test_a_batch_that_trains_nothing_writes_only_its_own_rows(spark, workspace):
     stored = workspace.tables.read("sample_features").where("size(features_objdump) > 0").limit(2)
     resent = stored.selectExpr("sha256", "'objdump'", "features_objdump", "labels", "written_at", "NULL")
     batch = _updates(spark, [1, "new"]).union(_updates(spark, [2, 3], ["no family"])).union(resent)
-    second = releases.refresh_with(workspace, batch)
+    second = releases.refresh_with(workspace, batch, delivery="small")
+    assert releases.refresh_with(workspace, batch, delivery="small") == second == workspace.release()
 
     assert second[:2] == first[:2] and _pending(workspace) == {sample_id(1), sample_id("new")}
     written = Counter()
