@@ -7,8 +7,10 @@ the updates may be split, ordered and repeated in any way, and a stopped deliver
 
 import hashlib
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from samplekin.operators.changes import LONG, WIDE, Layout
@@ -57,10 +59,16 @@ def deliver(updates: DataFrame, outlets: Sequence[Outlet], delivery: str = "") -
     """Bring each destination up to one delivery of long rows. Other than feature services are ignored.
 
     A long table keeps the newest row per sample and service. In a wide one an update sets its own block
-    and the labels, each unless that column has a later value.
+    and the labels, each unless that column has a later value. The destinations are served side by side,
+    and ``updates`` is read several times, so store it first if it may change meanwhile.
     """
-    for ledger, send in outlets:
-        ledger.deliver(ledger.layout.from_updates(updates), send, delivery)
+
+    @inheritable_thread_target(updates.sparkSession)
+    def serve(outlet: Outlet) -> None:
+        outlet.ledger.deliver(outlet.ledger.layout.from_updates(updates), outlet.send, delivery)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(serve, outlets))
 
 
 def deliver_rows(rows: DataFrame, outlet: Outlet) -> None:

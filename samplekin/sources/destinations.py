@@ -48,17 +48,21 @@ class FileTable(ABC):
         if destination.format not in FILE_FORMATS:
             raise ValueError(f"a table of files is in one of {sorted(FILE_FORMATS)}: {destination}")
         self._spark, self._destination, self._schema = spark, destination, schema
-        self._name = destination.name
+        self._name, self._columns = destination.name, set(StructType.fromDDL(schema).names)
 
     @abstractmethod
     def open(self) -> DataFrame:
         """The present rows. Creates a missing table, and refuses one that rewriting would damage."""
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put stored ``rows`` in the place of those with their keys. Few of them cause no shuffle."""
-        kept = self.open().join(hint_by_count(rows.select(*keys)), list(keys), "left_anti")
+        """Put stored ``rows`` in the place of an open table's with their keys. Few cause no shuffle."""
+        kept = self._rows().join(hint_by_count(rows.select(*keys)), list(keys), "left_anti")
         self._replace(kept.unionByName(rows))
 
+    @abstractmethod
+    def _rows(self) -> DataFrame:
+        """The rows that readers see now."""
+
     @abstractmethod
     def _replace(self, rows: DataFrame) -> None:
         """Write ``rows``, and then have readers see them instead of the present ones."""
@@ -66,9 +70,9 @@ class FileTable(ABC):
     def _no_rows(self) -> DataFrame:
         return self._spark.createDataFrame([], self._schema).limit(0)
 
-    def _check_columns(self, found: DataFrame) -> None:
-        if sorted(found.columns) != sorted(StructType.fromDDL(self._schema).names):
-            raise ValueError(f"{self._name} holds another table, with the columns {found.columns}")
+    def _refuse_columns(self, odd: set[str]) -> None:
+        if odd:
+            raise ValueError(f"{self._name} holds another table, which differs in the columns {sorted(odd)}")
 
 
 class CatalogTable(FileTable):
@@ -89,8 +93,11 @@ class CatalogTable(FileTable):
         is_divided = "# Partition Information" in facts or "Num Buckets" in facts
         if is_divided or facts.get("Provider", "").lower() != destination.format:
             raise ValueError(f"{self._name} is not a table of plain {destination.format} files")
-        catalog.refreshTable(self._name)
-        self._check_columns(self._spark.table(self._name))
+        self._refuse_columns(set(self._spark.table(self._name).columns) ^ self._columns)
+        return self._rows()
+
+    def _rows(self) -> DataFrame:
+        self._spark.catalog.refreshTable(self._name)
         return scan_table(self._spark, self._name, self._schema, CATALOG_FORMAT)
 
     def _replace(self, rows: DataFrame) -> None:
@@ -111,21 +118,25 @@ class FolderTable(FileTable):
     """
 
     def open(self) -> DataFrame:
-        spark, destination = self._spark, self._destination
-        if not self._lists():
-            if files.is_file(spark, self._name) or files.glob(spark, self._name, "*=*"):
-                raise ValueError(f"{self._name} is not a folder without partitions")
-            if files.glob(spark, self._name, "[^_.]*"):
-                pattern = files.escape_glob(self._name)
-                self._check_columns(spark.read.load(pattern, destination.format, **destination.options))
-            else:
-                destination.append(self._no_rows())
-            self._list(files.listing(spark, self._name))
-        elif not files.is_file(spark, f"{self._name}/{FILE_LISTS}/0.compact"):
+        spark, destination, is_listed = self._spark, self._destination, self._lists() > 0
+        if files.is_file(spark, self._name) or files.glob(spark, self._name, "*=*"):
+            raise ValueError(f"{self._name} is not a folder without partitions")
+        if is_listed and not files.is_file(spark, f"{self._name}/{FILE_LISTS}/0.compact"):
             raise ValueError(f"{self._name} is the output of a stream")
-        elif destination.format != "json":
-            self._check_columns(spark.read.load(self._name, destination.format, **destination.options))
-        return scan_table(spark, self._name, self._schema, destination.format, destination.options)
+        if files.glob(spark, self._name, "[^_.]*"):
+            location = self._name if is_listed else files.escape_glob(self._name)
+            found = spark.read.load(location, destination.format, **destination.options)
+            self._refuse_columns(set(found.columns) - self._columns)
+        else:
+            destination.append(self._no_rows())
+            is_listed = False
+        if not is_listed:
+            self._list(files.listing(spark, self._name))
+        return self._rows()
+
+    def _rows(self) -> DataFrame:
+        destination = self._destination
+        return scan_table(self._spark, self._name, self._schema, destination.format, destination.options)
 
     def _replace(self, rows: DataFrame) -> None:
         old = {file.uri for file in files.listing(self._spark, self._name)}

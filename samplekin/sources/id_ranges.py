@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from samplekin import files
 from samplekin.functions.sql import quote
-from samplekin.operators.joins import rows_with_ids
+from samplekin.operators.joins import MAX_BROADCAST_ROWS, rows_with_ids
 from samplekin.session import fetch_small
 from samplekin.sources.commits import CHANGES, WHOLE, Commit, CommitFolder
 
 MAX_FILES = 2_000_000
-# Each of so many ids is tried against each row group. More are joined to a full scan instead.
+# Each of so many ids is tried against each row group. More are joined to whole files instead.
 MAX_LISTED_IDS = 10_000
 ROWS_PER_GROUP = 2_000
 
@@ -37,12 +37,12 @@ class Lookup:
 
     def __init__(self, ids: DataFrame) -> None:
         self._ids = ids.select("sha256").dropna().distinct()
-        listed = self._ids.limit(MAX_LISTED_IDS + 1).agg(F.collect_list("sha256")).first()[0]
-        self._listed = sorted(listed) if len(listed) <= MAX_LISTED_IDS else None
+        listed = self._ids.limit(MAX_BROADCAST_ROWS + 1).agg(F.collect_list("sha256")).first()[0]
+        self._listed = sorted(listed) if len(listed) <= MAX_BROADCAST_ROWS else None
 
     def in_table(self, table: DataFrame) -> DataFrame:
         """Their rows in any table. A short list of ids is pushed down to its source."""
-        if self._listed is None:
+        if self._listed is None or len(self._listed) > MAX_LISTED_IDS:
             return rows_with_ids(table, self._ids)
         return table.where(f"sha256 IN ({', '.join(map(quote, self._listed))})" if self._listed else "false")
 
