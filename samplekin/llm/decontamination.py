@@ -106,7 +106,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Matc
 
     strategy = "broadcast" if n_windows <= MAX_BROADCAST_WINDOWS else "shuffle_hash"
     hashes = index.select("hash").distinct().hint(strategy)
-    views = _views(_templates(docs.select(row_key().alias("key"), "text")))
+    views = _views(_templates(docs.select(row_key().alias("key"), "text")), _near_run_ons(rules))
     windows = _windows(views.withColumn("width", _each(widths or [rules.window])), rules)
     start, end = (F.get("places", F.col("pos") + offset) for offset in (0, F.col("width") - 1))
     content = named(start=F.coalesce(start, "pos"), is_folded=start.isNotNull(), fillers=_in_window("words"))
@@ -124,7 +124,7 @@ def _benchmark_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     key = record(item_id=F.min("item_id").cast("long"), n_items=F.count("*"), text_hash=F.xxhash64("text"))
     items = _templates(benchmark.select("item_id", "text").distinct().groupBy("text").agg(key.alias("key")))
     caseless = F.transform("slots", lambda slot: F.when(slot != "<name>", slot))
-    items = _views(items.withColumn("length", F.size("words"))).select(
+    items = _views(items.withColumn("length", F.size("words")), _every_place(F.col("words"))).select(
         "key",
         "words",
         "length",
@@ -158,7 +158,7 @@ def _rate_windows(windows: DataFrame, rules: MatchRules) -> DataFrame:
 def _templates(texts: DataFrame) -> DataFrame:
     """Each text's ``words`` in lower case, and ``slots``: the type of each word, null if it is plain.
 
-    ``heads`` are the places that remain if each run of capitalised words or numbers is cut to its last.
+    ``run_ons`` are the places of all but the last word in each run of capitalised words or of numbers.
     """
 
     def is_capitalised(token: Column) -> Column:
@@ -174,35 +174,49 @@ def _templates(texts: DataFrame) -> DataFrame:
             is_listed = word.isin(NUMBER_WORDS + UNITS)
             return F.when(word < "a", "<number>").when(is_listed, by_list).when(is_name, "<name>")
 
-        def with_heads(words: Column, slots: Column) -> Column:
-            def is_head(i: Column) -> Column:
-                in_number = (F.get(slots, i) == "<number>") & (F.get(slots, i + 1) == "<number>")
+        def with_run_ons(words: Column, slots: Column) -> Column:
+            def runs_on(i: Column) -> Column:
+                in_number = F.get(slots, i).eqNullSafe("<number>") & (F.get(slots, i + 1) == "<number>")
                 in_name = (F.get(tokens, i) != F.get(words, i)) & is_capitalised(F.get(tokens, i + 1))
-                return ~F.coalesce(in_number | in_name, F.lit(False))
+                return in_number | in_name
 
-            places = F.slice(F.sequence(F.lit(0), F.size(words)), 1, F.size(words))
-            return record(words=words, slots=slots, heads=F.filter(places, is_head))
+            return record(words=words, slots=slots, run_ons=F.filter(_every_place(words), runs_on))
 
         lowered = F.transform(tokens, lambda token: F.lower(token))
-        return let(lowered, lambda words: let(F.transform(words, slot), partial(with_heads, words)))
+        return let(lowered, lambda words: let(F.transform(words, slot), partial(with_run_ons, words)))
 
     found = F.regexp_extract_all(F.replace(text_or_empty(), F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
     return expand(texts, let(found, canonical)).drop("text")
 
 
-def _views(templates: DataFrame) -> DataFrame:
-    """Each template as it is, and folded to its heads, so that "Mary Jane" fills one slot just as "Tom" does.
+def _views(templates: DataFrame, places: Column) -> DataFrame:
+    """Each template as it is, and folded, so that "Mary Jane" fills one slot just as "Tom" does.
 
-    A folded view has the ``places`` that its words had, and is left out if it would be the same.
+    The folded view has the words at the ascending ``places`` that are no run-ons, and keeps those places.
     """
+    plain = record(words=F.col("words"), slots=F.col("slots"), places=F.lit(None).cast("array<int>"))
 
-    def at_heads(array: str) -> Column:
-        return F.transform("heads", lambda place: F.get(array, place))
+    def folded(kept: Column) -> Column:
+        words, slots = (F.transform(kept, lambda place: F.get(array, place)) for array in ("words", "slots"))
+        return record(words=words, slots=slots, places=kept)
 
-    plain = record(words=F.col("words"), slots=F.col("slots"), places=F.lit(None).cast("array<int>"))
-    folded = record(words=at_heads("words"), slots=at_heads("slots"), places=F.col("heads"))
-    views = F.when(F.size("heads") < F.size("words"), F.array(plain, folded)).otherwise(F.array(plain))
-    return templates.select(*templates.drop("words", "slots", "heads").columns, F.inline_outer(views))
+    both = F.array(plain, let(F.array_except(places, "run_ons"), folded))
+    views = F.when(F.size("run_ons") > 0, both).otherwise(F.array(plain))
+    return templates.select(*templates.drop("words", "slots", "run_ons").columns, F.inline_outer(views))
+
+
+def _every_place(words: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)))
+
+
+def _near_run_ons(rules: MatchRules) -> Column:
+    """The places that a window across a run-on can reach. All other windows are the same when folded."""
+
+    def around(place: Column) -> Column:
+        last = F.least(place + rules.window, F.size("words")) - 1
+        return F.sequence(F.greatest(place - rules.window + 1, F.lit(0)), last)
+
+    return F.flatten(F.transform("run_ons", around))
 
 
 def _windows(templates: DataFrame, rules: MatchRules) -> DataFrame:
