@@ -19,7 +19,7 @@ _TURN = 17
 # A counter's own key, in SQL. A word has the prefix 0, so its key is its hash.
 KEY = f"(shiftleft(prefix, {_TURN}) | shiftrightunsigned(prefix, {64 - _TURN})) ^ last"
 
-_COUNTERS_AT_ONCE = 1_000_000
+_COUNTERS_AT_ONCE = 500_000
 
 
 def key_of(prefix: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -29,9 +29,13 @@ def key_of(prefix: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 def add_up(tables: Iterable[pa.Table]) -> pa.Table:
-    """One row per counter, with the sum of its ``count``."""
-    sums = pa.concat_tables(tables).group_by(IDENTITY, use_threads=False).aggregate([("count", "sum")])
-    return sums.rename_columns({"count_sum": "count"})
+    """One row per counter, with the sum of its ``count``. Sorting needs far less memory than hashing."""
+    rows = pa.concat_tables(tables)
+    keys = key_of(_values(rows, "prefix"), _values(rows, "last"))
+    order = np.argsort(keys)
+    starts = run_starts(pa.array(keys[order]))
+    firsts, counts = order[starts], np.add.reduceat(_values(rows, "count")[order], starts)
+    return pa.table({name: _values(rows, name)[firsts] for name in IDENTITY} | {"count": counts})
 
 
 def add_up_in_portions(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
@@ -40,17 +44,23 @@ def add_up_in_portions(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
     for table in tables:
         held.append(table)
         if sum(map(len, held)) >= _COUNTERS_AT_ONCE:
-            yield add_up(held)
-            held = []
+            sums, held = add_up(held), []
+            yield sums
     if held:
         yield add_up(held)
 
 
 def pack(counters: pa.Table, buckets: int) -> pa.RecordBatch:
-    """A ``BLOCK`` for each bucket with counters. Equal prefixes lie together, so that they compress."""
-    prefix, last = counters["prefix"].to_numpy(), counters["last"].to_numpy()
-    bucket = (key_of(prefix, last) >> 32) % buckets
-    order = np.argsort(bucket << 32 | prefix & 0xFFFFFFFF)
+    """A ``BLOCK`` for each bucket with counters.
+
+    A phrase's prefix chooses a sixteenth of the buckets and its key one of these, so that equal prefixes
+    lie together and compress.
+    """
+    prefix = counters["prefix"].to_numpy()
+    key = key_of(prefix, counters["last"].to_numpy())
+    spot = np.where(prefix == 0, key, prefix) & 0xF000_0000 | key >> 32 & 0x0FFF_FFFF
+    bucket = spot * buckets >> 32
+    order = np.argsort(bucket << 32 | prefix & 0xFFFF_FFFF)
     ordered = pa.array(bucket[order], pa.int32())
     starts = run_starts(ordered)
     lengths = np.diff(starts, append=len(order))
@@ -60,3 +70,7 @@ def pack(counters: pa.Table, buckets: int) -> pa.RecordBatch:
 
 def unpack(blocks: pa.RecordBatch) -> pa.Table:
     return pa.table({name: blocks[name].flatten() for name in (*IDENTITY, "count")})
+
+
+def _values(rows: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([chunk.to_numpy() for chunk in rows[name].chunks])

@@ -12,13 +12,14 @@ each frequent phrase is spelt from its prefix and its last word.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplekin.llm.collocations.counters import BLOCK, KEY, add_up, add_up_in_portions, pack, unpack
@@ -29,7 +30,9 @@ from samplekin.vectors import reuse_freed_memory
 
 UNDETERMINED = "und"
 # There is a bucket of counters for each so many bytes of text, which bounds what one task adds up.
-BYTES_PER_BUCKET = 8 << 20
+BYTES_PER_BUCKET = 4 << 20
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,8 @@ def count_in_cycles(texts: DataFrame, cycle: Cycle) -> tuple[DataFrame, np.ndarr
         shared = texts.sparkSession.sparkContext.broadcast(frequent_from)
         shard = texts.where(F.pmod(F.hash("text"), F.lit(cycle.shards)) == step % cycle.shards)
         seen = _scan(shard, shared, step, cycle, buckets)
-        blocks = materialize(_advance(reduce(DataFrame.unionByName, running, seen), step, cycle))
+        with _short_lived_shuffles(texts.sparkSession):
+            blocks = materialize(_advance(reduce(DataFrame.unionByName, running, seen), step, cycle))
         shared.destroy()
         running = [blocks.where("is_open").select(seen.columns)]
         closed.append(_counters(blocks.where("NOT is_open")))
@@ -105,6 +109,17 @@ def count_in_cycles(texts: DataFrame, cycle: Cycle) -> tuple[DataFrame, np.ndarr
     return materialize(reduce(DataFrame.unionByName, closed).hint("rebalance", "key")), frequent_from
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once its sums are stored, instead of letting them pile up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _scan(shard: DataFrame, frequent_from: Broadcast, step: int, cycle: Cycle, buckets: int) -> DataFrame:
     """Blocks of what the shard adds to the counters that are open at this step."""
     arguments = cycle.max_words, max(step - cycle.shards + 1, 0)

@@ -1,11 +1,9 @@
 """What a task does with a few texts: cut them into words, and find the phrases that have a counter."""
 
 from collections.abc import Iterable, Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from samplekin.llm.batches import as_bytes, slices
@@ -14,30 +12,37 @@ from samplekin.llm.collocations.counters import key_of
 # In place of a step: the phrase has not reached the threshold.
 NEVER = 255
 
-# The characters that end a piece of text, besides the line feed. No phrase runs across one.
-_STOPS = ".,;:!?\x0b\x0c\r"
-_NORMAL = bytes.maketrans(
-    f"{ascii_uppercase}\t{_STOPS}".encode(), f"{ascii_lowercase} ".encode() + b"\n" * len(_STOPS)
-)
-_TEXT_BYTES = 4 << 20
+# The characters that end a piece of text, which no phrase runs across, and those that only end a word.
+_STOPS, _BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
+_IN_WORD, _STOP = 1, 2
+_KINDS = bytes(_STOP if byte in _STOPS else 0 if byte in _BLANKS else _IN_WORD for byte in range(256))
+
+# Words of up to so many bytes are hashed all at once, eight bytes at a time.
+_SHORT_WORD = 32
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words:
-    """The words of rows with a ``lang`` and a ``text``, end to end, with a line feed after each piece."""
+    """The words of rows with a ``lang`` and a ``text``, end to end."""
 
     def __init__(self, rows: pa.RecordBatch) -> None:
-        spaced = [text.translate(_NORMAL).replace(b"\n", b" \n ") + b" \n" for text in as_bytes(rows["text"])]
-        split = pc.split_pattern(pa.array(spaced, pa.large_binary()), b" ")
-        words, langs = split.flatten().dictionary_encode(), rows["lang"].dictionary_encode()
-        self._spellings, self._lang_names = words.dictionary, langs.dictionary
-        present = words.indices.to_numpy() != self._spellings.index(b"").as_py()
-        self._codes = words.indices.to_numpy()[present]
-        self._langs = np.repeat(langs.indices.to_numpy(), np.diff(split.offsets))[present]
-        self._positions = np.flatnonzero(self._codes != self._spellings.index(b"\n").as_py())
+        texts, langs = as_bytes(rows["text"]), rows["lang"].dictionary_encode()
+        self._content = b"\n".join([b"", *texts, b" " * 8]).lower()
+        kinds = np.frombuffer(self._content.translate(_KINDS), np.uint8)
+        self._edges = np.flatnonzero(np.diff(kinds == _IN_WORD)) + 1
+        starts = self._edges[::2].copy()
+        self._opens_piece = np.zeros(len(starts) + 1, bool)
+        self._opens_piece[np.searchsorted(starts, np.flatnonzero(kinds == _STOP))] = True
+
+        text_ends = np.cumsum([len(text) + 1 for text in texts])
+        self._lang_names = langs.dictionary
+        self._langs = np.repeat(langs.indices.to_numpy(), np.diff(starts.searchsorted(text_ends), prepend=0))
+        self._keys = self._hash_words(starts, self._edges[1::2] - starts)
 
     @classmethod
     def of(cls, batches: Iterable[pa.RecordBatch]) -> Iterator["Words"]:
-        return (cls(batch[rows]) for batch in batches for rows in slices(batch["text"], _TEXT_BYTES))
+        return (cls(batch[rows]) for batch in batches for rows in slices(batch["text"]))
 
     def occurrences(self, frequent_from: np.ndarray, max_words: int, opened_since: int) -> Iterator[pa.Table]:
         """A count of 1 for each word and phrase whose counter was opened at that step or a later one.
@@ -45,7 +50,8 @@ class Words:
         That of a phrase opens once it is frequent both without its first and without its last word.
         ``frequent_from`` has a step for each slot, and the low bits of a key are its slot.
         """
-        positions, keys = self._positions, self._keys()
+        # Positions leave a gap between pieces.
+        positions, keys = np.cumsum(self._opens_piece[:-1] + 1), self._keys
         prefix, last, opened = np.zeros_like(keys), keys, np.zeros(len(keys), np.uint8)
         for length in range(1, max_words + 1):
             if length > 1:
@@ -61,28 +67,46 @@ class Words:
 
     def spell_frequent(self, frequent_from: np.ndarray) -> pa.RecordBatch:
         """``key, lang, phrase, words`` once for each word in a frequent slot; ``words`` is left at 0."""
-        keys = self._keys()
-        spots = np.flatnonzero(frequent_from[keys & (len(frequent_from) - 1)] != NEVER)
-        coded = pa.array(keys[spots]).dictionary_encode()
+        spots = np.flatnonzero(frequent_from[self._keys & (len(frequent_from) - 1)] != NEVER)
+        coded = pa.array(self._keys[spots]).dictionary_encode()
         found = np.empty(len(coded.dictionary), np.int64)
-        found[coded.indices.to_numpy()] = self._positions[spots]
-        lang, phrase = self._lang_names.take(self._langs[found]), self._spellings.take(self._codes[found])
-        return _spelt(coded.dictionary, lang, phrase.cast(pa.binary()), np.zeros_like(found))
+        found[coded.indices.to_numpy()] = spots
+        lang, phrase = self._lang_names.take(self._langs[found]), self._spellings(found)
+        return _spelt(coded.dictionary, lang, phrase, np.zeros_like(found))
 
     def totals(self) -> pa.RecordBatch:
         """Each language's number of ``words``, in the same columns, with no key and the empty phrase."""
-        words = np.bincount(self._langs[self._positions], minlength=len(self._lang_names))
+        words = np.bincount(self._langs, minlength=len(self._lang_names))
         return _spelt(pa.nulls(len(words), pa.int64()), self._lang_names, pa.repeat(b"", len(words)), words)
 
-    def _keys(self) -> np.ndarray:
+    def _hash_words(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """A hash of each word together with its language."""
-        words = _hashes(self._spellings)[self._codes[self._positions]]
-        return (words * (_hashes(self._lang_names) | 1)[self._langs[self._positions]]).view(np.int64)
+        eight_bytes = np.ndarray(len(self._content) - 7, "<u8", self._content, strides=1)
+        hashes = _hashes(self._lang_names)[self._langs] + sizes.view(np.uint64) * _ODD
+        longer = slice(None)
+        for done in range(0, _SHORT_WORD, 8):
+            part = eight_bytes[starts[longer] + done] & _LOW_BYTES[np.minimum(sizes[longer] - done, 8)]
+            hashes[longer] = _scrambled(hashes[longer] ^ part)
+            longer = np.flatnonzero(sizes > done + 8)
+        hashes[longer] ^= _hashes(self._spellings(longer))
+        return hashes.view(np.int64)
+
+    def _spellings(self, words: np.ndarray) -> pa.Array:
+        # From edge to edge, words and the gaps between them take turns.
+        buffers = [None, pa.py_buffer(np.append(0, self._edges)), pa.py_buffer(self._content)]
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(self._edges), buffers)
+        return stretches.take(2 * words + 1).cast(pa.binary())
 
 
 def _spelt(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(list(columns), ["key", "lang", "phrase", "words"])
 
 
+def _scrambled(bits: np.ndarray) -> np.ndarray:
+    for shift in (32, 29):
+        bits = (bits ^ bits >> shift) * _ODD
+    return bits ^ bits >> 32
+
+
 def _hashes(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))
