@@ -47,15 +47,19 @@ class FeatureTable:
     ) -> None:
         """Write the table anew and complete, taking in long ``updates`` and the wide rows ``adopt``.
 
-        Sorting it ``by_id`` costs another shuffle, and lets reads of a few samples skip most files.
+        Sorting it ``by_id`` costs another scan, and lets reads of a few samples skip most files.
         """
         parts = [self._folder.read()]
         if updates is not None:
-            parts.append(upserts.stamp_updates(updates))
+            stamped = upserts.stamp_updates(updates)
+            parts.append(upserts.merge(stamped) if by_id else stamped)
         if adopt is not None:
             parts.append(upserts.stamp_samples(adopt))
-        merged = upserts.merge(reduce(DataFrame.unionByName, parts))
-        self._folder.write(merged.orderBy("sha256") if by_id else merged)
+        rows = reduce(DataFrame.unionByName, parts)
+        if by_id:
+            self._table.write_by_id(rows)
+        else:
+            self._folder.write(upserts.merge(rows))
 
     def read(
         self, ids: DataFrame | None = None, pending: DataFrame | None = None, base: DataFrame | None = None

@@ -31,7 +31,7 @@ class Ledger:
 
     def start(self, held: DataFrame) -> None:
         """Record the rows that the destination has from elsewhere. They are not sent."""
-        self._table.folder.write(self.layout.merge(self.layout.from_rows(held)).orderBy("sha256"))
+        self._table.write_by_id(self.layout.from_rows(held))
 
     def read(self) -> DataFrame:
         """The rows that the destination holds once everything is sent."""

@@ -46,7 +46,12 @@ class MergedTable:
         """Merge the deltas if there are too many."""
         if len(changes := self.folder.changes()) > self._max_deltas:
             commits, name = (None, whole_name) if self.folder.is_worth_rewriting() else (changes, CHANGES)
-            self.folder.write(self._merge(self.folder.read(commits)).orderBy("sha256"), name)
+            self.write_by_id(self.folder.read(commits), name)
+
+    def write_by_id(self, rows: DataFrame, name: str = WHOLE) -> None:
+        """Merge rows and write them in id order, with one shuffle for both. No sample may have many."""
+        merged = self._merge(rows.repartitionByRange("sha256"))
+        self.folder.write(merged.sortWithinPartitions("sha256"), name)
 
     def read(self, wanted: Lookup | None = None, *further: DataFrame) -> DataFrame:
         """The merged rows, of just the ``wanted`` samples if given, with ``further`` rows merged in."""
