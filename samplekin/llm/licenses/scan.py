@@ -32,7 +32,9 @@ _SENTENCE_END = r"[.!?]\s|\n"
 _SPDX_TAG = "spdx-license-identifier: "
 _EXPRESSION = r"spdx-license-identifier:(.*)"
 _OPERATOR = r"\s(?:or|and)\s"
-_TEMPLATES = "array<struct<license: string, category: string, length: int, bigrams: array<string>>>"
+_TEMPLATES = (
+    "array<struct<license: string, category: string, length: int, ending: string, bigrams: array<string>>>"
+)
 _ROUNDING = 1e-9
 # Shorter words are too common to rule much out.
 _SHORTEST_ANCHOR_WORD = 6
@@ -65,6 +67,7 @@ def scan_licenses(
         named = {"license": template.license, "category": template.category}
         entries.append(named | {"length": len(own), "bigrams": sorted(set(map(" ".join, own)))})
         if template.is_notice:
+            entries[-1]["ending"] = " ".join(own[-1])
             notices[" ".join(own[0])].append(entries[-1])
     library, by_opening = constant(entries, _TEMPLATES), constant(notices, f"map<string, {_TEMPLATES}>")
 
@@ -107,14 +110,15 @@ def scan_licenses(
 
 
 def _compared(passage: Column, template: Column, window: Column) -> Column:
-    """A match, in a form that sorts the closest first."""
+    """A match, in a form that sorts the closest first. A notice ends in its name, and is nothing without."""
 
     def match(value: Column) -> Column:
         rank = record(distance=-value, window=-window)
         return record(rank=rank, license=template.license, category=template.category, dice=value)
 
     shared = F.size(F.array_intersect(passage, template.bigrams))
-    return let(2 * shared / (F.size(passage) + F.size(template.bigrams)), match)
+    is_named = template.ending.isNull() | F.array_contains(passage, template.ending)
+    return F.when(is_named, let(2 * shared / (F.size(passage) + F.size(template.bigrams)), match))
 
 
 def _passages(text: Column, vocabulary: list[str]) -> Column:

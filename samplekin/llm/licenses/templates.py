@@ -22,6 +22,7 @@ _LICENSES = {
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
     "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0"),
+    "GPL-1.0": ("copyleft", "the GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GNU GPL v2"),
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GNU GPL v3"),
     "LGPL-2.0": ("copyleft", "the GNU Library General Public License, version 2"),
@@ -62,6 +63,7 @@ _LICENSES |= {
 _TITLES = {
     "Apache-2.0": "Apache License Version 2.0, January 2004",
     "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
     "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
     "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
@@ -143,6 +145,7 @@ _TEXTS = {
     "BSD-3-Clause": (f"{_BSD} {_BSD_THIRD_CLAUSE}", _BSD_DISCLAIMER),
     "Apache-2.0": (_APACHE, _APACHE_DISCLAIMER),
     "MPL-2.0": (_MPL,),
+    "GPL-1.0": _gnu("General", "1"),
     "GPL-2.0": _gnu("General", "2"),
     "GPL-3.0": _gnu("General", "3"),
     "LGPL-2.0": _gnu("Library General", "2"),

@@ -38,6 +38,7 @@ def test_notices_full_texts_and_odd_rows(spark):
     expected |= {
         "This software is released under the MIT License.": ["MIT"],
         "This work is licensed under the Frobnicate License.": [],
+        "It is distributed under the terms of the contract.": [],
         "License: MIT": ["MIT"],
         "# SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache-2.0", "MIT"],
         "This work is licensed under CC BY-SA 3.0": ["CC-BY-SA-3.0"],
