@@ -7,10 +7,11 @@ in order. The ids are those that tiktoken gives for the same rank file, without
 """
 
 import base64
-import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import duckdb
@@ -28,9 +29,10 @@ from samplekin.vectors import from_matrix, to_lists
 # How byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The query takes a step per merge, which is quadratic in a word's length. Longer words are merged
-# by the same rule from a heap.
-MAX_QUERY_WORD_BYTES = 256
+# The query rewrites a word for each of its merges, which is quadratic in its length. A longer word
+# therefore goes through the query in spans, and then once more with so many tokens either side of each seam.
+SPAN_BYTES = 64
+_SEAM_TOKENS = 4
 
 # What a task holds at a time.
 _TEXT_BYTES = 4 << 20
@@ -172,6 +174,10 @@ class Codec:
                 pieces[doc].append(content)
         return pa.array([None if None in own else b"".join(own) for own in pieces], pa.binary())
 
+    @cached_property
+    def _spelling_of(self) -> dict[int, bytes]:
+        return {token: spelling for spelling, token in self._ranks.items()}
+
     def _learn(self, phrases: pa.Array) -> None:
         if self._known.nbytes > _REMEMBERED_BYTES:
             self._forget()
@@ -187,9 +193,11 @@ class Codec:
         token = self._tokens.take(pc.index_in(words.cast(pa.large_binary()), self._spellings))
         self._remember(words.filter(token.is_valid()), from_matrix(token.drop_null().to_numpy()[:, None]))
         words = words.filter(token.is_null())
-        is_long = pc.greater(pc.binary_length(words), MAX_QUERY_WORD_BYTES)
+        is_long = pc.greater(pc.binary_length(words), SPAN_BYTES)
         long, short = words.filter(is_long), words.filter(pc.invert(is_long))
-        self._remember(long, pa.array([_merge_long_word(word, self._ranks) for word in as_bytes(long)], _IDS))
+        for part in slices(long, _WORD_BYTES_PER_QUERY):
+            merger = _SpanMerger(self._merge, self._spelling_of)
+            self._remember(long[part], pa.array(merger.encode(as_bytes(long[part])), _IDS))
         for part in slices(short, _WORD_BYTES_PER_QUERY):
             self._remember(short[part], self._merge(short[part]))
 
@@ -219,6 +227,55 @@ class Codec:
         self._known = pa.record_batch({"phrase": pa.array([], pa.large_string()), "ids": pa.array([], _IDS)})
 
 
+class _SpanMerger:
+    """Encodes long words exactly, while giving the query only short stretches of them.
+
+    Tokens are the encoding of their bytes if and only if every two neighbours are the encoding of
+    theirs: the first merge across a boundary would happen between those two alone as well. So two
+    encodings can be joined by merging the tokens around their seam anew. If the outermost of these come
+    out as they were, every pair of neighbours stems from some encoding. If not, twice as many are taken.
+    """
+
+    def __init__(self, merge: Callable[[pa.Array], pa.ListArray], spelling_of: Mapping[int, bytes]) -> None:
+        self._merge, self._spelling_of = merge, spelling_of
+        self._merged: dict[bytes, list[int]] = {}
+
+    def encode(self, words: Sequence[bytes]) -> list[list[int]]:
+        cut = [[word[at : at + SPAN_BYTES] for at in range(0, len(word), SPAN_BYTES)] for word in words]
+        self._learn(chain.from_iterable(cut))
+        spans = [[self._merged[span] for span in own] for own in cut]
+        # Nearly every seam closes at the first try, so these tries are made in one go.
+        self._learn(self._around(*seam, _SEAM_TOKENS) for own in spans for seam in pairwise(own))
+        return [self._join(own) for own in spans]
+
+    def _join(self, spans: Sequence[list[int]]) -> list[int]:
+        tokens = list(spans[0])
+        for span in spans[1:]:
+            reach = _SEAM_TOKENS
+            while (mended := self._mend(tokens, span, reach)) is None:
+                reach *= 2
+            tokens[-reach:] = mended + span[reach:]
+        return tokens
+
+    def _mend(self, before: list[int], after: list[int], reach: int) -> list[int] | None:
+        """What takes the place of ``reach`` tokens on either side of a seam, unless more are affected."""
+        stretch = self._around(before, after, reach)
+        self._learn([stretch])
+        mended = self._merged[stretch]
+        fits_before = reach >= len(before) or mended[0] == before[-reach]
+        fits_after = reach >= len(after) or mended[-1] == after[reach - 1]
+        return mended if fits_before and fits_after else None
+
+    def _around(self, before: list[int], after: list[int], reach: int) -> bytes:
+        return b"".join(self._spelling_of[token] for token in before[-reach:] + after[:reach])
+
+    def _learn(self, stretches: Iterable[bytes]) -> None:
+        if new := list({stretch for stretch in stretches if stretch not in self._merged}):
+            packed = pa.array(new, pa.large_binary())
+            for part in slices(packed, _WORD_BYTES_PER_QUERY):
+                self._merged.update(zip(new[part], self._merge(packed[part]).to_pylist()))
+
+
 def _portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     return (batch[rows] for batch in batches for rows in slices(batch, _TEXT_BYTES))
 
@@ -248,26 +305,3 @@ def _phrases(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     cuts = np.flatnonzero(is_cut)
     phrases = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
     return phrases, np.searchsorted(cuts, text_bounds)
-
-
-def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Contract the leftmost pair of least rank until none is left, in n log n steps."""
-    size = len(word)
-    end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-    pairs: list[tuple[int, int, int, int]] = []
-
-    def offer(middle: int) -> None:
-        if 0 < middle < size:
-            start, end = start_before[middle], end_of[middle]
-            if (rank := ranks.get(word[start:end])) is not None:
-                heapq.heappush(pairs, (rank, start, middle, end))
-
-    for middle in range(size):
-        offer(middle)
-    while pairs:
-        _, start, middle, end = heapq.heappop(pairs)
-        if end_of[start] == middle and end_of[middle] == end:
-            end_of[start], end_of[middle], start_before[end] = end, 0, start
-            offer(start)
-            offer(end)
-    return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]

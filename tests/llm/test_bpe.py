@@ -2,6 +2,7 @@ import hashlib
 import random
 import sys
 import unicodedata
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -46,6 +47,34 @@ def test_ids_equal_those_of_tiktoken(vocabulary, expected_ids, monkeypatch):
         assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_long_words_reach_the_query_in_short_stretches(vocabulary, expected_ids, monkeypatch):
+    draw, sizes, merge = random.Random(0), [], bpe.Codec._merge
+
+    def measured(codec, words):
+        sizes.extend(map(len, words.to_pylist()))
+        return merge(codec, words)
+
+    monkeypatch.setattr(bpe.Codec, "_merge", measured)
+    texts = ["".join(draw.choices(letters, k=20_000)) for letters in ("etaoinshrdlu", "ACGT", "語日本я", "01")]
+    # A run that starts out of step with the spans shifts every seam.
+    texts += [start + run * 20_000 for start in ("", " ", " b") for run in ("a", "-", "ha", "語")]
+    assert bpe.Codec(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+    assert max(sizes) <= 16 * bpe.SPAN_BYTES and sum(sizes) <= 2 * len("".join(texts).encode())
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_seams_close_under_any_ranks(monkeypatch, seed):
+    monkeypatch.setattr(bpe, "SPAN_BYTES", 5)
+    monkeypatch.setattr(bpe, "_SEAM_TOKENS", 1)
+    draw = random.Random(seed)
+    merged = draw.sample([bytes(token) for n in (2, 3, 4, 5) for token in product(b"ab", repeat=n)], 40)
+    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *merged])}
+    encoding = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["".join(draw.choices("ab", k=draw.randint(1, 60))) for _ in range(60)]
+    found = bpe.Codec(bpe.Vocabulary.from_ranks(ranks)).encode(pa.array(texts))
+    assert found.to_pylist() == list(map(encoding.encode_ordinary, texts))
+
+
 def test_odd_rows_round_trip(spark, vocabulary, expected_ids):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 200) * 300]
     docs = with_clashes(documents(spark, [(None, text) for text in texts]), "token_ids")
