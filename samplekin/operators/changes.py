@@ -1,9 +1,10 @@
-"""Which rows of the long and the wide feature table a batch of updates really adds or changes."""
+"""Which rows of the long and the wide feature table updates really change, and where two copies differ."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from samplekin.operators import upserts
@@ -76,3 +77,25 @@ def changed_state(held: DataFrame, offered: DataFrame, layout: Layout) -> DataFr
         .where(f"NOT {whole} <=> state_before")
         .selectExpr(*state, "state_before IS NULL AS is_new", f"NOT {visible} <=> visible_before is_visible")
     )
+
+
+def differences(found: DataFrame, expected: DataFrame, layout: Layout) -> DataFrame:
+    """The keys at which a table departs from ``expected``, which has a row per key, and each ``problem``.
+
+    A key is ``missing``, ``unknown`` to ``expected``, ``doubled`` or ``stale``. ``copies`` counts its rows
+    in ``found``, and ``columns`` names those in which any of them is wrong; null differs from empty.
+    Only a 64-bit digest of each value is shuffled, and a key's copies are combined before that.
+    """
+    values = [name for name in layout.columns if name not in layout.keys]
+    digests = [*layout.keys, *(f"xxhash64({name} IS NULL, {name}) AS {name}" for name in values)]
+    sides = found.selectExpr(*digests, "true AS is_found").union(expected.selectExpr(*digests, "false"))
+    wrong = ", ".join(f"if(min({name}) != max({name}), '{name}', NULL)" for name in values)
+    by_key = sides.groupBy(*layout.keys).agg(
+        F.expr("count_if(is_found) AS copies"),
+        F.expr("bool_and(is_found) AS is_unknown"),
+        F.expr(f"array_compact(array({wrong})) AS columns"),
+    )
+    problem = """CASE WHEN is_unknown THEN 'unknown' WHEN copies = 0 THEN 'missing'
+        WHEN copies > 1 THEN 'doubled' WHEN size(columns) > 0 THEN 'stale' END AS problem"""
+    judged = by_key.selectExpr(*layout.keys, problem, "copies", "if(is_unknown, array(), columns) AS columns")
+    return judged.where("problem IS NOT NULL")

@@ -13,9 +13,13 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from samplekin.operators.changes import LONG, WIDE, Layout
+from samplekin.operators.changes import LONG, WIDE, Layout, differences
+from samplekin.operators.joins import hint_by_count
+from samplekin.session import materialize
 from samplekin.sources.destinations import CatalogTable, Destination, FolderTable
+from samplekin.sources.id_ranges import Lookup
 from samplekin.sources.ledger import Ledger
+from samplekin.sources.tables import FILE_FORMATS
 from samplekin.sources.workspace import Workspace
 
 
@@ -55,6 +59,25 @@ def deliver_changes(
     deliver(workspace.tables.read("service_features"), outlets, delivery or "")
 
 
+def audit_destinations(
+    workspace: Workspace, long: Destination, wide: Destination, repair: bool = False
+) -> DataFrame:
+    """List in ``destination_audit`` where the two destinations differ from what was delivered to them.
+
+    Deliveries trust the ledger, so they never notice a restored backup or another writer's edit. With
+    ``repair``, the rows of missing, stale and doubled keys are sent again: a table of files is switched
+    over as by ``publish_features``, and any other is appended to. Unknown keys are only reported.
+    """
+    targets = (long, LONG), (wide, WIDE)
+    found = [_audit(workspace, *target) for target in targets]
+    report = workspace.save("destination_audit", found[0].unionByName(found[1], allowMissingColumns=True))
+    if repair:
+        for destination, layout in targets:
+            faulty = report.where(f"destination = '{layout.name}' AND problem != 'unknown'")
+            _resend(workspace, destination, layout, faulty.select(*layout.keys))
+    return report
+
+
 def deliver(updates: DataFrame, outlets: Sequence[Outlet], delivery: str = "") -> None:
     """Bring each destination up to one delivery of long rows. Other than feature services are ignored.
 
@@ -110,6 +133,25 @@ def table_outlet(workspace: Workspace, destination: Destination, layout: Layout)
     return Outlet(ledger, lambda rows: table.upsert(rows.select(layout.columns), layout.keys))
 
 
+def _audit(workspace: Workspace, destination: Destination, layout: Layout) -> DataFrame:
+    ledger = _ledger(workspace, destination, layout)
+    if not ledger.exists():
+        raise LookupError(f"this workspace has delivered no {layout.name} rows to {destination.name}")
+    found = differences(destination.read(workspace.spark, layout.schema), ledger.read(), layout)
+    return found.selectExpr(f"'{layout.name}' AS destination", "*")
+
+
+def _resend(workspace: Workspace, destination: Destination, layout: Layout, keys: DataFrame) -> None:
+    if keys.isEmpty():
+        return
+    of_samples = _ledger(workspace, destination, layout).read(Lookup(keys))
+    rows = materialize(of_samples.join(hint_by_count(keys), list(layout.keys), "left_semi"))
+    if destination.format in FILE_FORMATS:
+        table_outlet(workspace, destination, layout).send(rows)
+    else:
+        destination.append(rows)
+
+
 def _ledger(workspace: Workspace, destination: Destination, layout: Layout) -> Ledger:
     return Ledger(workspace.spark, _own_folder(workspace, "ledgers", destination, layout), layout)
 

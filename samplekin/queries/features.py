@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplekin import files
 from samplekin.operators import deltas, model_input, scaling, upserts
-from samplekin.operators.changes import LONG, WIDE, Layout
+from samplekin.operators.changes import LONG, WIDE, Layout, differences
 from samplekin.plans import learning, preprocessing, publishing
 from samplekin.queries import LAST_TRAINED, RUN_TIME
 from samplekin.schemas import BLOCK_COLUMNS
@@ -57,6 +57,13 @@ def deliver_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def outdated_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples that the wide table lacks or has stale, going by the update log, and in which columns."""
+    read = Tables(spark, data_dir).read
+    current = upserts.upsert_sample_features(read("sample_features"), read("service_features"))
+    return differences(read("sample_features"), current, WIDE).drop("copies")
+
+
 def export_training_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide rows written since the last training, with the checkpoint that follows them."""
     workspace = Workspace.temporary(spark, data_dir)

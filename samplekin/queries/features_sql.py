@@ -14,6 +14,18 @@ scaler AS (
 
 UPSERT_SAMPLE_FEATURES = f"WITH {merged(with_stored=True)} SELECT * FROM merged"
 
+_CHANGED_COLUMNS = ", ".join(
+    f"CASE WHEN s.sha256 IS NOT NULL AND s.{column} IS DISTINCT FROM m.{column} THEN '{column}' END"
+    for column in (*BLOCK_SERVICES, "labels", "written_at")
+)
+OUTDATED_FEATURE_ROWS = f"""
+WITH {merged(with_stored=True)},
+compared AS (
+    SELECT m.sha256, CASE WHEN s.sha256 IS NULL THEN 'missing' ELSE 'stale' END AS problem,
+           list_filter([{_CHANGED_COLUMNS}], lambda name: name IS NOT NULL) AS "columns"
+    FROM merged m LEFT JOIN sample_features s ON s.sha256 = m.sha256)
+SELECT * FROM compared WHERE problem = 'missing' OR len("columns") > 0"""
+
 LATEST_SERVICE_FEATURES = """
 SELECT sha256, service_name, features, labels, written_at FROM service_features
 QUALIFY row_number() OVER (

@@ -36,6 +36,13 @@ class Destination:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     in_catalog: bool = False
 
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """What any reader finds there now."""
+        if not self.in_catalog:
+            return scan_table(spark, self.name, schema, self.format, self.options)
+        spark.catalog.refreshTable(self.name)
+        return scan_table(spark, self.name, schema, CATALOG_FORMAT)
+
     def append(self, rows: DataFrame) -> None:
         writer = rows.write.format(self.format).options(**self.options).mode("append")
         (writer.saveAsTable if self.in_catalog else writer.save)(self.name)
@@ -59,9 +66,8 @@ class FileTable(ABC):
         kept = self._rows().join(hint_by_count(rows.select(*keys)), list(keys), "left_anti")
         self._replace(kept.unionByName(rows))
 
-    @abstractmethod
     def _rows(self) -> DataFrame:
-        """The rows that readers see now."""
+        return self._destination.read(self._spark, self._schema)
 
     @abstractmethod
     def _replace(self, rows: DataFrame) -> None:
@@ -96,10 +102,6 @@ class CatalogTable(FileTable):
         self._refuse_columns(set(self._spark.table(self._name).columns) ^ self._columns)
         return self._rows()
 
-    def _rows(self) -> DataFrame:
-        self._spark.catalog.refreshTable(self._name)
-        return scan_table(self._spark, self._name, self._schema, CATALOG_FORMAT)
-
     def _replace(self, rows: DataFrame) -> None:
         location = self._write(rows.to(self._spark.table(self._name).schema))
         self._spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {quote(location)}", {"name": self._name})
@@ -134,10 +136,6 @@ class FolderTable(FileTable):
             self._list(files.listing(spark, self._name))
         return self._rows()
 
-    def _rows(self) -> DataFrame:
-        destination = self._destination
-        return scan_table(self._spark, self._name, self._schema, destination.format, destination.options)
-
     def _replace(self, rows: DataFrame) -> None:
         old = {file.uri for file in files.listing(self._spark, self._name)}
         self._destination.append(rows)

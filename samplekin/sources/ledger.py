@@ -33,9 +33,9 @@ class Ledger:
         """Record the rows that the destination has from elsewhere. They are not sent."""
         self._table.write_by_id(self.layout.from_rows(held))
 
-    def read(self) -> DataFrame:
-        """The rows that the destination holds once everything is sent."""
-        return self._table.read().select(self.layout.columns)
+    def read(self, wanted: Lookup | None = None) -> DataFrame:
+        """The rows that the destination holds once everything is sent; of ``wanted`` samples if given."""
+        return self._table.read(wanted).select(self.layout.columns)
 
     def deliver(self, offered: DataFrame, send: Callable[[DataFrame], None], delivery: str = "") -> None:
         """Take in state rows, and call ``send`` with the rows that they add or change, if there are any.
