@@ -28,12 +28,14 @@ JOBS: dict[str, Callable] = {
     "export-features": preprocessing.export_features,
     "publish-features": publishing.publish_features,
     "deliver-changes": publishing.deliver_changes,
+    "audit-destinations": publishing.audit_destinations,
     "export-training-delta": preprocessing.export_training_delta,
     "prepare-model-input": learning.prepare_model_input,
     "train": learning.train_classifier,
     "retrain": learning.retrain_classifier,
     "cross-validate": learning.cross_validate,
     "validate-retraining": learning.validate_retraining,
+    "measure-forgetting": learning.measure_forgetting,
     "import-models": learning.import_models,
     "compare-models": learning.compare_model_versions,
     "build-index": search.build_index,
@@ -46,7 +48,9 @@ JOBS: dict[str, Callable] = {
     "bootstrap": releases.bootstrap,
     "refresh": releases.refresh,
     "publish": releases.publish_newest,
+    "roll-back": releases.roll_back,
     "release-history": releases.release_history,
+    "release-decisions": releases.release_decisions,
     "report-feed": features.report_feed,
     "training-feed": features.training_feed,
     "change-feed": features.change_feed,
@@ -78,6 +82,7 @@ _OPTIONS = {
     "first_checkpoint": {"type": int, "help": "the checkpoint to use until one is stored"},
     "destination": {"help": "the path, or catalog table, to write to"},
     "delivery": {"help": "a name for this delivery, to send with each row along with is_new"},
+    "repair": {"action": "store_true", "help": "send the rows of missing, stale and doubled keys again"},
     "to_format": {"help": "the Spark data source to write with, or 'table' for a catalog"},
     "to_option": {
         "action": "append", "type": _assignment, "metavar": "NAME=VALUE", "help": "a writer option"
@@ -89,6 +94,8 @@ _OPTIONS = {
     "carry_over": {
         "action": argparse.BooleanOptionalAction, "help": "keep late and left-over samples for training"
     },
+    "max_drop": {"type": float, "help": "hold back a retrained model whose accuracy falls by more than this"},
+    "to_version": {"type": int, "help": "the model version to serve again"},
     "old_version": {"type": int, "help": "by default the model version before the new one"},
     "new_version": {"type": int, "help": "by default the greatest model version"},
     "sha256": {"nargs": "+", "help": "the samples to find relatives of"},
@@ -134,7 +141,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         case Model() as model:
             print(*model.history, f"saved model version {model.version}", sep="\n")
         case Release() as release:
-            print(f"serving model version {release.model_version}")
+            print(f"serving model version {release.model_version} ({release.outcome})")
 
 
 def _parser() -> argparse.ArgumentParser:

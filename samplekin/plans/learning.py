@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from samplekin.model import Model
-from samplekin.operators import metrics, model_input, scaling, training
+from samplekin.operators import metrics, model_input, promotion, scaling, training
 from samplekin.operators.deltas import new_since
 from samplekin.operators.mixing import BATCH_LOG
 from samplekin.operators.sampling import FOLDS
@@ -81,6 +81,20 @@ def validate_retraining(
     return workspace.save("retraining_evaluation", quality)
 
 
+def measure_forgetting(
+    workspace: Workspace, since: int, settings: TrainingSettings = STANDARD_SETTINGS
+) -> DataFrame:
+    """Count per stratum the earlier samples that retraining on those written after ``since`` would forget.
+
+    The figures go to ``retention``, and no model is saved.
+    """
+    before = workspace.newest_model()
+    after = training.retrain(examples(workspace, since), before, before.version, settings)
+    earlier = workspace.current_features(spread=True).where(f"written_at <= {since:d}")
+    rows = training.training_examples(earlier, workspace.tables.taxonomy)
+    return workspace.save("retention", promotion.retention(rows, before, after))
+
+
 def import_models(workspace: Workspace) -> DataFrame:
     """Save every version of ``model_tensors`` in ``models``, and give the newest one's tensors."""
     tensors = workspace.tables.read("model_tensors")

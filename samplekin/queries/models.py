@@ -13,6 +13,8 @@ from samplekin.sources.model_store import newest_model
 from samplekin.sources.tables import Tables
 from samplekin.sources.workspace import Workspace
 
+MAX_ACCURACY_DROP = 0.02
+
 
 def latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's tensors, after all versions have been through the model store."""
@@ -130,6 +132,11 @@ def validate_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retraining_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stratum, the earlier samples that the newest model forgets and gains by training on the new."""
+    return learning.measure_forgetting(Workspace.temporary(spark, data_dir), LAST_TRAINED)
+
+
 def refresh_model_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index that is published after the update log is merged and the model retrained."""
     workspace = Workspace.temporary(spark, data_dir)
@@ -139,16 +146,28 @@ def refresh_model_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out figures stored with two releases: of the first week's updates, and of the later ones."""
     workspace = Workspace.temporary(spark, data_dir)
-    log, is_early = workspace.tables.read("service_features"), f"unix_seconds(arrived_at) < {FIRST_REFRESH}"
-    for name, chosen in {"early": is_early, "late": f"({is_early}) IS NOT TRUE"}.items():
-        releases.refresh_with(workspace, log.where(chosen), LAST_TRAINED, carry_over=False, delivery=name)
+    for name, updates in _two_deliveries(workspace.tables).items():
+        releases.refresh_with(workspace, updates, LAST_TRAINED, carry_over=False, delivery=name)
     return releases.release_history(workspace)
 
 
+def gated_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of two refreshes put a new model into service, if it may lose two points of accuracy at most."""
+    workspace = Workspace.temporary(spark, data_dir)
+    for name, updates in _two_deliveries(workspace.tables).items():
+        releases.refresh_with(workspace, updates, LAST_TRAINED, delivery=name, max_drop=MAX_ACCURACY_DROP)
+    return releases.release_decisions(workspace)
+
+
 def bootstrap_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to the relationship requests from a first model, built from stored reports alone."""
     return releases.bootstrap(Workspace.temporary(spark, data_dir), RUN_TIME).drop("node_limit")
 
 
+def _two_deliveries(tables: Tables) -> dict[str, DataFrame]:
+    log, is_early = tables.read("service_features"), f"unix_seconds(arrived_at) < {FIRST_REFRESH}"
+    return {"early": log.where(is_early), "late": log.where(f"({is_early}) IS NOT TRUE")}
+
+
 def _samples_and_model(tables: Tables) -> tuple[DataFrame, Model]:
     return tables.read_spread("sample_features"), newest_model(tables.read("model_tensors"))

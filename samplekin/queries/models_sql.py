@@ -104,3 +104,17 @@ SELECT model_version, count(sha256) AS samples, avg(loss) AS loss,
            AS changed_samples
 FROM (SELECT DISTINCT model_version FROM model_tensors) LEFT JOIN compared USING (model_version)
 GROUP BY model_version"""
+
+# What ``promotion.retention`` gives for the oldest and the newest saved model.
+RETENTION_SINCE_OLDEST_MODEL = f"""
+WITH {network(versions="true")}, {coded()},
+graded AS (
+    SELECT model_version, sha256, stratum, {positive_codes("x")} = {code_set("label_codes")} AS is_exact
+    FROM out JOIN trainable USING (sha256)),
+paired AS (
+    SELECT stratum, arg_min(is_exact, model_version) AS was_right, arg_max(is_exact, model_version) is_right
+    FROM graded GROUP BY sha256, stratum)
+SELECT stratum, count(*) AS samples, count(*) FILTER (was_right) AS right_before,
+       count(*) FILTER (is_right) AS right_after, count(*) FILTER (was_right AND NOT is_right) AS forgotten,
+       count(*) FILTER (is_right AND NOT was_right) AS gained
+FROM paired GROUP BY stratum"""

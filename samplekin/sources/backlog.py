@@ -27,6 +27,10 @@ class Backlog:
         """Record the digests of all wide rows."""
         self._seen.folder.write(self._versions(samples))
 
+    def forget(self, changed: DataFrame) -> None:
+        """Have some samples count as changed, whatever their content, until they are noted again."""
+        self._seen.add(self._versions(changed).withColumn("digest", F.lit(None).cast("long")))
+
     def note(self, changed: DataFrame) -> None:
         """Record the digests of some wide rows."""
         self._seen.add(self._versions(changed))

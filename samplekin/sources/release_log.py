@@ -1,4 +1,4 @@
-"""The releases that have been served, each with how it did on samples that it had not seen."""
+"""The releases that have been served, each with how it came about and how it did on unseen samples."""
 
 from typing import NamedTuple
 
@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from samplekin.operators.promotion import Comparison
 from samplekin.sources.commits import CommitFolder
 
+# The outcomes of the jobs that add a release.
+PUBLISHED = "published"
+RETRAINED = "retrained"
+ONLY_INDEXED = "only indexed"
+HELD_BACK = "held back"
+ROLLED_BACK = "rolled back"
+
 _FOLD = {
     "fold": "int",
     "test_rows": "bigint",
@@ -20,7 +28,8 @@ _FOLD = {
 _FOLDS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _FOLD.items())}>>"
 _ENTRY = (
     "refresh_no int, model_version bigint, checkpoint bigint, feature_revision bigint, "
-    f"delivery string, indexed_samples bigint, folds {_FOLDS}"
+    f"delivery string, outcome string, indexed_samples bigint, folds {_FOLDS}, "
+    + ", ".join(f"{name} double" for name in Comparison._fields)
 )
 
 
@@ -31,6 +40,7 @@ class Release(NamedTuple):
     checkpoint: int
     feature_revision: int
     delivery: str | None = None
+    outcome: str = PUBLISHED
 
 
 class ReleaseLog:
@@ -43,7 +53,19 @@ class ReleaseLog:
         commits = self._folder.live()
         return Release(*self._folder.read(commits[-1:]).select(*Release._fields).first()) if commits else None
 
-    def add(self, release: Release, indexed_samples: int, held_out: DataFrame | None = None) -> None:
+    def latest_of(self, model_version: int) -> Release | None:
+        """The last release in which a model was served."""
+        own = self._folder.read().where(f"model_version = {model_version:d}")
+        found = own.orderBy(F.desc("refresh_no")).select(*Release._fields).first()
+        return found and Release(*found)
+
+    def add(
+        self,
+        release: Release,
+        indexed_samples: int,
+        held_out: DataFrame | None = None,
+        comparison: Comparison = Comparison(),
+    ) -> None:
         """Make ``release`` the latest. ``held_out`` has a row of figures per fold."""
         number = self._folder.revision() + 1
         if held_out is None:
@@ -51,10 +73,16 @@ class ReleaseLog:
         else:
             folds = held_out.selectExpr(f"sort_array(collect_list(struct({', '.join(_FOLD)}))) AS folds")
         facts = {"refresh_no": number, **release._asdict(), "indexed_samples": indexed_samples}
+        facts |= comparison._asdict()
         entry = folds.withColumns({name: F.lit(value) for name, value in facts.items()})
         typed = [entry[field.name].cast(field.dataType) for field in StructType.fromDDL(_ENTRY)]
         self._folder.write(entry.select(typed), f"no_{number}")
 
+    def decisions(self) -> DataFrame:
+        """A row per ``refresh_no``: its ``outcome``, and the accuracies that it was judged by, if it was."""
+        facts = "refresh_no", "delivery", "outcome", "model_version", "indexed_samples"
+        return self._folder.read().select(*facts, *Comparison._fields)
+
     def history(self) -> DataFrame:
         """A row per ``refresh_no`` and ``fold``; one with a null fold if a release was not measured."""
         return self._folder.read().selectExpr("*", "inline_outer(folds)").selectExpr(

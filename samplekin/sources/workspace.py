@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from samplekin.model import Model
+from samplekin.operators.promotion import Comparison
 from samplekin.session import scratch_folder
 from samplekin.sources.backlog import Backlog
 from samplekin.sources.commits import CommitFolder
@@ -87,11 +88,13 @@ class Workspace:
         """The release being served, or None before the first is published."""
         return self.releases.latest()
 
-    def publish(self, release: Release, held_out: DataFrame | None = None) -> None:
-        """Serve a saved model and its saved index from now on, and record the ``held_out`` figures."""
+    def publish(
+        self, release: Release, held_out: DataFrame | None = None, comparison: Comparison = Comparison()
+    ) -> None:
+        """Serve a saved model and its saved index from now on, and record the figures behind that."""
         version = release.model_version
         indexed_samples = self.indexes.count(version) if self.indexes.revision(version) else 0
-        self.releases.add(release, indexed_samples, held_out)
+        self.releases.add(release, indexed_samples, held_out, comparison)
 
     def current_features(self, spread: bool = False) -> DataFrame:
         """The wide rows; ``spread`` over all cores if they are about to be scored."""

@@ -5,7 +5,7 @@ import pytest
 
 from samplekin import cli, files
 from samplekin.operators import upserts
-from samplekin.operators.changes import LONG, WIDE
+from samplekin.operators.changes import LONG, WIDE, differences
 from samplekin.operators.reports import filter_service
 from samplekin.plans import publishing
 from samplekin.queries import features
@@ -185,3 +185,62 @@ def test_a_destination_that_holds_something_else_is_left_alone(spark, workspace,
         with pytest.raises(ValueError):
             publishing.table_outlet(workspace, destination, WIDE)
     assert rows_of(spark.read.parquet(f"{tmp_path}/other")) == [(0,), (1,), (2,)]
+
+
+def test_each_kind_of_difference_is_named_with_its_columns(spark):
+    def table(rows):
+        return frame(spark, [(key, "peinfo", block, None, 1) for key, block in rows], LONG.schema)
+
+    expected = table([("same", [1]), ("lost", [1]), ("emptied", None), ("twice", [1]), ("hot", [1])])
+    found = [("same", [1]), ("emptied", []), ("twice", [1]), ("twice", [2]), (None, [1]), (None, [2])]
+    assert rows_of(differences(table(found + [("hot", [1])] * 500), expected, LONG).drop("service_name")) == [
+        (None, "unknown", 2, []),
+        ("emptied", "stale", 1, ["features"]),
+        ("hot", "doubled", 500, []),
+        ("lost", "missing", 0, []),
+        ("twice", "doubled", 2, ["features"]),
+    ]
+
+
+def test_an_audit_finds_what_another_writer_did_and_a_repair_undoes_it(spark, workspace, tmp_path):
+    long, wide = Destination(f"{tmp_path}/long"), Destination("audited_rows", in_catalog=True)
+    with pytest.raises(LookupError):
+        publishing.audit_destinations(workspace, long, wide)
+    outlets = [publishing.table_outlet(workspace, *both) for both in ((long, LONG), (wide, WIDE))]
+    updates = [(sha256, "peinfo", [1], None, 1, None) for sha256 in "abcd"]
+    publishing.deliver(frame(spark, updates, "service_features"), outlets)
+    a, b, c, d = rows_of(spark.table(wide.name))
+    foreign = ("z", *a[1:])
+    edited = frame(spark, [a, b, b, (*c[:-1], 0), foreign], WIDE.schema)
+    edited.write.insertInto(wide.name, overwrite=True)
+
+    assert rows_of(publishing.audit_destinations(workspace, long, wide).drop("service_name")) == [
+        ("wide", "b", "doubled", 2, []),
+        ("wide", "c", "stale", 1, ["written_at"]),
+        ("wide", "d", "missing", 0, []),
+        ("wide", "z", "unknown", 1, []),
+    ]
+    assert rows_of(spark.table(wide.name)) == rows_of(edited)
+    job = ["audit-destinations", "--data", workspace.tables.root, "--workspace", workspace.root, "--repair"]
+    cli.main([*job, "--long-to", long.name, "--wide-table", wide.name])
+    assert rows_of(spark.table(wide.name)) == [a, b, c, d, foreign]
+
+
+def test_a_repair_sends_an_upserting_store_only_the_rows_that_it_lost(spark, workspace, monkeypatch):
+    def upsert(destination, rows):
+        sent.extend(arrived := rows_of(rows))
+        stores[destination.name] |= {row[: 2 if destination == long else 1]: row for row in arrived}
+
+    def read(destination, _, schema):
+        return frame(spark, stores[destination.name].values(), schema)
+
+    long, wide = Destination("long", "by-key"), Destination("wide", "by-key")
+    stores, sent = {"long": {}, "wide": {}}, []
+    monkeypatch.setattr(Destination, "append", upsert)
+    monkeypatch.setattr(Destination, "read", read)
+    updates = _update(spark, "peinfo", 1, 1).union(_update(spark, "objdump", 2, 2))
+    publishing.deliver(updates, publishing.upsert_outlets(workspace, long, wide, adopt=False))
+    lost = stores["long"].pop(("s", "peinfo"))
+    sent.clear()
+    assert publishing.audit_destinations(workspace, long, wide, repair=True).count() == 1
+    assert sent == [lost]
