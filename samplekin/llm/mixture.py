@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplekin.llm.rows import named, row_key, text_or_empty
-from samplekin.operators.joins import hint_by_count, salted_join
+from samplekin.operators.joins import MAX_BROADCAST_ROWS, hint_by_count, salted_join
 from samplekin.operators.numbering import number_rows
 from samplekin.session import materialize
 
 _BLANK = r"[\x20\x09-\x0D]"
 _VISIBLE = r"[^\x20\x09-\x0D]"
+# A document's turn in the draw, as one value that can be compared.
+_TURN = "struct(sampling_key IS NULL AS is_late, sampling_key, key)"
 
 
 @dataclass(frozen=True)
@@ -80,29 +82,44 @@ def mix_documents(
     """The mix that ``plan_mix`` describes: ``doc_id, source, epoch, text`` for each use of a document.
 
     Epochs count from 0. A document that is taken in part ends after its last taken word.
+
+    Texts stay where they lie. The plan comes down to each source's complete epochs and its last drawn
+    key, and a document finds its place by drawing its key again, so ``quality`` has to be deterministic.
+    Only the last drawn text of each source is shuffled, unless the sources are too many to broadcast.
     """
-    chosen = materialize(_plan(docs, weights, budget, quality, seed).where("taken > 0"))
-    texts = docs.select(_group(), row_key().alias("key"), "text").dropDuplicates(["group", "key"])
-    uses = salted_join(chosen, texts, ["group", "key"], spread_by="row").selectExpr(
-        "*", "explode(sequence(0, int((taken - 1) div size))) AS epoch"
-    )
-    left = F.col("taken") - F.col("epoch") * F.col("size")
-    start = F.slice(F.split("text", f"(?<={_VISIBLE})(?={_BLANK})"), 1, left.cast("int"))
-    text = F.when(left >= F.col("size"), F.col("text")).otherwise(F.array_join(start, ""))
-    return uses.select("key.doc_id", "group.source", "epoch", text.alias("text"))
+    planned = _plan(docs, weights, budget, quality, seed)
+    plan = materialize(planned.selectExpr("group", "row", "epochs", "drawn_words", f"{_TURN} AS turn"))
+    last_turn = F.expr("max(if(drawn_words > 0, turn, NULL)) AS last_turn")
+    cuts = materialize(plan.groupBy("group").agg(F.expr("int(max(epochs)) AS full_epochs"), last_turn))
+    are_few = cuts.count() <= MAX_BROADCAST_ROWS
+
+    def with_cuts(rows: DataFrame, spread_by: str) -> DataFrame:
+        if are_few:
+            return rows.join(F.broadcast(cuts), "group")
+        return salted_join(rows, cuts, ["group"], spread_by)
+
+    keyed = docs.where(F.col("text").rlike(_VISIBLE)).select(*_draw(quality, seed), "text")
+    texts = with_cuts(keyed.selectExpr("group", f"{_TURN} AS turn", "text"), "turn")
+    uses = "full_epochs + if(turn < last_turn, 1, 0)"
+    whole = texts.selectExpr("*", f"posexplode(array_repeat(0, {uses})) AS (epoch, _)")
+
+    # Repeats of the last drawn row share its turn, so only the plan knows how much of each is taken.
+    last_texts = texts.where("turn = last_turn").select("group", "text").distinct()
+    last_rows = materialize(with_cuts(plan.where("drawn_words > 0"), "row").where("turn = last_turn"))
+    start = F.slice(F.split("text", f"(?<={_VISIBLE})(?={_BLANK})"), 1, F.col("drawn_words").cast("int"))
+    text = F.when(F.col("drawn_words") < _size(), F.array_join(start, "")).otherwise(F.col("text"))
+    last = salted_join(last_rows, last_texts, ["group"], spread_by="row")
+    last = last.withColumns({"epoch": F.col("full_epochs"), "text": text})
+    columns = "turn.key.doc_id", "group.source", "epoch", "text"
+    return whole.select(*columns).union(last.select(*columns))
 
 
 def _plan(
     docs: DataFrame, weights: DataFrame, budget: Budget, quality: Column | None, seed: int
 ) -> DataFrame:
-    columns = named(
-        key=row_key(),
-        size=F.regexp_count(text_or_empty(), F.lit(f"{_VISIBLE}+")).cast("long"),
-        sampling_key=_sampling_key(prose_quality() if quality is None else quality, seed),
-        # This only tells repeated rows apart, so that the sort can spread them over tasks.
-        row=F.monotonically_increasing_id(),
-    )
-    drawn = materialize(docs.select(_group(), *columns))
+    # The row number only tells repeated rows apart, so that the sort can spread them over tasks.
+    columns = named(size=_size(), row=F.monotonically_increasing_id())
+    drawn = materialize(docs.select(*_draw(quality, seed), *columns))
     order = F.asc_nulls_last("sampling_key"), "key", "row"
 
     # A range sort cuts a large source into runs, and only their sizes pass through a window by source.
@@ -116,7 +133,19 @@ def _plan(
         {"before": F.col("offset") + within_run, "due": F.round("target").cast("long")}
     )
     epochs, rest = "due div greatest(source_size, 1)", "due % greatest(source_size, 1)"
-    return placed.selectExpr("*", f"{epochs} * size + least(greatest({rest} - before, 0), size) AS taken")
+    return placed.selectExpr(
+        "*", f"{epochs} AS epochs", f"least(greatest({rest} - before, 0), size) AS drawn_words"
+    ).selectExpr("*", "epochs * size + drawn_words AS taken")
+
+
+def _draw(quality: Column | None, seed: int) -> list[Column]:
+    """``group, key, sampling_key``, which are the same whenever they are drawn."""
+    sampling_key = _sampling_key(prose_quality() if quality is None else quality, seed)
+    return [_group(), *named(key=row_key(), sampling_key=sampling_key)]
+
+
+def _size() -> Column:
+    return F.regexp_count(text_or_empty(), F.lit(f"{_VISIBLE}+")).cast("long")
 
 
 def _sampling_key(quality: Column, seed: int) -> Column:

@@ -60,7 +60,9 @@ def test_odd_rows_are_taken_as_a_plain_loop_takes_them(spark, odd):
         assert rows_of(mixture.plan_mix(docs.repartition(7), weights)) == rows_of(plan)
 
 
-def test_the_mix_holds_the_planned_words(odd):
+@pytest.mark.parametrize("broadcast_rows", [mixture.MAX_BROADCAST_ROWS, 0])
+def test_the_mix_holds_the_planned_words(odd, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(mixture, "MAX_BROADCAST_ROWS", broadcast_rows)
     rows, docs = odd
     weights = mixture.repeating_weights(docs, (3, 1, 2))
     planned, mixed = Counter(), Counter()
@@ -73,6 +75,13 @@ def test_the_mix_holds_the_planned_words(odd):
     assert mixed == planned
 
 
+def test_a_budget_may_end_among_repeats_of_one_row(spark):
+    docs = with_clashes(documents(spark, [(None, " a b c d\n")] * 5, source=[None] * 5), "turn", "epoch")
+    mix = mixture.mix_documents(docs, mixture.repeating_weights(docs, [1]), quality=F.lit(0))
+    uses = Counter((row.epoch, row.text) for row in mix.collect())
+    assert uses == {(0, " a b c d\n"): 5, (1, " a b c d\n"): 2, (1, " a b"): 1}
+
+
 def test_the_first_draw_goes_by_quality(spark):
     docs = spark.range(12_000).selectExpr("id AS doc_id", "'word' AS text", "string(id div 4) AS source")
     quality = F.expr("array(3, 1, 0, NULL)[doc_id % 4]")
