@@ -71,6 +71,25 @@ def verify(proven: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     return _fold(proven, leaf_digest(fields))
 
 
+def check_copy(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """``doc_id, state`` for each id of a copy or its manifest: intact, changed, added or removed.
+
+    Only ``root`` has to come by a trusted way. An entry whose proof does not lead there vouches for
+    nothing, so a document cannot be slipped in together with an entry. Rows with the same id, or with
+    none, are judged together, and each repeat needs an entry. Only digests are shuffled.
+
+    A proof shows that a document belongs, not how often or that none is lacking. If entries may have been
+    dropped or repeated along with their documents, compare the root of the copy's own manifest.
+    """
+    proven = _fold(manifest.select("doc_id", "leaf", "proof", F.lit(root).alias("root")), F.col("leaf"))
+    listed = proven.where("verified").select("doc_id", "leaf", F.lit(-1).alias("surplus"))
+    found = docs.select("doc_id", leaf_digest(fields), F.lit(1))
+    by_leaf = listed.union(found).groupBy("doc_id", "leaf").agg(F.sum("surplus").alias("surplus"))
+    state = """CASE WHEN min(surplus) < 0 AND max(surplus) > 0 THEN 'changed' WHEN max(surplus) > 0
+        THEN 'added' WHEN min(surplus) < 0 THEN 'removed' ELSE 'intact' END AS state"""
+    return by_leaf.groupBy("doc_id").agg(F.expr(state))
+
+
 def audit(
     docs: DataFrame, received: Sequence[str], tree: Tree = Tree(), fields: Sequence[str] = FIELDS
 ) -> DataFrame:

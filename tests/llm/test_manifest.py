@@ -73,6 +73,19 @@ def test_a_stored_manifest_exposes_changed_and_added_documents(spark, tmp_path):
     assert len(checked) == 13 and clashes_survive(checked)
 
 
+def test_a_copy_is_checked_against_the_trusted_root_alone(spark):
+    rows = [(n, "web", "en", 0, text) for n, text in enumerate(ODD_TEXTS)] + [(None,) * 5] * 2
+    entries = manifest.build_manifest(frame(spark, rows, SCHEMA))
+    root, slipped_in = next(brute_force(rows))[4], (99, "web", "en", 0, prose(1, 40_000))
+    # Made up for the test: an entry that is right about itself, but belongs to another tree.
+    forged = frame(spark, brute_force([slipped_in]), entries.schema.toDDL())
+    copy = frame(spark, [(0, "web", "en", 0, ""), rows[2], *rows[2:], slipped_in], SCHEMA)
+    checked = manifest.check_copy(with_clashes(copy, "leaf", "state"), entries.union(forged), root)
+    faults = {0: "changed", 1: "removed", 2: "added", 99: "added"}
+    assert dict(checked.collect()) == {row[0]: "intact" for row in rows} | faults
+    assert manifest.check_copy(copy.limit(0), forged.limit(0), root).collect() == []
+
+
 def test_an_audit_checks_the_copy_against_the_original(spark):
     docs = frame(spark, [(n, "web", "en", 1, "xX"[n % 2]) for n in range(5)], SCHEMA)
     audited = manifest.audit(docs.withColumn("copy", F.lower("text")), [*manifest.FIELDS[:-1], "copy"])
