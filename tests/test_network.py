@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -58,6 +60,16 @@ def test_adam_starts_with_steps_of_the_learning_rate_and_finds_a_minimum():
     assert adam.weights["x"] == pytest.approx([0, 0], abs=1e-3)
 
 
+def test_an_adam_step_takes_only_two_vectors_of_scratch_memory():
+    gradient = np.ones(50_000, np.float32)
+    adam = Adam.start({"x": gradient})
+    tracemalloc.start()
+    adam.step({"x": gradient}, 0.1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.5 * gradient.nbytes
+
+
 def test_an_incomplete_model_is_refused():
     with pytest.raises(ValueError, match="conv1_w"):
         Model.from_tensors(1, [row for row in MODEL.to_tensors() if row["tensor"] != "conv1_w"])
