@@ -13,7 +13,7 @@ from samplekin.operators import relationships, retrieval
 from samplekin.operators.neighbors import BROADCAST_SETTING, CellIndex, CellSearch, exact_search
 from samplekin.operators.neighbors.block import Block
 from samplekin.operators.neighbors.cells import sample_points
-from samplekin.operators.neighbors.geometry import cells_within, nearest_pivot, place_pivots
+from samplekin.operators.neighbors.geometry import cell_count, cells_within, nearest_pivot, place_pivots
 from samplekin.operators.neighbors.screen import Screen
 from samplekin.plans import search
 from samplekin.queries import evaluation, relationships_sql
@@ -169,6 +169,32 @@ def test_two_sides_over_the_size_limit_meet_in_cells(spark, nothing_is_small):
     assert "_cell" in plan and "Broadcast" not in plan and "Cartesian" not in plan
 
 
+def _shuffled_rows(node) -> int:
+    below = (node.children().apply(child) for child in range(node.children().size()))
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(map(_shuffled_rows, below))
+
+
+def test_points_visitors_and_finds_are_shuffled_many_at_a_time(spark, tmp_path):
+    table = frame(spark, _points("clusters", 3000).items(), SCHEMA).coalesce(2)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = CellSearch(CellIndex.build(table, 7, str(tmp_path), cells=6), 7).nearest(table)
+        assert len(found.collect()) == 3000
+    assert 0 < _shuffled_rows(found._jdf.queryExecution().executedPlan()) < 300
+
+
+def test_finds_return_to_their_query_among_many_bundles(spark, tmp_path, monkeypatch):
+    corpus = _points("lattice")
+    table = frame(spark, corpus.items(), SCHEMA)
+    monkeypatch.setattr("samplekin.operators.neighbors.cells.FINDS_PER_BUNDLE", 50)
+    search = CellSearch(CellIndex.build(table, 7, str(tmp_path), cells=4), 7, visitors_per_lane=30)
+    assert rows_of(relationships.ranked_neighbors(search, table)) == rows_of(_brute_force(corpus, corpus, 7))
+
+
+def test_a_larger_corpus_gets_larger_cells_before_it_gets_more():
+    assert cell_count(5_000_000, 100) == cell_count(500_000, 100) < cell_count(50_000_000, 100)
+
+
 @every_shape
 def test_a_few_queries_are_answered_in_one_scan_of_a_large_corpus(spark, monkeypatch, kind):
     corpus, asked = _points(kind), _points(kind, 5)
