@@ -32,3 +32,9 @@ def test_a_round_of_a_shard_is_stored_as_one_row_in_however_many_tables(spark, m
     apart = training.train(_examples(spark), 29, 1, SETTINGS)
     assert [table.count() for table in stored[1:]] == [4, 2]
     assert all(np.array_equal(together.weights[name], apart.weights[name]) for name in apart.weights)
+
+
+def test_the_batch_log_does_not_take_a_file_per_shard(spark, tmp_path):
+    training.train(_examples(spark), 29, 1, SETTINGS, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 12
+    assert len(list(tmp_path.glob("*.parquet"))) == 3
