@@ -1,6 +1,7 @@
 """From stored, compressed analysis reports to the distinct texts of catalogued samples."""
 
 import gzip
+import hashlib
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -8,6 +9,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from samplekin.functions.sql import quote
 from samplekin.functions.tags import is_benign, parse_tags
@@ -25,6 +27,7 @@ _DECOMPRESSED = (
     "sha256 string, service_name string, outcome string, report_text string, results binary, "
     "copies bigint"
 )
+_DIGESTED = "sha256 string, service_name string, results binary, digest binary"
 
 
 def filter_service(rows: DataFrame, *services: str) -> DataFrame:
@@ -71,9 +74,16 @@ def listed_once(
 
 
 def attach_reports(listing: DataFrame, results: DataFrame) -> DataFrame:
-    """Each listed analysis with each of its distinct texts; its unreadable ones give one null."""
-    texts = decompress_reports(results).select(*ANALYSIS, "report_text")
-    return listed_once(texts, listing, results, ["report_text"])
+    """Each listed analysis with each of its distinct texts; its unreadable ones give one null.
+
+    Spark sizes a task by compressed bytes, and texts take many times that once they are sorted. So reports
+    cross the shuffle as they were stored, told apart by a digest, and are unzipped again behind it.
+    """
+    digested = results.select(*ANALYSIS, "results").mapInArrow(_digest, _DIGESTED)
+    distinct = listed_once(digested, listing, results, ["digest"]).drop("digest")
+    text = StructField("report_text", StringType())
+    output = StructType([text if field.name == "results" else field for field in distinct.schema])
+    return distinct.mapInArrow(_with_texts, output)
 
 
 def drop_empty_yara(reports: DataFrame) -> DataFrame:
@@ -142,6 +152,33 @@ def _unzip(stored: bytes | None) -> tuple[str, str | None, bytes | None]:
         return "bad_gzip", None, stored
 
 
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first of a batch's rows with each text, and its ``digest``. Unreadable ``results`` become null."""
+    for batch in filter(len, batches):
+        first = {}
+        for sha256, service, stored in zip(*(column.to_pylist() for column in batch.columns)):
+            if (text := _unzip(stored)[1]) is None:
+                first[sha256, service, None] = None
+            else:
+                first.setdefault((sha256, service, hashlib.sha256(text.encode()).digest()), stored)
+        ids, services, digests = zip(*first)
+        columns, types = (ids, services, list(first.values()), digests), [pa.string()] * 2 + [pa.binary()] * 2
+        yield pa.record_batch(list(map(pa.array, columns, types)), [*batch.schema.names, "digest"])
+
+
+def _with_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``results`` by ``report_text``, a bounded number of bytes at a time."""
+    for batch in batches:
+        place, texts, held = batch.schema.get_field_index("results"), [], 0
+        for stop, stored in enumerate(batch["results"].to_pylist(), 1):
+            texts.append(_unzip(stored)[1])
+            held += len(texts[-1] or "")
+            if held > _BATCH_BYTES or stop == len(batch):
+                rows = batch.slice(stop - len(texts), len(texts))
+                yield rows.set_column(place, "report_text", pa.array(texts, pa.string()))
+                texts, held = [], 0
+
+
 def _decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     copies: Counter = Counter()
     held = 0
