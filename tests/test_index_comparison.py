@@ -1,12 +1,12 @@
 import numpy as np
 import pytest
 
-from samplekin.operators import scoring
+from samplekin.operators import retrieval, scoring
 from samplekin.plans import search
 from samplekin.queries import models
 from samplekin.sources.model_store import model_versions, read_models
 from samplekin.sources.tables import Tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, configured, frame, rows_of, sample_id
 
 
 def _by_brute_force(tables, k):
@@ -40,3 +40,18 @@ def test_a_version_keeps_all_of_its_own_neighbours(workspace):
 
 def test_empty_tables_give_no_rows(spark, empty_dir):
     assert models.compare_index_versions(spark, empty_dir).isEmpty()
+
+
+def _shuffled_bytes(node) -> int:
+    below = (node.children().apply(child) for child in range(node.children().size()))
+    own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(map(_shuffled_bytes, below))
+
+
+def test_a_matching_neighbour_is_shuffled_once_per_index(spark):
+    index = frame(spark, [(sample_id(n), [float(n)], [1]) for n in range(200)], "embedding_index")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        compared = retrieval.compare_indexes(index, index)
+        assert [row.matches_kept for row in compared.collect()] == [100] * 200
+    numbers = 2 * 200 * 100 * 8
+    assert numbers < _shuffled_bytes(compared._jdf.queryExecution().executedPlan()) < 1.5 * numbers
