@@ -21,6 +21,8 @@ from samplekin.session import materialize
 from samplekin.vectors import rechunk
 
 EDGES_PER_CHUNK = 100_000
+# A task merges the stars of its chunks whenever they have as many rows as this many chunks.
+_CHUNKS_HELD = 8
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -31,7 +33,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         # Stars depend on the order in which edges arrive, so a retried task may make other ones.
         # Storing them before they are shuffled keeps two attempts from being mixed.
         stars = materialize(edges.mapInArrow(to_stars, "node string, centre string, priority bigint"))
-        # A hub has one row per chunk here, not one per edge.
+        # A hub has at most one row per chunk here, not one per edge.
         best = "first(centre) OVER (PARTITION BY node ORDER BY priority, centre) AS parent"
         stars = materialize(stars.selectExpr("node", "centre", best).distinct())
         levels.append(stars.where("centre = parent").select("node", "parent"))
@@ -52,7 +54,22 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 def _stars_by_chunk(
     batches: Iterator[pa.RecordBatch], level: int, edges_per_chunk: int
 ) -> Iterator[pa.RecordBatch]:
-    return (_stars(chunk, level) for chunk in rechunk(batches, edges_per_chunk))
+    """A node recurs in more chunks the larger its component is, so stars are merged while they fit."""
+    held, room = [], _CHUNKS_HELD * edges_per_chunk
+    for chunk in rechunk(batches, edges_per_chunk):
+        held.append(_stars(chunk, level))
+        if sum(map(len, held)) >= room:
+            held = [_merged(held, level)]
+            if 2 * len(held[0]) > room:
+                yield from pa.table(held.pop()).to_batches(edges_per_chunk)
+    if held:
+        yield from pa.table(_merged(held, level)).to_batches(edges_per_chunk)
+
+
+def _merged(stars: list[pa.RecordBatch], level: int) -> pa.RecordBatch:
+    if len(stars) == 1:
+        return stars[0]
+    return _stars(pa.Table.from_batches(stars).rename_columns({"node": "a", "centre": "b"}), level)
 
 
 def _stars(chunk: pa.Table, level: int) -> pa.RecordBatch:

@@ -1,8 +1,9 @@
 import random
 
+import pyarrow as pa
 import pytest
 
-from samplekin.operators.components import connected_components
+from samplekin.operators.components import _stars_by_chunk, connected_components
 from tests.support import frame
 
 
@@ -39,3 +40,10 @@ def test_components_when_no_task_sees_much_of_the_graph(spark, shape):
 
 def test_a_chain_in_one_chunk(spark):
     assert _components(spark, _edges("chain")) == _flood(_edges("chain"))
+
+
+def test_a_task_reports_a_node_once_however_many_of_its_chunks_hold_it():
+    pick = random.Random(1)
+    edges = pa.table({end: [str(pick.randrange(80)) for _ in range(2_000)] for end in "ab"})
+    stars = pa.Table.from_batches(_stars_by_chunk(edges.to_batches(), 0, edges_per_chunk=25))
+    assert len(stars) == 80 and len(stars["centre"].unique()) == 1
