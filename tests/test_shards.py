@@ -1,5 +1,7 @@
 """What a training run stores besides its model."""
 
+from dataclasses import replace
+
 import numpy as np
 
 from samplekin.operators import mixing, training
@@ -38,3 +40,20 @@ def test_the_batch_log_does_not_take_a_file_per_shard(spark, tmp_path):
     training.train(_examples(spark), 29, 1, SETTINGS, str(tmp_path))
     assert spark.read.parquet(str(tmp_path)).count() == 12
     assert len(list(tmp_path.glob("*.parquet"))) == 3
+
+
+def test_many_shards_are_averaged_in_their_tasks_and_still_log_every_batch(spark, tmp_path, monkeypatch):
+    settings = replace(SETTINGS, local_steps=1, shards=12, round_base=12)
+    flat = training.train(_examples(spark), 29, 1, settings)
+    mix, sent = mixing._mix_by_run, []
+
+    def counting(results, *arguments):
+        sent.append(results.count())
+        return mix(results, *arguments)
+
+    monkeypatch.setattr(mixing, "_mix_by_run", counting)
+    shared = training.train(_examples(spark), 29, 1, replace(settings, mixing_fan_in=4), str(tmp_path))
+    assert sent == [4]
+    assert sorted(row.batch_no for row in spark.read.parquet(str(tmp_path)).collect()) == list(range(12))
+    for name in flat.weights:
+        np.testing.assert_allclose(shared.weights[name], flat.weights[name], atol=1e-6)
