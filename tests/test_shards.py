@@ -57,3 +57,17 @@ def test_many_shards_are_averaged_in_their_tasks_and_still_log_every_batch(spark
     assert sorted(row.batch_no for row in spark.read.parquet(str(tmp_path)).collect()) == list(range(12))
     for name in flat.weights:
         np.testing.assert_allclose(shared.weights[name], flat.weights[name], atol=1e-6)
+
+
+def test_a_sample_is_sent_to_a_task_once_for_all_its_rounds(spark, monkeypatch):
+    rows = [(sample_id(n), [1], None, [float(n)], [], ["nitol" if n else "apt1"], 0) for n in range(31)]
+    examples = training.training_examples(frame(spark, rows, "sample_features"), STANDARD_TAXONOMY)
+    split, sent = mixing._split_by_rounds, []
+
+    def counting(dealt, rounds):
+        sent.append((dealt.count(), rounds))
+        return split(dealt, rounds)
+
+    monkeypatch.setattr(mixing, "_split_by_rounds", counting)
+    model = training.train(examples, 29, 1, replace(SETTINGS, local_steps=4, shards=1))
+    assert sent == [(31, 3)] and model.history[0].batches == 12
