@@ -6,7 +6,8 @@ Neighbor Joins using MapReduce" (VLDB 2012). A query makes three stops:
 1. At *home*, a nearby cell, the distance to the k-th nearest point bounds its search.
 2. *Abroad*, in just the other cells within that radius, it collects whatever is nearer.
 3. Back home, those finds are merged with the home's own k nearest. Most neighbours are at home, so
-   searching there twice is much cheaper than shuffling them.
+   searching there twice is much cheaper than shuffling them. Only queries that are few beside the
+   points keep them from the first stop, so that the points need not come again.
 
 A large cell is cut into parts, of which the first serves as home, and the visitors of a popular cell
 are dealt over lanes. A task holds one part, divides it into finer cells in turn, and applies the same
@@ -41,6 +42,8 @@ POINTS_PER_PART = 2 * geometry.MAX_MEAN_CELL_SIZE
 VISITORS_PER_LANE = POINTS_PER_PART
 # A query comes home with up to k finds, so bundles are bounded by those.
 FINDS_PER_BUNDLE = 400_000
+# A point with its embedding takes at least the room of so many finds.
+FINDS_PER_POINT = 3
 MAX_TASKS = 50_000
 
 _ROWS_AT_ONCE = 65_536
@@ -120,8 +123,9 @@ class CellIndex:
 
 @dataclass(frozen=True, eq=False)
 class _Groups:
-    """A number per lane of every part: a cell's ``lanes`` and ``parts``, and its ``first`` number."""
+    """A number per lane of every part: a cell's ``visits``, ``lanes``, ``parts`` and ``first`` number."""
 
+    visits: np.ndarray
     lanes: np.ndarray
     parts: np.ndarray
     first: np.ndarray
@@ -177,6 +181,11 @@ class CellSearch:
     def _bundle_size(self) -> int:
         return min(math.ceil(FINDS_PER_BUNDLE / self.k), _ROWS_AT_ONCE)
 
+    def _keeps_neighbors(self, homes: _Groups) -> bool:
+        """Whether the neighbours at home are exact, and smaller than the points that they were found in."""
+        points = (self.index.sizes / self._parts)[homes.visits > 0].sum()
+        return self.reach >= 1 and bool(self.k * homes.visits.sum() < FINDS_PER_POINT * points)
+
     def _send_home(self, queries: DataFrame) -> DataFrame:
         """``_cell, _visits, parcel``: the queries by home, equal ones folded into one."""
         roomy = geometry.roomy_cells(self.index.sizes, self.k)
@@ -198,7 +207,8 @@ class CellSearch:
         A query gets its number ``_query``, its search ``_radius``, and the ``_cells`` that it must visit.
         """
         k, reach, pivots, parts, size = self.k, self.reach, self.index.pivots, self._parts, self._bundle_size
-        margin = rounding_margin(self.decimals)
+        margin, keep = rounding_margin(self.decimals), self._keeps_neighbors(homes)
+        fields, decimals = (lists.with_tie_break(self.carry), self.decimals) if keep else ([], None)
 
         def deal(batches: Batches) -> Batches:
             for number, rows in enumerate(_unpacked(batches)):
@@ -207,10 +217,11 @@ class CellSearch:
                     yield parcels.labelled(rows.take(own), _group=group, _turn=0)
 
         def measure(points: pa.Table, visitors: Tables) -> Batches:
-            for found in Block.subdivided(points, k, (), None, reach).search(_gathered(visitors)):
+            for found in Block.subdivided(points, k, fields, decimals, reach).search(_gathered(visitors)):
                 distances = found["neighbors"].flatten().field("distance").to_numpy()
                 radius = distances[k - 1 :: k] if len(points) >= k else np.full(len(found), np.inf)
-                yield found.drop_columns("neighbors").append_column("_radius", pa.array(radius))
+                found = found if keep else found.drop_columns("neighbors")
+                yield found.append_column("_radius", pa.array(radius))
 
         def route(group: int, points: pa.Table, visitors: Tables) -> Batches:
             for bundle, rows in enumerate(rechunk(measure(points, visitors), size)):
@@ -228,7 +239,7 @@ class CellSearch:
                 yield posted.append_column("_visits", to_lists(visits, [len(visits)]))
 
         output = StructType.fromDDL(f"{_POST}, _visits array<struct<_cell: int, _visits: bigint>>")
-        return self._meet(homed.mapInArrow(deal, _POST), homes, ["sha256"], route, output)
+        return self._meet(homed.mapInArrow(deal, _POST), homes, lists.with_tie_break(fields), route, output)
 
     def _search_abroad(self, bundles: DataFrame) -> DataFrame:
         """Parcels for each bundle, with the points within a ``_query``'s radius but outside its home."""
@@ -237,8 +248,8 @@ class CellSearch:
         hosts = self._groups(bundles.selectExpr("inline(_visits)"), self._parts)
 
         def deal(batches: Batches) -> Batches:
-            routes = (rows.drop_columns("_askers") for rows in _unpacked(batches))
-            for rows in _gathered(routes):
+            route = ["_query", "embedding", "_radius", "_cell", "_cells"]
+            for rows in _gathered(bundle.select(route) for bundle in _unpacked(batches)):
                 visitors = pa.table(rows.select(["_query", "embedding", "_radius"]))
                 owners = rows["_cells"].value_parent_indices().to_numpy()
                 homes, numbers = rows["_cell"].to_numpy(), rows["_query"].to_numpy()
@@ -261,9 +272,9 @@ class CellSearch:
         return self._meet(visitors, hosts, fields, gather, StructType.fromDDL(_POST))
 
     def _finish(self, bundles: DataFrame, finds: DataFrame, homes: _Groups, queries: DataFrame) -> DataFrame:
-        """``_askers, neighbors``: each query's home searched once more, and its finds merged in."""
+        """``_askers, neighbors``: each query's nearest at home, kept or found again, merged with its finds."""
         k, fields, fan_in = self.k, lists.with_tie_break(self.carry), self.merge_fan_in
-        arguments = (k, fields, self.decimals, self.reach)
+        arguments, kept = (k, fields, self.decimals, self.reach), self._keeps_neighbors(homes)
         # An approximate search that set out with its final radius would not reach all that it found before.
         needed = ["_query", "_askers", "embedding", *(["_radius"] if self.reach >= 1 else [])]
 
@@ -271,7 +282,10 @@ class CellSearch:
             home, held = Block.subdivided(points, *arguments), []
             for rows in arrivals:
                 if "_askers" in rows.column_names:
-                    found = home.search(rows.select(needed).to_batches())
+                    if kept:
+                        found = rows.to_batches(math.ceil(_ROWS_AT_ONCE / k))
+                    else:
+                        found = home.search(rows.select(needed).to_batches())
                     for answered in lists.with_finds(found, held, k, "_abroad"):
                         yield answered.select(["_askers", "_abroad", "neighbors"])
                     held = []
@@ -284,7 +298,8 @@ class CellSearch:
         output = StructType([copies.folded_schema(queries)["_askers"]])
         output = output.add("_abroad", neighbors.dataType).add(neighbors)
         best = f"if(size(_abroad) = 0, neighbors, slice(sort_array(concat(neighbors, _abroad)), 1, {k}))"
-        both = self._meet(bundles.drop("_visits").unionByName(finds), homes, fields, search, output)
+        post = bundles.drop("_visits").unionByName(finds)
+        both = self._meet(post, homes, fields, search, output, with_points=not kept)
         return both.selectExpr("_askers", f"{best} AS neighbors")
 
     def _groups(self, visits: DataFrame, parts: np.ndarray) -> _Groups:
@@ -294,7 +309,7 @@ class CellSearch:
         lanes = np.ceil(counts / min(self.visitors_per_lane, share)).astype(int)
         order = np.argsort(-counts / np.maximum(lanes, 1) * self.index.sizes / self._parts, kind="stable")
         sizes = (lanes * parts)[order]
-        return _Groups(lanes, parts, (sizes.cumsum() - sizes)[np.argsort(order)])
+        return _Groups(counts, lanes, parts, (sizes.cumsum() - sizes)[np.argsort(order)])
 
     def _meet(
         self,
@@ -303,6 +318,7 @@ class CellSearch:
         fields: Sequence[str],
         work: Callable[[int, pa.Table, Tables], Batches],
         output: StructType,
+        with_points: bool = True,
     ) -> DataFrame:
         """Run ``work`` on each group's number, its points with their ``fields``, and its ``post`` in turn."""
 
@@ -335,7 +351,7 @@ class CellSearch:
         )
         # Hashing a few groups into partitions would load them unevenly, so they are dealt out by number.
         tasks = max(1, min(int(groups.lanes @ groups.parts), self.max_tasks))
-        together = points.unionByName(post).repartitionById(tasks, "_group")
+        together = (points.unionByName(post) if with_points else post).repartitionById(tasks, "_group")
         return together.sortWithinPartitions("_group", "_turn").mapInArrow(meet, output)
 
 

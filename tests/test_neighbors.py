@@ -191,6 +191,17 @@ def test_finds_return_to_their_query_among_many_bundles(spark, tmp_path, monkeyp
     assert rows_of(relationships.ranked_neighbors(search, table)) == rows_of(_brute_force(corpus, corpus, 7))
 
 
+@pytest.mark.parametrize("kind, decimals", [("lattice", None), ("copies", 0)])
+def test_few_queries_finish_without_fetching_the_points_again(spark, tmp_path, kind, decimals):
+    corpus = _points(kind)
+    asked = dict(list(corpus.items())[:8])
+    cells = CellIndex.build(frame(spark, corpus.items(), SCHEMA), 7, str(tmp_path), cells=4)
+    search = CellSearch(cells, 7, decimals=decimals, points_per_part=40)
+    found = relationships.ranked_neighbors(search, frame(spark, asked.items(), SCHEMA))
+    assert "FileScan" not in plan_of(found)
+    assert_same_rows(found, _brute_force(asked, corpus, 7, decimals))
+
+
 def test_a_larger_corpus_gets_larger_cells_before_it_gets_more():
     assert cell_count(5_000_000, 100) == cell_count(500_000, 100) < cell_count(50_000_000, 100)
 
