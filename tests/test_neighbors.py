@@ -198,7 +198,8 @@ def test_few_queries_finish_without_fetching_the_points_again(spark, tmp_path, k
     cells = CellIndex.build(frame(spark, corpus.items(), SCHEMA), 7, str(tmp_path), cells=4)
     search = CellSearch(cells, 7, decimals=decimals, points_per_part=40)
     found = relationships.ranked_neighbors(search, frame(spark, asked.items(), SCHEMA))
-    assert "FileScan" not in plan_of(found)
+    # The one scan left is that for the visits abroad.
+    assert plan_of(found).count("FileScan") == 1
     assert_same_rows(found, _brute_force(asked, corpus, 7, decimals))
 
 
