@@ -4,11 +4,11 @@ from dataclasses import replace
 
 import numpy as np
 
-from samplekin.operators import mixing, training
+from samplekin.operators import mixing, sampling, training
 from samplekin.operators.training import TrainingSettings
 from samplekin.session import materialize
 from samplekin.taxonomy import STANDARD_TAXONOMY
-from tests.support import frame, sample_id
+from tests.support import frame, rows_of, sample_id
 
 # Twelve batches make three rounds of two shards.
 SETTINGS = TrainingSettings(epochs=1, batch_size=5, local_steps=2, shards=2)
@@ -71,3 +71,18 @@ def test_a_sample_is_sent_to_a_task_once_for_all_its_rounds(spark, monkeypatch):
     monkeypatch.setattr(mixing, "_split_by_rounds", counting)
     model = training.train(examples, 29, 1, replace(SETTINGS, local_steps=4, shards=1))
     assert sent == [(31, 3)] and model.history[0].batches == 12
+
+
+def test_draws_travel_as_numbers_and_give_the_batches_of_their_ids(spark, monkeypatch):
+    labels = ["nitol"] * 25 + ["apt1"] * 6
+    rows = [(sample_id(n), [1], None, [float(n)], [], [label], 0) for n, label in enumerate(labels)]
+    examples = training.training_examples(frame(spark, rows, "sample_features"), STANDARD_TAXONOMY)
+    schedules = []
+    monkeypatch.setattr(mixing, "_deal", lambda _, schedule, *rest: schedules.append(schedule) or [])
+    training.train(examples, 29, 1, SETTINGS)
+    assert "string" not in dict(schedules[0].dtypes).values()
+
+    ids, members = sorted(row[0] for row in rows), examples.selectExpr("0 AS run", "sha256", "stratum")
+    drawn = [(row.batch_no, row.slot, ids[row.number]) for row in schedules[0].collect()]
+    expected = sampling.balanced_batches(members, SETTINGS.batch_size, by=["run"])
+    assert rows_of(drawn) == rows_of(expected.select("batch_no", "slot", "sha256"))
