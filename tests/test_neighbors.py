@@ -203,6 +203,16 @@ def test_few_queries_finish_without_fetching_the_points_again(spark, tmp_path, k
     assert_same_rows(found, _brute_force(asked, corpus, 7, decimals))
 
 
+@pytest.mark.parametrize("shared_beginning", ["", "0" * 30])
+def test_ids_that_only_break_ties_travel_short_unless_they_begin_alike(spark, tmp_path, shared_beginning):
+    corpus = {shared_beginning + sha256: point for sha256, point in _points("lattice").items()}
+    table = frame(spark, corpus.items(), SCHEMA).selectExpr("*", "sha256 AS name")
+    search = CellSearch(CellIndex.build(table, 7, str(tmp_path), cells=4), 7, ["name"], points_per_part=40)
+    found = relationships.ranked_neighbors(search, table)
+    assert ("substring(sha256" in plan_of(found)) == (not shared_beginning)
+    assert rows_of(found) == rows_of(_brute_force(corpus, corpus, 7))
+
+
 def test_a_larger_corpus_gets_larger_cells_before_it_gets_more():
     assert cell_count(5_000_000, 100) == cell_count(500_000, 100) < cell_count(50_000_000, 100)
 
