@@ -9,7 +9,7 @@ from samplekin.plans import search
 from samplekin.queries import graphs as queries
 from samplekin.queries import relationships
 from samplekin.sources.graph_files import read_graph_files
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 
 @pytest.mark.parametrize(
@@ -23,6 +23,15 @@ def test_the_plan_for_very_many_requests_changes_no_answer(spark, awkward_dir, m
     assert rows_of(query(spark, awkward_dir)) == expected
 
 
+def test_a_batch_of_requests_goes_to_its_relatives_and_only_popular_ones_move(workspace, monkeypatch):
+    answers = search.answer_requests(workspace, offline=True)
+    assert "SortMergeJoin" not in plan_of(answers)
+    monkeypatch.setattr(requests, "REQUESTS_PER_LANE", 1)
+    popular_in_lanes = search.answer_requests(workspace, offline=True)
+    assert "SortMergeJoin" in plan_of(popular_in_lanes)
+    assert rows_of(popular_in_lanes) == rows_of(answers)
+
+
 def test_offline_answers_need_no_object_table(workspace):
     without_objects = replace(workspace.tables, locations={"sample_objects": "/absent"})
     offline = search.answer_requests(replace(workspace, tables=without_objects), offline=True)
