@@ -213,6 +213,23 @@ def test_ids_that_only_break_ties_travel_short_unless_they_begin_alike(spark, tm
     assert rows_of(found) == rows_of(_brute_force(corpus, corpus, 7))
 
 
+def _assert_compact(found, queries_per_task):
+    for rows in found.rdd.glom().collect():
+        assert len({row.query_sha256 for row in rows}) <= 3 * queries_per_task
+        assert [row.sha256 for row in rows] == sorted(row.sha256 for row in rows)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_a_self_join_comes_in_small_partitions_by_neighbour(spark, monkeypatch, broadcast_bytes):
+    corpus = _points("clusters")
+    monkeypatch.setattr(relationships, "QUERIES_PER_TASK", 8)
+    monkeypatch.setattr("samplekin.operators.neighbors.geometry.cell_count", lambda *_: 5)
+    with configured(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        found = relationships.knn_self_join(frame(spark, corpus.items(), SCHEMA), k=7)
+    _assert_compact(found, 8)
+    assert rows_of(found) == rows_of(_brute_force(corpus, corpus, 7))
+
+
 def test_a_larger_corpus_gets_larger_cells_before_it_gets_more():
     assert cell_count(5_000_000, 100) == cell_count(500_000, 100) < cell_count(50_000_000, 100)
 

@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 
 from samplekin import parcels
+from samplekin.vectors import to_lists
 from tests.support import sample_id
 
 
@@ -18,3 +19,17 @@ def test_an_id_that_recurs_takes_little_more_room_than_a_number():
     ids = pa.array(map(sample_id, range(1_000)))
     finds = pa.table({"sha256": ids.take(np.random.default_rng(0).integers(len(ids), size=100_000))})
     assert len(parcels.pack(finds)) < 3 * len(finds)
+
+
+def test_ids_that_recur_within_lists_are_numbered_too():
+    ids = pa.array(map(sample_id, range(1_000)))
+    drawn = ids.take(np.random.default_rng(0).integers(len(ids), size=100_000))
+    found = pa.table({"neighbors": to_lists(pa.StructArray.from_arrays([drawn], ["sha256"]), [100] * 1_000)})
+    assert len(parcels.pack(found)) < 3 * len(drawn)
+    assert parcels.unpack(pa.scalar(parcels.pack(found[3:]))) == found[3:]
+
+
+@pytest.mark.parametrize("lists", [[], [[]], [None, [{"id": "a"}] * 5], [[None, {"id": None}] * 5]])
+def test_nested_nulls_and_empty_lists_survive_a_parcel(lists):
+    rows = pa.table({"lists": pa.array(lists, pa.list_(pa.struct({"id": pa.string()})))})
+    assert parcels.unpack(pa.scalar(parcels.pack(rows))) == rows
