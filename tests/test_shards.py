@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pytest
 
 from samplekin.operators import mixing, sampling, training
 from samplekin.operators.training import TrainingSettings
@@ -86,3 +87,12 @@ def test_draws_travel_as_numbers_and_give_the_batches_of_their_ids(spark, monkey
     drawn = [(row.batch_no, row.slot, ids[row.number]) for row in schedules[0].collect()]
     expected = sampling.balanced_batches(members, SETTINGS.batch_size, by=["run"])
     assert rows_of(drawn) == rows_of(expected.select("batch_no", "slot", "sha256"))
+
+
+@pytest.mark.parametrize("batch_size", [10, 26, 51])
+def test_the_batched_samples_are_found_without_sorting_the_draws(spark, monkeypatch, batch_size):
+    examples = frame(spark, [(sample_id(n), n // 25) for n in range(40)], "sha256 string, stratum bigint")
+    schedule = sampling.balanced_batches(examples.selectExpr("0 AS run", "*"), batch_size, by=["run"])
+    monkeypatch.setattr(sampling, "seeded_shuffle", lambda *_: pytest.fail("all draws were sorted"))
+    batched = training.batched_samples(examples, replace(SETTINGS, batch_size=batch_size))
+    assert rows_of(batched) == rows_of(schedule.select("sha256").distinct())
