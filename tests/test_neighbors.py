@@ -230,6 +230,16 @@ def test_a_self_join_comes_in_small_partitions_by_neighbour(spark, monkeypatch,
     assert rows_of(found) == rows_of(_brute_force(corpus, corpus, 7))
 
 
+def test_small_partitions_change_no_approximate_neighbour(spark, monkeypatch):
+    table = frame(spark, _points("clusters").items(), SCHEMA)
+    monkeypatch.setattr(relationships, "QUERIES_PER_TASK", 8)
+    monkeypatch.setattr("samplekin.operators.neighbors.geometry.cell_count", lambda *_: 5)
+    found = relationships.approx_knn_self_join(table, k=7)
+    _assert_compact(found, 8)
+    search = relationships.approximate_search(table, 7, relationships.APPROXIMATE_REACH)
+    assert rows_of(found) == rows_of(relationships.ranked_neighbors(search, table))
+
+
 def test_a_larger_corpus_gets_larger_cells_before_it_gets_more():
     assert cell_count(5_000_000, 100) == cell_count(500_000, 100) < cell_count(50_000_000, 100)
 
