@@ -2,8 +2,8 @@
 
 A search is prepared once for a corpus with ``sha256`` and ``embedding`` columns. Its
 ``nearest(queries)`` then replaces each query row's ``embedding`` by ``neighbors``: the k nearest
-corpus rows in order, each a struct of ``distance`` and the carried corpus columns. Query rows must
-be told apart by their other columns.
+corpus rows in order, each a struct of ``distance`` and the carried corpus columns. For an exact
+search, query rows must be told apart by their other columns.
 """
 
 from samplekin.operators.neighbors.cells import CellIndex, CellSearch

@@ -370,3 +370,17 @@ def test_estimated_precision_is_close_for_every_label_set(spark, data_root):
     estimated = rows_of(evaluation.approx_neighbor_precision(spark, folder))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     assert [row[2] for row in estimated] == pytest.approx([row[2] for row in exact], abs=0.02)
+
+
+def test_precision_is_estimated_from_queries_without_ids_and_counts_every_copy(spark, monkeypatch):
+    rows = [(sample_id(n), [n % 3, 0], [n % 2]) for n in range(30)]
+    index, nearest, sent = frame(spark, rows, "embedding_index"), CellSearch.nearest, []
+    exact = rows_of(retrieval.neighbor_precision(index, (7,)))
+
+    def recording(self, asked):
+        sent.append(asked.columns)
+        return nearest(self, asked)
+
+    monkeypatch.setattr(CellSearch, "nearest", recording)
+    assert_same_rows(retrieval.approx_neighbor_precision(index, 7), exact)
+    assert sent == [["embedding", "label_key"]]
