@@ -102,6 +102,7 @@ _OPTIONS = {
     "k": {"type": int, "help": "how many nearest samples to consider"},
     "approximate": {"action": "store_true", "help": "search the cells saved by build-cells"},
     "offline": {"action": "store_true", "help": "answer without reading sample_objects"},
+    "compression": {"help": "the codec of the JSON files: by default gzip, or 'none'"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "answer_interval": {"help": "how often to answer the waiting requests"},
     "refresh_interval": {"help": "how often to retrain on the waiting updates"},

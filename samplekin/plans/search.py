@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -126,10 +127,14 @@ def relationship_graphs(workspace: Workspace, offline: bool = False) -> Graphs:
     return Graphs(nodes, workspace.save("graph_links", graphs.star_links(nodes)))
 
 
-def export_graphs(workspace: Workspace, offline: bool = False) -> DataFrame:
-    """Write a graph document per answered request to ``graph_documents``, as JSON lines."""
+def export_graphs(workspace: Workspace, offline: bool = False, compression: str = "gzip") -> DataFrame:
+    """Write a graph document per answered request to ``graph_documents``, as JSON lines.
+
+    A document spells out four ids for every node, so the files are compressed unless told ``"none"``.
+    """
     documents = graphs.star_documents(graphs.star_nodes(answer_requests(workspace, offline)))
-    return workspace.folder("graph_documents", GRAPH_DOCUMENTS, "json").replace(documents)
+    folder = workspace.folder("graph_documents", GRAPH_DOCUMENTS, "json")
+    return replace(folder, options={"compression": compression}).replace(documents)
 
 
 def reports_to_relationships(

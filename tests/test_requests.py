@@ -1,6 +1,8 @@
+import gzip
 import json
 from collections import defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -69,6 +71,17 @@ def test_exported_documents_read_back_to_the_same_tables(workspace):
     assert_same_rows(read.links, written.links)
 
 
+def test_exported_files_are_compressed_unless_asked_otherwise(workspace):
+    def contents(pattern):
+        return b"".join(path.read_bytes() for path in Path(workspace.path("graph_documents")).glob(pattern))
+
+    search.export_graphs(workspace)
+    search.export_graphs(workspace, compression="none")
+    packed, plain = contents("*/*.json.gz"), contents("*/*.json")
+    assert 0 < len(packed) < len(plain) / 3
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
+
+
 def test_graphs_from_files(spark, tmp_path):
     document = {"nodes": [{"id": "a"}, {"id": "b"}], "links": [{"source": "a", "target": "a"}]}
     (tmp_path / "saved.json").write_text(json.dumps(document, indent=2))
