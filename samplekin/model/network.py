@@ -3,9 +3,8 @@
 Static features pass through two dense layers. The API call sequence is embedded and passes through
 two convolutions, each followed by averaging. One linear layer turns both into a logit per label.
 
-Each layer returns its output with a function ``back(gradient, gradients)``, which stores the
-gradients of the layer's own weights and returns the gradient of its input. All arithmetic is done
-in the precision of the weights.
+Each branch returns its output with a function ``back(gradient, gradients)``, which stores the
+gradients of the branch's weights. All arithmetic is done in the precision of the weights.
 """
 
 import math
@@ -21,13 +20,14 @@ Layer = tuple[np.ndarray, Callable]
 
 # A filter's gradient is added up over short pieces of the grid, which is filled up to whole pieces.
 _POSITIONS_PER_PIECE = 128
+_PIECES_AT_ONCE = 16
 _CACHE_LINE = 64
+# Matrix products take a slower path for the rows and columns beyond a multiple of this.
+_VALUES_PER_VECTOR = 4
 # 1 at [tap, input column, output column] where a filter's tap connects the two columns.
 _SLIDE = np.stack(
     [np.eye(TOKEN_WIDTH, k=(TOKEN_WIDTH - 1) // 2 - tap, dtype=np.float32) for tap in range(TOKEN_WIDTH)]
 )
-# Averages a run of positions in pairs.
-_HALVES = np.eye(16).repeat(2, axis=0) / 2
 
 
 def encode_dense(weights: Weights, dense: np.ndarray) -> np.ndarray:
@@ -96,81 +96,116 @@ def _sequence_branch(weights: Weights, calls: np.ndarray) -> Layer:
     filler = -ends[-1] % _POSITIONS_PER_PIECE
     ids = np.append(calls[positions < 2 * pairs[:, None]], np.zeros(2 * filler, np.intp))
 
-    first, back_first = _convolution(weights, "conv1", table.take(ids, axis=0).T, 2 * ends)
-    pooled = _mix_positions(first, _HALVES)
-    second, back_second = _convolution(weights, "conv2", pooled, ends)
-    totals = np.add.reduceat(second[:, : ends[-1]], ends - pairs, axis=1) + left_out * second[:, ends - 3]
+    # Both layers' outputs and their gradients take turns in one place, which so stays in the cache.
+    first = _Convolution(weights, "conv1", 2 * ends, len(ids))
+    second = _Convolution(weights, "conv2", ends, len(ids) // 2, first.memory)
+    even, odd = first.output[:, 0::2], first.output[:, 1::2]
+    first.grid[:] = table.take(ids, axis=0).T
+    first.forward()
+    np.add(even, odd, out=second.grid)
+    second.grid *= 0.5
+    second.forward()
+    totals = np.add.reduceat(second.output[:, : ends[-1]], ends - pairs, axis=1)
+    totals += left_out * second.output.take(ends - 3, axis=1)
 
     def back(gradient, gradients):
-        by_sequence = np.vstack([gradient / all_pairs, np.zeros_like(gradient[0])])
-        gradient = np.repeat(by_sequence.T, np.append(pairs, filler), axis=1)
-        gradient[:, ends - 3] *= 1 + left_out
-        gradient = _mix_positions(back_second(gradient, gradients), _HALVES.T)
-        sums = [np.bincount(ids, column, len(table)) for column in back_first(gradient, gradients)]
-        gradients["token_emb"] = np.stack(sums, axis=1)
+        by_sequence = np.vstack([gradient / all_pairs, np.zeros_like(gradient[0])]).T
+        lengths = np.append(pairs, filler)
+        for rows, shares in zip(_by_column(second.output), _by_column(by_sequence)):
+            rows[:] = shares.repeat(lengths, axis=1)
+        second.output[:, ends - 3] = by_sequence[:, :-1] * (1 + left_out)
+        second.back(gradients)
+        second.grid *= 0.5
+        even[:] = odd[:] = second.grid
+        first.back(gradients)
+        gradients["token_emb"] = np.stack([np.bincount(ids, row, len(table)) for row in first.grid], axis=1)
 
     return np.ascontiguousarray(totals.T) / all_pairs, back
 
 
-def _convolution(weights: Weights, name: str, grid: np.ndarray, ends: np.ndarray) -> Layer:
+class _Convolution:
     """A zero-padded convolution with ReLU over each of the sequences that stop before ``ends``.
 
     The slide along the few columns is unrolled into a banded matrix, so that the layer is one
-    matrix product with every window of three consecutive positions.
+    matrix product with every window of three consecutive positions. It works in place: ``forward``
+    fills ``output`` from ``grid``, and ``back`` turns a gradient in ``output`` into one in ``grid``.
     """
-    kernel, bias = weights[f"{name}_w"], weights[f"{name}_b"]
-    width, length = grid.shape
-    band = np.append(kernel.dtype.type(0), kernel).take(_band_entries(kernel.shape))
-    matrix = np.vstack([band.reshape(3 * width, -1), np.tile(bias, TOKEN_WIDTH)])
-
-    starts = np.append(0, ends[ends < length])
-    windows = _aligned(len(matrix), length, grid.dtype)
-    before, own, after = windows[:-1].reshape(3, width, length)
-    own[:] = grid
-    before[:, 1:], after[:, :-1] = own[:, :-1], own[:, 1:]
-    before[:, starts], after[:, starts - 1], windows[-1] = 0, 0, 1
-    output = _aligned(matrix.shape[1], length, grid.dtype)
-    np.matmul(matrix.T, _pieces(windows), out=_pieces(output))
-    # NumPy compares with a row of zeros faster than with a single one.
-    np.maximum(output, np.zeros(length, output.dtype), out=output)
-    active = output > 0
 
-    def back(gradient, gradients):
-        gradient *= active
-        by_entry = (_pieces(gradient) @ _pieces(windows).mT).sum(axis=0).T.copy()
-        by_tap = np.tensordot(by_entry[:-1].reshape(band.shape), _SLIDE, ((1, 3), (1, 2)))
-        gradients[f"{name}_w"] = by_tap.transpose(0, 3, 1, 2)
-        gradients[f"{name}_b"] = by_entry[-1].reshape(TOKEN_WIDTH, -1).sum(axis=0)
-        np.matmul(matrix[:-1], _pieces(gradient), out=_pieces(windows[:-1]))
-        backward, total, forward = windows[:-1].reshape(3, width, length)
-        backward[:, starts], forward[:, starts - 1] = 0, 0
+    def __init__(
+        self, weights: Weights, name: str, ends: np.ndarray, length: int, memory: np.ndarray | None = None
+    ) -> None:
+        kernel, bias = weights[f"{name}_w"], weights[f"{name}_b"]
+        width = TOKEN_WIDTH * kernel.shape[2]
+        self._name, self._shape, self._starts = name, kernel.shape, np.append(0, ends[ends < length])
+        values = np.concatenate([[0], kernel.ravel(), bias], dtype=kernel.dtype)
+        self._matrix = values.take(_band_entries(kernel.shape))
+        inputs, outputs = self._matrix.shape
+        self._windows = _aligned(inputs, length, kernel.dtype)
+        self._windows[3 * width :] = 1
+        self._taps = self._windows[: 3 * width]
+        self.memory = _aligned(outputs, length, kernel.dtype) if memory is None else memory
+        self._product = self.memory.reshape(-1, length)[:outputs]
+        self.grid, self.output = self._taps[width:-width], self._product[: TOKEN_WIDTH * len(bias)]
+        self._active = np.empty(self.output.shape, bool)
+
+    def forward(self) -> None:
+        before, own, after = self._taps.reshape(3, *self.grid.shape)
+        before[:, 1:], after[:, :-1] = own[:, :-1], own[:, 1:]
+        before[:, self._starts], after[:, self._starts - 1] = 0, 0
+        np.matmul(self._matrix.T.copy(), _pieces(self._windows), out=_pieces(self._product))
+        # NumPy compares with a long row of zeros faster than with a single one.
+        columns = self.output.reshape(TOKEN_WIDTH, -1)
+        np.maximum(columns, np.zeros_like(columns[0]), out=columns)
+        np.greater(self.output, 0, out=self._active)
+
+    def back(self, gradients: dict[str, np.ndarray]) -> None:
+        self.output *= self._active
+        by_entry = _sum_of_products(_pieces(self._windows), _pieces(self._product).mT)
+        channels = self._shape[-1]
+        sums = np.zeros(1 + math.prod(self._shape) + channels, by_entry.dtype)
+        np.add.at(sums, _band_entries(self._shape).ravel(), by_entry.ravel())
+        gradients[f"{self._name}_w"] = sums[1:-channels].reshape(self._shape)
+        gradients[f"{self._name}_b"] = sums[-channels:]
+        band = self._matrix[: len(self._taps), : len(self.output)]
+        np.matmul(band, _pieces(self.output), out=_pieces(self._taps))
+        backward, total, forward = self._taps.reshape(3, *self.grid.shape)
+        backward[:, self._starts], forward[:, self._starts - 1] = 0, 0
         total.reshape(-1)[:-1] += backward.reshape(-1)[1:]
         total.reshape(-1)[1:] += forward.reshape(-1)[:-1]
-        return total
-
-    return output, back
 
 
 @cache
 def _band_entries(shape: tuple[int, ...]) -> np.ndarray:
-    """Which of a filter's weights, counted from 1, stands at each place of its banded matrix; else 0."""
-    numbers = np.arange(1, math.prod(shape) + 1).reshape(shape)
-    return np.tensordot(numbers, _SLIDE, (1, 0)).transpose(0, 3, 1, 4, 2).astype(np.intp, order="C")
+    """Which weight, counted from 1 and on through the biases, stands at each place of a filter's matrix.
+
+    Elsewhere it is 0, as in the rows and columns that fill the matrix up to whole vectors.
+    """
+    size, channels = math.prod(shape), shape[-1]
+    band = np.tensordot(np.arange(1, size + 1).reshape(shape), _SLIDE, (1, 0)).transpose(0, 3, 1, 4, 2)
+    biases = np.tile(size + 1 + np.arange(channels), TOKEN_WIDTH)
+    entries = np.vstack([band.reshape(-1, len(biases)), biases]).astype(np.intp)
+    return np.pad(entries, [(0, -side % _VALUES_PER_VECTOR) for side in entries.shape])
 
 
 def _pieces(grid: np.ndarray) -> np.ndarray:
     return grid.reshape(len(grid), -1, _POSITIONS_PER_PIECE).swapaxes(0, 1)
 
 
+def _by_column(grid: np.ndarray) -> np.ndarray:
+    return grid.reshape(TOKEN_WIDTH, -1, grid.shape[1])
+
+
+def _sum_of_products(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """The products of two stacks of matrices, added up in order while they are still in the cache."""
+    total = 0
+    for start in range(0, len(lefts), _PIECES_AT_ONCE):
+        products = lefts[start : start + _PIECES_AT_ONCE] @ rights[start : start + _PIECES_AT_ONCE]
+        products[0] += total
+        total = products.sum(axis=0)
+    return total
+
+
 def _aligned(rows: int, columns: int, dtype: np.dtype) -> np.ndarray:
     """An empty matrix that begins at a cache line, so that no vector of its values straddles two."""
     memory = np.empty(rows * columns * dtype.itemsize + _CACHE_LINE, np.uint8)
     return np.ndarray((rows, columns), dtype, memory, -memory.ctypes.data % _CACHE_LINE)
-
-
-def _mix_positions(grid: np.ndarray, mixture: np.ndarray) -> np.ndarray:
-    """Multiply each run of positions by ``mixture``, which is faster than taking every other one."""
-    runs = grid.reshape(len(grid), -1, len(mixture))
-    mixed = _aligned(len(grid), runs.shape[1] * mixture.shape[1], grid.dtype)
-    np.matmul(runs, mixture.astype(grid.dtype, order="C"), out=mixed.reshape(*runs.shape[:2], -1))
-    return mixed

@@ -81,6 +81,17 @@ def test_the_way_back_reuses_the_memory_of_the_windows():
     assert peak < 12 << 20
 
 
+def test_both_convolutions_and_their_gradients_share_one_output():
+    calls, dense = _batch([150] * 100)
+    target, dropout = np.zeros((100, 29), np.float32), np.ones((100, 257), np.float32)
+    arguments = Adam.start(MODEL.weights).weights, calls, dense.astype(np.float32), target, dropout
+    tracemalloc.start()
+    network.loss_gradients(*arguments)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 9_500_000
+
+
 def test_an_incomplete_model_is_refused():
     with pytest.raises(ValueError, match="conv1_w"):
         Model.from_tensors(1, [row for row in MODEL.to_tensors() if row["tensor"] != "conv1_w"])
